@@ -70,10 +70,11 @@ def find_layout_changes(pages: DataFrame) -> DataFrame:
 
     Columns are bound by position, so a load would not notice that two of them were swapped.
     """
+    header_text = F.concat_ws("|", padded("header"))
     layouts = (
         _tables(pages)
         .where(F.col("n_cols").isNotNull())
-        .select(*FEED, "run_id", "n_cols", F.array_join(padded("header"), "|").alias("header_text"))
+        .select(*FEED, "run_id", "n_cols", header_text.alias("header_text"))
         .distinct()
     )
     feed = Window.partitionBy(FEED).orderBy("run_id")

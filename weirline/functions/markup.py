@@ -6,6 +6,7 @@ elements nest, which regular expressions cannot follow. So this one step runs in
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -13,10 +14,15 @@ from weirline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# One piece of markup and the text after it. Only tags fill the first three groups.
+# A data cell that holds only text, and whose attributes can neither hide nor span it.
+_PLAIN_START = r"""<td(?:\s++(?!style|colspan|rowspan)\w++=(?:\w++|"[^"<>]*+"))*+>"""
+_PLAIN_CELL = re.compile(rf"{_PLAIN_START}([^<]*+)", re.ASCII | re.IGNORECASE)
+# One piece of markup and the text after it. A row of plain cells, by far the most common thing in
+# an export, is one piece and fills the first group. Other tags fill the next three.
 _TOKEN = re.compile(
-    r"""<(?:
-            !--.*?(?:-->|\Z)
+    rf"""<(?:
+            tr>\s*+((?:{_PLAIN_START}[^<]*+(?:</td>\s*+)?)++)(?:</tr>|(?=<tr>))
+          | !--.*?(?:-->|\Z)
           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>
@@ -40,36 +46,32 @@ _DEPTHS = {
     "tr": _ROW,
     **dict.fromkeys(("td", "th"), _CELL),
 }
-# The HTML standard's limit for colspan.
+# Limits like those of browsers, which keep absurd markup cheap.
 _MAX_COLSPAN = 1000
+_MAX_NESTING = 256
 
-_Token = tuple[str, str, str, str]
+_Token = tuple[str, str, str, str, str]
+# Tag, columns spanned, rows spanned and the pieces of the text.
+_Cell = tuple[str, int, int, list[str]]
 
 
 class PageTable(NamedTuple):
     """A table's cell texts with spans repeated. Rows are not padded to ``width``."""
 
     width: int
-    header: list[str]
+    header: list[str] | None
     rows: list[list[str]]
     damage: str | None
 
 
-class _Cell(NamedTuple):
-    tag: str
-    colspan: int
-    rowspan: int
-    pieces: list[str]
-
-
 def first_table(html: str, max_width: int | None = None) -> PageTable | None:
     """The first table that has visible text and is not styled ``display:none``.
 
-    ``header`` is the last header row, and ``rows`` are the body followed by the footer. A table
-    wider than ``max_width`` comes without rows, so that runaway spans cost no memory.
+    ``header`` is the last header row, if any, and ``rows`` are the body followed by the footer. A
+    table wider than ``max_width`` comes without rows, so that runaway spans cost no memory.
     """
     tokens = iter(_TOKEN.findall(html))
-    for closing, tag, attributes, text in tokens:
+    for _, closing, tag, attributes, text in tokens:
         if tag.lower() == "table" and not closing and not _read_attributes(attributes)[0]:
             reader = _TableReader(text)
             reader.read(tokens)
@@ -91,23 +93,36 @@ class _TableReader:
 
     def read(self, tokens: Iterator[_Token]) -> None:
         """Consume tokens up to the table's end tag, or the end of the page."""
-        for closing, tag, attributes, text in tokens:
-            if closing:
+        for plain_row, closing, tag, attributes, text in tokens:
+            if plain_row:
+                self._plain_row(plain_row)
+            elif closing:
                 self._end(tag.lower())
                 if not self.open:
                     return
             elif tag:
                 self._start(tag.lower(), attributes)
             if text:
-                _, _, hidden, pieces = self.open[-1]
-                if hidden:
-                    continue
-                text = _decode(text) if "&" in text else text
-                self.has_text = self.has_text or bool(text.strip())
-                if pieces is not None:
-                    pieces.append(text)
+                self._text(_decode(text) if "&" in text else text)
         self.damage = self.damage or "cut_off"
 
+    def _plain_row(self, markup: str) -> None:
+        texts = _PLAIN_CELL.findall(markup)
+        texts = list(map(_decode, texts)) if "&" in markup else texts
+        row_before = self.row
+        self._start("tr", "")
+        if self.row is not row_before:
+            self.row += [("td", 1, 1, [text]) for text in texts]
+        self._text("".join(texts))
+        self.open.pop()
+
+    def _text(self, text: str) -> None:
+        _, _, hidden, pieces = self.open[-1]
+        if not hidden:
+            self.has_text = self.has_text or bool(text.strip())
+            if pieces is not None:
+                pieces.append(text)
+
     def _start(self, tag: str, attributes: str) -> None:
         depth = _DEPTHS.get(tag, _INLINE)
         if _SECTION <= depth <= _CELL:
@@ -128,13 +143,14 @@ class _TableReader:
                 pieces.append("\n")
         elif depth == _CELL:
             pieces = []
-            self.row.append(_Cell(tag, colspan, rowspan, pieces))
+            self.row.append((tag, colspan, rowspan, pieces))
         elif depth == _ROW:
             self.row = []
             self.sections.get(parent, self.sections["tbody"]).append(self.row)
         elif tag == "table":
             self.damage = "misnested_table"
-        if tag not in _VOID_TAGS and not attributes.endswith("/"):
+        is_empty = tag in _VOID_TAGS or attributes.endswith("/")
+        if not is_empty and (depth < _INLINE or len(self.open) < _MAX_NESTING):
             self.open.append((tag, depth, hidden, pieces))
 
     def _end(self, tag: str) -> None:
@@ -150,16 +166,16 @@ class _TableReader:
         """Lay the gathered cells out as a grid."""
         head, body, foot = self.sections.values()
         if not head:
-            has_data = (any(cell.tag == "td" for cell in row) for row in body)
+            has_data = (any(tag == "td" for tag, *_ in row) for row in body)
             first_data = next((no for no, found in enumerate(has_data) if found), len(body))
             head, body = body[:first_data], body[first_data:]
         rows = []
         for section in (head, body, foot):
             for row in _repeat_spans(section):
                 if max_width is not None and len(row) > max_width:
-                    return PageTable(len(row), [], [], self.damage)
+                    return PageTable(len(row), None, [], self.damage)
                 rows.append(row)
-        header = rows[len(head) - 1] if head else []
+        header = rows[len(head) - 1] if head else None
         return PageTable(max(map(len, rows), default=0), header, rows[len(head) :], self.damage)
 
 
@@ -183,10 +199,9 @@ def _repeat_spans(rows: Iterable[list[_Cell]]) -> Iterator[list[str]]:
         yield texts
 
 
+@lru_cache(maxsize=1024)
 def _read_attributes(attributes: str) -> tuple[bool, int, int]:
     """Whether an element is hidden, and how many columns and rows it spans."""
-    if "none" not in attributes and "span" not in attributes.lower():
-        return False, 1, 1
     found = reversed(_ATTRIBUTE.findall(attributes))
     values = {name.lower(): "".join(spellings) for name, *spellings in found}
     colspan, rowspan = (_SPAN.match(values.get(name, "")) for name in ("colspan", "rowspan"))

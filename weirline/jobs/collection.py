@@ -1,6 +1,7 @@
 """The collection job: request, land, clean, report and store."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from weirline.schemas import UNIT
 from weirline.sinks.database import Database
 from weirline.sinks.history import History
 from weirline.sources.fetching import DEFAULT_CONCURRENCY, fetch_and_land, landing_table
-from weirline.sources.requests import plan_requests, planned_units
+from weirline.sources.requests import plan_requests, planned_units, single_run
 from weirline.sources.saved_pages import read_saved_pages
 from weirline.sources.transports import Transport
 from weirline.storage.tables import KeyedTable, Table
@@ -91,6 +92,18 @@ def collect(runs: DataFrame, stations: DataFrame, source: Source, target: Target
     return target.load(pages, stations)
 
 
+def collect_live(
+    stations: DataFrame, source: Source, target: Target, as_of: datetime | None = None
+) -> DataFrame:
+    """Collect yesterday and today as one new run, and return that run's report.
+
+    Pass the ``as_of`` of a run that stopped to finish it, or an earlier time to collect other days.
+    """
+    run = single_run(target.spark, as_of or datetime.now())
+    collect(run, stations, source, target)
+    return target.report_of(run)
+
+
 def ingest_folder(folder: str, runs: DataFrame, stations: DataFrame, path: str) -> DataFrame:
     """Write the readings of a folder of saved pages to a table, and report on every planned unit.
 

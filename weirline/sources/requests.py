@@ -1,9 +1,10 @@
 """Plan what each run asks of the source."""
 
+from datetime import datetime
 from string import Formatter
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.clock import date_of
@@ -14,6 +15,14 @@ from weirline.schemas import METRICS, PAGE, UNIT
 EXPORT_QUERY = "id={station_id}&data1={start_date}&data2={end_date}&tipo={metric}"
 
 
+def single_run(spark: SparkSession, as_of: datetime) -> DataFrame:
+    """A schedule of one run. Its id spells its start, so later runs have greater ids."""
+    return spark.range(1, numPartitions=1).select(
+        F.lit(int(f"{as_of:%Y%m%d%H%M%S}")).alias("run_id"),
+        F.lit(f"{as_of:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz").alias("as_of"),
+    )
+
+
 def collection_windows(runs: DataFrame) -> DataFrame:
     """Add the days that each run asks for: the day before its ``as_of``, and that day."""
     today = date_of("as_of")
