@@ -84,7 +84,8 @@ def _readings(random: Random) -> list[tuple]:
         level = random.choice([0.0, 2.5, 212.37])
         for moment in random.sample(STARTS, 2):
             for _ in range(25):
-                step, stuck, wet = random.choice(STEPS_S), random.random() < 0.3, random.random() < 0.3
+                step = random.choice(STEPS_S)
+                stuck, wet = random.random() < 0.3, random.random() < 0.3
                 for _ in range(random.randint(1, 6 if step > 21000 else 30)):
                     level += 0 if stuck else random.gauss(0, 0.07)
                     rain = random.choice([0.0, 0.2, 1.4, 7.8]) if wet else 0.0
@@ -102,7 +103,8 @@ def _readings(random: Random) -> list[tuple]:
         if hour < 72:
             twin = float(hour % 5)
             rows += [("twin a", moment, twin, None), ("twin b", moment, twin or -0.0, 1.0)]
-            rows += [("twin c", moment, twin + (hour == 31) / 4, None), ("twin c", moment, -1.0, None)]
+            rows += [("twin c", moment, twin + (hour == 31) / 4, None)]
+            rows += [("twin c", moment, -1.0, None)]
     sparse = [1.0, 1.0, 1.0, 9.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 2.0, 1.1]
     rows += [
         ("sparse", STARTS[1] + timedelta(days=100 * no), level, 30.0)
@@ -114,6 +116,7 @@ def _readings(random: Random) -> list[tuple]:
 def _cells(random: Random, station_id: str, metric: str, as_of: datetime) -> list[tuple]:
     """The code, time and value cells of one export."""
     start = datetime.combine(as_of.date(), datetime.min.time()) - timedelta(days=1)
+    usual = ["2.1", "2.10", "212.37"] if metric == "nivel" else ["0.0", "0.2"]
     rows = []
     for no in range(-1, 15):
         shift = random.choice([0, 0, 0, 0, 0, 0, 0, 150, -300, 300, 301, 600])
@@ -122,15 +125,12 @@ def _cells(random: Random, station_id: str, metric: str, as_of: datetime) -> lis
             time = f"{moment:%d/%m/%Y %H:%M:%S}"
             if random.random() < 0.1:
                 time = f"{moment.day}/{moment.month}/{moment.year} {moment.hour}:{moment:%M:%S}"
-            value = random.choice(["2.1", "2.10", "212.37"] if metric == "nivel" else ["0.0", "0.2"])
+            value = random.choice(usual)
             value = value.replace(".", ",") if station_id == "7" else value
-            rows.append(
-                (
-                    _sometimes(random, 0.02, [None, "NA", "1008", "no owner"], station_id),
-                    _sometimes(random, 0.1, ODD_TIMES, time),
-                    _sometimes(random, 0.01, BAD_VALUES, _sometimes(random, 0.1, ODD_VALUES, value)),
-                )
-            )
+            code = _sometimes(random, 0.02, [None, "NA", "1008", "no owner"], station_id)
+            time = _sometimes(random, 0.1, ODD_TIMES, time)
+            value = _sometimes(random, 0.1, ODD_VALUES, value)
+            rows.append((code, time, _sometimes(random, 0.01, BAD_VALUES, value)))
     return rows
 
 
@@ -163,8 +163,11 @@ def _html(random: Random, rows: list[tuple]) -> str:
             ("<td>&nbsp;<b>{}</b><span style='display: none'>9</span></td>", "</tr>"),
         ]
     )
-    header = random.choice(["", "<tr><th>Cód.<th>Hora<th>Valor", "<thead><tr><th colspan=3>T</thead>"])
-    body = "".join(f"<tr>{''.join(cell.format(text or '') for text in row)}{row_end}" for row in rows)
+    header = random.choice(
+        ["", "<tr><th>Cód.<th>Hora<th>Valor", "<thead><tr><th colspan=3>T</thead>"]
+    )
+    lines = ("".join(cell.format(text or "") for text in row) for row in rows)
+    body = "".join(f"<tr>{line}{row_end}" for line in lines)
     table = f"<table>{header}{body}</table>"
     faults = [
         "",
@@ -187,7 +190,8 @@ def _pages(random: Random, ids: list[str]) -> list[tuple]:
         failures = [(503, None, None), (None, None, "timeout"), (200, None, None)]
         failures += [(None, html, None), (500, html, None), (200, html, "")]
         chance = 0.6 if station_id in ("10", "11") else 0.05
-        pages.append((run_id, station_id, metric, *_sometimes(random, chance, failures, (200, html, None))))
+        answer = _sometimes(random, chance, failures, (200, html, None))
+        pages.append((run_id, station_id, metric, *answer))
     return pages
 
 

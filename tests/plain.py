@@ -147,7 +147,8 @@ def harvest(pages: list[tuple], stations: list[tuple]) -> tuple[dict, list[Readi
         both = (by_request.get((*unit, metric)) for metric in ("nivel", "chuva"))
         statuses[unit], rows = unit_outcome(*both)
         name, order = registry[unit[1]]
-        readings += [Reading(*unit, name, *row, (unit[0], order, 0, no)) for no, row in enumerate(rows)]
+        for no, row in enumerate(rows):
+            readings.append(Reading(*unit, name, *row, order=(unit[0], order, 0, no)))
     return statuses, readings
 
 

@@ -1,6 +1,7 @@
 """Reading cells as times and numbers. The garbled cells are made up for the test."""
 
 import math
+from functools import partial
 from random import Random
 
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def test_invalid_numbers(spark):
 
 def test_decimal_commas(spark):
     expected = {"12,5": 12.5, "1.234,5": 1234.5, "12.5": 125.0, "1,234.5": None}
-    assert applied(spark, lambda cell: parse_measure(cell, decimal_comma=True), expected) == expected
+    assert applied(spark, partial(parse_measure, decimal_comma=True), expected) == expected
 
 
 def test_random_cells_read_as_in_plain_python(spark):

@@ -96,7 +96,8 @@ def test_merges_leave_other_rows_alone_and_can_be_repeated(spark, tables, batch,
     before = history.readings()
     merge(history, batch)
     amended = history.amendments().select(READING_COLUMNS)
-    expected = bag(before.join(amended, READING_KEY, "left_anti").union(amended))
+    untouched = before.join(amended, READING_KEY, "left_anti")
+    expected = bag(untouched.unionByName(amended), *READING_COLUMNS)
     assert amended.count() > 0
     assert bag(history.readings()) == expected
 

@@ -47,7 +47,10 @@ def test_pages_without_a_table(html):
         ("<table><tr><td>1 < 2 <3<!-- </table> --></table>", [["1 < 2 <3"]]),
         ("<table><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>", [["abcd", "e"]]),
         ("<table><tr><td colspan=2>a<td COLSPAN='x'>b<td colspan=0>c", [["a", "a", "b", "c"]]),
-        ("<table><tr><td>a<td rowspan=9>b<tr><td>c<td>d<tr>", [["a", "b"], ["c", "b", "d"], ["", "b"]]),
+        (
+            "<table><tr><td>a<td rowspan=9>b<tr><td>c<td>d<tr>",
+            [["a", "b"], ["c", "b", "d"], ["", "b"]],
+        ),
         ("<table><tr><td>a</b></span></th><td>b</td></td></tr></tr></table>", [["a", "b"]]),
     ],
 )
@@ -113,7 +116,8 @@ def test_generated_tables_read_as_with_the_standard_parser(parts):
     st.lists(
         st.sampled_from(
             "<table> </table> <tr> </tr> <td> </td> <th <thead> </tbody> <caption> <p> </p> <td/> "
-            "<tr/> <table/> rowspan=2 style=display:none > < \" ' = a &amp; <!-- --> <script>".split()
+            "<tr/> <table/> rowspan=2 style=display:none > < \" ' = a &amp; <!-- --> "
+            "<script>".split()
         )
     )
 )

@@ -105,7 +105,8 @@ def test_fault_scores_rank_faults_first_without_seeing_test_verdicts(spark, samp
 
 
 def test_clusters_are_settled_around_exact_profiles(spark, data_dir):
-    names, profiles, clusters, distances = zip(*sorted(tuples(models.station_clusters(spark, data_dir))))
+    found = sorted(tuples(models.station_clusters(spark, data_dir)))
+    names, profiles, clusters, distances = zip(*found)
     expected = select(
         data_dir,
         """

@@ -6,13 +6,12 @@ from datetime import timedelta
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, bag, frame, run_sql, tuples
 from weirline.analytics.plausible_range import plausible_ranges
 from weirline.audits.identity import group_linked_stations
 from weirline.operators.components import connected_components
-from weirline.operators.partitioning import for_each, same_days
+from weirline.operators.partitioning import for_each, same_days, same_runs
 from weirline.operators.ranks import exact_percentile
 from weirline.plans import sql
 from weirline.sources.tables import Tables
@@ -48,13 +47,13 @@ def test_exact_percentile_of_small_large_and_tied_groups(spark, percent):
     groups = {size: [random.gauss(0, 1) for _ in range(size)] for size in (*range(1, 42), 100)}
     groups |= {size: [random.random() ** 9 for _ in range(size)] for size in (9_999, 200_000)}
     groups[0] = [float(random.random() > percent / 100) for _ in range(50_000)]
-    rows = [(key, no % 7, value) for key in groups for no, value in enumerate(groups[key])]
-    values = frame(spark, rows, "key int, part int, value double").repartition(16)
+    rows = [(key, value) for key, group in groups.items() for value in group]
+    values = frame(spark, rows, "key int, value double").repartition(16)
     expected = []
     for key, group in groups.items():
         ordered, share = sorted(group), percent * len(group)
         expected.append((key, ordered[math.ceil(share / 100) - 1], ordered[share // 100]))
-    found = exact_percentile(values, ["key"], "value", percent, "part")
+    found = exact_percentile(values, ["key"], "value", percent)
     assert bag(found, "key", "lower", "upper") == bag(expected)
 
 
@@ -63,6 +62,12 @@ def test_for_each_gives_every_combination_once(spark):
     assert bag(combined) == bag((a, b) for a in range(1000) for b in range(3))
 
 
+@pytest.mark.parametrize("n_runs", [0, 3, 2000])
+def test_same_runs_with_few_and_many(spark, n_runs):
+    wanted = spark.range(0, 2 * n_runs, 2).toDF("run_id")
+    assert bag(spark.range(5000).toDF("run_id").where(same_runs(wanted))) == bag(wanted)
+
+
 def test_same_days_covers_the_batch_and_little_else(spark):
     def times(*moments):
         return frame(spark, [(moment,) for moment in moments], "observed_at timestamp_ntz")

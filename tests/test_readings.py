@@ -59,7 +59,7 @@ def outcomes(spark):
     harvest = harvest_pages(
         frame(spark, pages * 2, schemas.RAW_PAGES), frame(spark, stations, schemas.STATIONS)
     )
-    report = {row.station_id: row for row in harvest.report().collect()}
+    report = {row.station_id: row for row in harvest.units.collect()}
     return report, tuples(project_readings(harvest.readings))
 
 
@@ -73,8 +73,8 @@ def test_unit(outcomes, name):
 
 def test_narrowing_is_decided_per_unit_and_column(spark):
     rows = [(1, "a", 212.37, None), (2, "a", 212.37, 0.2), (2, "a", 20000.001, float("inf"))]
-    readings = frame(spark, rows, "run_id bigint, station_id string, level_m double, rain_mm double")
-    assert bag(narrow_to_float(readings)) == bag(
+    schema = "run_id bigint, station_id string, level_m double, rain_mm double"
+    assert bag(narrow_to_float(frame(spark, rows, schema))) == bag(
         [
             (1, "a", 212.3699951171875, None, True, True),
             (2, "a", 212.37, 0.20000000298023224, False, True),

@@ -128,6 +128,7 @@ def test_saved_pages_read_back_under_any_id(spark, tmp_path):
     unsaved = [(1, "a", "nivel", 500, "x", None), (1, "a", "chuva", 200, None, None)]
     empty = [(2, "a", "nivel", 200, "", None)]
     folder = str(tmp_path / "saved pages")
-    assert save_pages(frame(spark, pages * 2 + unsaved + empty, schemas.RAW_PAGES), folder) == 9
+    save_pages(frame(spark, pages * 2 + unsaved + empty, schemas.RAW_PAGES), folder)
+    assert len(list(tmp_path.glob("*/*/*"))) == len(pages + empty)
     (tmp_path / "saved pages" / "notes.html").write_text("not a page")
     assert bag(read_saved_pages(spark, folder)) == bag(pages)

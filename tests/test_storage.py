@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from weirline.storage.scratch import materialize, scratch_folder
+from weirline.storage.folders import Folder
+from weirline.storage.scratch import materialize, scratch_folder, scratch_scope
 from weirline.storage.tables import KeyedTable, Table
 
 PAIRS = "name string, amount bigint"
@@ -20,21 +21,31 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
 
 
 def test_materialized_rows_are_computed_once(spark):
-    rows = materialize(spark.range(3).select(F.expr("reflect('java.lang.System', 'nanoTime')").alias("t")), "test")
+    rows = materialize(spark.range(3).select(F.current_timestamp().alias("now")), "test")
     assert bag(rows) == bag(rows)
 
 
+def test_a_scope_discards_only_what_was_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [Folder(spark, path).exists() for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_table_is_plain_parquet_and_empty_until_written(spark, tmp_path):
     table = Table(spark, tmp_path / "new", PAIRS)
     assert table.read().collect() == []
-    assert [table.append(frame(spark, rows, PAIRS)) for rows in ([("a", 1)], [], [("a", 2)])] == [0, 1, 2]
+    for rows in ([("a", 1)], [], [("a", 2)]):
+        table.append(frame(spark, rows, PAIRS))
+    assert table.versions() == [0, 1, 2]
     assert bag(table.read()) == bag([("a", 1, 0), ("a", 2, 2)])
     assert bag(spark.read.parquet(str(tmp_path / "new"))) == bag(table.read())
 
 
 def test_a_failed_write_leaves_nothing_visible(spark, tmp_path):
     table = Table(spark, tmp_path, "id bigint")
-    failing = spark.range(0, 8, 1, 8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(8, numPartitions=8).selectExpr("if(id < 7, id, raise_error('stop')) id")
     with pytest.raises(PySparkException):
         table.append(failing)
     assert table.versions() == []

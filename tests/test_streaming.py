@@ -48,15 +48,17 @@ def results_after_each(spark, view, schema, deliveries):
         (AlignedSeries, "series_rows", "stream_align_series"),
     ],
 )
-def test_views_survive_crashes(spark, awkward_dir, tmp_path, monkeypatch, view_type, table, statement):
+def test_views_survive_crashes(
+    spark, awkward_dir, tmp_path, monkeypatch, view_type, table, statement
+):
     def run():
         stream = replay(getattr(Tables(spark, awkward_dir), table), str(tmp_path / "in"), batches=4)
         return view_type(spark, str(tmp_path / "view")).catch_up(stream)
 
     crashes = [("results", 2)] if view_type is StationBoard else [("facts", 1), ("results", 2)]
     for crash in crashes:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="pretend"):
-            crash_after_writing(patch, *crash)
+        crash_after_writing(monkeypatch, *crash)
+        with pytest.raises(StreamingQueryException, match="pretend crash"):
             run()
     assert_same_rows(run(), run_sql(awkward_dir, sql.statement(statement)))
 

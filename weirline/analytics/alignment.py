@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.clock import MICROSECOND
 from weirline.operators.cleaning import valid_rows
-from weirline.operators.timeline import along_block, in_blocks_with_margins, is_own_row
+from weirline.operators.timeline import along_block, in_blocks, is_own_row
 from weirline.schemas import LEVEL, METRICS, RAIN
 
 
@@ -36,7 +36,7 @@ def attach_nearest_rain(rows: DataFrame, tolerance: timedelta = timedelta(minute
     Rain goes to one level at most, the earlier on a tie. Negative rain is ignored.
     """
     # Rain that may go to a block's level must also see the rival level on its other side.
-    series = in_blocks_with_margins(wide_series(rows), before=2 * tolerance, after=2 * tolerance)
+    series = in_blocks(wide_series(rows), 2 * tolerance, 2 * tolerance, "station_id")
     block = along_block("station_id")
     at_us, earlier, later = F.col("at_us"), F.col("earlier_us"), F.col("later_us")
     has_level = F.col("level_m").isNotNull()
@@ -59,6 +59,6 @@ def attach_nearest_rain(rows: DataFrame, tolerance: timedelta = timedelta(minute
             F.count(rain).alias("n_rain"),
             F.sum(rain).alias("rain_mm"),
         )
-        .where(is_own_row())
+        .where(is_own_row("station_id"))
         .drop("block", "at_us")
     )

@@ -5,16 +5,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from weirline.analytics.series import daily_summaries
-from weirline.schemas import STATION_DAY
 from weirline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Cuts whose gains differ by less than this share are tied; the difference is rounding.
 _TIE = 1e-12
-_SEGMENT = "station_name string, start_date date, end_date date, n_days bigint, mean_level_m double"
+_SEGMENTS = pa.list_(
+    pa.struct({"start": pa.int32(), "end": pa.int32(), "mean_level_m": pa.float64()})
+)
 
 
 def level_segments(readings: DataFrame, min_shift_m: float = 0.5, min_days: int = 3) -> DataFrame:
@@ -24,28 +27,32 @@ def level_segments(readings: DataFrame, min_shift_m: float = 0.5, min_days: int
     differ by more than ``min_shift_m``. A task sees one row per day of a station, so the
     calendar bounds its work.
     """
+    days = F.sort_array(F.collect_list(F.struct("observed_date", "median_level_m")))
 
-    def segment(days: pa.Table) -> pa.Table:
-        days = days.sort_by("observed_date")
-        levels = days["median_level_m"].to_numpy()
-        starts, ends = np.array(sorted(_final_segments(levels, min_shift_m, min_days))).T
-        return pa.table(
-            {
-                "station_name": days["station_name"].take(starts),
-                "start_date": days["observed_date"].take(starts),
-                "end_date": days["observed_date"].take(ends - 1),
-                "n_days": ends - starts,
-                "mean_level_m": np.add.reduceat(levels, starts) / (ends - starts),
-            }
-        )
+    def segment_all(series: pa.Array) -> pa.Array:
+        found = (_final_segments(one.values.to_numpy(), min_shift_m, min_days) for one in series)
+        return pa.array(map(list, found), _SEGMENTS)
 
-    medians = daily_summaries(readings).select(*STATION_DAY, "median_level_m")
-    return medians.groupBy("station_name").applyInArrow(segment, _SEGMENT)
+    segments = F.arrow_udf(segment_all, from_arrow_type(_SEGMENTS))("days.median_level_m")
+    dates, start, end = F.col("dates"), F.col("start"), F.col("end")
+    return (
+        daily_summaries(readings)
+        .groupBy("station_name")
+        .agg(days.alias("days"))
+        .select("station_name", F.col("days.observed_date").alias("dates"), F.inline(segments))
+        .select(
+            "station_name",
+            F.get(dates, start).alias("start_date"),
+            F.get(dates, end - 1).alias("end_date"),
+            (end - start).cast("bigint").alias("n_days"),
+            "mean_level_m",
+        )
+    )
 
 
 def _final_segments(
     levels: np.ndarray, min_shift: float, min_days: int
-) -> Iterator[tuple[int, int]]:
+) -> Iterator[tuple[int, int, float]]:
     pending = [(0, len(levels))]
     while pending:
         start, end = pending.pop()
@@ -60,4 +67,4 @@ def _final_segments(
             if abs(shifts[best]) > min_shift:
                 pending += [(start, start + n_left[best]), (start + n_left[best], end)]
                 continue
-        yield start, end
+        yield start, end, levels[start:end].mean()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import merged_readings
+from weirline.analytics.series import merged_in_blocks
 from weirline.functions.clock import date_of, elapsed, month_of
 from weirline.functions.numbers import is_finite, known_rain
-from weirline.operators.timeline import along_block, in_blocks
+from weirline.operators.timeline import along_block
 from weirline.schemas import READING_KEY
 
 
@@ -19,7 +19,7 @@ def find_gaps(readings: DataFrame, min_gap_s: int = 3600, cadences: int = 2) ->
     """
     moment, step = F.col("observed_at"), F.col("gap_s")
     steps = (
-        in_blocks(merged_readings(readings))
+        merged_in_blocks(readings)
         .withColumn("gap_start", F.lag(moment).over(along_block()))
         .withColumn("gap_s", elapsed(F.col("gap_start"), moment))
         .groupBy("station_name", "block", "gap_s", F.when(step > min_gap_s, moment))

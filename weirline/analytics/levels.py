@@ -5,23 +5,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import merged_readings, usable_readings
-from weirline.functions.clock import HOUR, MICROSECOND, interval, micros, slot_of_micros, slot_start
-from weirline.operators.ranks import exact_percentile
-from weirline.operators.timeline import (
-    along_block,
-    in_blocks,
-    in_blocks_with_margins,
-    is_own_row,
-    neighbourhoods,
-    stretches,
+from weirline.analytics.series import merged_in_blocks, usable_readings
+from weirline.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    interval,
+    micros,
+    slot_of,
+    slot_of_micros,
+    slot_start,
 )
-from weirline.schemas import READING_KEY
-
+from weirline.operators.ranks import exact_percentile
+from weirline.operators.timeline import along_block, is_own_row, neighbourhoods, stretches
+from weirline.storage.scratch import materialize
 
-def merged_levels(readings: DataFrame) -> DataFrame:
-    """Name, time and level of the merged readings."""
-    return merged_readings(readings).select(*READING_KEY, "level_m")
+_LEVEL_COLUMNS = ["station_name", "observed_at", "level_m"]
 
 
 def resample_hourly(readings: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
@@ -69,7 +68,7 @@ def find_stuck_levels(
     """Long stretches in which a sensor kept reporting exactly the same level."""
     lasted = F.col("end_at") - F.col("start_at") >= interval(min_duration)
     return (
-        stretches(merged_levels(readings), F.col("level_m"))
+        stretches(merged_in_blocks(readings), F.col("level_m"))
         .where((F.col("n_readings") >= min_readings) & lasted)
         .select("station_name", "start_at", "end_at", F.col("label").alias("level_m"), "n_readings")
     )
@@ -81,25 +80,26 @@ def find_spikes(
     """Readings far from the median of the ``reach`` readings on each side: a Hampel filter.
 
     Far means more than ``min_jump_m``, and more than ``spreads`` times the neighbourhood's median
-    absolute deviation. ``median_m`` is the natural replacement value.
+    absolute deviation. ``median_m`` is the natural replacement value. Readings at the very ends of
+    a series lack neighbours and are never flagged.
     """
 
-    def could_hold_spike(around: list[Column]) -> Column:
-        full = around[0].isNotNull() & around[-1].isNotNull()
-        return full & (F.greatest(*around) - F.least(*around) > min_jump_m)
-
-    def middle(values: Column) -> Column:
-        return F.sort_array(values)[reach]
+    def jumps_from_median(around: list[Column]) -> Column:
+        """The median lies that far below if most of the levels do, and likewise above."""
+        below, above = (
+            sum((sign * (around[reach] - other) > min_jump_m).cast("int") for other in around)
+            for sign in (1, -1)
+        )
+        return (below > reach) | (above > reach)
 
     around, median = F.col("around"), F.col("median_m")
     deviations = F.array([F.abs(around[no] - median) for no in range(2 * reach + 1)])
-    jump = F.abs(F.col("level_m") - median)
     return (
-        neighbourhoods(merged_levels(readings), reach, could_hold_spike)
-        .withColumn("median_m", middle(around))
-        .withColumn("spread_m", middle(deviations))
-        .where((jump > min_jump_m) & (jump > spreads * F.col("spread_m")))
-        .drop("around")
+        neighbourhoods(merged_in_blocks(readings), reach, jumps_from_median)
+        .withColumn("median_m", F.sort_array(around)[reach])
+        .withColumn("spread_m", F.sort_array(deviations)[reach])
+        .where(F.abs(F.col("level_m") - median) > spreads * F.col("spread_m"))
+        .select(*_LEVEL_COLUMNS, "median_m", "spread_m")
     )
 
 
@@ -114,7 +114,7 @@ def find_rapid_changes(
     old_enough = along_block().rangeBetween(Window.unboundedPreceding, -(min_age // MICROSECOND))
     change = F.col("level_m") - F.col("earlier_level_m")
     return (
-        in_blocks_with_margins(merged_levels(readings), before=max_age)
+        merged_in_blocks(readings, margin=max_age)
         .withColumns(
             {
                 "earlier_at": F.last("observed_at").over(old_enough),
@@ -125,7 +125,7 @@ def find_rapid_changes(
         .where(F.col("observed_at") - F.col("earlier_at") <= interval(max_age))
         .withColumn("change_m", F.round(change, 3))
         .where(F.abs("change_m") > min_change_m)
-        .drop("at_us", "block")
+        .select(*_LEVEL_COLUMNS, "earlier_at", "earlier_level_m", "change_m")
     )
 
 
@@ -133,12 +133,23 @@ def find_high_water(
     readings: DataFrame, percent: int = 95, max_gap: timedelta = 6 * HOUR
 ) -> DataFrame:
     """Episodes of two or more consecutive readings above the station's own exact percentile."""
-    levels = in_blocks(merged_levels(readings))
-    thresholds = exact_percentile(levels, ["station_name"], "level_m", percent, "block").select(
-        "station_name", F.explode("parts").alias("block"), F.col("lower").alias("threshold_m")
+    percentiles = exact_percentile(merged_in_blocks(readings), ["station_name"], "level_m", percent)
+    # Days that stay low are left out before the shuffle. Each leaves a pause that ends an episode.
+    slotted = usable_readings(readings).withColumn(
+        "day", slot_of(F.col("observed_at"), max(DAY, max_gap))
+    )
+    high_days = (
+        slotted.groupBy("station_name", "day")
+        .agg(F.max("level_m").alias("highest_m"))
+        .join(percentiles, "station_name")
+        .where(F.col("highest_m") > F.col("lower"))
+        .select("station_name", "day", F.col("lower").alias("threshold_m"))
+    )
+    levels = merged_in_blocks(
+        slotted.join(materialize(high_days, "high-days"), ["station_name", "day"])
     )
     exceeded = F.when(F.col("level_m") > F.col("threshold_m"), F.col("threshold_m"))
-    return stretches(levels.join(thresholds, ["station_name", "block"]), exceeded, max_gap).select(
+    return stretches(levels, exceeded, max_gap).select(
         "station_name",
         "start_at",
         "end_at",

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from weirline.analytics.series import merged_readings
+from weirline.analytics.series import merged_in_blocks
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize
 
@@ -25,15 +26,21 @@ MAX_LOCAL_LEVELS = 1_000_000
 _DEVIATIONS = 3 * (1 + 1e-10)
 _MIN_DISTANCE_M = 0.01
 _SALTS = 64
-_RESULT = (
-    "station_name string, n_kept bigint, n_discarded bigint, n_rounds int, "
-    "low_m double, high_m double, mean_m double"
+_RANGE = pa.struct(
+    {
+        "n_kept": pa.int64(),
+        "n_discarded": pa.int64(),
+        "n_rounds": pa.int32(),
+        "low_m": pa.float64(),
+        "high_m": pa.float64(),
+        "mean_m": pa.float64(),
+    }
 )
 
 
 def plausible_ranges(readings: DataFrame, max_local_levels: int = MAX_LOCAL_LEVELS) -> DataFrame:
-    """Per station: readings kept and discarded, the passes that took, and the range that is left."""
-    counts = merged_readings(readings).groupBy("station_name", "level_m").count()
+    """Per station: readings kept and discarded, the passes needed, and the range left."""
+    counts = merged_in_blocks(readings).groupBy("station_name", "level_m").count()
     counts = materialize(counts, "level-counts")
     large = (
         counts.groupBy("station_name")
@@ -48,34 +55,28 @@ def plausible_ranges(readings: DataFrame, max_local_levels: int = MAX_LOCAL_LEVE
 
 
 def _clip_in_tasks(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("station_name").applyInArrow(_clip_station, _RESULT)
+    histogram = F.sort_array(F.collect_list(F.struct("level_m", "count")))
+    clip = F.arrow_udf(_clip_histograms, from_arrow_type(_RANGE))
+    ranges = counts.groupBy("station_name").agg(clip(histogram).alias("range"))
+    return ranges.select("station_name", "range.*")
 
 
-def _clip_station(station: pa.Table) -> pa.Table:
-    levels, counts = station["level_m"].to_numpy(), station["count"].to_numpy()
-    order = np.argsort(levels)
-    levels, counts = levels[order], counts[order]
+def _clip_histograms(histograms: pa.Array) -> pa.Array:
+    columns = (map(np.asarray, histogram.values.flatten()) for histogram in histograms)
+    return pa.array([_clip(levels, counts) for levels, counts in columns], _RANGE)
+
+
+def _clip(levels: np.ndarray, counts: np.ndarray) -> tuple:
     n_readings, passes = counts.sum(), 0
     while True:
-        shares = counts / counts.sum()
-        mean = levels[0] + ((levels - levels[0]) * shares).sum()
+        n_kept = counts.sum()
+        mean = levels[0] + (levels - levels[0]) @ counts / n_kept
         distances = np.abs(levels - mean)
-        deviation = math.sqrt((distances**2 * shares).sum())
+        deviation = math.sqrt(distances**2 @ counts / n_kept)
         outliers = distances > max(_DEVIATIONS * deviation, _MIN_DISTANCE_M)
         if not outliers.any():
-            break
+            return n_kept, n_readings - n_kept, passes, levels[0], levels[-1], mean
         levels, counts, passes = levels[~outliers], counts[~outliers], passes + 1
-    return pa.table(
-        {
-            "station_name": station["station_name"][:1],
-            "n_kept": [counts.sum()],
-            "n_discarded": [n_readings - counts.sum()],
-            "n_rounds": pa.array([passes], pa.int32()),
-            "low_m": levels[:1],
-            "high_m": levels[-1:],
-            "mean_m": [mean],
-        }
-    )
 
 
 def _clip_on_cluster(counts: DataFrame, stations: DataFrame) -> DataFrame:

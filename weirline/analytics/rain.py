@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import daily_rain, merged_readings
+from weirline.analytics.series import daily_rain, merged_in_blocks
 from weirline.functions.clock import HOUR, MICROSECOND, micros
-from weirline.operators.timeline import along_block, in_blocks_with_margins, is_own_row
-from weirline.schemas import READING_KEY, STATION_DAY
+from weirline.operators.timeline import along_block, is_own_row
+from weirline.schemas import STATION_DAY
 
 WET_DAY_MM = 1.0
 
@@ -77,10 +77,10 @@ def rolling_totals(readings: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> D
 
     totals = {f"rain_{span}h_mm": total(span) for span in hours}
     return (
-        in_blocks_with_margins(merged_readings(readings), before=max(hours) * HOUR)
+        merged_in_blocks(readings, margin=max(hours) * HOUR)
         .withColumns(totals)
         .where(is_own_row())
-        .select(*READING_KEY, *totals)
+        .select("station_name", "observed_at", *totals)
     )
 
 

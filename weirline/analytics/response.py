@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import merged_readings, usable_readings, wet_readings
-from weirline.functions.clock import HOUR, date_of, interval, slot_of
-from weirline.operators.timeline import number_groups, peak
+from weirline.analytics.series import merged_in_blocks, usable_readings, wet_readings
+from weirline.functions.clock import HOUR, date_of, interval, slot_of, slot_of_micros
+from weirline.functions.numbers import in_steps
+from weirline.operators.timeline import is_own_row, number_groups, peak
 from weirline.schemas import STATION_DAY
 from weirline.storage.scratch import materialize
 
@@ -100,32 +101,48 @@ def correlate_lags(
 ) -> DataFrame:
     """Per station and lag, the correlation of an hour's rain with the later change in level.
 
-    A change of more than ``max_change_m`` within an hour is a sensor fault and is left out. The
-    window over a station has one row per clock hour, however densely it reports.
+    A change of more than ``max_change_m`` within an hour is a sensor fault and is left out.
     """
     hours = (
-        merged_readings(readings)
-        .groupBy("station_name", slot_of(F.col("observed_at"), HOUR).alias("hour"))
+        merged_in_blocks(readings, margin=(max_lag_hours + 1) * HOUR)
+        .groupBy("block", "station_name", slot_of_micros(F.col("at_us"), HOUR).alias("hour"))
         .agg(
-            F.round(F.sum("rain_mm"), 2).alias("rain"),
-            F.max_by("level_m", "observed_at").alias("level"),
+            F.sum("rain_mm").alias("rain"),
+            F.max_by("level_m", "at_us").alias("level"),
+            F.max("at_us").alias("at_us"),
         )
     )
-    station = Window.partitionBy("station_name").orderBy("hour")
-    rain, change = F.col("rain"), F.col("change")
-    follows = F.lag("hour").over(station) == F.col("hour") - 1
-    later = [F.max(change).over(station.rangeBetween(lag, lag)) for lag in range(max_lag_hours + 1)]
-    varies = (F.min(rain) < F.max(rain)) & (F.min(change) < F.max(change))
-    pearson = F.try_divide(F.covar_pop(rain, change), F.stddev_pop(rain) * F.stddev_pop(change))
+    block = Window.partitionBy("block", "station_name").orderBy("hour")
+    rain, change, hour = F.col("rain"), F.col("change"), F.col("hour")
+    rise = F.when(F.lag(hour).over(block) == hour - 1, F.col("level") - F.lag("level").over(block))
+    lags = range(max_lag_hours + 1)
+    pairs = (
+        hours.withColumn("rain", in_steps(rain, 0.01))
+        .withColumn("change", rise)
+        .withColumns({f"rain_{n}": F.max(rain).over(block.rangeBetween(-n, -n)) for n in lags})
+        .withColumn("change", in_steps(change, 0.001))
+        .where(is_own_row() & (F.abs(change) <= round(max_change_m / 0.001)))
+    )
+    # All lags are summed side by side, which is far cheaper than a row for each pair and lag.
+    by_lag = F.array([_pearson(F.col(f"rain_{n}"), change) for n in lags])
     return (
-        hours.withColumn("change", F.when(follows, F.col("level") - F.lag("level").over(station)))
-        .withColumn("change", F.round(change, 3))
-        .withColumn("change", F.when(F.abs(change) <= max_change_m, change))
-        .withColumn("later", F.array(later))
-        .where(rain.isNotNull())
-        .select("station_name", rain, F.posexplode("later").alias("lag_hours", "change"))
-        .where(change.isNotNull())
-        .groupBy("station_name", "lag_hours")
-        .agg(F.count("*").alias("n_pairs"), F.when(varies, pearson).alias("correlation"))
+        pairs.groupBy("station_name")
+        .agg(by_lag.alias("by_lag"))
+        .select("station_name", F.posexplode("by_lag").alias("lag_hours", "fit"))
+        .select("station_name", "lag_hours", "fit.*")
         .where(F.col("n_pairs") >= min_pairs)
     )
+
+
+def _pearson(x: Column, y: Column) -> Column:
+    """``n_pairs`` and ``correlation`` over the rows in which ``x`` is known.
+
+    Both hold whole numbers, so the sums are exact and a constant side has no spread at all.
+    """
+    y = F.when(x.isNotNull(), y)
+
+    def spread(a: Column, b: Column) -> Column:
+        return F.count(x) * F.sum(a * b) - F.sum(a) * F.sum(b)
+
+    correlation = F.try_divide(spread(x, y), F.sqrt(spread(x, x) * spread(y, y)))
+    return F.struct(F.count(x).alias("n_pairs"), correlation.alias("correlation"))

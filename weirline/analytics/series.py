@@ -2,18 +2,25 @@
 
 Nothing enforced a key on the history, and it holds infinite levels and placeholder rain. Every
 view drops rows without a finite level, and merges rows of one name and time into the greatest
-level and the greatest known rain. Merging is an aggregation, so however many copies a reading
-has, each task sends one row for it.
+level and the greatest known rain. The views differ in how they partition the result, so that the
+shuffle which merges also serves the step that follows.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.clock import date_of
-from weirline.functions.numbers import is_finite, known_rain
-from weirline.operators.timeline import peak
+from weirline.functions.numbers import is_finite, known_rain, middle_of
+from weirline.operators.partitioning import has_hot_key
+from weirline.operators.timeline import in_blocks, peak
 from weirline.schemas import READING_KEY, STATION_DAY
 
+# How to group the result of merged_by_day. The leading hash makes sorting much cheaper.
+BY_DAY = ["day_hash", *STATION_DAY]
+
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """Rows with a finite level, with null for unknown rain. Repeats are not merged yet."""
@@ -23,15 +30,27 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 
 def merged_readings(readings: DataFrame) -> DataFrame:
     """One row per name and time; ``n_merged`` counts the rows behind it."""
-    return (
-        usable_readings(readings)
-        .groupBy(READING_KEY)
-        .agg(
-            F.max("level_m").alias("level_m"),
-            F.max("rain_mm").alias("rain_mm"),
-            F.count("*").alias("n_merged"),
-        )
-    )
+    return _merge_by_aggregation(usable_readings(readings), READING_KEY)
+
+
+def merged_by_day(readings: DataFrame) -> DataFrame:
+    """The merged readings, ready to be grouped ``BY_DAY``."""
+    dated = usable_readings(readings).withColumn("observed_date", date_of())
+    return _merge(dated.withColumn("day_hash", F.xxhash64(*STATION_DAY)), BY_DAY, "observed_at")
+
+
+def merged_in_blocks(readings: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """The merged readings cut into blocks, each with copies of those in a ``margin`` before it."""
+    return _merge(in_blocks(usable_readings(readings), margin), ["block", "station_name"], "at_us")
+
+
+def merge_in_order(usable: DataFrame, group: Sequence[str], time: str) -> DataFrame:
+    """Merge repeats while sorting each group by time. No group may be hot."""
+    in_order = Window.partitionBy(*group).orderBy(time)
+    same_time = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    columns = {name: merged.over(same_time) for name, merged in _merged_values().items()}
+    is_repeat = F.col(time).eqNullSafe(F.lag(time).over(in_order))
+    return usable.withColumns({**columns, "repeat": is_repeat}).where("NOT repeat").drop("repeat")
 
 
 def wet_readings(readings: DataFrame) -> DataFrame:
@@ -66,8 +85,8 @@ def daily_summaries(readings: DataFrame, **aggregates: Column) -> DataFrame:
     """
     level, moment = F.col("level_m"), F.col("observed_at")
     return (
-        merged_readings(readings)
-        .groupBy("station_name", date_of().alias("observed_date"))
+        merged_by_day(readings)
+        .groupBy(BY_DAY)
         .agg(
             F.count("*").alias("n_readings"),
             F.min_by(level, moment).alias("first_level_m"),
@@ -75,9 +94,26 @@ def daily_summaries(readings: DataFrame, **aggregates: Column) -> DataFrame:
             F.min(level).alias("min_level_m"),
             F.max(level).alias("max_level_m"),
             F.min(peak(level, moment))["observed_at"].alias("max_at"),
-            F.median(level).alias("median_level_m"),
+            middle_of(F.collect_list(level)).alias("median_level_m"),
             F.sum("rain_mm").alias("rain_mm"),
             F.count("rain_mm").alias("n_rain"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
+        .drop("day_hash")
     )
+
+
+def _merge(usable: DataFrame, group: Sequence[str], time: str) -> DataFrame:
+    """Merge within the group's own shuffle, unless a pile of copies must shrink before it."""
+    if has_hot_key(usable, group[:1]):
+        return _merge_by_aggregation(usable, usable.drop(*_merged_values()).columns)
+    return merge_in_order(usable, group, time)
+
+
+def _merge_by_aggregation(usable: DataFrame, key: Sequence[str]) -> DataFrame:
+    merged = (value.alias(name) for name, value in _merged_values().items())
+    return usable.groupBy(*key).agg(*merged)
+
+
+def _merged_values() -> dict[str, Column]:
+    return {"level_m": F.max("level_m"), "rain_mm": F.max("rain_mm"), "n_merged": F.count("*")}

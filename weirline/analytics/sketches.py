@@ -44,14 +44,16 @@ class DailySketches(Table):
         schema = "observed_date date, n_rows bigint, stations binary, observations binary"
         super().__init__(spark, path, schema)
 
-    def add(self, readings: DataFrame) -> None:
-        """Store one sketch row for each day of ``readings``."""
+    def add(self, readings: DataFrame, load_no: int) -> None:
+        """Store one sketch row for each day of a load's readings, unless that load is stored."""
+        if load_no in self.versions():
+            return
         sketches = readings.groupBy(date_of().alias("observed_date")).agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64("station_name"), _REGISTER_BITS).alias("stations"),
             F.hll_sketch_agg(F.xxhash64(*READING_KEY), _REGISTER_BITS).alias("observations"),
         )
-        self.append(sketches)
+        self.append(sketches, load_no)
 
     def estimates(self) -> DataFrame:
         """Exact rows, and estimated distinct stations and observations, by day, month and all."""

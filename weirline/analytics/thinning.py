@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import merged_readings
-from weirline.functions.clock import date_of
+from weirline.analytics.series import BY_DAY, merged_by_day
 from weirline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,8 +23,8 @@ def thin_levels(readings: DataFrame, tolerance_m: float = 0.05) -> DataFrame:
     on its own and keeps its first and last reading, so no group outgrows a day.
     """
     days = (
-        merged_readings(readings)
-        .groupBy("station_name", date_of())
+        merged_by_day(readings)
+        .groupBy(BY_DAY)
         .agg(F.collect_list(F.struct("observed_at", "level_m")).alias("series"))
         .select("station_name", "series")
     )
@@ -37,7 +36,8 @@ def _thin(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.Re
         owners = batch["series"].value_parent_indices().to_numpy()
         times, levels = (column.to_numpy() for column in batch["series"].flatten().flatten())
         order = np.lexsort((times, owners))
-        kept = order[_corners(owners[order], times[order].astype("int64"), levels[order], tolerance)]
+        owners, times, levels = owners[order], times[order], levels[order]
+        kept = _corners(owners, times, levels, tolerance)
         yield pa.record_batch(
             {
                 "station_name": batch["station_name"].take(owners[kept]),

@@ -114,21 +114,15 @@ def find_mirrors(readings: DataFrame, min_readings: int = 12, min_levels: int =
     A cheap outline of each day, which repeated rows do not change, rules out nearly all days.
     The rest are grouped by their whole series, so no pairs of stations are ever formed.
     """
-    moment, level = F.col("observed_at"), F.col("level_m")
     dated = usable_readings(readings).withColumn("observed_date", date_of())
-    # Weighting levels by a hash of their time tells apart days that only share their extremes.
-    weight = 1 + F.pmod(F.xxhash64(moment), F.lit(1000)) / 1000
-    outline = F.xxhash64(F.min(moment), F.max(moment), F.max(level), F.max(level * weight))
-    outlines = materialize(dated.groupBy(STATION_DAY).agg(outline.alias("outline")), "outlines")
-    shared = outlines.groupBy("outline").count().where(F.col("count") > 1)
-    suspects = materialize(outlines.join(shared, "outline").select(STATION_DAY), "suspect-days")
-
+    # Adding zero turns a negative zero into the plain one that it equals.
+    point = F.struct("observed_at", (F.col("level_m") + 0.0).alias("level_m"))
     days = materialize(
-        merged_readings(dated.join(suspects, STATION_DAY))
+        merged_readings(dated.join(_days_with_shared_outline(dated), STATION_DAY))
         .groupBy("station_name", date_of().alias("observed_date"))
-        .agg(F.sort_array(F.collect_list(F.struct(moment, (level + 0.0).alias("m")))).alias("series"))
-        .where(F.size("series") >= min_readings)
-        .where(F.size(F.array_distinct("series.m")) >= min_levels),
+        .agg(F.sort_array(F.collect_list(point)).alias("series"), F.count("*").alias("n_readings"))
+        .where(F.col("n_readings") >= min_readings)
+        .where(F.size(F.array_distinct("series.level_m")) >= min_levels),
         "suspect-series",
     )
     groups = (
@@ -136,9 +130,18 @@ def find_mirrors(readings: DataFrame, min_readings: int = 12, min_levels: int =
         .agg(F.min("station_name").alias("group_name"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return days.join(groups, "series").select(
-        *STATION_DAY, "group_name", "group_size", F.size("series").cast("bigint").alias("n_readings")
-    )
+    mirrors = days.join(groups, "series")
+    return mirrors.select(*STATION_DAY, "group_name", "group_size", "n_readings")
+
+
+def _days_with_shared_outline(dated: DataFrame) -> DataFrame:
+    moment, level = F.col("observed_at"), F.col("level_m")
+    # Weighting levels by a hash of their time tells apart days that only share their extremes.
+    weight = 1 + F.pmod(F.xxhash64(moment), F.lit(1000)) / 1000
+    outline = F.xxhash64(F.min(moment), F.max(moment), F.max(level), F.max(level * weight))
+    outlines = materialize(dated.groupBy(STATION_DAY).agg(outline.alias("outline")), "outlines")
+    shared = outlines.groupBy("outline").count().where(F.col("count") > 1)
+    return materialize(outlines.join(shared, "outline").select(STATION_DAY), "suspect-days")
 
 
 def _foreign_rows(rows: DataFrame) -> DataFrame:

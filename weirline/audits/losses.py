@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from weirline.operators.cleaning import valid_rows, with_verdict
 from weirline.operators.pairing import PAIR_KEY
 from weirline.operators.readings import readings_from_cells
-from weirline.schemas import CELLS, LEVEL, METRICS, PAGE, RAIN, UNIT
+from weirline.schemas import CELLS, LEVEL, METRICS, PAGE, RAIN, SERIES_ROWS, UNIT
 from weirline.storage.scratch import materialize
+from weirline.storage.tables import KeyedTable
+
+
+def quarantine(rows: DataFrame, stations: DataFrame, path: str) -> DataFrame:
+    """Store the :func:`rejected_rows` in a table keyed by row, and return all that it holds."""
+    table = KeyedTable(rows.sparkSession, path, f"{SERIES_ROWS}, reason string", [*PAGE, "row_no"])
+    table.upsert(rejected_rows(rows, stations))
+    return table.current()
 
 
 def rejected_rows(rows: DataFrame, stations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ An *observation* is a feed at one parsed time, and an *export* is a feed's valid
 Windows here run over the runs of one observation or feed, which the schedule bounds.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.clock import date_of, elapsed, midnight
@@ -86,9 +86,8 @@ def measure_arrival(rows: DataFrame, runs: DataFrame) -> DataFrame:
     outside their first run's window are only counted.
     """
     held = materialize(valid_rows(rows).select(*_OBSERVATION, "run_id"), "held-times")
-    earlier_runs = (
-        Window.partitionBy(*FEED, "day").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    runs_of_day = Window.partitionBy(*FEED, "day").orderBy("run_id")
+    earlier_runs = runs_of_day.rowsBetween(Window.unboundedPreceding, -1)
     export_days = (
         _exports(held, runs)
         .select(*PAGE, "as_of", F.explode(F.array("start_date", "end_date")).alias("day"))

@@ -71,8 +71,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Print how many stations ended in each status. The run fails if none succeeded."""
-    login = _login("SOURCE")
-    transport = HttpSource(Login(**login) if login else None, arguments.user_agent, arguments.timeout)
+    login = Login(**_login("SOURCE")) if _login("SOURCE") else None
+    transport = HttpSource(login, arguments.user_agent, arguments.timeout)
     source = Source(arguments.address, transport, arguments.max_concurrency)
     stations = read_registry(spark, arguments.registry)
     report = collect_live(stations, source, _target(spark, arguments), arguments.as_of)

@@ -30,6 +30,7 @@ MISSING_TEXTS = (
 )
 
 _DAY_FIRST_TIME = r"\A\d\d?/\d\d?/(?!0000)\d{4}\s+\d\d?:\d\d?:\d\d?\z"
+_PADDED_TIME = r"\A\d\d/\d\d/[12]\d{3} \d\d:\d\d:[0-5]\d\z"
 # Spark's own cast is too generous: it also takes 1.5d, 0x1p3 and padded text.
 _NUMBER = r"\A[+-]?(?:(?:\d[\d,]*+(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))\z"
 
@@ -47,22 +48,14 @@ def looks_like_time(cell: Column) -> Column:
 def parse_timestamp(cell: Column) -> Column:
     """Read ``day/month/year hour:minute:second`` as a wall-clock time, or null.
 
-    Fields may be unpadded and second 60 rolls over. The time is built from its fields and never
-    passes through the session's zone, so an hour that the zone skips survives.
+    Fields may be unpadded and second 60 rolls over. The time never passes through the session's
+    zone, so an hour that the zone skips survives.
     """
-    day_and_month = F.substring_index(cell, "/", 2)
-    year_and_clock = F.substring_index(cell, "/", -1)
-    clock = F.substr(year_and_clock, F.lit(6))
-    fields = (
-        F.substring(year_and_clock, 1, 4),
-        F.substring_index(day_and_month, "/", -1),
-        F.substring_index(cell, "/", 1),
-        F.substring_index(clock, ":", 1),
-        F.substring_index(F.substring_index(cell, ":", -2), ":", 1),
-        F.substring_index(cell, ":", -1),
-    )
-    moment = F.try_make_timestamp_ntz(*(field.try_cast("int") for field in fields))
-    return F.when(looks_like_time(cell), moment)
+    day, month, year, clock = (F.substring(cell, *at) for at in ((1, 2), (4, 2), (7, 4), (11, 9)))
+    iso_text = F.concat(year, F.lit("-"), month, F.lit("-"), day, clock)
+    # Nearly all cells are fully padded, and reading those by position is twice as fast.
+    padded = F.when(cell.rlike(_PADDED_TIME), iso_text.try_cast("timestamp_ntz"))
+    return padded.when(looks_like_time(cell), _time_from_fields(cell))
 
 
 def parse_measure(cell: Column, decimal_comma: bool = False) -> Column:
@@ -74,3 +67,16 @@ def parse_measure(cell: Column, decimal_comma: bool = False) -> Column:
     text = F.translate(cell, ".,", ",.") if decimal_comma else cell
     valid = text.rlike(_NUMBER) & ~text.contains(",,")
     return F.when(valid, F.replace(text, F.lit(",")).try_cast("double"))
+
+
+def _time_from_fields(cell: Column) -> Column:
+    year_and_clock = F.substring_index(cell, "/", -1)
+    fields = (
+        F.substring(year_and_clock, 1, 4),
+        F.split_part(cell, F.lit("/"), F.lit(2)),
+        F.substring_index(cell, "/", 1),
+        F.substring_index(F.substr(year_and_clock, F.lit(6)), ":", 1),
+        F.split_part(cell, F.lit(":"), F.lit(2)),
+        F.substring_index(cell, ":", -1),
+    )
+    return F.try_make_timestamp_ntz(*(field.try_cast("int") for field in fields))

@@ -27,3 +27,16 @@ def differs(left: Column, right: Column) -> Column:
 def clamp(value: Column, limit: float) -> Column:
     """The value, held between ``-limit`` and ``limit``. Null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
+def in_steps(value: Column, step: float) -> Column:
+    """The value as a whole number of steps, with halves rounded away from zero."""
+    steps = value * round(1 / step)
+    nearest = F.rint(steps)
+    return F.when(F.abs(steps - nearest) == 0.5, steps + F.signum(steps) / 2).otherwise(nearest)
+
+
+def middle_of(values: Column) -> Column:
+    """The median of an array: its middle value, or the mean of the middle two."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2

@@ -10,6 +10,7 @@ from weirline.operators.keys import union_batches
 from weirline.operators.partitioning import run_ids
 from weirline.operators.readings import harvest_pages, readings_from_cells
 from weirline.sinks.history import History
+from weirline.storage.scratch import scratch_scope
 from weirline.storage.tables import Table
 
 _SOURCED_READINGS = f"{schemas.READINGS}, run_id bigint, station_id string, landed_as string"
@@ -45,8 +46,8 @@ class Backfill:
         order = ("run_id", "station_order", pages_first, "level_row_no", "rain_row_no")
         for load in batched((run for run in landed if run not in loaded), runs_per_load):
             in_load = F.col("run_id").isin(*load)
-            readings = all_landed_readings(pages.where(in_load), cells.where(in_load), stations)
-            self.history.append_new(readings, order)
-            done = self.ledger.spark.tvf.explode(F.lit(list(load))).toDF("run_id")
-            self.ledger.append(done)
+            with scratch_scope():
+                batch = all_landed_readings(pages.where(in_load), cells.where(in_load), stations)
+                self.history.append_new(batch, order)
+            self.ledger.append(pages.sparkSession.tvf.explode(F.lit(list(load))).toDF("run_id"))
         return self.history.readings()

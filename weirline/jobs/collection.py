@@ -15,6 +15,7 @@ from weirline.sources.fetching import DEFAULT_CONCURRENCY, fetch_and_land, landi
 from weirline.sources.requests import plan_requests, planned_units, single_run
 from weirline.sources.saved_pages import read_saved_pages
 from weirline.sources.transports import Transport
+from weirline.storage.scratch import scratch_scope
 from weirline.storage.tables import KeyedTable, Table
 
 _REPORT = (
@@ -68,12 +69,13 @@ class Target:
 
         Returns the rows that the history gained. Loading the same pages again changes nothing.
         """
-        harvest = harvest_pages(pages, stations)
-        readings = narrow_to_float(harvest.readings) if self.single_precision else harvest.readings
-        inserted = self.history.append_new(readings)
-        if self.database:
-            self.database.append_new(readings)
-        self.report.upsert(harvest.report())
+        with scratch_scope():
+            harvest = harvest_pages(pages, stations)
+            batch = narrow_to_float(harvest.readings) if self.single_precision else harvest.readings
+            inserted = self.history.append_new(batch)
+            if self.database:
+                self.database.append_new(batch)
+            self.report.upsert(harvest.units)
         return inserted
 
     def report_of(self, runs: DataFrame) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirline import schemas
-from weirline.analytics.series import merged_readings
+from weirline.analytics.series import merge_in_order, merged_readings, usable_readings
+from weirline.functions.clock import date_of, month_of
 from weirline.functions.numbers import differs, known_rain
 from weirline.operators.keys import first_per_key, latest_offers
-from weirline.operators.partitioning import same_days
+from weirline.operators.partitioning import has_hot_key, same_days
 from weirline.schemas import READING_COLUMNS, READING_KEY
-from weirline.sinks.history import MONTH, History, by_month, gather_months
+from weirline.sinks.history import MONTH, History, by_month
 from weirline.storage.tables import VERSION, KeyedTable
 
-_CORRECTED = (
-    f"{schemas.READINGS}, action string, run_id bigint, "
-    f"old_level_m double, old_rain_mm double, {MONTH} date"
-)
+_AMENDMENT = "action string, run_id bigint, old_level_m double, old_rain_mm double"
+_CORRECTED = f"{schemas.READINGS}, {_AMENDMENT}, {MONTH} date"
 
 
 def compact(readings: DataFrame, path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def compact(readings: DataFrame, path: str) -> DataFrame:
     compacted = History(readings.sparkSession, path, f"{schemas.READINGS}, n_merged bigint")
     if compacted.versions():
         raise FileExistsError(f"{path} already holds a table")
-    compacted.append(gather_months(merged_readings(readings)), version=0)
+    compacted.append(_merged_by_month(readings), version=0)
     return compacted.readings()
 
 
@@ -43,8 +43,8 @@ class CorrectedHistory(KeyedTable):
     def adopt(self, readings: DataFrame) -> None:
         """Start from an existing history, merged. Does nothing once there is content."""
         if not self.versions():
-            unamended = dict.fromkeys(("action", "run_id", "old_level_m", "old_rain_mm"), F.lit(None))
-            self.upsert(gather_months(merged_readings(readings)).withColumns(unamended), version=0)
+            unamended = dict.fromkeys(StructType.fromDDL(_AMENDMENT).names, F.lit(None))
+            self.upsert(_merged_by_month(readings).withColumns(unamended), version=0)
 
     def fill_late_rain(self, batch: DataFrame) -> None:
         """Give stored readings without rain the first known rain that the batch offers."""
@@ -99,3 +99,14 @@ class CorrectedHistory(KeyedTable):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return by_month(rows)
+
+
+def _merged_by_month(readings: DataFrame) -> DataFrame:
+    """The merged readings in ranges of days, so that each task writes into few months."""
+    day = {MONTH: month_of(), "observed_date": date_of()}
+    group = [*day, "station_name"]
+    usable = usable_readings(readings).withColumns(day)
+    if has_hot_key(usable, group):
+        merged = merged_readings(readings).withColumns(day)
+        return merged.repartitionByRange(*group).sortWithinPartitions(group)
+    return merge_in_order(usable.repartitionByRange(*group), group, "observed_at")

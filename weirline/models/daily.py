@@ -130,8 +130,8 @@ def _along_days() -> WindowSpec:
 
 def _days_away(column: str, days: int) -> Column:
     """The column's value on the day before (-1) or after (1); null if that day has no readings."""
-    adjacent = F.lead("observed_date", days).over(_along_days()) == F.date_add("observed_date", days)
-    return F.when(adjacent, F.lead(column, days).over(_along_days()))
+    day, value = (F.lead(name, days).over(_along_days()) for name in ("observed_date", column))
+    return F.when(day == F.date_add("observed_date", days), value)
 
 
 def _plausible(move: Column) -> Column:

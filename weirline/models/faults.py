@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.analytics.levels import merged_levels
+from weirline.analytics.series import merged_readings
 from weirline.functions.clock import date_of
-from weirline.functions.numbers import clamp
+from weirline.functions.numbers import clamp, middle_of
 from weirline.models.linear import fit_logistic
-from weirline.operators.timeline import neighbourhoods
+from weirline.operators.timeline import in_blocks, neighbourhoods
 from weirline.schemas import READING_KEY
 from weirline.storage.scratch import materialize
 
@@ -24,7 +24,7 @@ def score_faults(reviews: DataFrame, readings: DataFrame, test_from: date) -> Da
     Without verdicts of both kinds to learn from, the size of the jump alone is the score.
     """
     reviewed = reviews.select(READING_KEY).distinct().withColumn("reviewed", F.lit(True))
-    levels = merged_levels(readings).join(reviewed, READING_KEY, "left")
+    levels = in_blocks(merged_readings(readings).join(reviewed, READING_KEY, "left"))
     level, known = F.col("level_m"), F.array_compact("around")
     jump, spread, n_equal = F.col("jump_m"), F.col("spread_m"), F.col("n_equal")
     features = {
@@ -37,11 +37,11 @@ def score_faults(reviews: DataFrame, readings: DataFrame, test_from: date) -> Da
     }
     described = (
         neighbourhoods(levels, _REACH, lambda around: F.col("reviewed"))
-        .withColumn("median_m", _middle(known))
+        .withColumn("median_m", middle_of(known))
         .withColumns(
             {
                 "jump_m": F.abs(level - F.col("median_m")),
-                "spread_m": _middle(F.transform(known, lambda m: F.abs(m - F.col("median_m")))),
+                "spread_m": middle_of(F.transform(known, lambda m: F.abs(m - F.col("median_m")))),
                 "n_equal": F.size(F.filter(known, lambda m: m == level)) - 1,
             }
         )
@@ -53,9 +53,5 @@ def score_faults(reviews: DataFrame, readings: DataFrame, test_from: date) -> Da
     learned = fit_logistic(training, list(features), F.col("faulty"))
     score = 1 - F.exp(-F.col("jump")) if learned is None else learned
     return samples.where(date_of() >= test_from).select(
-        "review_id", *READING_KEY, "faulty", score.alias("fault_score")
+        "review_id", "station_name", "observed_at", "faulty", score.alias("fault_score")
     )
-
-
-def _middle(values: Column) -> Column:
-    return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))

@@ -2,11 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import merged_readings
-from weirline.functions.clock import date_of, month_of
+from weirline.analytics.series import BY_DAY, merged_by_day
 from weirline.operators.ranks import exact_percentile
 from weirline.storage.scratch import materialize
 
@@ -21,19 +20,11 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     Stations that never report in some quarter have no profile.
     """
     quarter = (F.hour("observed_at") / 6).cast("int").alias("quarter")
-    offsets = materialize(
-        merged_readings(readings)
-        .groupBy("station_name", date_of().alias("observed_date"))
-        .agg(
-            F.median("level_m").alias("median_m"),
-            F.collect_list(F.struct(quarter, "level_m")).alias("levels"),
-        )
-        .select("*", month_of("observed_date").alias("month"), F.inline("levels"))
-        .withColumn("offset_m", F.col("level_m") - F.col("median_m"))
-        .select("station_name", "quarter", "month", "offset_m"),
-        "offsets",
+    day_median = F.median("level_m").over(Window.partitionBy(BY_DAY))
+    offsets = merged_by_day(readings).select(
+        "station_name", quarter, (F.col("level_m") - day_median).alias("offset_m")
     )
-    medians = exact_percentile(offsets, ["station_name", "quarter"], "offset_m", 50, "month")
+    medians = exact_percentile(offsets, ["station_name", "quarter"], "offset_m", 50)
     median = F.round((F.col("lower") + F.col("upper")) / 2, 4)
     profile = F.array([F.max(F.when(F.col("quarter") == no, median)) for no in _QUARTERS])
     return (

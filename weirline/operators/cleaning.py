@@ -23,12 +23,12 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 def with_time(rows: DataFrame) -> DataFrame:
     """Add ``observed_at``, which is null unless ``ts_text`` is a valid time."""
-    return rows.withColumn("observed_at", parse_timestamp(F.col("ts_text")))
+    return _computed_once(rows, "observed_at", parse_timestamp(F.col("ts_text")))
 
 
 def with_measure(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Add ``measure``, which is null unless ``value_text`` is a valid number."""
-    return rows.withColumn("measure", parse_measure(F.col("value_text"), decimal_comma))
+    return _computed_once(rows, "measure", parse_measure(F.col("value_text"), decimal_comma))
 
 
 def drop_bad_timestamps(rows: DataFrame) -> DataFrame:
@@ -57,3 +57,8 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     """Each landed row once, with its parsed cells and its verdict."""
     typed = with_verdict(rows).select(*PAGE, "row_no", "observed_at", "measure", "verdict")
     return typed.distinct()
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, or Spark would repeat it in each later filter."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -5,40 +5,46 @@ from pyspark.sql import functions as F
 
 from weirline.functions.cells import looks_like_time
 from weirline.operators.cleaning import drop_bad_timestamps, drop_incomplete, with_measure
+from weirline.operators.partitioning import gather
 from weirline.schemas import LEVEL, PUBLISHED_NAMES, RAIN, READING_COLUMNS, UNIT
 
 PAIR_KEY = [*UNIT, "ts_text"]
+JOIN_KEY = ["pair_hash", *PAIR_KEY]
 
 
-def level_rows(typed: DataFrame) -> DataFrame:
-    """The level side of the join, each landed row once."""
-    return _side(typed, LEVEL, "level_row_no", "level_m", "observed_at")
+def align_series(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
+    """Type landed rows and pair them with :func:`pair_rows`.
+
+    Incomplete rows and invalid times are dropped before the join, where a placeholder would be a
+    hot key. Pairs with an invalid number stay, marked ``bad_number``.
+    """
+    typed = with_measure(gather_pairs(drop_incomplete(rows)), decimal_comma)
+    pairs = pair_rows(drop_bad_timestamps(typed), typed.where(looks_like_time(F.col("ts_text"))))
+    bad_rain = F.col("rain_row_no").isNotNull() & F.col("rain_mm").isNull()
+    return pairs.withColumn("bad_number", F.col("level_m").isNull() | bad_rain)
 
 
-def rain_rows(typed: DataFrame) -> DataFrame:
-    """The rain side of the join, each landed row once."""
-    return _side(typed, RAIN, "rain_row_no", "rain_mm")
+def with_pair_hash(rows: DataFrame) -> DataFrame:
+    """Complete the ``JOIN_KEY``. Sorting compares the hash first, and hardly ever the texts."""
+    return rows.withColumn("pair_hash", F.xxhash64(*PAIR_KEY))
 
 
-def align_series(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
+def gather_pairs(rows: DataFrame) -> DataFrame:
+    """Prepare rows for :func:`pair_rows`. The time is part of the key, so a huge unit spreads."""
+    return gather(with_pair_hash(rows), JOIN_KEY)
+
+
+def pair_rows(for_level: DataFrame, for_rain: DataFrame) -> DataFrame:
     """Pair each level row with every rain row of its unit that prints the same time.
 
     Times match as text, so two spellings of one time do not. Level without rain keeps a null
-    ``rain_mm``, rain without level is lost, and repeated times multiply. Incomplete rows and
-    invalid times are dropped before the join, where a placeholder would be a hot key. Pairs with
-    an invalid number stay, marked ``bad_number``.
-
-    The time is part of every shuffle key, so a huge unit spreads over all tasks.
+    ``rain_mm``, rain without level is lost, and repeated times multiply. A row that landed more
+    than once counts once.
     """
-    typed = with_measure(drop_incomplete(rows), decimal_comma)
-    level = level_rows(drop_bad_timestamps(typed))
-    rain = rain_rows(typed.where(looks_like_time(F.col("ts_text"))))
-    bad_rain = F.col("rain_row_no").isNotNull() & F.col("rain_mm").isNull()
-    return (
-        level.join(rain, PAIR_KEY, "left")
-        .withColumn("bad_number", F.col("level_m").isNull() | bad_rain)
-        .drop("ts_text")
-    )
+    level = _side(for_level, LEVEL, "level_row_no", "level_m", "observed_at")
+    rain = _side(for_rain, RAIN, "rain_row_no", "rain_mm")
+    # Both sides grow alike, however small their well-compressed files look to the planner.
+    return level.join(rain.hint("merge"), JOIN_KEY, "left").drop("pair_hash", "ts_text")
 
 
 def label_station(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -55,6 +61,6 @@ def project_readings(readings: DataFrame, published_names: bool = False) -> Data
 def _side(typed: DataFrame, metric: str, row_no: str, measure: str, *more: str) -> DataFrame:
     return (
         typed.where(F.col("metric") == metric)
-        .select(*PAIR_KEY, *more, F.col("row_no").alias(row_no), F.col("measure").alias(measure))
+        .select(*JOIN_KEY, *more, F.col("row_no").alias(row_no), F.col("measure").alias(measure))
         .distinct()
     )

@@ -1,5 +1,6 @@
 """Spread work evenly, and read only the part of a large table that a batch can touch."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,19 +9,45 @@ from pyspark.sql import functions as F
 
 from weirline.functions.clock import date_of, midnight, month_of
 
+_PROBE_SHARE = 0.001
+_NEVER_HOT_ROWS = 10_000
+_ALWAYS_HOT_ROWS = 2_000_000
 _SLOTS = 256
+_MAX_LISTED_RUNS = 1000
 _MAX_TIME_RANGES = 64
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work on an input that has too few splits.
+    """Use all cores for costly per-row work on a scan that has too few splits.
 
-    Large inputs have enough splits and are not shuffled.
+    Large tables have enough splits and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether one key has more rows than a single task should get.
+
+    The counts are estimated from a sample. They only choose between plans with the same result.
+    """
+    counts = rows.select(*key).sample(_PROBE_SHARE, seed=0).groupBy(*key).count()
+    sampled = counts.agg(F.max("count"), F.sum("count")).first()
+    largest, total = ((count or 0) / _PROBE_SHARE for count in sampled)
+    share_of_a_core = total / rows.sparkSession.sparkContext.defaultParallelism
+    return largest > min(max(share_of_a_core / 4, _NEVER_HOT_ROWS), _ALWAYS_HOT_ROWS)
+
+
+def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle by ``key`` once, for all later aggregations and joins that include it.
+
+    That skips the aggregation before the shuffle, which is wasted on nearly unique rows but vital
+    on a pile of copies. So rows with a hot key are returned as they are, and Spark combines them
+    inside each task first.
+    """
+    return rows if has_hot_key(rows, key) else rows.repartition(*key)
+
+
 def for_each(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     """Repeat every row for each entry of a schedule, such as every station for each run.
 
@@ -38,8 +65,10 @@ def run_ids(rows: DataFrame) -> list[int]:
 
 
 def same_runs(rows: DataFrame) -> Column:
-    """A condition that holds for the runs in ``rows`` and that reaches a Parquet scan."""
-    return F.col("run_id").isin(run_ids(rows))
+    """A condition that holds for the runs in ``rows``. With few runs it reaches a Parquet scan."""
+    runs = rows.select("run_id").distinct()
+    listed = [row.run_id for row in runs.take(_MAX_LISTED_RUNS + 1)]
+    return F.col("run_id").isin(listed if len(listed) <= _MAX_LISTED_RUNS else runs)
 
 
 def same_days(batch: DataFrame, margin_days: int = 0, month_column: str | None = None) -> Column:

@@ -1,62 +1,47 @@
 """Exact percentiles of groups that are too large for one task.
 
-Spark's exact ``percentile`` gathers a group's values in one place. Here a sketch first brackets
-the answer. A second pass counts the values on either side of the bracket and sorts only the
-distinct ones within it, which are at most a thousandth of a large group.
+Spark's exact ``percentile`` gathers all distinct values of a group in one place. Here they are
+counted and range-partitioned into slices, so a large group spreads over as many tasks as it needs.
+The slices' sizes then tell which slice holds the answer, and only that one is sorted.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ACCURACY = 10_000
-# Three times the sketch's guaranteed rank error.
-_MARGIN = 3 / _ACCURACY
+from weirline.storage.scratch import materialize
 
 
-def exact_percentile(
-    rows: DataFrame, key: Sequence[str], value: str, percent: int, part: str
-) -> DataFrame:
-    """For each key, the two finite values between which its ``percent``-th percentile lies.
+def exact_percentile(rows: DataFrame, key: Sequence[str], value: str, percent: int) -> DataFrame:
+    """For each key, the two values between which its ``percent``-th percentile lies.
 
     Of n values in ascending order, ``lower`` is at position ``percent * n / 100``, rounded up.
     ``upper`` is the next value if nothing had to be rounded, else the same, so the mean of the
-    two is the median at 50 percent. ``rows`` is read twice.
-
-    ``part`` names a column that cuts a large key into pieces, such as a block of time. It salts
-    the join, and the result lists each key's ``parts`` so that callers can do likewise.
+    two is the median at 50 percent.
     """
-    shares = [max(percent / 100 - _MARGIN, 0.0), min(percent / 100 + _MARGIN, 1.0)]
-    brackets = (
-        rows.groupBy(*key)
-        .agg(
-            F.percentile_approx(value, shares, _ACCURACY).alias("bracket"),
-            F.collect_set(part).alias("parts"),
-        )
-        .select(*key, F.explode("parts").alias(part), "bracket")
-    )
-    bracketed = (
-        F.when(F.col(value) < F.col("bracket")[0], -math.inf)
-        .when(F.col(value) > F.col("bracket")[1], math.inf)
-        .otherwise(F.col(value))
-    )
-    counts = rows.join(brackets, [*key, part]).groupBy(*key, part, bracketed.alias(value)).count()
+    counts = rows.groupBy(*key, value).count().repartitionByRange(*key, value)
+    counts = materialize(counts.withColumn("slice", F.spark_partition_id()), "value-counts")
 
+    # Positions are counted in hundredths, which keeps them whole numbers.
     whole_key = Window.partitionBy(*key)
-    ranked = counts.withColumns(
-        {
-            "reached": F.sum("count").over(whole_key.orderBy(value)) * 100,
-            "target": F.sum("count").over(whole_key) * percent,
-        }
+    size, start, end, target = (F.col(name) for name in ("size", "start", "end", "target"))
+    slices = (
+        counts.groupBy(*key, "slice")
+        .agg(F.sum("count").alias("size"))
+        .withColumn("target", F.sum(size).over(whole_key) * percent)
+        .withColumn("end", F.sum(size).over(whole_key.orderBy("slice")) * 100)
+        .withColumn("start", end - size * 100)
+        .where(target.between(start, end))
     )
-
-    def least_where(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col(value)))
-
-    return ranked.groupBy(*key).agg(
-        least_where(F.col("reached") >= F.col("target")).alias("lower"),
-        least_where(F.col("reached") > F.col("target")).alias("upper"),
-        F.collect_set(part).alias("parts"),
+    in_slice = Window.partitionBy(*key, "slice").orderBy(value)
+    return (
+        counts.join(slices, [*key, "slice"])
+        .withColumn("reached", start + F.sum("count").over(in_slice) * 100)
+        .where(F.col("reached") >= target)
+        .groupBy(*key)
+        .agg(
+            F.min(value).alias("lower"),
+            F.min(F.when(F.col("reached") > target, F.col(value))).alias("upper"),
+        )
     )

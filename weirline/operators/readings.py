@@ -7,30 +7,34 @@ from pyspark.sql import functions as F
 
 from weirline.operators.html_tables import bind_columns, extract_tables
 from weirline.operators.pairing import align_series, label_station
-from weirline.operators.units import delivery_status, is_delivered, isolate_failures, unit_statuses
+from weirline.operators.units import (
+    delivery_status,
+    is_delivered,
+    isolate_failures,
+    pair_statuses,
+    unit_outcomes,
+)
 from weirline.schemas import CELLS, METRICS, PAGE, UNIT
 from weirline.storage.scratch import materialize
 
+_LABELS = ("station_name", "station_order")
+
 
 @dataclass(frozen=True)
 class Harvest:
-    """What a set of pages gave: the ``readings`` of good units, and all ``units`` with a status."""
+    """What a set of pages gave.
+
+    ``readings`` come from the good units. ``units`` has every landed unit's ``status``, its
+    ``n_rows`` readings, and their ``first_at`` and ``last_at``.
+    """
 
     readings: DataFrame
     units: DataFrame
 
-    def report(self, planned: DataFrame | None = None) -> DataFrame:
-        """Status, number of readings and their time span per unit.
-
-        With ``planned`` units, exactly those are reported, including any of which nothing landed.
-        """
-        units = self.units if planned is None else planned.join(self.units, UNIT, "left")
-        totals = self.readings.groupBy(UNIT).agg(
-            F.count("*").alias("n_rows"),
-            F.min("observed_at").alias("first_at"),
-            F.max("observed_at").alias("last_at"),
-        )
-        return units.join(totals, UNIT, "left").fillna({"status": "missing_page", "n_rows": 0})
+    def report(self, planned: DataFrame) -> DataFrame:
+        """The outcome of exactly the ``planned`` units, including any of which nothing landed."""
+        landed = planned.join(self.units, UNIT, "left")
+        return landed.fillna({"status": "missing_page", "n_rows": 0})
 
 
 def readings_from_cells(
@@ -42,8 +46,7 @@ def readings_from_cells(
     while garbage in unmatched rain or beside an invalid time is harmless.
     """
     pairs = materialize(align_series(rows, decimal_comma), "pairs")
-    accepted, _ = isolate_failures(pairs, F.col("bad_number"))
-    return label_station(accepted.drop("bad_number"), stations)
+    return _accepted(pairs, materialize(label_station(pair_statuses(pairs), stations), "units"))
 
 
 def harvest_pages(pages: DataFrame, stations: DataFrame) -> Harvest:
@@ -53,17 +56,15 @@ def harvest_pages(pages: DataFrame, stations: DataFrame) -> Harvest:
     rows is fine; it is how a station without a rain gauge answers.
     """
     rows = materialize(_page_rows(pages), "page-rows")
-    units = unit_statuses(rows.where(F.col("row_no").isNull() | (F.col("row_no") == 0)))
-    units = units.join(stations, "station_id", "left_semi")
-
     pairs = materialize(align_series(rows), "pairs")
-    accepted, failed = isolate_failures(pairs, F.col("bad_number"))
-    is_ok = F.col("status") == "ok"
-    readings = accepted.drop("bad_number").join(units.where(~is_ok), UNIT, "left_anti")
+    one_per_page = rows.where(F.col("row_no").isNull() | (F.col("row_no") == 0))
+    units = materialize(label_station(unit_outcomes(one_per_page, pairs), stations), "units")
+    return Harvest(_accepted(pairs, units), units.drop(*_LABELS))
+
 
-    status = F.when(is_ok & F.col("failed"), "bad_number").otherwise(F.col("status"))
-    units = units.join(failed.withColumn("failed", F.lit(True)), UNIT, "left")
-    return Harvest(label_station(readings, stations), units.select(*UNIT, status.alias("status")))
+def _accepted(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """Filter and label the pairs in a single join, against a table with one row per unit."""
+    return isolate_failures(pairs.drop("bad_number"), units, *_LABELS)
 
 
 def _page_rows(pages: DataFrame) -> DataFrame:

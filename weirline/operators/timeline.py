@@ -18,35 +18,38 @@ BLOCK = timedelta(days=16)
 _NO_TIME = timedelta(0)
 
 
-def in_blocks(rows: DataFrame) -> DataFrame:
-    """Add ``at_us``, the time in microseconds, and the ``block`` that it lies in."""
-    if "block" in rows.columns:
-        return rows
-    timed = rows.withColumn("at_us", micros(F.col("observed_at")))
-    return timed.withColumn("block", slot_of_micros(F.col("at_us"), BLOCK))
-
-
-def in_blocks_with_margins(
-    rows: DataFrame, before: timedelta, after: timedelta = _NO_TIME
+def in_blocks(
+    rows: DataFrame,
+    before: timedelta = _NO_TIME,
+    after: timedelta = _NO_TIME,
+    station: str = "station_name",
 ) -> DataFrame:
-    """Like :func:`in_blocks`, but a block also gets copies of the rows just before and after it.
+    """Add ``at_us``, the time in microseconds, and the id of the ``block`` that it lies in.
 
-    Filter by :func:`is_own_row` when the copies have served.
+    With margins, a block also gets copies of the rows just ``before`` and ``after`` it. Filter by
+    :func:`is_own_row` when they have served.
     """
     at_us = F.col("at_us")
-    first = slot_of_micros(at_us - after // MICROSECOND, BLOCK)
-    last = slot_of_micros(at_us + before // MICROSECOND, BLOCK)
-    return in_blocks(rows).withColumn("block", F.explode(F.sequence(first, last)))
+    timed = rows.withColumn("at_us", micros(F.col("observed_at")))
+    number = slot_of_micros(at_us - after // MICROSECOND, BLOCK)
+    if before or after:
+        number = F.explode(F.sequence(number, slot_of_micros(at_us + before // MICROSECOND, BLOCK)))
+    return timed.withColumn("block", number).withColumn("block", _block_id(station, F.col("block")))
 
 
-def is_own_row() -> Column:
-    """False for the copies that :func:`in_blocks_with_margins` made."""
-    return F.col("block") == slot_of_micros(F.col("at_us"), BLOCK)
+def is_own_row(station: str = "station_name") -> Column:
+    """False for the copies that :func:`in_blocks` put into the margins."""
+    return F.col("block") == _block_id(station, slot_of_micros(F.col("at_us"), BLOCK))
 
 
 def along_block(station: str = "station_name") -> WindowSpec:
     """One station's rows in one block, in order of time."""
-    return Window.partitionBy(station, "block").orderBy("at_us")
+    return Window.partitionBy("block", station).orderBy("at_us")
+
+
+def _block_id(station: str, number: Column) -> Column:
+    """Spark sorts by the first eight bytes, which tell hashes apart but hardly any two names."""
+    return F.xxhash64(station, number)
 
 
 def number_groups(rows: DataFrame, window: WindowSpec, continues: Column, name: str) -> DataFrame:
@@ -64,8 +67,8 @@ def peak(level: Column, moment: Column) -> Column:
 def stretches(levels: DataFrame, label: Column, max_gap: timedelta | None = None) -> DataFrame:
     """Maximal sequences of two or more consecutive readings with the same non-null ``label``.
 
-    A pause longer than ``max_gap`` also ends a stretch. Returns ``station_name``, ``label``,
-    ``start_at``, ``end_at``, ``n_readings`` and the stretch's :func:`peak`.
+    ``levels`` is cut into blocks. A pause longer than ``max_gap`` also ends a stretch. Returns
+    ``station_name``, ``label``, ``start_at``, ``end_at``, ``n_readings`` and the :func:`peak`.
     """
     moment = F.col("observed_at")
 
@@ -76,8 +79,7 @@ def stretches(levels: DataFrame, label: Column, max_gap: timedelta | None = None
     block = along_block()
     previous, following = F.lag(moment).over(block), F.lead(moment).over(block)
     rows = (
-        in_blocks(levels)
-        .withColumn("label", label)
+        levels.withColumn("label", label)
         .withColumns(
             {
                 "joins_previous": joined(previous, moment, F.lag("label").over(block)),
@@ -90,7 +92,7 @@ def stretches(levels: DataFrame, label: Column, max_gap: timedelta | None = None
     )
     pieces = (
         number_groups(rows, block, F.col("joins_previous"), "piece")
-        .groupBy("station_name", "block", "piece")
+        .groupBy("block", "station_name", "piece")
         .agg(
             F.max("label").alias("label"),
             F.min(moment).alias("start_at"),
@@ -140,8 +142,7 @@ def neighbourhoods(
     at_edge = around[0].isNull() | around[-1].isNull()
     block = along_block()
     return (
-        in_blocks(levels)
-        .withColumns({name: neighbour(offset, block) for name, offset in offsets.items()})
+        levels.withColumns({name: neighbour(offset, block) for name, offset in offsets.items()})
         .where(at_edge | wanted(around))
         # All edge rows of a station form one sequence that holds whatever any of them lacks.
         .withColumn("block", F.when(~at_edge, F.col("block")))
@@ -149,5 +150,6 @@ def neighbourhoods(
             {name: F.coalesce(name, neighbour(offset, block)) for name, offset in offsets.items()}
         )
         .where(wanted(around))
-        .select(*levels.columns, F.array(around).alias("around"))
+        .withColumn("around", F.array(around))
+        .drop("at_us", "block", *offsets)
     )

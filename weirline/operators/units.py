@@ -32,22 +32,48 @@ def delivery_status() -> Column:
     )
 
 
-def unit_statuses(pages: DataFrame) -> DataFrame:
-    """Each unit's ``status``: the worst of its two pages', an absent page being missing."""
-    statuses = F.lit(list(STATUSES))
-    rank = F.array_position(statuses, F.col("status")).cast("int") - 1
+def page_statuses(pages: DataFrame) -> DataFrame:
+    """Each unit's ``status`` by its two pages' own, an absent page being a missing one."""
     absent = F.lit(STATUSES.index("missing_page"))
-    ranks = [F.coalesce(F.min(F.when(F.col("metric") == name, rank)), absent) for name in METRICS]
-    return pages.groupBy(UNIT).agg(F.get(statuses, F.least(*ranks)).alias("status"))
+    ranks = [F.min(F.when(F.col("metric") == metric, _rank())) for metric in METRICS]
+    return pages.groupBy(UNIT).agg(_status(F.least(*(F.coalesce(rank, absent) for rank in ranks))))
+
+
+def pair_statuses(pairs: DataFrame) -> DataFrame:
+    """Each unit's ``status`` by its joined rows, with their number and their span of time."""
+    return pairs.groupBy(UNIT).agg(
+        F.when(F.bool_or("bad_number"), "bad_number").otherwise("ok").alias("status"),
+        F.count("*").alias("n_rows"),
+        F.min("observed_at").alias("first_at"),
+        F.max("observed_at").alias("last_at"),
+    )
+
+
+def unit_outcomes(pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each unit's worst status by its pages and its pairs, and what it yields if that is ok."""
+    verdicts = pair_statuses(pairs).unionByName(page_statuses(pages), allowMissingColumns=True)
+    is_ok = F.bool_and(F.col("status") == "ok")
+    return verdicts.groupBy(UNIT).agg(
+        _status(F.min(_rank())),
+        F.zeroifnull(F.when(is_ok, F.sum("n_rows"))).alias("n_rows"),
+        F.when(is_ok, F.min("first_at")).alias("first_at"),
+        F.when(is_ok, F.max("last_at")).alias("last_at"),
+    )
+
+
+def isolate_failures(rows: DataFrame, units: DataFrame, *carried: str) -> DataFrame:
+    """Keep the rows of the units whose ``status`` is ok, adding the units' ``carried`` columns."""
+    return rows.join(units.where(F.col("status") == "ok").select(*UNIT, *carried), UNIT)
 
 
 def require_all_feeds(pages: DataFrame) -> DataFrame:
     """Keep the pages of units for which both level and rain were delivered."""
-    units = unit_statuses(pages.withColumn("status", delivery_status()))
-    return pages.join(units.where(F.col("status") == "ok"), UNIT, "left_semi")
+    return isolate_failures(pages, page_statuses(pages.withColumn("status", delivery_status())))
+
+
+def _rank() -> Column:
+    return F.array_position(F.lit(list(STATUSES)), F.col("status")).cast("int") - 1
 
 
-def isolate_failures(rows: DataFrame, fault: Column) -> tuple[DataFrame, DataFrame]:
-    """Split into the rows of units without a faulty row, and the keys of the other units."""
-    failed = rows.where(fault).select(UNIT).distinct()
-    return rows.join(failed, UNIT, "left_anti"), failed
+def _status(rank: Column) -> Column:
+    return F.get(F.lit(list(STATUSES)), rank).alias("status")

@@ -119,5 +119,5 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stations and observations by day, month and overall, from stored daily sketches."""
     daily = sketches.DailySketches(spark, scratch_folder(spark, "sketches"))
-    daily.add(Tables(spark, data_dir).readings)
+    daily.add(Tables(spark, data_dir).readings, load_no=0)
     return daily.estimates()

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline import schemas
 from weirline.audits import identity, loads, losses, pages, revisions
 from weirline.operators.partitioning import same_runs
 from weirline.operators.readings import harvest_pages
 from weirline.plans.collection import cell_batch
+from weirline.schemas import READING_COLUMNS, UNIT
 from weirline.sources.tables import Tables
 from weirline.storage.scratch import scratch_folder
-from weirline.storage.tables import VERSION, Table
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +43,8 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed row that reaches no reading, with the reason, and return that table."""
     tables = Tables(spark, data_dir)
-    schema = f"{schemas.SERIES_ROWS}, reason string"
-    quarantine = Table(spark, scratch_folder(spark, "quarantine"), schema)
-    quarantine.append(losses.rejected_rows(tables.series_rows, tables.stations))
-    return quarantine.read().drop(VERSION)
+    path = scratch_folder(spark, "quarantine")
+    return losses.quarantine(tables.series_rows, tables.stations, path)
 
 
 def lost_rain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def decimal_comma_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true readings of the stations that print decimal commas."""
     tables = Tables(spark, data_dir)
     readings = losses.recover_decimal_commas(tables.series_rows, tables.stations)
-    return readings.select(*schemas.UNIT, *schemas.READING_COLUMNS)
+    return readings.select(*UNIT, *READING_COLUMNS)
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ WHERE observed_at = date_trunc('hour', observed_at)
 UNION ALL
 SELECT
     station_name, hour_at,
-    level_m + (next_level_m - level_m) * epoch(hour_at - observed_at) / epoch(next_at - observed_at),
+    level_m + (next_level_m - level_m)
+        * epoch(hour_at - observed_at) / epoch(next_at - observed_at),
     true
 FROM hours
 WHERE hour_at < next_at

@@ -7,7 +7,8 @@ WITH RECURSIVE passes (station_name, pass, levels, mean_m, deviation) AS (
     FROM (
         SELECT
             *,
-            [m FOR m IN levels IF abs(m - mean_m) <= greatest(3.0000000003 * deviation, 0.01)] AS kept
+            [m FOR m IN levels IF abs(m - mean_m) <= greatest(3.0000000003 * deviation, 0.01)]
+                AS kept
         FROM passes
     )
     WHERE len(kept) < len(levels)

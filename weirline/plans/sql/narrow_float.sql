@@ -7,7 +7,8 @@ WITH rounded AS (
 ), decided AS (
     SELECT
         *,
-        bool_and(isinf(level_m) OR abs(level_float - level_m) <= 0.0005) OVER unit AS level_narrowed,
+        bool_and(isinf(level_m) OR abs(level_float - level_m) <= 0.0005)
+            OVER unit AS level_narrowed,
         bool_and(rain_mm IS NULL OR isinf(rain_mm) OR abs(rain_float - rain_mm) <= 0.0005)
             OVER unit AS rain_narrowed
     FROM rounded

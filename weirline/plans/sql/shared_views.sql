@@ -85,7 +85,8 @@ WITH missing_texts AS (
     FROM (
         SELECT *, count_if(begins) OVER (PARTITION BY station_name ORDER BY observed_at) AS event
         FROM (
-            SELECT *, coalesce(observed_at > lag(observed_at) OVER w + INTERVAL 6 HOUR, true) AS begins
+            SELECT
+                *, coalesce(observed_at > lag(observed_at) OVER w + INTERVAL 6 HOUR, true) AS begins
             FROM merged
             WHERE rain_mm > 0
             WINDOW w AS (PARTITION BY station_name ORDER BY observed_at)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirline.jobs.corrections import CorrectedHistory, compact
 from weirline.jobs.daily_totals import DailyTotals
 from weirline.plans.collection import cell_batch
-from weirline.schemas import READING_COLUMNS, READING_KEY
+from weirline.schemas import READING_COLUMNS
 from weirline.sinks.history import History
 from weirline.sources.tables import Tables
 from weirline.storage.scratch import scratch_folder
@@ -30,7 +30,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _corrected_copy(tables)
     history.apply_corrections(cell_batch(tables))
     return history.amendments().select(
-        *READING_KEY, "action", "level_m", "rain_mm", "old_level_m", "old_rain_mm"
+        "station_name", "observed_at", "action", "level_m", "rain_mm", "old_level_m", "old_rain_mm"
     )
 
 

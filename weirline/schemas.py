@@ -13,7 +13,8 @@ UNIT = ["run_id", "station_id"]
 FEED = ["station_id", "metric"]
 PAGE = ["run_id", "station_id", "metric"]
 CELLS = ["code_text", "ts_text", "value_text"]
-READING_KEY = ["station_name", "observed_at"]
+# Time leads because Spark sorts by a key's first eight bytes, which most names have in common.
+READING_KEY = ["observed_at", "station_name"]
 READING_COLUMNS = ["station_name", "observed_at", "level_m", "rain_mm"]
 STATION_DAY = ["station_name", "observed_date"]
 

@@ -15,17 +15,11 @@ MONTH = "observed_month"
 
 def by_month(readings: DataFrame) -> DataFrame:
     """Add the partition column and order rows by day, so that scans can skip row groups."""
+    if MONTH in readings.columns:
+        return readings
     return readings.withColumn(MONTH, month_of()).sortWithinPartitions(MONTH, date_of())
 
 
-def gather_months(readings: DataFrame) -> DataFrame:
-    """Regroup shuffled rows of many months, or every task would write a file for each month.
-
-    Spark splits a month that is too large for one task and combines small ones.
-    """
-    return readings.withColumn(MONTH, month_of()).hint("rebalance", MONTH)
-
-
 class History(Table):
     """Readings in Parquet, partitioned by month. The first write of a name and time wins."""
 

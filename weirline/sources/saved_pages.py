@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.operators.keys import first_per_key
+from weirline.operators.partitioning import spread
 from weirline.schemas import PAGE
 from weirline.session import ship_with_tasks
 from weirline.storage.folders import Folder
@@ -21,19 +21,18 @@ from weirline.storage.folders import Folder
 ship_with_tasks(__name__)
 
 _PATH = r"/(-?\d+)/id=([^/&]*)&tipo=([^/&]*)\.html\z"
-_TASKS_PER_CORE = 2
+_SPLITS_PER_TASK = 64
 
 
-def save_pages(pages: DataFrame, folder: str) -> int:
-    """Write each page that came with status 200 as a UTF-8 file, and count the files."""
+def save_pages(pages: DataFrame, folder: str) -> None:
+    """Write each page that came with status 200 as a UTF-8 file, unless it is saved already."""
     answered = pages.where(
         (F.col("http_status") == 200) & F.col("fetch_error").isNull() & F.col("html").isNotNull()
     )
-    distinct = first_per_key(answered.select(*PAGE, "html"), key=PAGE, order=PAGE)
     target = Folder(pages.sparkSession, folder)
     target.create()
-    counts = distinct.mapInArrow(partial(_write_files, uri=target.uri), "n_files bigint")
-    return counts.agg(F.sum("n_files")).first()[0] or 0
+    write = partial(_write_files, uri=target.uri)
+    spread(answered.select(*PAGE, "html")).mapInArrow(write, "n_pages bigint").count()
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +50,8 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("string").alias("fetch_error"),
     )
     # Spark packs only a few dozen small files into a task, too few to pay for starting one.
-    return pages.dropna(subset=PAGE).coalesce(
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    )
+    tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
+    return pages.dropna(subset=PAGE).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
@@ -66,9 +64,11 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
             files.create_dir(f"{root}/{run_id}")
         for run_id, station_id, metric, html in zip(*batch.to_pydict().values()):
             name = f"id={quote(station_id, safe='')}&tipo={quote(metric, safe='')}.html"
+            if files.get_file_info(f"{root}/{run_id}/{name}").is_file:
+                continue
             # A task can die or run twice, so a file gets its name only once it is whole.
             unfinished = f"{root}/{run_id}/.{uuid4().hex}"
             with files.open_output_stream(unfinished) as file:
                 file.write(html.encode())
             files.move(unfinished, f"{root}/{run_id}/{name}")
-        yield pa.record_batch({"n_files": [batch.num_rows]})
+        yield pa.record_batch({"n_pages": [batch.num_rows]})

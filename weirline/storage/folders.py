@@ -43,13 +43,6 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
 
-    def temporary_child(self, prefix: str) -> "Folder":
-        """Make a new, uniquely named folder inside this one that lasts until the process ends."""
-        child = self.child(f"{prefix}-{uuid4().hex}")
-        child.create()
-        self._files.deleteOnExit(child._location)
-        return child
-
     def move_to(self, target: "Folder") -> None:
         """Rename this folder in one step. Fails, and changes nothing, if the target exists."""
         rename = self._hadoop.Options.Rename
@@ -59,3 +52,17 @@ class Folder:
             self._files.getUri(), self._files.getConf()
         )
         context.rename(self._location, target._location, options)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is the only kind that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Delete the folder now instead of when the process ends."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

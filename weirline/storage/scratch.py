@@ -1,15 +1,34 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline.storage.folders import Folder
+from weirline.storage.folders import TemporaryFolder
+
+_cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, kept until the application ends."""
-    return Folder(spark, _shared_root(spark)).temporary_child(f"weirline-{purpose}").path
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It is kept until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"weirline-{purpose}")
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made in the block, so that a long job does not pile them up."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

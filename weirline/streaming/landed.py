@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline.jobs.collection import Target
 from weirline.operators.cleaning import valid_rows
-from weirline.operators.pairing import PAIR_KEY, level_rows, rain_rows
+from weirline.operators.pairing import JOIN_KEY, gather_pairs, pair_rows, with_pair_hash
 from weirline.operators.partitioning import same_runs
 from weirline.operators.timeline import number_groups
 from weirline.operators.units import is_delivered
@@ -56,9 +56,9 @@ class AlignedSeries(RecomputedView):
         return valid_rows(batch)
 
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
-        touched = new.select(PAIR_KEY).distinct()
-        rows = self.facts.read().where(same_runs(new)).join(touched, PAIR_KEY, "left_semi")
-        return level_rows(rows).join(rain_rows(rows), PAIR_KEY, "left")
+        rows = gather_pairs(self.facts.read().where(same_runs(new)))
+        touched = with_pair_hash(new).select(JOIN_KEY).distinct()
+        return pair_rows(rows.join(touched.hint("merge"), JOIN_KEY, "left_semi"), rows)
 
 
 class FeedOutages(RecomputedView):

@@ -126,12 +126,12 @@ class RainEvents(_WetView):
         changed = (
             number_events(spans)
             .withColumn("changed", F.bool_or("is_new").over(event))
-            .withColumn("absorbed", F.col("start_at") > F.min("start_at").over(event))
+            .withColumn(WITHDRAWN, F.col("start_at") > F.min("start_at").over(event))
             .where("changed")
         )
         merged = total_events(changed).withColumn(WITHDRAWN, F.lit(False))
-        absorbed = changed.where(F.col("absorbed") & ~F.col("is_new"))
-        return merged.unionByName(absorbed.withColumn(WITHDRAWN, F.lit(True)).select(merged.columns))
+        absorbed = changed.where(F.col(WITHDRAWN) & ~F.col("is_new"))
+        return merged.unionByName(absorbed.select(merged.columns))
 
 
 class StationBoard(StreamView):
@@ -157,7 +157,7 @@ class StationBoard(StreamView):
         rain_at = F.when(F.col("rain_mm") > 0, moment).alias("last_rain_at")
         known = (
             usable_readings(batch)
-            .select(*READING_KEY, "level_m", rain_at)
+            .select("station_name", "observed_at", "level_m", rain_at)
             .union(board.select("station_name", "last_at", "level_m", "last_rain_at"))
             .union(board.select("station_name", "prev_at", "prev_level_m", "last_rain_at"))
         )
