@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.support import write_tables
 
+# This zone skipped the first hour of 4 November 2018, which the test data contains.
+ZONE = "America/Sao_Paulo"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -15,11 +18,12 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # This zone skipped the first hour of 4 November 2018, which the test data contains.
-        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        .config("spark.sql.session.timeZone", ZONE)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    jvm_zones = session._jvm.java.util.TimeZone
+    jvm_zones.setDefault(jvm_zones.getTimeZone(ZONE))
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session

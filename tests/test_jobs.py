@@ -8,7 +8,7 @@ from weirline.jobs.backfill import Backfill
 from weirline.jobs.collection import Source, Target, collect
 from weirline.jobs.corrections import CorrectedHistory, compact
 from weirline.jobs.daily_totals import DailyTotals
-from weirline.operators.partitioning import run_ids
+from weirline.operators.pruning import run_ids
 from weirline.plans import collection
 from weirline.schemas import READING_COLUMNS, READING_KEY
 from weirline.sinks.database import embedded_database

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, at, bag, frame, run_sql, tuples
 from weirline.analytics.plausible_range import plausible_ranges
 from weirline.audits.identity import group_linked_stations
 from weirline.operators.components import connected_components
-from weirline.operators.partitioning import for_each, same_days, same_runs
+from weirline.operators.partitioning import for_each
+from weirline.operators.pruning import near_in_time, same_runs
 from weirline.operators.ranks import exact_percentile
 from weirline.plans import sql
 from weirline.sources.tables import Tables
@@ -68,7 +69,7 @@ def test_same_runs_with_few_and_many(spark, n_runs):
     assert bag(spark.range(5000).toDF("run_id").where(same_runs(wanted))) == bag(wanted)
 
 
-def test_same_days_covers_the_batch_and_little_else(spark):
+def test_pruning_by_time_covers_the_batch_and_little_else(spark):
     def times(*moments):
         return frame(spark, [(moment,) for moment in moments], "observed_at timestamp_ntz")
 
@@ -76,9 +77,9 @@ def test_same_days_covers_the_batch_and_little_else(spark):
     near = [at("2018-11-03 23:59:59"), at("2018-11-05"), at("1999-12-31")]
     stored = times(*inside, *near, at("2010-01-01"))
     batch = times(at("2000-01-01 12:00"), at("2018-11-04 00:30"))
-    assert bag(stored.where(same_days(batch))) == bag(times(*inside))
-    assert bag(stored.where(same_days(batch, margin_days=1))) == bag(times(*inside, *near))
-    assert stored.where(same_days(times())).count() == 0
+    assert bag(near_in_time(stored, batch)) == bag(times(*inside))
+    assert bag(near_in_time(stored, batch, margin_days=1)) == bag(times(*inside, *near))
+    assert near_in_time(stored, times()).count() == 0
 
     scattered = times(*(at("1990-01-01") + timedelta(days=40 * no) for no in range(200)))
-    assert scattered.where(same_days(scattered)).count() == 200
+    assert near_in_time(scattered, scattered).count() == 200

@@ -8,7 +8,7 @@ from tests import plain
 from tests.support import assert_same_rows, at, bag, frame, run_sql, tuples
 from weirline import schemas
 from weirline.jobs.collection import Target
-from weirline.operators.partitioning import run_ids
+from weirline.operators.pruning import run_ids
 from weirline.plans import sql
 from weirline.sources.tables import Tables
 from weirline.storage.tables import Table

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.functions.clock import MICROSECOND
+from weirline.functions.clock import DAY, MICROSECOND
 from weirline.operators.cleaning import valid_rows
-from weirline.operators.timeline import along_block, in_blocks, is_own_row
+from weirline.operators.timeline import along_block, in_blocks
 from weirline.schemas import LEVEL, METRICS, RAIN
 
 
@@ -36,7 +36,8 @@ def attach_nearest_rain(rows: DataFrame, tolerance: timedelta = timedelta(minute
     Rain goes to one level at most, the earlier on a tie. Negative rain is ignored.
     """
     # Rain that may go to a block's level must also see the rival level on its other side.
-    series = in_blocks(wide_series(rows), 2 * tolerance, 2 * tolerance, "station_id")
+    margin = 2 * tolerance + MICROSECOND
+    series = in_blocks(wide_series(rows), margin, margin, length=DAY, station="station_id")
     block = along_block("station_id")
     at_us, earlier, later = F.col("at_us"), F.col("earlier_us"), F.col("later_us")
     has_level = F.col("level_m").isNotNull()
@@ -58,7 +59,8 @@ def attach_nearest_rain(rows: DataFrame, tolerance: timedelta = timedelta(minute
             F.max("level_m").alias("level_m"),
             F.count(rain).alias("n_rain"),
             F.sum(rain).alias("rain_mm"),
+            F.bool_or(has_level & F.col("is_own")).alias("is_own"),
         )
-        .where(is_own_row("station_id"))
-        .drop("block", "at_us")
+        .where("is_own")
+        .drop("block", "at_us", "is_own")
     )

@@ -17,7 +17,7 @@ from weirline.functions.clock import (
     slot_start,
 )
 from weirline.operators.ranks import exact_percentile
-from weirline.operators.timeline import along_block, is_own_row, neighbourhoods, stretches
+from weirline.operators.timeline import along_block, neighbourhoods, stretches
 from weirline.storage.scratch import materialize
 
 _LEVEL_COLUMNS = ["station_name", "observed_at", "level_m"]
@@ -121,7 +121,7 @@ def find_rapid_changes(
                 "earlier_level_m": F.last("level_m").over(old_enough),
             }
         )
-        .where((F.abs(change) > min_change_m - 0.001) & is_own_row())
+        .where((F.abs(change) > min_change_m - 0.001) & F.col("is_own"))
         .where(F.col("observed_at") - F.col("earlier_at") <= interval(max_age))
         .withColumn("change_m", F.round(change, 3))
         .where(F.abs("change_m") > min_change_m)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weirline.analytics.series import daily_rain, merged_in_blocks
 from weirline.functions.clock import HOUR, MICROSECOND, micros
-from weirline.operators.timeline import along_block, is_own_row
+from weirline.operators.timeline import along_block
 from weirline.schemas import STATION_DAY
 
 WET_DAY_MM = 1.0
@@ -79,7 +79,7 @@ def rolling_totals(readings: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> D
     return (
         merged_in_blocks(readings, margin=max(hours) * HOUR)
         .withColumns(totals)
-        .where(is_own_row())
+        .where("is_own")
         .select("station_name", "observed_at", *totals)
     )
 

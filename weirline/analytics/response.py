@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirline.analytics.series import merged_in_blocks, usable_readings, wet_readings
 from weirline.functions.clock import HOUR, date_of, interval, slot_of, slot_of_micros
 from weirline.functions.numbers import in_steps
-from weirline.operators.timeline import is_own_row, number_groups, peak
+from weirline.operators.timeline import number_groups, peak
 from weirline.schemas import STATION_DAY
 from weirline.storage.scratch import materialize
 
@@ -109,7 +109,7 @@ def correlate_lags(
         .agg(
             F.sum("rain_mm").alias("rain"),
             F.max_by("level_m", "at_us").alias("level"),
-            F.max("at_us").alias("at_us"),
+            F.bool_or("is_own").alias("is_own"),
         )
     )
     block = Window.partitionBy("block", "station_name").orderBy("hour")
@@ -121,7 +121,7 @@ def correlate_lags(
         .withColumn("change", rise)
         .withColumns({f"rain_{n}": F.max(rain).over(block.rangeBetween(-n, -n)) for n in lags})
         .withColumn("change", in_steps(change, 0.001))
-        .where(is_own_row() & (F.abs(change) <= round(max_change_m / 0.001)))
+        .where(F.col("is_own") & (F.abs(change) <= round(max_change_m / 0.001)))
     )
     # All lags are summed side by side, which is far cheaper than a row for each pair and lag.
     by_lag = F.array([_pearson(F.col(f"rain_{n}"), change) for n in lags])

@@ -106,13 +106,13 @@ def daily_summaries(readings: DataFrame, **aggregates: Column) -> DataFrame:
 def _merge(usable: DataFrame, group: Sequence[str], time: str) -> DataFrame:
     """Merge within the group's own shuffle, unless a pile of copies must shrink before it."""
     if has_hot_key(usable, group[:1]):
-        return _merge_by_aggregation(usable, usable.drop(*_merged_values()).columns)
+        return _merge_by_aggregation(usable, [*group, time])
     return merge_in_order(usable, group, time)
 
 
 def _merge_by_aggregation(usable: DataFrame, key: Sequence[str]) -> DataFrame:
-    merged = (value.alias(name) for name, value in _merged_values().items())
-    return usable.groupBy(*key).agg(*merged)
+    columns = {name: F.any_value(name) for name in usable.drop(*key).columns} | _merged_values()
+    return usable.groupBy(*key).agg(*(value.alias(name) for name, value in columns.items()))
 
 
 def _merged_values() -> dict[str, Column]:

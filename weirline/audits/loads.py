@@ -7,13 +7,13 @@ from weirline.analytics.series import merged_readings
 from weirline.functions.clock import date_of
 from weirline.functions.numbers import differs
 from weirline.operators.keys import latest_offers
-from weirline.operators.partitioning import same_days
+from weirline.operators.pruning import on_same_station_days
 from weirline.schemas import READING_KEY, UNIT
 
 
 def preview_load(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per unit, how many readings a load would find stored, insert, or skip as repeats."""
-    stored_keys = stored.where(same_days(batch)).select(READING_KEY).distinct()
+    stored_keys = on_same_station_days(stored, batch).select(READING_KEY).distinct()
     # Counting per unit first leaves a key one row for each unit that offers it.
     rivals = Window.partitionBy(READING_KEY).orderBy("run_id", "station_order")
     is_stored = F.col("stored").isNotNull()
@@ -36,7 +36,7 @@ def reconcile(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per station and day, where the history lacks or contradicts the source's latest values."""
     level, rain = F.col("level_m"), F.col("rain_mm")
     stored_level, stored_rain = F.col("stored_level"), F.col("stored_rain")
-    merged = merged_readings(stored.where(same_days(batch))).select(
+    merged = merged_readings(on_same_station_days(stored, batch)).select(
         *READING_KEY, level.alias("stored_level"), rain.alias("stored_rain")
     )
     rain_unstored = stored_level.isNotNull() & stored_rain.isNull() & rain.isNotNull()

@@ -6,7 +6,6 @@ elements nest, which regular expressions cannot follow. So this one step runs in
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -136,19 +135,18 @@ class _TableReader:
         parent, _, inside_hidden, pieces = self.open[-1]
         hidden, colspan, rowspan = _read_attributes(attributes) if attributes else (False, 1, 1)
         hidden = hidden or inside_hidden
-        if hidden:
-            pass
-        elif pieces is not None:
-            if tag == "br":
-                pieces.append("\n")
-        elif depth == _CELL:
+        # Inside a cell, a nested table is only text.
+        shapes_grid = not hidden and pieces is None
+        if shapes_grid and depth == _CELL:
             pieces = []
             self.row.append((tag, colspan, rowspan, pieces))
-        elif depth == _ROW:
+        elif shapes_grid and depth == _ROW:
             self.row = []
             self.sections.get(parent, self.sections["tbody"]).append(self.row)
-        elif tag == "table":
+        elif shapes_grid and tag == "table":
             self.damage = "misnested_table"
+        elif tag == "br" and not hidden:
+            self._text("\n")
         is_empty = tag in _VOID_TAGS or attributes.endswith("/")
         if not is_empty and (depth < _INLINE or len(self.open) < _MAX_NESTING):
             self.open.append((tag, depth, hidden, pieces))
@@ -199,7 +197,6 @@ def _repeat_spans(rows: Iterable[list[_Cell]]) -> Iterator[list[str]]:
         yield texts
 
 
-@lru_cache(maxsize=1024)
 def _read_attributes(attributes: str) -> tuple[bool, int, int]:
     """Whether an element is hidden, and how many columns and rows it spans."""
     found = reversed(_ATTRIBUTE.findall(attributes))

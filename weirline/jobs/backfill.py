@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.operators.keys import union_batches
-from weirline.operators.partitioning import run_ids
+from weirline.operators.pruning import run_ids
 from weirline.operators.readings import harvest_pages, readings_from_cells
 from weirline.sinks.history import History
 from weirline.storage.scratch import scratch_scope

@@ -5,8 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline.operators.partitioning import same_runs
 from weirline.operators.precision import narrow_to_float
+from weirline.operators.pruning import same_runs
 from weirline.operators.readings import harvest_pages
 from weirline.schemas import UNIT
 from weirline.sinks.database import Database

@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirline import schemas
 from weirline.analytics.series import merge_in_order, merged_readings, usable_readings
 from weirline.functions.clock import date_of, month_of
 from weirline.functions.numbers import differs, known_rain
 from weirline.operators.keys import first_per_key, latest_offers
-from weirline.operators.partitioning import has_hot_key, same_days
-from weirline.schemas import READING_COLUMNS, READING_KEY
-from weirline.sinks.history import MONTH, History, by_month
+from weirline.operators.partitioning import has_hot_key
+from weirline.operators.pruning import on_same_station_days
+from weirline.schemas import MONTH, READING_COLUMNS, READING_KEY, READINGS
+from weirline.sinks.history import History, by_month
 from weirline.storage.tables import VERSION, KeyedTable
 
 _AMENDMENT = "action string, run_id bigint, old_level_m double, old_rain_mm double"
-_CORRECTED = f"{schemas.READINGS}, {_AMENDMENT}, {MONTH} date"
+_CORRECTED = f"{READINGS}, {_AMENDMENT}, {MONTH} date"
 
 
 def compact(readings: DataFrame, path: str) -> DataFrame:
@@ -23,7 +23,7 @@ def compact(readings: DataFrame, path: str) -> DataFrame:
 
     The table appears whole or not at all, and an existing one is never overwritten.
     """
-    compacted = History(readings.sparkSession, path, f"{schemas.READINGS}, n_merged bigint")
+    compacted = History(readings.sparkSession, path, f"{READINGS}, n_merged bigint")
     if compacted.versions():
         raise FileExistsError(f"{path} already holds a table")
     compacted.append(_merged_by_month(readings), version=0)
@@ -91,7 +91,7 @@ class CorrectedHistory(KeyedTable):
         return first_per_key(amended, order=[F.desc(VERSION)])
 
     def _stored_around(self, batch: DataFrame) -> DataFrame:
-        return self.current(same_days(batch, month_column=MONTH)).select(
+        return on_same_station_days(self.current(), batch).select(
             *READING_KEY,
             F.col("level_m").alias("old_level_m"),
             F.col("rain_mm").alias("old_rain_mm"),

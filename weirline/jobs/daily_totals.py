@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.analytics.series import usable_readings
 from weirline.functions.clock import date_of
+from weirline.operators.pruning import on_same_station_days
 from weirline.schemas import READING_KEY, STATION_DAY
 from weirline.sinks.history import History
 from weirline.storage.tables import VERSION, WITHDRAWN, KeyedTable
@@ -27,16 +28,16 @@ class DailyTotals(KeyedTable):
         ``n_added`` counts the gained readings. Days are recomputed and not incremented, and the
         version records the progress, so repeating a refresh changes nothing.
         """
-        first_unseen = self.next_version()
-        unseen = [version for version in history.versions() if version >= first_unseen]
+        first_unseen, versions = self.next_version(), history.versions()
+        unseen = [version for version in versions if version >= first_unseen]
         if not unseen:
             return self.read([]).drop(VERSION, WITHDRAWN)
-        rows = added = _dated(history.read(unseen))
+        rows = usable_readings(history.read(unseen))
         if first_unseen:
-            stored = _dated(history.around(added)).where(F.col(VERSION) <= unseen[-1])
-            rows = stored.join(added.select(STATION_DAY).distinct(), STATION_DAY, "left_semi")
+            rows = on_same_station_days(usable_readings(history.read(versions)), rows)
         days = (
-            rows.groupBy(*READING_KEY, "observed_date")
+            rows.withColumn("observed_date", date_of())
+            .groupBy(*READING_KEY, "observed_date")
             .agg(
                 F.max("level_m").alias("level_m"),
                 F.max("rain_mm").alias("rain_mm"),
@@ -53,7 +54,3 @@ class DailyTotals(KeyedTable):
             )
         )
         return self.read([self.upsert(days, unseen[-1])]).drop(VERSION, WITHDRAWN)
-
-
-def _dated(readings: DataFrame) -> DataFrame:
-    return usable_readings(readings).withColumn("observed_date", date_of())

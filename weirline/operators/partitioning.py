@@ -1,20 +1,14 @@
-"""Spread work evenly, and read only the part of a large table that a batch can touch."""
+"""Spread work evenly over tasks."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.clock import date_of, midnight, month_of
-
 _PROBE_SHARE = 0.001
 _NEVER_HOT_ROWS = 10_000
 _ALWAYS_HOT_ROWS = 2_000_000
 _SLOTS = 256
-_MAX_LISTED_RUNS = 1000
-_MAX_TIME_RANGES = 64
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -57,41 +51,3 @@ def for_each(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     slotted = rows.withColumn("slot", F.pmod(F.hash(*rows.columns), F.lit(_SLOTS)))
     copies = schedule.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
     return slotted.join(copies, "slot").drop("slot")
-
-
-def run_ids(rows: DataFrame) -> list[int]:
-    """The runs that occur in ``rows``, in order. Their number is set by the schedule alone."""
-    return sorted(row.run_id for row in rows.select("run_id").distinct().collect())
-
-
-def same_runs(rows: DataFrame) -> Column:
-    """A condition that holds for the runs in ``rows``. With few runs it reaches a Parquet scan."""
-    runs = rows.select("run_id").distinct()
-    listed = [row.run_id for row in runs.take(_MAX_LISTED_RUNS + 1)]
-    return F.col("run_id").isin(listed if len(listed) <= _MAX_LISTED_RUNS else runs)
-
-
-def same_days(batch: DataFrame, margin_days: int = 0, month_column: str | None = None) -> Column:
-    """A condition on ``observed_at`` that covers the batch's days and reaches a Parquet scan.
-
-    There is one range per month, so a logger that lost its clock adds a day in 2000 and not the
-    decades since. ``month_column`` names a partition column to restrict as well. A batch that is
-    scattered over very many months restricts nothing.
-    """
-    day = F.unix_date(date_of())
-    spans = (
-        batch.groupBy(month_of())
-        .agg(F.min(day).alias("first"), F.max(day).alias("last"))
-        .take(_MAX_TIME_RANGES + 1)
-    )
-    if len(spans) > _MAX_TIME_RANGES:
-        return F.lit(True)
-    times, months = [F.lit(False)], [F.lit(False)]
-    for span in spans:
-        first = F.date_from_unix_date(F.lit(span["first"] - margin_days))
-        last = F.date_from_unix_date(F.lit(span["last"] + margin_days))
-        moment = F.col("observed_at")
-        times.append((moment >= midnight(first)) & (moment < midnight(F.date_add(last, 1))))
-        if month_column:
-            months.append(F.col(month_column).between(month_of(first), last))
-    return reduce(or_, times) & reduce(or_, months) if month_column else reduce(or_, times)

@@ -22,24 +22,24 @@ def in_blocks(
     rows: DataFrame,
     before: timedelta = _NO_TIME,
     after: timedelta = _NO_TIME,
+    length: timedelta = BLOCK,
     station: str = "station_name",
 ) -> DataFrame:
     """Add ``at_us``, the time in microseconds, and the id of the ``block`` that it lies in.
 
-    With margins, a block also gets copies of the rows just ``before`` and ``after`` it. Filter by
-    :func:`is_own_row` when they have served.
+    With margins, a block also gets copies of the rows just ``before`` and ``after`` it, for which
+    the added column ``is_own`` is false.
     """
-    at_us = F.col("at_us")
-    timed = rows.withColumn("at_us", micros(F.col("observed_at")))
-    number = slot_of_micros(at_us - after // MICROSECOND, BLOCK)
+    at_us, block = F.col("at_us"), F.col("block")
+    own = slot_of_micros(at_us, length)
+    numbered = rows.withColumn("at_us", micros(F.col("observed_at"))).withColumn("block", own)
     if before or after:
-        number = F.explode(F.sequence(number, slot_of_micros(at_us + before // MICROSECOND, BLOCK)))
-    return timed.withColumn("block", number).withColumn("block", _block_id(station, F.col("block")))
-
-
-def is_own_row(station: str = "station_name") -> Column:
-    """False for the copies that :func:`in_blocks` put into the margins."""
-    return F.col("block") == _block_id(station, slot_of_micros(F.col("at_us"), BLOCK))
+        first = slot_of_micros(at_us - after // MICROSECOND, length)
+        last = slot_of_micros(at_us + before // MICROSECOND, length)
+        copies = numbered.withColumn("block", F.explode(F.sequence(first, last)))
+        numbered = copies.withColumn("is_own", block == own)
+    # Spark sorts by a key's first eight bytes, which tell hashes apart but hardly any two names.
+    return numbered.withColumn("block", F.xxhash64(station, block))
 
 
 def along_block(station: str = "station_name") -> WindowSpec:
@@ -47,11 +47,6 @@ def along_block(station: str = "station_name") -> WindowSpec:
     return Window.partitionBy("block", station).orderBy("at_us")
 
 
-def _block_id(station: str, number: Column) -> Column:
-    """Spark sorts by the first eight bytes, which tell hashes apart but hardly any two names."""
-    return F.xxhash64(station, number)
-
-
 def number_groups(rows: DataFrame, window: WindowSpec, continues: Column, name: str) -> DataFrame:
     """Number the groups of consecutive rows. A row begins a group unless ``continues`` holds."""
     begins = F.when(continues, 0).otherwise(1)

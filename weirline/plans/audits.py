@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.audits import identity, loads, losses, pages, revisions
-from weirline.operators.partitioning import same_runs
+from weirline.operators.pruning import same_runs
 from weirline.operators.readings import harvest_pages
 from weirline.plans.collection import cell_batch
 from weirline.schemas import READING_COLUMNS, UNIT

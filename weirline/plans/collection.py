@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from weirline.jobs.backfill import Backfill
 from weirline.jobs.collection import Source, Target, collect, ingest_folder
-from weirline.operators.partitioning import run_ids, same_runs
+from weirline.operators.pruning import run_ids, same_runs
 from weirline.operators.readings import harvest_pages, readings_from_cells
 from weirline.schemas import PAGE, READING_COLUMNS, UNIT
 from weirline.sinks import csv_export
-from weirline.sinks.database import embedded_database
+from weirline.sinks.database import Database, embedded_database
 from weirline.sinks.history import History
 from weirline.sources.fetching import fetch_and_land, landing_table
 from weirline.sources.requests import plan_requests, planned_units
@@ -94,9 +94,11 @@ def append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.readings()
 
 
-def jdbc_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed cells into a table of an embedded database, and return that table."""
-    database = embedded_database(spark, "readings")
+def jdbc_append_new(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the landed cells into a database table, by default an embedded one, and return it."""
+    database = database or embedded_database(spark, "readings")
     database.append_new(cell_batch(Tables(spark, data_dir)))
     return database.read(spark)
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from weirline.functions.clock import date_of, midnight
 from weirline.jobs.backfill import all_landed_readings
 from weirline.operators import cleaning, html_tables, keys, pairing, units
-from weirline.operators.partitioning import same_days
 from weirline.operators.precision import narrow_to_float
+from weirline.operators.pruning import near_in_time, on_same_station_days
 from weirline.plans.collection import cell_batch
 from weirline.schemas import CELLS, PAGE, READING_COLUMNS, UNIT
 from weirline.sources.requests import collection_windows
@@ -28,8 +28,8 @@ def collection_window(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     windows = collection_windows(tables.collection_runs)
     days = windows.withColumn("day", F.explode(F.array("start_date", "end_date")))
-    asked_for = same_days(days.withColumn("observed_at", midnight(F.col("day"))))
-    stored = tables.readings.where(asked_for).groupBy(date_of().alias("day")).count()
+    asked_for = days.withColumn("observed_at", midnight(F.col("day")))
+    stored = near_in_time(tables.readings, asked_for).groupBy(date_of().alias("day")).count()
     return (
         days.join(stored, "day", "left")
         .groupBy("run_id", "start_date", "end_date")
@@ -128,5 +128,5 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the landed cells whose name and time the history lacks."""
     tables = Tables(spark, data_dir)
     batch = cell_batch(tables)
-    stored = tables.readings.where(same_days(batch))
+    stored = on_same_station_days(tables.readings, batch)
     return keys.new_rows(batch, stored).select(*UNIT, *READING_COLUMNS)

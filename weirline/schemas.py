@@ -17,6 +17,8 @@ CELLS = ["code_text", "ts_text", "value_text"]
 READING_KEY = ["observed_at", "station_name"]
 READING_COLUMNS = ["station_name", "observed_at", "level_m", "rain_mm"]
 STATION_DAY = ["station_name", "observed_date"]
+# The column by which stored readings are partitioned.
+MONTH = "observed_month"
 
 # What the database table and the CSV exports call the columns of a reading.
 PUBLISHED_NAMES = {

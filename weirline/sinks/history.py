@@ -4,14 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from weirline import schemas
 from weirline.functions.clock import date_of, month_of
 from weirline.operators.keys import LOAD_ORDER, first_per_key, new_rows
-from weirline.operators.partitioning import same_days
+from weirline.operators.pruning import near_in_time, on_same_station_days
+from weirline.schemas import MONTH, READINGS
 from weirline.storage.tables import VERSION, Table
 
-MONTH = "observed_month"
-
 
 def by_month(readings: DataFrame) -> DataFrame:
     """Add the partition column and order rows by day, so that scans can skip row groups."""
@@ -23,7 +21,7 @@ def by_month(readings: DataFrame) -> DataFrame:
 class History(Table):
     """Readings in Parquet, partitioned by month. The first write of a name and time wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = schemas.READINGS) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str = READINGS) -> None:
         super().__init__(spark, path, f"{schema}, {MONTH} date", [MONTH])
 
     def adopt(self, readings: DataFrame) -> None:
@@ -34,14 +32,14 @@ class History(Table):
     def append_new(self, batch: DataFrame, order: Sequence[str | Column] = LOAD_ORDER) -> DataFrame:
         """Insert the batch's first row for each name and time that is not stored yet.
 
-        Returns the inserted rows, read back. Only the stored days that the batch touches are
+        Returns the inserted rows, read back. Only the station-days that the batch touches are
         compared, so the cost follows the batch and not the age of the history. Loading a batch
         again inserts nothing.
         """
         version = self.next_version()
         fresh = first_per_key(batch, order=order)
         if version:
-            fresh = new_rows(fresh, self.around(batch))
+            fresh = new_rows(fresh, on_same_station_days(self.read(), batch))
         return self.readings([self.append(fresh, version)])
 
     def readings(self, versions: Sequence[int] | None = None) -> DataFrame:
@@ -50,7 +48,7 @@ class History(Table):
 
     def around(self, batch: DataFrame, margin_days: int = 0) -> DataFrame:
         """At least the stored rows on the batch's days, widened by a margin, with ``version``."""
-        return self.read().where(same_days(batch, margin_days, MONTH)).drop(MONTH)
+        return near_in_time(self.read(), batch, margin_days).drop(MONTH)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return by_month(rows)

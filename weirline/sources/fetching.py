@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.functions.text import decode_body
-from weirline.operators.partitioning import same_runs
+from weirline.operators.pruning import same_runs
 from weirline.schemas import PAGE
 from weirline.sources.transports import Transport
 from weirline.storage.tables import VERSION, Table

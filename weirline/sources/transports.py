@@ -48,7 +48,8 @@ class RecordedSource:
 
     def __call__(self, requests: DataFrame, max_concurrency: int) -> DataFrame:
         """Look the requests up. No server is involved, so the limit has nothing to protect."""
-        recorded = self.responses.withColumn("recorded", F.lit(True))
+        # Bodies compress so well that Spark would take them for small enough to broadcast.
+        recorded = self.responses.withColumn("recorded", F.lit(True)).hint("merge")
         status = F.when(F.col("recorded"), F.col("http_status")).otherwise(404)
         return (
             requests.join(recorded, "url", "left")

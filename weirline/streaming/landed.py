@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.jobs.collection import Target
 from weirline.operators.cleaning import valid_rows
 from weirline.operators.pairing import JOIN_KEY, gather_pairs, pair_rows, with_pair_hash
-from weirline.operators.partitioning import same_runs
+from weirline.operators.pruning import same_runs
 from weirline.operators.timeline import number_groups
 from weirline.operators.units import is_delivered
 from weirline.schemas import FEED, PAGE, UNIT
