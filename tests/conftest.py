@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.support import write_tables
+from weirline.session import build_session
 
 # This zone skipped the first hour of 4 November 2018, which the test data contains.
 ZONE = "America/Sao_Paulo"
@@ -13,14 +14,13 @@ ZONE = "America/Sao_Paulo"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", ZONE)
-        .getOrCreate()
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": ZONE,
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    session = build_session("weirline-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     jvm_zones = session._jvm.java.util.TimeZone
     jvm_zones.setDefault(jvm_zones.getTimeZone(ZONE))

@@ -63,7 +63,7 @@ def _grid(rows: list[Element]) -> list[list[str]]:
     grid = [{} for _ in rows]
     for top, row in enumerate(rows):
         for cell in (child for child in row if child.tag in ("td", "th")):
-            text = re.sub(r"\s{2,}|[\r\n]+", " ", "".join(cell.itertext()).strip())
+            text = re.sub(r"[\r\n]+|\s{2,}", " ", "".join(cell.itertext()).strip())
             left = min(set(range(len(grid[top]) + 1)) - grid[top].keys())
             for covered in grid[top : top + int(cell.get("rowspan", 1))]:
                 covered.update({left + no: text for no in range(int(cell.get("colspan", 1)))})

@@ -15,18 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from weirline import schemas
 from weirline.plans import sql
-
-TABLES = {
-    "stations": schemas.STATIONS,
-    "collection_runs": schemas.COLLECTION_RUNS,
-    "source_responses": schemas.SOURCE_RESPONSES,
-    "raw_pages": schemas.RAW_PAGES,
-    "series_rows": schemas.SERIES_ROWS,
-    "readings": schemas.READINGS,
-    "reading_reviews": schemas.READING_REVIEWS,
-}
+from weirline.schemas import INPUT_TABLES
 
 
 def at(text: str) -> datetime:
@@ -44,7 +34,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 
 def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     """Write a full set of input tables; those not given are empty."""
-    for name, schema in TABLES.items():
+    for name, schema in INPUT_TABLES.items():
         pq.write_table(arrow_table(rows.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -73,7 +63,7 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in INPUT_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(database.sql(statement))
 

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -98,11 +99,20 @@ def test_a_failed_database_load_leaves_its_run_out_entirely(spark):
     assert tuples(tables, "TABLENAME") == [("GAUGE_READINGS",)]
 
 
-def test_postgresql_skips_conflicts_itself_and_hides_its_login():
+def test_postgresql_statements_skip_conflicts():
+    """DuckDB speaks enough of that dialect to run them without a server."""
     # This login is made up for the test.
     database = Database("jdbc:postgresql://db.invalid/x?password=made-up", "t", {"user": "made-up"})
-    assert database.publish_statement("staged", 7).endswith("= 7 ON CONFLICT DO NOTHING")
     assert "made-up" not in repr(database)
+    staged_twice = [(7, "a", str(T2), 1.0, None), (8, "a", str(T2), 2.0, 3.0)] * 2
+    with duckdb.connect() as connection:
+        for statement in database.create_statements("staged"):
+            connection.execute(statement)
+        for row in staged_twice:
+            connection.execute("INSERT INTO staged VALUES (?, ?, ?, ?, ?)", row)
+        for run_id in (7, 8, 7):
+            connection.execute(database.publish_statement("staged", run_id))
+        assert connection.sql("FROM t").fetchall() == [("a", T2, 1.0, None)]
 
 
 def test_an_export_has_the_published_format_and_is_replaced_by_a_rerun(spark, tmp_path):

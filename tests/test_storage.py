@@ -1,7 +1,6 @@
 """Scratch space and versioned tables."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -53,11 +52,17 @@ def test_a_failed_write_leaves_nothing_visible(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
-def test_only_one_writer_gets_a_version(spark, tmp_path):
+def test_only_one_writer_gets_a_version(spark, tmp_path, monkeypatch):
     table = Table(spark, tmp_path, "id bigint")
     version = table.next_version()
     table.append(spark.range(1), version)
-    with pytest.raises(Py4JJavaError, match="already exists"):
+    with pytest.raises(FileExistsError):
+        table.append(spark.range(5), version)
+
+    # The rival may also win between the check and the rename.
+    exists = Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda it: exists(it) and not it.path.endswith("=0"))
+    with pytest.raises(FileExistsError):
         table.append(spark.range(5), version)
     assert table.read().count() == 1
 

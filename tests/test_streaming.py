@@ -15,6 +15,7 @@ from weirline.storage.tables import Table
 from weirline.streaming.landed import AlignedSeries, FeedOutages, load_landed_pages
 from weirline.streaming.readings import HeavyRainAlerts, HourlySummary, RainEvents, StationBoard
 from weirline.streaming.replay import replay
+from weirline.streaming.views import follow
 
 
 def crash_after_writing(monkeypatch, table_name: str, version: int):
@@ -52,7 +53,8 @@ def test_views_survive_crashes(
     spark, awkward_dir, tmp_path, monkeypatch, view_type, table, statement
 ):
     def run():
-        stream = replay(getattr(Tables(spark, awkward_dir), table), str(tmp_path / "in"), batches=4)
+        path, schema = Tables(spark, awkward_dir).path(table), schemas.INPUT_TABLES[table]
+        stream = replay(spark, path, schema, str(tmp_path / "replay"), batches=4)
         return view_type(spark, str(tmp_path / "view")).catch_up(stream)
 
     crashes = [("results", 2)] if view_type is StationBoard else [("facts", 1), ("results", 2)]
@@ -63,6 +65,15 @@ def test_views_survive_crashes(
     assert_same_rows(run(), run_sql(awkward_dir, sql.statement(statement)))
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    path, sizes = str(tmp_path / "table"), []
+    spark.range(60, numPartitions=6).write.parquet(path)
+    stream = replay(spark, path, "id bigint", str(tmp_path / "copy"), batches=3)
+    follow(stream, lambda batch, _: sizes.append(batch.count()), f"{path}-seen").awaitTermination()
+    assert sizes == [20, 20, 20]
+    assert not (tmp_path / "copy").exists()
+
+
 def test_a_late_reading_bridges_two_rain_events(spark, tmp_path):
     t0, t6, t12 = (at(f"2024-02-01 {hour:02d}:00") for hour in (0, 6, 12))
     deliveries = [

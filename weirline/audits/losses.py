@@ -1,6 +1,6 @@
 """Explain and repair what the load's rules drop or misread."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.operators.cleaning import valid_rows, with_verdict
@@ -96,19 +96,15 @@ def measure_lost_rain(rows: DataFrame) -> DataFrame:
 
 def decimal_comma_stations(rows: DataFrame) -> DataFrame:
     """Stations at which more values end like ``12,5`` than like ``12.5``."""
-
-    def ends_with_fraction(mark: str) -> Column:
-        return F.right(F.col("value_text"), F.lit(4)).rlike(rf"\d[{mark}]\d\d?\z")
-
-    suspects = rows.where(F.col("value_text").contains(",") & ends_with_fraction(","))
-    suspects = materialize(suspects.select("station_id").distinct(), "comma-suspects")
-    vote = F.when(ends_with_fraction(","), 1).when(ends_with_fraction("."), -1)
+    ending = F.right(F.col("value_text"), F.lit(4))
+    vote = F.when(ending.rlike(r"\d\.\d\d?\z"), -1).when(ending.rlike(r"\d,\d\d?\z"), 1)
+    # Rows are marked in bitmaps of 64, which counts copies once without shuffling every row.
+    row_bit = F.expr("shiftleft(1L, int(row_no & 63))")
     return (
-        rows.join(suspects, "station_id")
-        .select(*PAGE, "row_no", vote.alias("vote"))
-        .distinct()
+        rows.groupBy(*PAGE, F.shiftright("row_no", 6), vote.alias("vote"))
+        .agg(F.bit_count(F.bit_or(row_bit)).alias("n_rows"))
         .groupBy("station_id")
-        .agg(F.sum("vote").alias("lead"))
+        .agg(F.sum(F.col("vote") * F.col("n_rows")).alias("lead"))
         .where(F.col("lead") > 0)
         .select("station_id")
     )

@@ -33,7 +33,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})")
-_WHITE_SPACE_RUN = re.compile(r"\s{2,}|[\r\n]")
+# What becomes one space inside a cell: a run of newlines, or of two or more white spaces.
+_WHITE_SPACE_RUN = re.compile(r"[\r\n]+|\s{2,}")
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = frozenset({"p", "li", "dt", "dd", "option"})

@@ -3,51 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.schemas import METRICS
+from weirline.schemas import INPUT_TABLES, LEVEL, RAIN
 from weirline.sources.tables import Tables
 from weirline.storage.scratch import scratch_folder
 from weirline.streaming.landed import AlignedSeries, FeedOutages
 from weirline.streaming.readings import HeavyRainAlerts, HourlySummary, RainEvents, StationBoard
 from weirline.streaming.replay import replay
+from weirline.streaming.views import StreamView
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly level and rain figures per station."""
     view = HourlySummary(spark, scratch_folder(spark, "hourly-summary"))
-    return view.catch_up(_stream(Tables(spark, data_dir).readings))
+    return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain events per station, merged when a late reading bridges them."""
     view = RainEvents(spark, scratch_folder(spark, "rain-events"))
-    return view.catch_up(_stream(Tables(spark, data_dir).readings))
+    return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
 def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding days in which a station collected 50 mm or more."""
     view = HeavyRainAlerts(spark, scratch_folder(spark, "rain-alerts"))
-    return view.catch_up(_stream(Tables(spark, data_dir).readings))
+    return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
 def stream_station_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest levels, its last rain and how long it has been silent."""
     view = StationBoard(spark, scratch_folder(spark, "station-board"))
-    return view.catch_up(_stream(Tables(spark, data_dir).readings))
+    return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds that failed in consecutive runs, and when they recovered."""
     view = FeedOutages(spark, scratch_folder(spark, "feed-outages"))
-    return view.catch_up(_stream(Tables(spark, data_dir).raw_pages))
+    return view.catch_up(_replayed(Tables(spark, data_dir), "raw_pages", view))
 
 
 def stream_align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and rain rows from two separate streams, joined whichever comes first."""
-    rows = Tables(spark, data_dir).series_rows
-    level, rain = (_stream(rows.where(F.col("metric") == metric)) for metric in METRICS)
+    tables = Tables(spark, data_dir)
     view = AlignedSeries(spark, scratch_folder(spark, "aligned-series"))
+    level = _replayed(tables, "series_rows", view, batches=3).where(F.col("metric") == LEVEL)
+    rain = _replayed(tables, "series_rows", view, batches=2).where(F.col("metric") == RAIN)
     return view.catch_up(level.unionByName(rain))
 
 
-def _stream(rows: DataFrame) -> DataFrame:
-    return replay(rows, scratch_folder(rows.sparkSession, "replay"))
+def _replayed(tables: Tables, table: str, view: StreamView, batches: int = 3) -> DataFrame:
+    folder = f"{view.folder}/replay"
+    return replay(tables.spark, tables.path(table), INPUT_TABLES[table], folder, batches)

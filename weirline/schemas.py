@@ -43,3 +43,13 @@ SERIES_ROWS = (
 )
 READINGS = "station_name string, observed_at timestamp_ntz, level_m double, rain_mm double"
 READING_REVIEWS = "review_id bigint, station_name string, observed_at timestamp_ntz, faulty boolean"
+
+INPUT_TABLES = {
+    "stations": STATIONS,
+    "collection_runs": COLLECTION_RUNS,
+    "source_responses": SOURCE_RESPONSES,
+    "raw_pages": RAW_PAGES,
+    "series_rows": SERIES_ROWS,
+    "readings": READINGS,
+    "reading_reviews": READING_REVIEWS,
+}

@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Gauge data compresses about twentyfold, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Jobs and streams run many short, recurring stages, whose time goes into generating code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline import schemas
+from weirline.schemas import INPUT_TABLES, STATIONS
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -13,7 +13,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 
     Ids stay text, because ``01008`` and ``1008`` are different stations.
     """
-    reader = spark.read.schema(schemas.STATIONS)
+    reader = spark.read.schema(STATIONS)
     if path.rstrip("/").lower().endswith(".csv"):
         return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     return reader.parquet(path)
@@ -29,41 +29,45 @@ class Tables:
     @property
     def stations(self) -> DataFrame:
         """The registry: id, the name under which readings are stored, and list position."""
-        return read_registry(self.spark, f"{self.folder}/stations.parquet")
+        return read_registry(self.spark, self.path("stations"))
 
     @property
     def collection_runs(self) -> DataFrame:
         """The schedule: when each run starts, and in which form its data landed."""
-        return self._read("collection_runs", schemas.COLLECTION_RUNS)
+        return self._read("collection_runs")
 
     @property
     def source_responses(self) -> DataFrame:
         """Recorded answers of the remote source, by URL."""
-        return self._read("source_responses", schemas.SOURCE_RESPONSES)
+        return self._read("source_responses")
 
     @property
     def raw_pages(self) -> DataFrame:
         """Landed HTML pages. A page may have landed more than once."""
-        return self._read("raw_pages", schemas.RAW_PAGES)
+        return self._read("raw_pages")
 
     @property
     def series_rows(self) -> DataFrame:
         """Table rows that landed as text cells. A row may have landed more than once."""
-        return self._read("series_rows", schemas.SERIES_ROWS)
+        return self._read("series_rows")
 
     @property
     def readings(self) -> DataFrame:
         """The stored history, in which a name and time may repeat."""
-        return self._read("readings", schemas.READINGS)
+        return self._read("readings")
 
     @property
     def reading_reviews(self) -> DataFrame:
         """Operators' verdicts on whether single levels were sensor faults."""
-        return self._read("reading_reviews", schemas.READING_REVIEWS)
+        return self._read("reading_reviews")
 
     def runs(self, landing: str) -> DataFrame:
         """The runs that landed as ``pages`` or as ``cells``, or that are still ``due``."""
         return self.collection_runs.where(F.col("landing") == landing)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))

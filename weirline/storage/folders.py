@@ -11,22 +11,21 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._location = self._hadoop.Path(self.path)
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
-        """The path with its file system spelled out, as other clients need it."""
-        return self._files.makeQualified(self._location).toString()
+        """The existing folder's path with its file system spelled out, for other clients."""
+        return self._files.resolvePath(self._location).toString()
 
     def child(self, name: str) -> "Folder":
         """A folder inside this one, which need not exist."""
         return Folder(self.spark, f"{self.path}/{name}")
 
     def staging(self) -> "Folder":
-        """An unused place inside this folder that Spark's readers skip."""
-        return self.child(f"_staging/{uuid4().hex}")
+        """An unused place inside this folder, with a name that Spark's readers skip."""
+        return self.child(f"_staging-{uuid4().hex}")
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
@@ -44,14 +43,14 @@ class Folder:
         self._files.mkdirs(self._location)
 
     def move_to(self, target: "Folder") -> None:
-        """Rename this folder in one step. Fails, and changes nothing, if the target exists."""
-        rename = self._hadoop.Options.Rename
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.NONE
-        context = self._hadoop.FileContext.getFileContext(
-            self._files.getUri(), self._files.getConf()
-        )
-        context.rename(self._location, target._location, options)
+        """Rename this folder in one step. Fails if the target exists."""
+        if target.exists():
+            raise FileExistsError(f"{target.path} already exists")
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
+        # If another writer made the target just now, Hadoop has moved this folder inside it.
+        if target.child(self._location.getName()).exists():
+            raise FileExistsError(f"{target.path} already exists")
 
 
 class TemporaryFolder(Folder):

@@ -2,24 +2,31 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from weirline.storage.folders import Folder
 
 
-def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Land ``rows`` unchanged as files under ``folder``, and stream them in about so many batches.
+def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: int = 3) -> DataFrame:
+    """Stream the Parquet table at ``path`` in about so many batches.
 
-    The files are written once, so a stream that resumes from its checkpoint finds the same ones.
+    A batch takes whole files, so a table with too few is first copied to ``folder`` in smaller
+    ones. That happens once, and a stream that resumes from its checkpoint finds the same files.
     """
-    spark = rows.sparkSession
-    parent = Folder(spark, folder)
-    landed = parent.child("rows")
-    if not landed.exists():
-        n_files = batches * spark.sparkContext.defaultParallelism
-        staged = parent.staging()
+    n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    if n_files < batches:
+        copy = _split(spark.read.schema(schema).parquet(path), Folder(spark, folder), batches)
+        path, n_files = copy.path, len(copy.names())
+    files_per_batch = max(math.ceil(n_files / batches), 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def _split(rows: DataFrame, folder: Folder, batches: int) -> Folder:
+    copy = folder.child("rows")
+    if not copy.exists():
+        n_files = batches * rows.sparkSession.sparkContext.defaultParallelism
+        staged = folder.staging()
         rows.write.option("maxRecordsPerFile", rows.count() // n_files + 1).parquet(staged.path)
-        staged.move_to(landed)
-    files_per_batch = max(math.ceil(len(landed.names()) / batches), 1)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landed.path)
+        staged.move_to(copy)
+    return copy
