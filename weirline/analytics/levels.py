@@ -11,7 +11,6 @@ from weirline.functions.clock import (
     HOUR,
     MICROSECOND,
     interval,
-    micros,
     slot_of,
     slot_of_micros,
     slot_start,
@@ -24,39 +23,26 @@ _LEVEL_COLUMNS = ["station_name", "observed_at", "level_m"]
 
 
 def resample_hourly(readings: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
-    """The level at each whole hour: as read, or interpolated across at most ``max_gap``.
-
-    Only the first and last reading of a clock hour can border on a whole hour. The others are
-    aggregated away before the shuffle, so a station's window has one row per hour at most.
-    """
-    at_us, level = micros(F.col("observed_at")).alias("at_us"), F.col("level_m")
-    hours = (
-        usable_readings(readings)
-        .select("station_name", at_us, level)
-        .groupBy("station_name", slot_of_micros(F.col("at_us"), HOUR).alias("hour"))
-        .agg(
-            F.min(F.struct("at_us", -level, level)).alias("first"),
-            F.max(F.struct("at_us", level)).alias("last"),
-        )
-    )
-    station = Window.partitionBy("station_name").orderBy("hour")
-    before, after = F.col("before"), F.col("first")
-    gap_us = after["at_us"] - before["at_us"]
-    bridged = gap_us <= max_gap // MICROSECOND
-    first_hour = F.when(bridged, slot_of_micros(before["at_us"], HOUR) + 1).otherwise(F.col("hour"))
+    """The level at each whole hour: as read, or interpolated across at most ``max_gap``."""
+    at_us, level = F.col("at_us"), F.col("level_m")
+    before_us, before_m = F.col("before_us"), F.col("before_m")
+    # A reading answers for the whole hours since the reading before, or else for its own instant.
+    since_us = F.when(at_us - before_us <= max_gap // MICROSECOND, before_us).otherwise(at_us - 1)
+    first_hour, last_hour = slot_of_micros(since_us, HOUR) + 1, slot_of_micros(at_us, HOUR)
 
     hour_us = F.col("hour") * (HOUR // MICROSECOND)
-    interpolated = hour_us != after["at_us"]
-    share = (hour_us - before["at_us"]) / gap_us
-    on_line = before["level_m"] + (after["level_m"] - before["level_m"]) * share
+    interpolated = hour_us != at_us
+    on_line = before_m + (level - before_m) * ((hour_us - before_us) / (at_us - before_us))
+    block = along_block()
     return (
-        hours.withColumn("before", F.lag("last").over(station))
-        .withColumn("hour", F.explode(F.sequence(first_hour, "hour")))
-        .where(bridged | ~interpolated)
+        merged_in_blocks(readings, margin=max_gap + MICROSECOND)
+        .withColumns({"before_us": F.lag(at_us).over(block), "before_m": F.lag(level).over(block)})
+        .where(F.col("is_own") & (first_hour <= last_hour))
+        .withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
         .select(
             "station_name",
             slot_start(F.col("hour"), HOUR).alias("hour_at"),
-            F.when(interpolated, on_line).otherwise(after["level_m"]).alias("level_m"),
+            F.when(interpolated, on_line).otherwise(level).alias("level_m"),
             interpolated.alias("interpolated"),
         )
     )

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import usable_readings
-from weirline.functions.clock import date_of
+from weirline.analytics.series import BY_DAY, merged_by_day, usable_readings
 from weirline.operators.pruning import on_same_station_days
-from weirline.schemas import READING_KEY, STATION_DAY
+from weirline.schemas import STATION_DAY
 from weirline.sinks.history import History
 from weirline.storage.tables import VERSION, WITHDRAWN, KeyedTable
 
@@ -34,19 +33,13 @@ class DailyTotals(KeyedTable):
             return self.read([]).drop(VERSION, WITHDRAWN)
         rows = usable_readings(history.read(unseen))
         if first_unseen:
-            rows = on_same_station_days(usable_readings(history.read(versions)), rows)
+            rows = on_same_station_days(history.read(versions), rows)
         days = (
-            rows.withColumn("observed_date", date_of())
-            .groupBy(*READING_KEY, "observed_date")
-            .agg(
-                F.max("level_m").alias("level_m"),
-                F.max("rain_mm").alias("rain_mm"),
-                (F.min(VERSION) >= first_unseen).alias("gained"),
-            )
-            .groupBy(STATION_DAY)
+            merged_by_day(rows)
+            .groupBy(BY_DAY)
             .agg(
                 F.count("*").alias("n_readings"),
-                F.count_if("gained").alias("n_added"),
+                F.count_if(F.col(VERSION) >= first_unseen).alias("n_added"),
                 F.min("level_m").alias("min_level_m"),
                 F.max("level_m").alias("max_level_m"),
                 F.avg("level_m").alias("mean_level_m"),

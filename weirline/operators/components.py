@@ -60,6 +60,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
+            # The least node is always the root, so a task that runs again gives the same labels.
+            least, other = sorted((root(a), root(b)))
+            parents[other] = least
     if parents:
         yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})

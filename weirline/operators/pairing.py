@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.cells import looks_like_time
 from weirline.operators.cleaning import drop_bad_timestamps, drop_incomplete, with_measure
+from weirline.operators.keys import first_per_key
 from weirline.operators.partitioning import gather
 from weirline.schemas import LEVEL, PUBLISHED_NAMES, RAIN, READING_COLUMNS, UNIT
 
@@ -59,8 +60,7 @@ def project_readings(readings: DataFrame, published_names: bool = False) -> Data
 
 
 def _side(typed: DataFrame, metric: str, row_no: str, measure: str, *more: str) -> DataFrame:
-    return (
-        typed.where(F.col("metric") == metric)
-        .select(*JOIN_KEY, *more, F.col("row_no").alias(row_no), F.col("measure").alias(measure))
-        .distinct()
+    rows = first_per_key(typed.where(F.col("metric") == metric), [*JOIN_KEY, "row_no"], ["row_no"])
+    return rows.select(
+        *JOIN_KEY, *more, F.col("row_no").alias(row_no), F.col("measure").alias(measure)
     )

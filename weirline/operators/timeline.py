@@ -65,44 +65,12 @@ def stretches(levels: DataFrame, label: Column, max_gap: timedelta | None = None
     ``levels`` is cut into blocks. A pause longer than ``max_gap`` also ends a stretch. Returns
     ``station_name``, ``label``, ``start_at``, ``end_at``, ``n_readings`` and the :func:`peak`.
     """
-    moment = F.col("observed_at")
-
-    def joined(earlier: Column, later: Column, other_label: Column) -> Column:
-        same = F.col("label") == other_label
-        return same if max_gap is None else same & (later <= earlier + interval(max_gap))
-
-    block = along_block()
-    previous, following = F.lag(moment).over(block), F.lead(moment).over(block)
-    rows = (
-        levels.withColumn("label", label)
-        .withColumns(
-            {
-                "joins_previous": joined(previous, moment, F.lag("label").over(block)),
-                "joins_next": joined(moment, following, F.lead("label").over(block)),
-                "opens_block": previous.isNull(),
-                "at_edge": previous.isNull() | following.isNull(),
-            }
-        )
-        .where(F.col("joins_previous") | F.col("joins_next") | F.col("at_edge"))
-    )
-    pieces = (
-        number_groups(rows, block, F.col("joins_previous"), "piece")
-        .groupBy("block", "station_name", "piece")
-        .agg(
-            F.max("label").alias("label"),
-            F.min(moment).alias("start_at"),
-            F.max(moment).alias("end_at"),
-            F.count("*").alias("n_readings"),
-            F.min(peak(F.col("level_m"), moment)).alias("peak"),
-            F.bool_or("opens_block").alias("opens_block"),
-            F.bool_or("at_edge").alias("at_edge"),
-        )
-        # Only the pieces at block edges meet in one window; the others stay with their block.
-        .withColumn("block", F.when(~F.col("at_edge"), F.col("block")))
-    )
+    pieces = _pieces_in_blocks(levels.withColumn("label", label), max_gap)
+    # Only the pieces at block edges meet in one window; the others stay with their block.
+    pieces = pieces.withColumn("block", F.when(~F.col("at_edge"), F.col("block")))
     across = Window.partitionBy("station_name", "block").orderBy("start_at")
-    continues = F.col("opens_block") & joined(
-        F.lag("end_at").over(across), F.col("start_at"), F.lag("label").over(across)
+    continues = F.col("opens_block") & _joined(
+        F.lag("end_at").over(across), F.col("start_at"), F.lag("label").over(across), max_gap
     )
     return (
         number_groups(pieces, across, continues, "stretch")
@@ -119,6 +87,38 @@ def stretches(levels: DataFrame, label: Column, max_gap: timedelta | None = None
     )
 
 
+def _pieces_in_blocks(labelled: DataFrame, max_gap: timedelta | None) -> DataFrame:
+    """The stretches within each block, and the single readings at its edges."""
+    moment, block = F.col("observed_at"), along_block()
+    previous, following = F.lag(moment).over(block), F.lead(moment).over(block)
+    rows = labelled.withColumns(
+        {
+            "joins_previous": _joined(previous, moment, F.lag("label").over(block), max_gap),
+            "joins_next": _joined(moment, following, F.lead("label").over(block), max_gap),
+            "opens_block": previous.isNull(),
+            "at_edge": previous.isNull() | following.isNull(),
+        }
+    ).where("joins_previous OR joins_next OR at_edge")
+    return (
+        number_groups(rows, block, F.col("joins_previous"), "piece")
+        .groupBy("block", "station_name", "piece")
+        .agg(
+            F.max("label").alias("label"),
+            F.min(moment).alias("start_at"),
+            F.max(moment).alias("end_at"),
+            F.count("*").alias("n_readings"),
+            F.min(peak(F.col("level_m"), moment)).alias("peak"),
+            F.bool_or("opens_block").alias("opens_block"),
+            F.bool_or("at_edge").alias("at_edge"),
+        )
+    )
+
+
+def _joined(start: Column, end: Column, other_label: Column, max_gap: timedelta | None) -> Column:
+    same = F.col("label") == other_label
+    return same if max_gap is None else same & (end <= start + interval(max_gap))
+
+
 def neighbourhoods(
     levels: DataFrame, reach: int, wanted: Callable[[list[Column]], Column]
 ) -> DataFrame:
