@@ -76,6 +76,7 @@ def test_window_reaches_back_over_a_leap_day(spark):
     )
 
 
+# The login in the second address is made up for the test.
 @pytest.mark.parametrize("address", ["file:///etc/hosts", "https://made-up:login@host.invalid/"])
 def test_unsafe_addresses_are_refused_without_being_quoted(spark, address):
     with pytest.raises(ValueError) as raised:

@@ -10,6 +10,7 @@ from weirline import schemas
 from weirline.jobs.collection import Target
 from weirline.operators.pruning import run_ids
 from weirline.plans import sql
+from weirline.sinks.history import History
 from weirline.sources.tables import Tables
 from weirline.storage.tables import Table
 from weirline.streaming.landed import AlignedSeries, FeedOutages, load_landed_pages
@@ -74,6 +75,20 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert not (tmp_path / "copy").exists()
 
 
+def test_a_running_view_follows_a_history_that_starts_empty(spark, tmp_path):
+    history = History(spark, tmp_path / "history")
+    events = RainEvents(spark, str(tmp_path / "events"))
+    times = at("2024-01-31 22:00"), at("2024-02-01 01:00")
+    query = events.start(history.read_stream(), every="100 milliseconds")
+    try:
+        for moment in times:
+            history.append(frame(spark, [("a", moment, 1.0, 2.0)], schemas.READINGS))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(events.read()) == [("a", *times, 2, 4.0, 2.0)]
+
+
 def test_a_late_reading_bridges_two_rain_events(spark, tmp_path):
     t0, t6, t12 = (at(f"2024-02-01 {hour:02d}:00") for hour in (0, 6, 12))
     deliveries = [

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import merged_in_blocks, usable_readings
+from weirline.analytics.series import merged_in_blocks, merged_readings, usable_readings
 from weirline.functions.clock import (
     DAY,
     HOUR,
@@ -16,7 +16,7 @@ from weirline.functions.clock import (
     slot_start,
 )
 from weirline.operators.ranks import exact_percentile
-from weirline.operators.timeline import along_block, neighbourhoods, stretches
+from weirline.operators.timeline import along_block, in_blocks, neighbourhoods, stretches
 from weirline.storage.scratch import materialize
 
 _LEVEL_COLUMNS = ["station_name", "observed_at", "level_m"]
@@ -131,9 +131,8 @@ def find_high_water(
         .where(F.col("highest_m") > F.col("lower"))
         .select("station_name", "day", F.col("lower").alias("threshold_m"))
     )
-    levels = merged_in_blocks(
-        slotted.join(materialize(high_days, "high-days"), ["station_name", "day"])
-    )
+    on_high_days = slotted.join(materialize(high_days, "high-days"), ["station_name", "day"])
+    levels = in_blocks(merged_readings(on_high_days))
     exceeded = F.when(F.col("level_m") > F.col("threshold_m"), F.col("threshold_m"))
     return stretches(levels, exceeded, max_gap).select(
         "station_name",

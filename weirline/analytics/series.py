@@ -3,7 +3,8 @@
 Nothing enforced a key on the history, and it holds infinite levels and placeholder rain. Every
 view drops rows without a finite level, and merges rows of one name and time into the greatest
 level and the greatest known rain. The views differ in how they partition the result, so that the
-shuffle which merges also serves the step that follows.
+shuffle which merges also serves the step that follows. If a probe finds a pile of copies, they
+aggregate first instead, which costs one more shuffle but shrinks the pile inside each task.
 """
 
 from collections.abc import Sequence
@@ -30,18 +31,25 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 
 def merged_readings(readings: DataFrame) -> DataFrame:
     """One row per name and time; ``n_merged`` counts the rows behind it."""
-    return _merge_by_aggregation(usable_readings(readings), READING_KEY)
+    others = {name: F.any_value(name) for name in readings.drop(*READING_KEY).columns}
+    columns = (value.alias(name) for name, value in (others | _merged_values()).items())
+    return usable_readings(readings).groupBy(READING_KEY).agg(*columns)
 
 
 def merged_by_day(readings: DataFrame) -> DataFrame:
     """The merged readings, ready to be grouped ``BY_DAY``."""
-    dated = usable_readings(readings).withColumn("observed_date", date_of())
-    return _merge(dated.withColumn("day_hash", F.xxhash64(*STATION_DAY)), BY_DAY, "observed_at")
+    day = {"observed_date": date_of(), "day_hash": F.xxhash64("station_name", date_of())}
+    if has_hot_key(readings.withColumns(day), ["day_hash"]):
+        return merged_readings(readings).withColumns(day)
+    return merge_in_order(usable_readings(readings).withColumns(day), BY_DAY, "observed_at")
 
 
 def merged_in_blocks(readings: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
     """The merged readings cut into blocks, each with copies of those in a ``margin`` before it."""
-    return _merge(in_blocks(usable_readings(readings), margin), ["block", "station_name"], "at_us")
+    if has_hot_key(in_blocks(readings), ["block"]):
+        return in_blocks(merged_readings(readings), margin)
+    blocks = in_blocks(usable_readings(readings), margin)
+    return merge_in_order(blocks, ["block", "station_name"], "at_us")
 
 
 def merge_in_order(usable: DataFrame, group: Sequence[str], time: str) -> DataFrame:
@@ -103,17 +111,5 @@ def daily_summaries(readings: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
-def _merge(usable: DataFrame, group: Sequence[str], time: str) -> DataFrame:
-    """Merge within the group's own shuffle, unless a pile of copies must shrink before it."""
-    if has_hot_key(usable, group[:1]):
-        return _merge_by_aggregation(usable, [*group, time])
-    return merge_in_order(usable, group, time)
-
-
-def _merge_by_aggregation(usable: DataFrame, key: Sequence[str]) -> DataFrame:
-    columns = {name: F.any_value(name) for name in usable.drop(*key).columns} | _merged_values()
-    return usable.groupBy(*key).agg(*(value.alias(name) for name, value in columns.items()))
-
-
 def _merged_values() -> dict[str, Column]:
     return {"level_m": F.max("level_m"), "rain_mm": F.max("rain_mm"), "n_merged": F.count("*")}

@@ -11,6 +11,7 @@ from weirline.schemas import METRICS, UNIT
 
 # What can become of a unit, in order of precedence.
 STATUSES = ("fetch_error", "missing_page", "no_table", "bad_width", "bad_number", "ok")
+_YIELD = ("n_rows", "first_at", "last_at")
 
 
 def is_delivered() -> Column:
@@ -50,14 +51,16 @@ def pair_statuses(pairs: DataFrame) -> DataFrame:
 
 
 def unit_outcomes(pages: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each unit's worst status by its pages and its pairs, and what it yields if that is ok."""
-    verdicts = pair_statuses(pairs).unionByName(page_statuses(pages), allowMissingColumns=True)
-    is_ok = F.bool_and(F.col("status") == "ok")
-    return verdicts.groupBy(UNIT).agg(
-        _status(F.min(_rank())),
-        F.zeroifnull(F.when(is_ok, F.sum("n_rows"))).alias("n_rows"),
-        F.when(is_ok, F.min("first_at")).alias("first_at"),
-        F.when(is_ok, F.max("last_at")).alias("last_at"),
+    """Each unit's status, by its pages and then by its pairs, and what it yields if that is ok."""
+    status = F.col("status")
+    by_pairs = F.when(status == "ok", F.col("pair_status"))
+    return (
+        page_statuses(pages)
+        .join(pair_statuses(pairs).withColumnRenamed("status", "pair_status"), UNIT, "left")
+        .withColumn("status", F.coalesce(by_pairs, status))
+        .withColumns({name: F.when(status == "ok", F.col(name)) for name in _YIELD})
+        .fillna({"n_rows": 0})
+        .drop("pair_status")
     )
 
 

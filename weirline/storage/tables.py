@@ -75,7 +75,10 @@ class Table:
         return rows
 
     def _versioned_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(VERSION, LongType())])
+        """Partition columns come last and in the order of their folders, as streams require."""
+        stored = [field for field in self.schema if field.name not in self.partition_by]
+        partitions = [self.schema[name] for name in self.partition_by]
+        return StructType([*stored, StructField(VERSION, LongType()), *partitions])
 
 
 class KeyedTable(Table):
