@@ -1,10 +1,12 @@
-"""Every plan against its SQL statement, and on empty tables."""
+"""Every plan against its SQL statement, on empty tables, and when it is called twice."""
 
 import pytest
 
 from tests.support import assert_same_rows, run_sql
 from weirline.plans import sql
-from weirline.plans.catalog import all_plans
+from weirline.plans.catalog import all_plans, writes_tables
+
+WRITING_PLANS = [name for name, plan in all_plans().items() if writes_tables(plan)]
 
 
 @pytest.mark.parametrize("name", sql.names())
@@ -15,3 +17,17 @@ def test_plan_returns_what_its_statement_says(spark, data_dir, name):
 @pytest.mark.parametrize("name", sorted(all_plans()))
 def test_plan_returns_nothing_for_empty_tables(spark, empty_dir, name):
     assert all_plans()[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", WRITING_PLANS)
+def test_a_second_call_in_the_same_folder_doubles_nothing(spark, small_dir, tmp_path, name):
+    def call():
+        return all_plans()[name](spark, small_dir, folder=str(tmp_path))
+
+    first = call().toArrow()
+    if name == "history_compact":
+        pytest.raises(FileExistsError, call)
+    elif name in ("collect_run", "daily_summary_refresh"):
+        assert first.num_rows > 0 and call().isEmpty()
+    else:
+        assert_same_rows(call(), first)

@@ -10,6 +10,7 @@ from weirline import schemas
 from weirline.jobs.collection import Target
 from weirline.operators.pruning import run_ids
 from weirline.plans import sql
+from weirline.plans.collection import collect_incremental
 from weirline.sinks.history import History
 from weirline.sources.tables import Tables
 from weirline.storage.tables import Table
@@ -145,3 +146,10 @@ def test_incremental_loading_skips_finished_runs_and_survives_a_replay(
     assert tuples(target.history.readings([2])) == []
     every_report_row = bag(target.report.read(), *schemas.UNIT, "status")
     assert every_report_row == bag((*unit, status) for unit, status in statuses.items())
+
+
+def test_pages_that_landed_just_before_a_stop_are_loaded_on_resume(spark, small_dir, tmp_path):
+    Target(spark, str(tmp_path)).landing.append(Tables(spark, small_dir).raw_pages)
+    history = collect_incremental(spark, small_dir, folder=str(tmp_path))
+    _, readings = plain.landed_harvest(small_dir)
+    assert bag(history) == bag(row[2:6] for row in plain.first_readings(readings))

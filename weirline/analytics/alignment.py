@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.functions.clock import DAY, MICROSECOND
+from weirline.functions.clock import HOUR, MICROSECOND
 from weirline.operators.cleaning import valid_rows
 from weirline.operators.timeline import along_block, in_blocks
 from weirline.schemas import LEVEL, METRICS, RAIN
@@ -37,7 +37,7 @@ def attach_nearest_rain(rows: DataFrame, tolerance: timedelta = timedelta(minute
     """
     # Rain that may go to a block's level must also see the rival level on its other side.
     margin = 2 * tolerance + MICROSECOND
-    series = in_blocks(wide_series(rows), margin, margin, length=DAY, station="station_id")
+    series = in_blocks(wide_series(rows), margin, margin, length=6 * HOUR, station="station_id")
     block = along_block("station_id")
     at_us, earlier, later = F.col("at_us"), F.col("earlier_us"), F.col("later_us")
     has_level = F.col("level_m").isNotNull()

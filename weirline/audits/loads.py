@@ -1,12 +1,12 @@
 """Compare a batch of readings with the stored history, without writing anything."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.analytics.series import merged_readings
 from weirline.functions.clock import date_of
 from weirline.functions.numbers import differs
-from weirline.operators.keys import latest_offers
+from weirline.operators.keys import first_per_key, latest_offers, new_rows
 from weirline.operators.pruning import on_same_station_days
 from weirline.schemas import READING_KEY, UNIT
 
@@ -14,22 +14,13 @@ from weirline.schemas import READING_KEY, UNIT
 def preview_load(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per unit, how many readings a load would find stored, insert, or skip as repeats."""
     stored_keys = on_same_station_days(stored, batch).select(READING_KEY).distinct()
-    # Counting per unit first leaves a key one row for each unit that offers it.
-    rivals = Window.partitionBy(READING_KEY).orderBy("run_id", "station_order")
-    is_stored = F.col("stored").isNotNull()
-    return (
-        batch.groupBy(*READING_KEY, *UNIT, "station_order")
-        .count()
-        .join(stored_keys.withColumn("stored", F.lit(True)), READING_KEY, "left")
-        .withColumn("comes_first", F.row_number().over(rivals) == 1)
-        .groupBy(UNIT)
-        .agg(
-            F.sum("count").alias("n_offered"),
-            F.sum(F.when(is_stored, F.col("count")).otherwise(0)).alias("n_stored"),
-            F.count_if(F.col("comes_first") & ~is_stored).alias("n_new"),
-        )
-        .withColumn("n_repeated", F.col("n_offered") - F.col("n_stored") - F.col("n_new"))
+    marked = batch.join(stored_keys.withColumn("stored", F.lit(True)), READING_KEY, "left")
+    offered = marked.groupBy(UNIT).agg(
+        F.count("*").alias("n_offered"), F.count("stored").alias("n_stored")
     )
+    new = new_rows(first_per_key(batch), stored_keys).groupBy(UNIT).agg(F.count("*").alias("n_new"))
+    repeated = F.col("n_offered") - F.col("n_stored") - F.col("n_new")
+    return offered.join(new, UNIT, "left").fillna({"n_new": 0}).withColumn("n_repeated", repeated)
 
 
 def reconcile(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from weirline.jobs.collection import Source, Target, collect_live
-from weirline.plans.catalog import all_plans
+from weirline.plans.catalog import all_plans, writes_tables
 from weirline.session import build_session
 from weirline.sinks.database import Database
 from weirline.sources.fetching import DEFAULT_CONCURRENCY
@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_plans()), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result to this new Parquet folder")
+    query.add_argument("--folder", help="keep the tables that the plan writes here, and resume")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the plans")
@@ -89,7 +90,9 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    result = all_plans()[arguments.name](spark, arguments.data_dir)
+    plan = all_plans()[arguments.name]
+    options = {"folder": arguments.folder} if writes_tables(plan) else {}
+    result = plan(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

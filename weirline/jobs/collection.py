@@ -109,7 +109,7 @@ def collect_live(
 def ingest_folder(folder: str, runs: DataFrame, stations: DataFrame, path: str) -> DataFrame:
     """Write the readings of a folder of saved pages to a table, and report on every planned unit.
 
-    The table is keyed by unit, so ingesting a folder again replaces its units' readings.
+    The table is keyed by unit, so ingesting a folder again doubles nothing.
     """
     spark = stations.sparkSession
     harvest = harvest_pages(read_saved_pages(spark, folder).where(same_runs(runs)), stations)

@@ -19,10 +19,11 @@ def align_series(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
     Incomplete rows and invalid times are dropped before the join, where a placeholder would be a
     hot key. Pairs with an invalid number stay, marked ``bad_number``.
     """
-    typed = with_measure(gather_pairs(drop_incomplete(rows)), decimal_comma)
+    typed = with_measure(drop_incomplete(gather_pairs(rows)), decimal_comma)
     pairs = pair_rows(drop_bad_timestamps(typed), typed.where(looks_like_time(F.col("ts_text"))))
     bad_rain = F.col("rain_row_no").isNotNull() & F.col("rain_mm").isNull()
-    return pairs.withColumn("bad_number", F.col("level_m").isNull() | bad_rain)
+    bad_number = F.col("level_m").isNull() | bad_rain
+    return pairs.withColumn("bad_number", bad_number).drop("pair_hash", "ts_text")
 
 
 def with_pair_hash(rows: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def pair_rows(for_level: DataFrame, for_rain: DataFrame) -> DataFrame:
     level = _side(for_level, LEVEL, "level_row_no", "level_m", "observed_at")
     rain = _side(for_rain, RAIN, "rain_row_no", "rain_mm")
     # Both sides grow alike, however small their well-compressed files look to the planner.
-    return level.join(rain.hint("merge"), JOIN_KEY, "left").drop("pair_hash", "ts_text")
+    return level.join(rain.hint("merge"), JOIN_KEY, "left")
 
 
 def label_station(rows: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Ready-made queries. Each takes a session and the folder that holds the input tables.
 
-A plan only binds tables and settings to the library's operators and jobs. Plans that write do so
-in a new scratch folder and return what they read back; to keep the output, call the job itself
-with a folder of your own. The ``sql`` folder states, for DuckDB, what the plans return.
+A plan only binds tables and settings to the library's operators and jobs. Plans that write
+return what they read back. They work in a new scratch folder unless they are given a ``folder``,
+in which their tables and checkpoints last and a later call carries on.
+
+The ``sql`` package states, for DuckDB, what the plans return.
 """

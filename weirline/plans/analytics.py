@@ -116,8 +116,10 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.duration_curves(Tables(spark, data_dir).readings)
 
 
-def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_observations(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Distinct stations and observations by day, month and overall, from stored daily sketches."""
-    daily = sketches.DailySketches(spark, scratch_folder(spark, "sketches"))
+    daily = sketches.DailySketches(spark, folder or scratch_folder(spark, "sketches"))
     daily.add(Tables(spark, data_dir).readings, load_no=0)
     return daily.estimates()

@@ -40,10 +40,10 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.plan_refetches(harvest.units, runs, tables.stations)
 
 
-def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store every landed row that reaches no reading, with the reason, and return that table."""
     tables = Tables(spark, data_dir)
-    path = scratch_folder(spark, "quarantine")
+    path = folder or scratch_folder(spark, "quarantine")
     return losses.quarantine(tables.series_rows, tables.stations, path)
 
 

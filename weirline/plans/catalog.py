@@ -18,3 +18,8 @@ def all_plans() -> dict[str, Plan]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def writes_tables(plan: Plan) -> bool:
+    """Whether a plan stores something, and so takes a ``folder`` in which to keep it."""
+    return "folder" in inspect.signature(plan).parameters

@@ -33,11 +33,11 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_requests(tables.collection_runs, tables.stations, RECORDED_ADDRESS)
 
 
-def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fetch, decode and land the pages of the due runs from the recorded source."""
     tables = Tables(spark, data_dir)
     requests = plan_requests(tables.runs("due"), tables.stations, RECORDED_ADDRESS)
-    landing = landing_table(spark, scratch_folder(spark, "landing"))
+    landing = landing_table(spark, folder or scratch_folder(spark, "landing"))
     pages = fetch_and_land(requests, RecordedSource(tables.source_responses), landing)
     failed = F.col("fetch_error").isNotNull().alias("failed")
     return pages.select(*PAGE, "http_status", "html", failed, "fetch_error")
@@ -55,40 +55,45 @@ def series_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_batch(Tables(spark, data_dir)).select(*UNIT, *READING_COLUMNS)
 
 
-def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Status and number of readings of every station in every run that landed pages."""
     tables = Tables(spark, data_dir)
     runs = tables.runs("pages")
     harvest = harvest_pages(tables.raw_pages.where(same_runs(runs)), tables.stations)
-    report = Target(spark, scratch_folder(spark, "report")).report
+    report = Target(spark, folder or scratch_folder(spark, "report")).report
     report.upsert(harvest.report(planned_units(runs, tables.stations)))
     return report.current().select(*UNIT, "status", "n_rows")
 
 
-def collect_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Collect the due runs into a copy of the history, and return the inserted readings."""
     tables = Tables(spark, data_dir)
     source = Source(RECORDED_ADDRESS, RecordedSource(tables.source_responses))
-    target = Target(spark, scratch_folder(spark, "collection"))
+    target = Target(spark, folder or scratch_folder(spark, "collection"))
     target.history.adopt(tables.readings)
     return collect(tables.runs("due"), tables.stations, source, target)
 
 
-def collect_incremental(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def collect_incremental(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, folder: str | None = None
+) -> DataFrame:
     """Build a history from pages that land run by run, stopping the stream between deliveries."""
     tables = Tables(spark, data_dir)
-    target = Target(spark, scratch_folder(spark, "incremental"))
-    runs = run_ids(tables.raw_pages)
+    target = Target(spark, folder or scratch_folder(spark, "incremental"))
+    landed = set(run_ids(target.landing.read()))
+    if landed:
+        load_landed_pages(target, tables.stations).awaitTermination()
+    runs = [run_id for run_id in run_ids(tables.raw_pages) if run_id not in landed]
     for delivery in batched(runs, max(math.ceil(len(runs) / deliveries), 1)):
         target.landing.append(tables.raw_pages.where(F.col("run_id").isin(*delivery)))
         load_landed_pages(target, tables.stations).awaitTermination()
     return target.history.readings()
 
 
-def append_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the landed cells into a copy of the history, and return the whole of it."""
     tables = Tables(spark, data_dir)
-    history = History(spark, scratch_folder(spark, "history"))
+    history = History(spark, folder or scratch_folder(spark, "history"))
     history.adopt(tables.readings)
     history.append_new(cell_batch(tables))
     return history.readings()
@@ -103,27 +108,29 @@ def jdbc_append_new(
     return database.read(spark)
 
 
-def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the history from all landed pages and cells, with the origin of each reading."""
     tables = Tables(spark, data_dir)
-    backfill = Backfill(spark, scratch_folder(spark, "backfill"))
+    backfill = Backfill(spark, folder or scratch_folder(spark, "backfill"))
     return backfill.run(tables.raw_pages, tables.series_rows, tables.stations)
 
 
-def ingest_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_saved_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the landed pages as HTML files, load that folder, and report on each unit."""
     tables = Tables(spark, data_dir)
-    folder = scratch_folder(spark, "saved-pages")
+    folder = folder or scratch_folder(spark, "saved-pages")
     save_pages(tables.raw_pages, f"{folder}/pages")
     return ingest_folder(
         f"{folder}/pages", tables.runs("pages"), tables.stations, f"{folder}/readings"
     )
 
 
-def export_window(spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 25)) -> DataFrame:
+def export_window(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 25), folder: str | None = None
+) -> DataFrame:
     """Export the readings of ``as_of`` and the day before as CSV, and return them read back."""
     readings = Tables(spark, data_dir).readings
-    path = csv_export.export_window(readings, as_of, scratch_folder(spark, "export"))
+    path = csv_export.export_window(readings, as_of, folder or scratch_folder(spark, "export"))
     return csv_export.read_export(spark, path)
 
 

@@ -12,40 +12,46 @@ from weirline.streaming.replay import replay
 from weirline.streaming.views import StreamView
 
 
-def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_summary(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Hourly level and rain figures per station."""
-    view = HourlySummary(spark, scratch_folder(spark, "hourly-summary"))
+    view = HourlySummary(spark, folder or scratch_folder(spark, "hourly-summary"))
     return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
-def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rain_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rain events per station, merged when a late reading bridges them."""
-    view = RainEvents(spark, scratch_folder(spark, "rain-events"))
+    view = RainEvents(spark, folder or scratch_folder(spark, "rain-events"))
     return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
-def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_rain_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Sliding days in which a station collected 50 mm or more."""
-    view = HeavyRainAlerts(spark, scratch_folder(spark, "rain-alerts"))
+    view = HeavyRainAlerts(spark, folder or scratch_folder(spark, "rain-alerts"))
     return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
-def stream_station_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_board(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each station's latest levels, its last rain and how long it has been silent."""
-    view = StationBoard(spark, scratch_folder(spark, "station-board"))
+    view = StationBoard(spark, folder or scratch_folder(spark, "station-board"))
     return view.catch_up(_replayed(Tables(spark, data_dir), "readings", view))
 
 
-def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_outages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Feeds that failed in consecutive runs, and when they recovered."""
-    view = FeedOutages(spark, scratch_folder(spark, "feed-outages"))
+    view = FeedOutages(spark, folder or scratch_folder(spark, "feed-outages"))
     return view.catch_up(_replayed(Tables(spark, data_dir), "raw_pages", view))
 
 
-def stream_align_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_align_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Level and rain rows from two separate streams, joined whichever comes first."""
     tables = Tables(spark, data_dir)
-    view = AlignedSeries(spark, scratch_folder(spark, "aligned-series"))
+    view = AlignedSeries(spark, folder or scratch_folder(spark, "aligned-series"))
     level = _replayed(tables, "series_rows", view, batches=3).where(F.col("metric") == LEVEL)
     rain = _replayed(tables, "series_rows", view, batches=2).where(F.col("metric") == RAIN)
     return view.catch_up(level.unionByName(rain))

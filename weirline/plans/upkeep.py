@@ -11,41 +11,39 @@ from weirline.sources.tables import Tables
 from weirline.storage.scratch import scratch_folder
 
 
-def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_compact(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rewrite the history with one clean row per name and time, and return the new table."""
-    return compact(Tables(spark, data_dir).readings, scratch_folder(spark, "compacted"))
+    return compact(Tables(spark, data_dir).readings, folder or scratch_folder(spark, "compacted"))
 
 
-def fill_late_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_late_rain(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fill rain from the landed cells into a copy of the history, and return the filled rows."""
     tables = Tables(spark, data_dir)
-    history = _corrected_copy(tables)
+    history = CorrectedHistory(spark, folder or scratch_folder(spark, "corrected"))
+    history.adopt(tables.readings)
     history.fill_late_rain(cell_batch(tables))
     return history.amendments().select(*READING_COLUMNS, "run_id")
 
 
-def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_corrections(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the source's latest values into a copy of the history, and return the changes."""
     tables = Tables(spark, data_dir)
-    history = _corrected_copy(tables)
+    history = CorrectedHistory(spark, folder or scratch_folder(spark, "corrected"))
+    history.adopt(tables.readings)
     history.apply_corrections(cell_batch(tables))
     return history.amendments().select(
         "station_name", "observed_at", "action", "level_m", "rain_mm", "old_level_m", "old_rain_mm"
     )
 
 
-def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Summarise a copy of the history, load the landed cells, and return the refreshed days."""
     tables = Tables(spark, data_dir)
-    history = History(spark, scratch_folder(spark, "history"))
-    totals = DailyTotals(spark, scratch_folder(spark, "daily-totals"))
+    folder = folder or scratch_folder(spark, "daily-totals")
+    history, totals = History(spark, f"{folder}/history"), DailyTotals(spark, f"{folder}/totals")
     history.adopt(tables.readings)
     totals.refresh(history)
     history.append_new(cell_batch(tables))
     return totals.refresh(history)
-
-
-def _corrected_copy(tables: Tables) -> CorrectedHistory:
-    history = CorrectedHistory(tables.spark, scratch_folder(tables.spark, "corrected"))
-    history.adopt(tables.readings)
-    return history

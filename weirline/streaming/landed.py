@@ -58,7 +58,7 @@ class AlignedSeries(RecomputedView):
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
         rows = gather_pairs(self.facts.read().where(same_runs(new)))
         touched = with_pair_hash(new).select(JOIN_KEY).distinct()
-        return pair_rows(rows.join(touched.hint("merge"), JOIN_KEY, "left_semi"), rows)
+        return pair_rows(rows, rows).join(touched.hint("merge"), JOIN_KEY)
 
 
 class FeedOutages(RecomputedView):

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline.analytics.response import EVENT_GAP, number_events, rain_bursts, total_events
-from weirline.analytics.series import usable_readings
+from weirline.analytics.series import merged_readings, usable_readings
 from weirline.functions.clock import HOUR, elapsed, interval, slot_of, slot_start
+from weirline.operators.partitioning import has_hot_key
 from weirline.schemas import READING_KEY
 from weirline.sinks.history import History
 from weirline.storage.tables import VERSION, WITHDRAWN, KeyedTable, Table
@@ -15,7 +16,7 @@ from weirline.streaming.views import RecomputedView, StreamView
 class HourlySummary(RecomputedView):
     """Level and rain figures per station and clock hour."""
 
-    _KEY = ["station_name", "hour_start"]
+    _KEY = ["hour_start", "station_name"]
     _SCHEMA = (
         "station_name string, hour_start timestamp_ntz, n_readings bigint, "
         "min_level_m double, max_level_m double, mean_level_m double, rain_mm double"
@@ -27,15 +28,15 @@ class HourlySummary(RecomputedView):
         self.results = KeyedTable(spark, f"{folder}/results", self._SCHEMA, self._KEY)
 
     def _facts_of(self, batch: DataFrame) -> DataFrame:
-        return usable_readings(batch)
+        """A pile of copies is merged on arrival, so that no later batch has to shuffle it."""
+        return merged_readings(batch) if has_hot_key(batch, READING_KEY) else usable_readings(batch)
 
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
         hour = slot_start(slot_of(F.col("observed_at"), HOUR), HOUR)
-        touched = new.select("station_name", hour.alias("hour_start")).distinct()
+        touched = new.withColumn("hour_start", hour).select(self._KEY).distinct()
+        rows = self.facts.around(new).withColumn("hour_start", hour)
         return (
-            self.facts.around(new)
-            .withColumn("hour_start", hour)
-            .join(touched, self._KEY, "left_semi")
+            rows.join(touched, self._KEY, "left_semi")
             .groupBy(*self._KEY, "observed_at")
             .agg(F.max("level_m").alias("level_m"), F.max("rain_mm").alias("rain_mm"))
             .groupBy(self._KEY)
