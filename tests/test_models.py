@@ -130,19 +130,39 @@ def test_clusters_are_settled_around_exact_profiles(spark, data_dir):
     np.testing.assert_allclose(distances, to_means.min(axis=1), atol=1e-9)
 
 
-@pytest.mark.parametrize("n_profiles", [1, 3, 5])
-def test_few_distinct_profiles_fill_as_many_clusters_as_they_can(spark, n_profiles):
-    swings = [0] * 200 + list(range(n_profiles))
+def swinging_stations(spark, swings):
     rows = [
         (f"s{no}", at(f"2024-01-01 {hour:02d}:00"), float(swing * (hour == 0)), None)
         for no, swing in enumerate(swings)
         for hour in (0, 6, 12, 18)
     ]
-    found = bag(cluster_stations(frame(spark, rows, schemas.READINGS)), "profile", "cluster_id")
+    return frame(spark, rows, schemas.READINGS)
+
+
+@pytest.mark.parametrize("n_profiles", [1, 3, 5])
+def test_few_distinct_profiles_fill_as_many_clusters_as_they_can(spark, n_profiles):
+    swings = [0] * 200 + list(range(n_profiles))
+    found = bag(cluster_stations(swinging_stations(spark, swings)), "profile", "cluster_id")
     assert len(found) == n_profiles
     assert {cluster for _, cluster in found} == set(range(min(n_profiles, 4)))
 
 
+def test_outliers_of_very_different_sizes_leave_no_cluster_empty(spark):
+    swings = [1e9, 1e4, *(no / 10_000 for no in range(3000))]
+    found = cluster_stations(swinging_stations(spark, swings))
+    assert set(tuples(found, "cluster_id")) == {(0,), (1,), (2,), (3,)}
+
+
+def test_models_cope_with_a_history_that_never_varies(spark):
+    rows = [("a", at("2024-02-12") + timedelta(days=day), 1.0, 0.0) for day in range(5)]
+    readings = frame(spark, rows, schemas.READINGS)
+    assert tuples(forecast_levels(readings, SPLIT), "forecast_m") == [(1.0,)] * 2
+    assert tuples(estimate_missing_rain(readings, SPLIT), "estimate_mm") == [(0.0,)] * 2
+    verdicts = [(no, *row[:2], no % 2 == 0) for no, row in enumerate(rows)]
+    scores = score_faults(frame(spark, verdicts, schemas.READING_REVIEWS), readings, SPLIT)
+    assert [0 <= score <= 1 for (score,) in tuples(scores, "fault_score")] == [True] * 2
+
+
 def neighbour_recall(found, daily_rain):
     table = pd.DataFrame(daily_rain).pivot(index=0, columns=1, values=2).astype(float).fillna(0)
     table = table[(table >= 1).sum(axis=1) >= 5]

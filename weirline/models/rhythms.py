@@ -54,8 +54,10 @@ def cluster_stations(readings: DataFrame, n_clusters: int = 4) -> DataFrame:
 def _settled_centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
     """Run k-means until no centre moves, and start afresh if a cluster ends up empty."""
     points = profiles.select(array_to_vector("profile").alias("features"))
+    # A far outlier uses up a whole seeding step, so there is a step for each cluster.
+    k_means = KMeans(k=n_clusters, initSteps=n_clusters, tol=1e-12, maxIter=_MAX_ITERATIONS)
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=n_clusters, seed=seed, tol=1e-12, maxIter=_MAX_ITERATIONS).fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
             return [centre.tolist() for centre in model.clusterCenters()]
     raise RuntimeError(f"k-means found no {n_clusters} non-empty clusters")
