@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.analytics.plausible_range import plausible_ranges
 from weirline.analytics.series import merged_readings
 from weirline.functions.clock import date_of
 from weirline.functions.numbers import differs
 from weirline.operators.keys import first_per_key, latest_offers, new_rows
 from weirline.operators.pruning import on_same_station_days
 from weirline.schemas import READING_KEY, UNIT
+from weirline.storage.scratch import materialize
 
 
 def preview_load(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -23,6 +25,22 @@ def preview_load(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return offered.join(new, UNIT, "left").fillna({"n_new": 0}).withColumn("n_repeated", repeated)
 
 
+def find_implausible_levels(
+    batch: DataFrame, stored: DataFrame, margin_m: float = 1.0
+) -> DataFrame:
+    """The batch's levels that lie more than ``margin_m`` outside their station's plausible range.
+
+    These are sentinels and misread decimal commas, mostly. Stations without history are not judged.
+    """
+    ranges = plausible_ranges(stored).select("station_name", "low_m", "high_m")
+    plausible = F.col("level_m").between(F.col("low_m") - margin_m, F.col("high_m") + margin_m)
+    return (
+        batch.join(materialize(ranges, "ranges"), "station_name")
+        .where(~plausible)
+        .select(*UNIT, "station_name", "observed_at", "level_m", "low_m", "high_m")
+    )
+
+
 def reconcile(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per station and day, where the history lacks or contradicts the source's latest values."""
     level, rain = F.col("level_m"), F.col("rain_mm")

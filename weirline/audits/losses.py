@@ -43,7 +43,7 @@ def rejected_rows(rows: DataFrame, stations: DataFrame) -> DataFrame:
     )
     return (
         judged.join(stations, "station_id", "left")
-        .join(failed.distinct(), UNIT, "left")
+        .join(materialize(failed.distinct(), "failed-units"), UNIT, "left")
         # The finest key comes last, because removing copies keeps the last join's partitioning.
         .join(troubled.where("unmatched"), PAIR_KEY, "left")
         .select(*PAGE, "row_no", *CELLS, reason.alias("reason"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.numbers import differs, is_finite
 from weirline.schemas import UNIT
+from weirline.storage.scratch import materialize
 
 _DECISIONS = {"level_m": "level_narrowed", "rain_mm": "rain_narrowed"}
 
@@ -22,12 +23,14 @@ def narrow_to_float(readings: DataFrame) -> DataFrame:
     def blocks(name: str) -> Column:
         return differs(narrowed(name), F.col(name)) & is_finite(F.col(name))
 
-    decisions = readings.groupBy(UNIT).agg(
+    # Readings come out of a join by unit. Spark splits a large unit there only if the next step
+    # does not count on that partitioning, which a key of its own rules out.
+    keyed = readings.withColumn("unit", F.struct(UNIT))
+    decisions = keyed.groupBy("unit").agg(
         *(F.bool_and(~blocks(name)).alias(decision) for name, decision in _DECISIONS.items())
     )
-    return readings.join(decisions, UNIT).withColumns(
-        {
-            name: F.when(F.col(decision), narrowed(name)).otherwise(F.col(name))
-            for name, decision in _DECISIONS.items()
-        }
-    )
+    values = {
+        name: F.when(F.col(decision), narrowed(name)).otherwise(F.col(name))
+        for name, decision in _DECISIONS.items()
+    }
+    return keyed.join(materialize(decisions, "narrowing"), "unit").withColumns(values).drop("unit")

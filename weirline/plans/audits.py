@@ -82,6 +82,12 @@ def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.preview_load(cell_batch(tables), tables.readings)
 
 
+def implausible_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levels in the landed cells that are far outside anything their station plausibly stored."""
+    tables = Tables(spark, data_dir)
+    return loads.find_implausible_levels(cell_batch(tables), tables.readings)
+
+
 def history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the history lacks or contradicts the source's latest values, per station and day."""
     tables = Tables(spark, data_dir)
@@ -94,6 +100,12 @@ def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.audit_names(tables.stations, tables.readings)
 
 
+def history_by_registry_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with each station's respelled names merged under the registry's."""
+    tables = Tables(spark, data_dir)
+    return identity.use_registry_names(tables.stations, tables.readings)
+
+
 def station_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose pages print another station's code."""
     tables = Tables(spark, data_dir)

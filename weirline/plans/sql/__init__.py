@@ -1,9 +1,11 @@
 """What the plans return, stated in DuckDB's SQL over views named like the input tables.
 
 The statements are written for clarity and not for scale. The tests compare each plan with its
-statement, and a reader can use it as the plan's exact definition.
+statement, and a reader can use it as the plan's exact definition. A plan's name in double
+braces stands for that plan's result.
 """
 
+import re
 from importlib.resources import files
 
 _SHARED = "shared_views"
@@ -26,4 +28,5 @@ def with_shared_views(select: str) -> str:
 
 
 def _read(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"{{(\w+)}}", lambda other: f"({_read(other[1])})", text)

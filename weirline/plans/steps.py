@@ -90,7 +90,8 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows that remain when every unit with an invalid number is discarded."""
     pairs = materialize(align_series(spark, data_dir), "pairs")
-    return units.isolate_failures(pairs, units.pair_statuses(pairs)).select(_PAIR)
+    verdicts = materialize(units.pair_statuses(pairs), "units")
+    return units.isolate_failures(pairs, verdicts).select(_PAIR)
 
 
 def label_station(spark: SparkSession, data_dir: str) -> DataFrame:

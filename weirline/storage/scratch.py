@@ -35,7 +35,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Its size is
-    also known, so Spark broadcasts it in later joins only if it really is small.
+    also known, so Spark broadcasts it in later joins only if it really is small. If it is not,
+    Spark can split a hot key in the join, which it cannot do against an unfinished aggregation.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
