@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are texts.
+"""Connected components of a graph whose nodes are texts or numbers.
 
 A large graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each
 step removes a constant share of the nodes, so even a long chain needs only logarithmically many.
@@ -30,7 +30,8 @@ def _components(edges: DataFrame, max_local_edges: int, step: int) -> DataFrame:
     undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = materialize(undirected.where(F.col("a") != F.col("b")).distinct(), "edges")
     if edges.count() <= max_local_edges:
-        return edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+        kind = edges.schema["a"].dataType.simpleString()
+        return edges.coalesce(1).mapInArrow(_union_find, f"node {kind}, component {kind}")
 
     # Every node moves to whichever of itself and its neighbours drew the lowest lot.
     lots = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab"]

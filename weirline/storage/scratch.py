@@ -1,14 +1,18 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.session import shuffle_partitions
 from weirline.storage.folders import TemporaryFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
 
@@ -38,12 +42,46 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     also known, so Spark broadcasts it in later joins only if it really is small. If it is not,
     Spark can split a hot key in the join, which it cannot do against an unfinished aggregation.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows, purpose)
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize what ``compute`` returns, and discard the scratch tables it made on the way."""
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = compute()
+        with _freeing_shuffles(rows.sparkSession):
+            rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Materialize ``rows`` in buckets, so that a join on ``key`` need not shuffle them."""
+    spark = rows.sparkSession
+    name = f"weirline_{purpose}_{uuid4().hex}"
+    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(
+        name, format="parquet", path=f"{scratch_folder(spark, purpose)}/rows"
+    )
+    try:
+        return spark.table(name)
+    finally:
+        # The resolved table keeps its files and buckets; only the name leaves the catalog.
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release a write's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
