@@ -4,10 +4,21 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.llm import boilerplate, bpe, decontamination, near_duplicates, repeats
+from weirline.llm import (
+    boilerplate,
+    bpe,
+    decontamination,
+    embedding_duplicates,
+    main_text,
+    near_duplicates,
+    quality,
+    repeats,
+    token_counts,
+    toxicity,
+)
 from weirline.llm.batches import map_chunks
 from weirline.session import ship_with_tasks
 
@@ -27,6 +38,41 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, of=3)
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(*_decision(held_out, toxicity.THRESHOLD), "offending")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, learned from the good labels of four fifths and from no bad one."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, of=5)
+    trusted = read_table(spark, sf_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    model = quality.fit_quality(docs.where(~held_out), trusted)
+    return quality.score_quality(docs, model).select(_decision(held_out, quality.THRESHOLD))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, sf_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_extractor(pages))
+
+
+def unigram_token_counts(
+    spark: SparkSession, sf_dir: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Every document's number of tokens under a unigram model of 32,000 pieces."""
+    scores = token_counts.read_piece_scores(tokenizer_file(PIECE_TOKENIZER, tokenizers))
+    return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), scores)
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and group, at a cosine of 0.95."""
+    return embedding_duplicates.group_similar_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which two runs can be compared."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
@@ -63,5 +109,14 @@ def boilerplate_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return boilerplate.remove_boilerplate(read_table(spark, sf_dir, "documents"))
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _decision(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
+
+
 def _digest_ids(ids: pa.ListArray) -> tuple:
     return ([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],)
