@@ -9,6 +9,7 @@ _PROBE_SHARE = 0.001
 _NEVER_HOT_ROWS = 10_000
 _ALWAYS_HOT_ROWS = 2_000_000
 _SLOTS = 256
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -20,6 +21,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table's files have at most ``MAX_BROADCAST_BYTES``.
+
+    That bounds its size in memory only if it compresses badly, as distinct ids and hashes do.
+    """
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Let a join leave its other side in place if ``table`` :func:`is_small`; else both shuffle."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether one key has more rows than a single task should get.
 
