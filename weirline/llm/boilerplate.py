@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.documents import digest, keyed_rows, row_key
+from weirline.operators.partitioning import broadcast_if_small
 from weirline.storage.scratch import materialize, materialize_result
 
 MIN_SITES = 10
@@ -64,7 +65,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     )
     sure = F.col("estimate") > min_sites + margin
     confirmed = (
-        lines.join(likely.where(~sure), "line_key", "left_semi")
+        lines.join(broadcast_if_small(likely.where(~sure)), "line_key", "left_semi")
         .groupBy("line_key")
         .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
@@ -76,12 +77,11 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
     def removals() -> DataFrame:
         lines = materialize(_keyed_lines(docs, site), "lines")
         widespread = materialize(widespread_lines(lines, min_sites, sketch_bits), "widespread")
-        hits = lines.join(widespread, "line_key", "left_semi")
+        hits = lines.join(broadcast_if_small(widespread), "line_key", "left_semi")
         return hits.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
-    marked = keyed_rows(docs).join(
-        materialize_result(docs.sparkSession, removals, "removals"), "row_key", "left"
-    )
+    by_row = materialize_result(docs.sparkSession, removals, "removals")
+    marked = keyed_rows(docs).join(broadcast_if_small(by_row), "row_key", "left")
     lines, removed = F.col("lines"), F.col("removed")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     rest = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")

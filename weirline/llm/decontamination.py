@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from weirline.llm.batches import chunks, lists, map_chunks
 from weirline.llm.documents import keyed_rows, row_key, whole_text
 from weirline.llm.words import plain_words, run_hashes
+from weirline.operators.partitioning import broadcast_if_small
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
 
@@ -68,7 +69,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, evidence: Evidence = Evidence(
 def drop_leaks(docs: DataFrame, items: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns unchanged."""
     leaks = _stored_leaks(docs, items, evidence)
-    return keyed_rows(docs).join(leaks, "row_key", "left_anti").select("row.*")
+    return keyed_rows(docs).join(broadcast_if_small(leaks), "row_key", "left_anti").select("row.*")
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

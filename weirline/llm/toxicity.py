@@ -36,7 +36,8 @@ _STEM_LETTERS = (7, 6, 5, 4)
 _MIN_EVIDENCE, _EVEN_EVIDENCE = 8, 26
 _MIN_PURITY = 0.95
 _LASSO, _RIDGE = 0.6, 1.0
-_QUIET_BIAS, _RARE_LEAK = -10.0, -4.0
+# At this bias it takes ten million sentences without a cue to reach the threshold.
+_QUIET_BIAS, _RARE_LEAK = -16.0, -4.0
 _N_FINGERPRINTS = 12
 _VERDICT = "score double, offending array<struct<sentence_no: long, score: double, text: string>>"
 
@@ -267,8 +268,10 @@ def _fit(bags: pa.Table, cues: pa.Array, evidence: np.ndarray) -> ToxicityModel:
             by_hazard.sum() * sigmoid(leak) + leak - _RARE_LEAK,
         ]
 
-    start = np.r_[deserved * purity**4, _QUIET_BIAS, _RARE_LEAK]
+    start = np.r_[deserved - 10 * (1 - purity**4), _QUIET_BIAS, _RARE_LEAK]
     floor = np.r_[np.zeros(len(cues)), -np.inf, -np.inf]
     point = descend(gradient, start, steps=300, rate=0.3, floor=floor)
-    used = np.flatnonzero(point[:-2])
-    return ToxicityModel(cues.take(used), point[used], *point[-2:].tolist())
+    weights, (bias, leak) = point[:-2], point[-2:].tolist()
+    # Cues that are both doubtful and faint only echo wrong labels, and add up in long texts.
+    used = np.flatnonzero(np.where(evidence >= _EVEN_EVIDENCE, weights > 0, weights + bias > -1))
+    return ToxicityModel(cues.take(used), weights[used], bias, leak)
