@@ -10,6 +10,10 @@ from tests import plain
 from weirline.functions.markup import first_table
 
 
+def rows_of(html):
+    return list(first_table(html).rows())
+
+
 @pytest.mark.parametrize(
     "html",
     [
@@ -51,17 +55,20 @@ def test_pages_without_a_table(html):
             "<table><tr><td>a<td rowspan=9>b<tr><td>c<td>d<tr>",
             [["a", "b"], ["c", "b", "d"], ["", "b"]],
         ),
+        ("<table><tr><td background=img/>2.5</td><td/>1</table>", [["2.5", "1"]]),
+        ("<table><td>2.5<i style='display&#58;none'>9</i><td colspan=&#50;>", [["2.5", "", ""]]),
         ("<table><tr><td>a</b></span></th><td>b</td></td></tr></tr></table>", [["a", "b"]]),
     ],
 )
 def test_rows(html, rows):
-    assert first_table(html).rows == rows
+    assert rows_of(html) == rows
 
 
 def test_header_counts_for_the_width():
     table = first_table("<table><tr><th colspan=4>title<tr><th>a<th>b<tr><td>1</table>")
-    assert table == (4, ["a", "b"], [["1"]], None)
-    assert first_table("<table><tr><td>a</table>").header is None
+    assert (table.width(), table.header(), list(table.rows())) == (4, ["a", "b"], [["1"]])
+    assert table.damage is None
+    assert first_table("<table><tr><td>a</table>").header() is None
 
 
 @pytest.mark.parametrize(
@@ -76,23 +83,28 @@ def test_header_counts_for_the_width():
     ],
 )
 def test_recovery(html, rows, damage):
-    assert first_table(html)[2:] == (rows, damage)
+    assert (rows_of(html), first_table(html).damage) == (rows, damage)
 
 
 def test_runaway_markup_stays_cheap():
     spans = "<table>" + "<tr><td colspan=99999999999 rowspan=99999999999>a" * 20_000
-    assert first_table(spans, max_width=3)[:3] == (1000, None, [])
-    assert first_table("<table><td>&#" + "9" * 5000).width == 1
-    assert first_table("<table><td>a" + "<b>" * 50_000 + "</i>" * 50_000).rows == [["a"]]
-    assert first_table("<table><td>a" + "<b x='" * 50_000).rows == [["a"]]
+    assert first_table(spans).width(limit=3) is None
+    assert first_table(spans[:4907]).width() == 100 * 99999999999
+    assert first_table(f"<table><td colspan={'9' * 5000}>a").width() == 10**5000 - 1
+    assert first_table("<table><td>&#" + "9" * 5000).width() == 1
+    assert rows_of("<table><td>a" + "<b>" * 50_000 + "</i>" * 50_000) == [["a"]]
+    assert rows_of("<table><td>a" + "<b x='" * 50_000) == [["a"]]
 
 
 cells = st.builds(
-    "<{} rowspan='{}'>{}{}".format,
+    "<{} rowspan='{}' colspan={} {}>{}{}{}".format,
     st.sampled_from(["td", "TD", "th"]),
     st.integers(1, 3),
+    st.sampled_from([1, 1, 2, 3, 1500]),
+    st.sampled_from(["", "background=img/", "title='a>b'", "style=display&#58;none"]),
     st.text("ab <&\n\xa0é", max_size=6).map(escape),
     st.sampled_from(["", "<br>x", "<b>y</b>", "<i style='display: none'>z</i>", "<!--<td>-->"]),
+    st.sampled_from(["", "", "<b>" * 300 + "v<i style=display:none>w</i>" + "</b>" * 300]),
 ) | st.text("ab &\n", max_size=4).map(escape).map("<td>{}</td>".format)
 rows = st.builds(
     "<tr>{}{}".format, st.lists(cells, max_size=4).map("".join), st.sampled_from(["", "</tr>\n"])
@@ -107,8 +119,10 @@ def test_generated_tables_read_as_with_the_standard_parser(parts):
     if expected is None:
         assert table is None
     else:
-        padded = [row + [""] * (table.width - len(row)) for row in table.rows]
-        assert (table.width, padded) == (expected[0], expected[2])
+        width, header = table.width(), table.header()
+        assert width == expected[0]
+        assert [row + [""] * (width - len(row)) for row in table.rows()] == expected[2]
+        assert expected[1][-1:] == ([] if header is None else [header + [""] * (width - len(header))])
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -123,4 +137,4 @@ def test_generated_tables_read_as_with_the_standard_parser(parts):
 )
 def test_no_tag_soup_raises(parts):
     table = first_table(" ".join(["<table>", *parts]))
-    assert table is None or all(len(row) <= table.width for row in table.rows)
+    assert table is None or all(len(row) <= table.width() for row in table.rows())

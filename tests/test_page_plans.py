@@ -5,9 +5,11 @@ from datetime import timedelta
 from itertools import groupby, pairwise
 
 from tests import plain
-from tests.support import bag, read_rows, select, tuples
+from tests.support import bag, read_rows, select, tuples, write_tables
 from weirline.plans import audits, collection, steps
 
+TIME = "01/02/2024 00:00:00"
+
 
 def table_rows(data_dir):
     return [
@@ -137,3 +139,35 @@ def test_broken_markup_rows(spark, data_dir):
     ]
     assert expected
     assert bag(audits.broken_markup_rows(spark, data_dir)) == bag(expected)
+
+
+def test_rare_but_valid_markup_changes_no_value(spark, tmp_path):
+    cells = [
+        "<td>2.5" + "<b>" * 260 + "<i style='display:none'>9</i>",
+        "<td background=img/>2.5</td>",
+        '<td>2.5<i style="display&#58;none">9</i>',
+    ]
+    pages = [
+        (run_id, "a", metric, 200, f"<table><tr><td>a<td>{TIME}{cell}</table>", None)
+        for run_id, cell in enumerate(cells)
+        for metric in ("nivel", "chuva")
+    ]
+    folder = write_tables(tmp_path, raw_pages=pages, stations=[("a", "A", 0)])
+    assert tuples(collection.station_readings(spark, folder), "level_m") == [(2.5,)] * 3
+
+
+def test_wide_rows_come_whole_and_in_order(spark, tmp_path):
+    html = "<table>" + "".join(f"<tr><td colspan=1500>{no}" for no in range(100))
+    folder = write_tables(tmp_path, raw_pages=[(1, "a", "nivel", 200, html, None)] * 3)
+    expected = [(no, [str(no)] * 1500) for no in range(100)]
+    assert bag(steps.html_table_rows(spark, folder), "row_no", "cells") == bag(expected)
+
+
+def test_runaway_spans_are_measured_but_not_expanded(spark, tmp_path):
+    runaway = "<table>" + "<tr><td colspan=10000000 rowspan=999>a" * 200 + "</table>"
+    pages = [(1, "a", "nivel", 200, "<table><td>a</table>", None)]
+    pages += [(2, "a", metric, 200, runaway, None) for metric in ("nivel", "chuva")]
+    folder = write_tables(tmp_path, raw_pages=pages, stations=[("a", "A", 0)])
+    assert tuples(audits.page_layout_changes(spark, folder), "n_cols") == [(2_000_000_000,)]
+    for plan in (steps.bind_columns, audits.broken_markup_rows, collection.station_readings):
+        assert tuples(plan(spark, folder)) == []

@@ -7,24 +7,25 @@ from weirline.operators.cleaning import valid_rows, with_verdict
 from weirline.operators.pairing import PAIR_KEY
 from weirline.operators.readings import readings_from_cells
 from weirline.schemas import CELLS, LEVEL, METRICS, PAGE, RAIN, SERIES_ROWS, UNIT
-from weirline.storage.scratch import materialize
+from weirline.storage.scratch import materialize, scratch_scope
 from weirline.storage.tables import KeyedTable
 
 
 def quarantine(rows: DataFrame, stations: DataFrame, path: str) -> DataFrame:
     """Store the :func:`rejected_rows` in a table keyed by row, and return all that it holds."""
     table = KeyedTable(rows.sparkSession, path, f"{SERIES_ROWS}, reason string", [*PAGE, "row_no"])
-    table.upsert(rejected_rows(rows, stations))
+    with scratch_scope():
+        table.upsert(rejected_rows(rows, stations))
     return table.current()
 
 
 def rejected_rows(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Every landed row that contributes to no reading, with the first ``reason`` that applies."""
     metric, verdict = F.col("metric"), F.col("verdict")
-    judged = with_verdict(rows)
     # Only the times at which something is wrong are kept, so the joins below have a small side.
     troubled = materialize(
-        judged.where(metric.isin(*METRICS) & verdict.isin("ok", "bad_number"))
+        with_verdict(rows)
+        .where(metric.isin(*METRICS) & verdict.isin("ok", "bad_number"))
         .groupBy(PAIR_KEY)
         .agg(
             F.bool_and(metric == RAIN).alias("unmatched"),
@@ -41,14 +42,14 @@ def rejected_rows(rows: DataFrame, stations: DataFrame) -> DataFrame:
         .when(verdict == "bad_number", verdict)
         .when(F.col("failed"), "unit_failed")
     )
+    # Copies go first, inside each task, so that no join meets a pile of them.
     return (
-        judged.join(stations, "station_id", "left")
+        with_verdict(rows.distinct())
+        .join(stations, "station_id", "left")
         .join(materialize(failed.distinct(), "failed-units"), UNIT, "left")
-        # The finest key comes last, because removing copies keeps the last join's partitioning.
         .join(troubled.where("unmatched"), PAIR_KEY, "left")
         .select(*PAGE, "row_no", *CELLS, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .distinct()
     )
 
 

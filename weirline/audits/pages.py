@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.clock import HOUR, SECOND, elapsed
-from weirline.operators.html_tables import extract_tables, padded, table_rows
+from weirline.operators.html_tables import pages_with_html, table_layouts, table_rows
 from weirline.operators.timeline import number_groups
 from weirline.operators.units import is_delivered
 from weirline.schemas import FEED, LEVEL, PAGE, UNIT
@@ -70,13 +70,8 @@ def find_layout_changes(pages: DataFrame) -> DataFrame:
 
     Columns are bound by position, so a load would not notice that two of them were swapped.
     """
-    header_text = F.concat_ws("|", padded("header"))
-    layouts = (
-        _tables(pages)
-        .where(F.col("n_cols").isNotNull())
-        .select(*FEED, "run_id", "n_cols", header_text.alias("header_text"))
-        .distinct()
-    )
+    found = table_layouts(pages_with_html(pages))
+    layouts = found.select(*FEED, "run_id", "n_cols", "header_text").distinct()
     feed = Window.partitionBy(FEED).orderBy("run_id")
     previous = {f"prev_{name}": F.lag(name).over(feed) for name in layouts.drop(*FEED).columns}
     return layouts.withColumns(previous).where(
@@ -91,14 +86,9 @@ def recover_damaged_rows(pages: DataFrame) -> DataFrame:
     ``suspect`` marks the last row of a page that was cut off, because its last cell may have
     lost digits and still look valid.
     """
-    tables = _tables(pages).where(F.col("damage").isNotNull())
-    kept = tables.withColumns({"kind": F.col("damage"), "n_rows": F.size("rows")})
-    suspect = (F.col("kind") == "cut_off") & (F.col("row_no") == F.col("n_rows") - 1)
-    return (
-        table_rows(kept)
-        .select(*PAGE, "row_no", "cells", F.col("kind").alias("damage"), suspect.alias("suspect"))
-        .distinct()
-    )
+    suspect = (F.col("damage") == "cut_off") & (F.col("row_no") == F.col("n_rows") - 1)
+    rows = table_rows(pages_with_html(pages), only_damaged=True)
+    return rows.select(*PAGE, "row_no", "cells", "damage", suspect.alias("suspect")).distinct()
 
 
 def plan_refetches(units: DataFrame, runs: DataFrame, stations: DataFrame) -> DataFrame:
@@ -125,7 +115,3 @@ def plan_refetches(units: DataFrame, runs: DataFrame, stations: DataFrame) -> Da
         F.date_from_unix_date(following - 1).alias("end_date"),
         (following - day - 1).alias("n_days"),
     ).where(F.col("n_days") > 0)
-
-
-def _tables(pages: DataFrame) -> DataFrame:
-    return extract_tables(pages.where(F.col("html").isNotNull()).select(*PAGE, "html"))

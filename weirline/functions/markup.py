@@ -5,7 +5,9 @@ elements nest, which regular expressions cannot follow. So this one step runs in
 """
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
 from html import unescape
 from typing import NamedTuple
 
@@ -32,7 +34,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})")
+_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]*)")
 # What becomes one space inside a cell: a run of newlines, or of two or more white spaces.
 _WHITE_SPACE_RUN = re.compile(r"[\r\n]+|\s{2,}")
 
@@ -46,37 +48,56 @@ _DEPTHS = {
     "tr": _ROW,
     **dict.fromkeys(("td", "th"), _CELL),
 }
-# Limits like those of browsers, which keep absurd markup cheap.
-_MAX_COLSPAN = 1000
-_MAX_NESTING = 256
 
 _Token = tuple[str, str, str, str, str]
 # Tag, columns spanned, rows spanned and the pieces of the text.
 _Cell = tuple[str, int, int, list[str]]
+# A cell's first column, the column after its last, its last row and the pieces of its text.
+_Span = tuple[int, int, int, list[str]]
 
 
 class PageTable(NamedTuple):
-    """A table's cell texts with spans repeated. Rows are not padded to ``width``."""
+    """A table's cells as they were written. Spans are repeated only in the rows that are read."""
 
-    width: int
-    header: list[str] | None
-    rows: list[list[str]]
+    head: list[list[_Cell]]
+    body: list[list[_Cell]]
+    foot: list[list[_Cell]]
+    has_spans: bool
     damage: str | None
 
-
-def first_table(html: str, max_width: int | None = None) -> PageTable | None:
-    """The first table that has visible text and is not styled ``display:none``.
-
-    ``header`` is the last header row, if any, and ``rows`` are the body followed by the footer. A
-    table wider than ``max_width`` comes without rows, so that runaway spans cost no memory.
-    """
-    tokens = iter(_TOKEN.findall(html))
+    def width(self, limit: int | None = None) -> int | None:
+        """The columns of the widest row, header included, or None if that is over ``limit``."""
+        widest = 0
+        for section in (self.head, self.body, self.foot):
+            widths = map(_extent, _lay_out(section)) if self.has_spans else map(len, section)
+            for width in widths:
+                if limit is not None and width > limit:
+                    return None
+                widest = max(widest, width)
+        return widest
+
+    def header(self) -> list[str] | None:
+        """The texts of the last header row, if there is one."""
+        return _texts(deque(_lay_out(self.head), 1)[0]) if self.head else None
+
+    def rows(self) -> Iterator[list[str]]:
+        """The texts of the body's rows and then the footer's, not padded to the table's width."""
+        for section in (self.body, self.foot):
+            if self.has_spans:
+                yield from map(_texts, _lay_out(section))
+            else:
+                yield from ([_clean(cell[3]) for cell in row] for row in section)
+
+
+def first_table(html: str) -> PageTable | None:
+    """The first table that has visible text and is not styled ``display:none``."""
+    tokens = (match.groups("") for match in _TOKEN.finditer(html))
     for _, closing, tag, attributes, text in tokens:
         if tag.lower() == "table" and not closing and not _read_attributes(attributes)[0]:
             reader = _TableReader(text)
             reader.read(tokens)
             if reader.has_text:
-                return reader.table(max_width)
+                return reader.table()
     return None
 
 
@@ -87,8 +108,11 @@ class _TableReader:
         self.has_text = bool(_decode(leading_text).strip())
         self.damage: str | None = None
         self.sections: dict[str, list[list[_Cell]]] = {"thead": [], "tbody": [], "tfoot": []}
-        # Open elements: tag, depth, whether hidden, and the list that collects their text.
-        self.open: list[tuple[str, int, bool, list[str] | None]] = [("table", 0, False, None)]
+        self.has_spans = False
+        # Open elements: tag, depth, whether hidden, the list that collects their text, and the
+        # position of the innermost structural one so far.
+        self.open: list[tuple] = [("table", 0, False, None, 0)]
+        self.open_at: dict[str, list[int]] = defaultdict(list, table=[0])
         self.row: list[_Cell] = []
 
     def read(self, tokens: Iterator[_Token]) -> None:
@@ -114,10 +138,10 @@ class _TableReader:
         if self.row is not row_before:
             self.row += [("td", 1, 1, [text]) for text in texts]
         self._text("".join(texts))
-        self.open.pop()
+        self._close_last()
 
     def _text(self, text: str) -> None:
-        _, _, hidden, pieces = self.open[-1]
+        _, _, hidden, pieces, _ = self.open[-1]
         if not hidden:
             self.has_text = self.has_text or bool(text.strip())
             if pieces is not None:
@@ -127,13 +151,13 @@ class _TableReader:
         depth = _DEPTHS.get(tag, _INLINE)
         if _SECTION <= depth <= _CELL:
             while self.open[-1][1] >= depth:
-                self.open.pop()
+                self._close_last()
             if depth == _CELL and self.open[-1][1] != _ROW:
                 self._start("tr", "")
         elif tag in _ENDED_BY_SIBLING and self.open[-1][0] == tag:
-            self.open.pop()
+            self._close_last()
 
-        parent, _, inside_hidden, pieces = self.open[-1]
+        parent, _, inside_hidden, pieces, scope = self.open[-1]
         hidden, colspan, rowspan = _read_attributes(attributes) if attributes else (False, 1, 1)
         hidden = hidden or inside_hidden
         # Inside a cell, a nested table is only text.
@@ -141,6 +165,7 @@ class _TableReader:
         if shapes_grid and depth == _CELL:
             pieces = []
             self.row.append((tag, colspan, rowspan, pieces))
+            self.has_spans = self.has_spans or colspan > 1 or rowspan > 1
         elif shapes_grid and depth == _ROW:
             self.row = []
             self.sections.get(parent, self.sections["tbody"]).append(self.row)
@@ -148,65 +173,70 @@ class _TableReader:
             self.damage = "misnested_table"
         elif tag == "br" and not hidden:
             self._text("\n")
-        is_empty = tag in _VOID_TAGS or attributes.endswith("/")
-        if not is_empty and (depth < _INLINE or len(self.open) < _MAX_NESTING):
-            self.open.append((tag, depth, hidden, pieces))
+        if tag not in _VOID_TAGS:
+            position = len(self.open)
+            self.open_at[tag].append(position)
+            self.open.append((tag, depth, hidden, pieces, scope if depth == _INLINE else position))
 
     def _end(self, tag: str) -> None:
-        depth = _DEPTHS.get(tag, _INLINE)
-        for position in range(len(self.open) - 1, -1, -1):
-            if self.open[position][0] == tag:
-                del self.open[position:]
-                return
-            if self.open[position][1] < depth:
-                return
-
-    def table(self, max_width: int | None) -> PageTable:
-        """Lay the gathered cells out as a grid."""
+        """An end tag reaches out of no table, and an inline one out of no cell or row."""
+        scope = self.open_at["table"][-1] if tag in _DEPTHS else self.open[-1][4]
+        if (positions := self.open_at.get(tag)) and (position := positions[-1]) >= scope:
+            while len(self.open) > position:
+                self._close_last()
+
+    def _close_last(self) -> None:
+        self.open_at[self.open.pop()[0]].pop()
+
+    def table(self) -> PageTable:
+        """The gathered cells. Without a ``thead``, the leading rows of ``th`` are the header."""
         head, body, foot = self.sections.values()
         if not head:
             has_data = (any(tag == "td" for tag, *_ in row) for row in body)
             first_data = next((no for no, found in enumerate(has_data) if found), len(body))
             head, body = body[:first_data], body[first_data:]
-        rows = []
-        for section in (head, body, foot):
-            for row in _repeat_spans(section):
-                if max_width is not None and len(row) > max_width:
-                    return PageTable(len(row), None, [], self.damage)
-                rows.append(row)
-        header = rows[len(head) - 1] if head else None
-        return PageTable(max(map(len, rows), default=0), header, rows[len(head) :], self.damage)
-
-
-def _repeat_spans(rows: Iterable[list[_Cell]]) -> Iterator[list[str]]:
-    """Each row's texts, with a spanning cell's text in every place that it covers."""
-    hanging: dict[int, tuple[str, int]] = {}
-    for row in rows:
-        texts: list[str] = []
-        above = hanging
-        hanging = {place: (text, left - 1) for place, (text, left) in above.items() if left > 1}
+        return PageTable(head, body, foot, self.has_spans, self.damage)
+
+
+def _lay_out(rows: Iterable[list[_Cell]]) -> Iterator[list[_Span]]:
+    """The cells that cover each row, oldest first. The cost does not depend on how wide they are."""
+    covering: list[_Span] = []
+    for row_no, row in enumerate(rows):
+        covering = [span for span in covering if span[2] >= row_no]
+        taken, column = sorted(covering, reverse=True), 0
         for _, colspan, rowspan, pieces in row:
-            while len(texts) in above:
-                texts.append(above[len(texts)][0])
-            text = _WHITE_SPACE_RUN.sub(" ", "".join(pieces).strip())
-            if rowspan > 1:
-                places = range(len(texts), len(texts) + colspan)
-                hanging.update(dict.fromkeys(places, (text, rowspan - 1)))
-            texts += [text] * colspan
-        if above:
-            texts += [above.get(place, ("",))[0] for place in range(len(texts), max(above) + 1)]
-        yield texts
+            while taken and taken[-1][0] <= column:
+                column = max(column, taken.pop()[1])
+            covering.append((column, column + colspan, row_no + rowspan - 1, pieces))
+            column += colspan
+        yield covering
+
+
+def _extent(spans: list[_Span]) -> int:
+    return max((span[1] for span in spans), default=0)
+
+
+def _texts(spans: list[_Span]) -> list[str]:
+    texts = [""] * _extent(spans)
+    for start, stop, _, pieces in spans:
+        texts[start:stop] = [_clean(pieces)] * (stop - start)
+    return texts
+
+
+def _clean(pieces: list[str]) -> str:
+    return _WHITE_SPACE_RUN.sub(" ", "".join(pieces).strip())
 
 
 def _read_attributes(attributes: str) -> tuple[bool, int, int]:
     """Whether an element is hidden, and how many columns and rows it spans."""
     found = reversed(_ATTRIBUTE.findall(attributes))
-    values = {name.lower(): "".join(spellings) for name, *spellings in found}
+    values = {name.lower(): _decode("".join(spellings)) for name, *spellings in found}
     colspan, rowspan = (_SPAN.match(values.get(name, "")) for name in ("colspan", "rowspan"))
     return (
         "display:none" in "".join(values.get("style", "").split()),
-        min(int(colspan[1]), _MAX_COLSPAN) if colspan else 1,
-        int(rowspan[1]) if rowspan else 1,
+        # int() alone refuses thousands of digits.
+        int(Decimal(colspan[1])) if colspan else 1,
+        int(Decimal(rowspan[1])) if rowspan else 1,
     )
 
 

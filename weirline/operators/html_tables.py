@@ -1,62 +1,79 @@
-"""Turn a table of HTML pages into a table of rows."""
+"""Turn a table of HTML pages into a table of rows.
 
-from collections.abc import Iterator, Sequence
+Pages are parsed where they are read, so the bulky HTML of a large input is never shuffled. A page
+that landed many times is parsed once per task. Spark cannot push filters or column pruning through
+these steps: select what is needed first.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from weirline.functions.markup import first_table
+from weirline.functions.markup import PageTable, first_table
 from weirline.operators.partitioning import spread
 from weirline.schemas import CELLS, PAGE
 from weirline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TABLE = pa.schema(
+_CHUNK = pa.schema(
     {
+        "has_table": pa.bool_(),
         "n_cols": pa.int32(),
-        "header": pa.list_(pa.string()),
-        "rows": pa.list_(pa.list_(pa.string())),
+        "n_rows": pa.int32(),
         "damage": pa.string(),
+        "first_row_no": pa.int32(),
+        "rows": pa.list_(pa.list_(pa.string())),
     }
 )
-_PAGES_PER_BATCH = 256
+_LAYOUT = pa.schema({"n_cols": pa.int32(), "header_text": pa.string()})
+# Results are handed on once they hold about this many cells.
+_CELLS_AT_ONCE = 1 << 16
 
+# Makes records of a page's table, each with its number of cells.
+_Describe = Callable[[PageTable | None], Iterator[tuple[int, tuple]]]
 
-def extract_tables(pages: DataFrame, max_width: int | None = None) -> DataFrame:
-    """Replace ``html`` by its first table: ``n_cols``, ``header``, ``rows`` and ``damage``.
 
-    All four are null for a page without a table. Pages are parsed where they are read, so the
-    bulky HTML of a large input is never shuffled. Spark cannot push filters or column pruning
-    through this step: select what is needed first.
-    """
-    carried = pages.drop("html")
-    schema = StructType([*carried.schema, *from_arrow_schema(_TABLE)])
-    as_bytes = pages.select(*carried.columns, F.col("html").cast("binary"))
-    return spread(as_bytes).mapInArrow(partial(_extract, max_width=max_width), schema)
+def pages_with_html(pages: DataFrame) -> DataFrame:
+    """The request and ``html`` of the pages that have any, spread over the cores."""
+    return spread(pages.where(F.col("html").isNotNull()).select(*PAGE, "html"))
 
 
-def table_rows(tables: DataFrame) -> DataFrame:
-    """One row per data row of each extracted table: ``row_no`` from 0, and padded ``cells``."""
-    carried = tables.drop(*_TABLE.names).columns
-    return tables.select(*carried, "n_cols", F.posexplode("rows").alias("row_no", "cells")).select(
-        *carried, "row_no", padded("cells").alias("cells")
+def table_rows(
+    pages: DataFrame, width: int | None = None, only_damaged: bool = False, outer: bool = False
+) -> DataFrame:
+    """Replace ``html`` by each data row of its first table: ``row_no`` from 0 and padded ``cells``.
+
+    Each row also has its table's ``n_cols``, ``n_rows`` and ``damage``. A table that lacks the
+    given ``width``, or is whole though ``only_damaged`` is set, is not laid out at all, so its
+    spans cost nothing. With ``outer``, a page without rows keeps one whose ``cells`` are null; it
+    says whether the page ``has_table``, and has ``n_cols`` only if that table was laid out.
+    """
+    chunks = _parse(pages, partial(_row_chunks, width=width, only_damaged=only_damaged), _CHUNK)
+    explode = F.posexplode_outer if outer else F.posexplode
+    padding = F.array_repeat(F.lit(""), F.col("n_cols") - F.size("cells"))
+    return (
+        chunks.select(*chunks.drop("rows").columns, explode("rows").alias("row_no", "cells"))
+        .withColumn("row_no", F.col("first_row_no") + F.col("row_no"))
+        .withColumn("cells", F.concat("cells", padding))
+        .drop("first_row_no")
     )
 
 
-def distinct_table_rows(pages: DataFrame) -> DataFrame:
-    """The data rows of every landed page, however often the page landed."""
-    tables = extract_tables(pages.where(F.col("html").isNotNull()).select(*PAGE, "html"))
-    return table_rows(tables).distinct()
+def distinct_table_rows(pages: DataFrame, width: int | None = None) -> DataFrame:
+    """The data rows of every landed page (of that ``width``), however often the page landed."""
+    return table_rows(pages_with_html(pages), width).select(*PAGE, "row_no", "cells").distinct()
 
 
-def padded(cells: str) -> Column:
-    """The array of cells, filled up with empty texts to the table's width."""
-    return F.concat(cells, F.array_repeat(F.lit(""), F.col("n_cols") - F.size(cells)))
+def table_layouts(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by its table's ``n_cols`` and its last header row joined by ``|``."""
+    return _parse(pages, _layout, _LAYOUT)
 
 
 def bind_columns(rows: DataFrame, names: Sequence[str] = CELLS) -> DataFrame:
@@ -65,17 +82,57 @@ def bind_columns(rows: DataFrame, names: Sequence[str] = CELLS) -> DataFrame:
     return rows.withColumns(bound).drop("cells")
 
 
-def _extract(batches: Iterator[pa.RecordBatch], max_width: int | None) -> Iterator[pa.RecordBatch]:
-    no_table = (None,) * len(_TABLE)
+def _parse(pages: DataFrame, describe: _Describe, found: pa.Schema) -> DataFrame:
+    carried = pages.drop("html")
+    schema = StructType([*carried.schema, *from_arrow_schema(found)])
+    as_bytes = pages.select(*carried.columns, F.col("html").cast("binary"))
+    return as_bytes.mapInArrow(partial(_parse_batches, describe=describe, found=found), schema)
+
+
+def _parse_batches(
+    batches: Iterator[pa.RecordBatch], describe: _Describe, found: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    seen = set()
     for batch in batches:
-        for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-            pages = batch.slice(start, _PAGES_PER_BATCH)
-            tables = [
-                first_table((html or b"").decode(errors="replace"), max_width) or no_table
-                for html in pages["html"].to_pylist()
-            ]
-            found = [pa.array(values, field.type) for values, field in zip(zip(*tables), _TABLE)]
-            carried = pages.drop_columns(["html"])
-            yield pa.RecordBatch.from_arrays(
-                carried.columns + found, carried.schema.names + _TABLE.names
-            )
+        carried, markup, records, n_cells = batch.drop_columns(["html"]), batch["html"], [], 0
+        for page_no, request in enumerate(zip(*batch.select(PAGE).to_pydict().values())):
+            if request in seen:
+                continue
+            seen.add(request)
+            html = (markup[page_no].as_py() or b"").decode(errors="replace")
+            for size, record in describe(first_table(html)):
+                records.append((page_no, *record))
+                if (n_cells := n_cells + size) >= _CELLS_AT_ONCE:
+                    yield _beside(carried, records, found)
+                    records, n_cells = [], 0
+        if records:
+            yield _beside(carried, records, found)
+
+
+def _beside(carried: pa.RecordBatch, records: list[tuple], found: pa.Schema) -> pa.RecordBatch:
+    page_nos, *columns = zip(*records)
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, found)]
+    names = carried.schema.names + found.names
+    return pa.RecordBatch.from_arrays(carried.take(list(page_nos)).columns + arrays, names)
+
+
+def _row_chunks(
+    table: PageTable | None, width: int | None, only_damaged: bool
+) -> Iterator[tuple[int, tuple]]:
+    wanted = table is not None and (table.damage or not only_damaged)
+    n_cols = table.width(limit=width) if wanted else None
+    if n_cols is None or width not in (None, n_cols):
+        yield 0, (table is not None, None, None, None, None, None)
+        return
+    n_rows, rows = len(table.body) + len(table.foot), table.rows()
+    step = _CELLS_AT_ONCE // max(n_cols, 1) + 1
+    for first in range(0, max(n_rows, 1), step):
+        chunk = list(islice(rows, step))
+        yield len(chunk) * n_cols, (True, n_cols, n_rows, table.damage, first, chunk)
+
+
+def _layout(table: PageTable | None) -> Iterator[tuple[int, tuple]]:
+    if table is not None:
+        n_cols, header = table.width(), table.header()
+        cells = [] if header is None else header + [""] * (n_cols - len(header))
+        yield len(cells), (n_cols, "|".join(cells))

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.operators.html_tables import bind_columns, extract_tables
+from weirline.operators.html_tables import bind_columns, table_rows
 from weirline.operators.pairing import align_series, label_station
+from weirline.operators.partitioning import is_small, spread
 from weirline.operators.units import (
     delivery_status,
     is_delivered,
@@ -55,7 +56,7 @@ def harvest_pages(pages: DataFrame, stations: DataFrame) -> Harvest:
     A unit also needs both of its pages, each with a table of three columns. A table without
     rows is fine; it is how a station without a rain gauge answers.
     """
-    rows = materialize(_page_rows(pages), "page-rows")
+    rows = materialize(_page_rows(pages, stations), "page-rows")
     pairs = materialize(align_series(rows), "pairs")
     one_per_page = rows.where(F.col("row_no").isNull() | (F.col("row_no") == 0))
     units = materialize(label_station(unit_outcomes(one_per_page, pairs), stations), "units")
@@ -67,20 +68,22 @@ def _accepted(pairs: DataFrame, units: DataFrame) -> DataFrame:
     return isolate_failures(pairs.drop("bad_number"), units, *_LABELS)
 
 
-def _page_rows(pages: DataFrame) -> DataFrame:
+def _page_rows(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """The cells of each page beside its status. A page without rows keeps one row of nulls."""
     delivered = pages.where(F.col("metric").isin(*METRICS)).select(
         *PAGE,
         delivery_status().alias("status"),
         F.when(is_delivered(), F.col("html")).alias("html"),
     )
+    delivered = spread(delivered)
+    # A registry too large to broadcast is applied after parsing, so as not to shuffle the HTML.
+    if is_small(stations):
+        delivered = delivered.join(F.broadcast(stations), "station_id", "left_semi")
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("n_cols").isNull(), "no_table")
-        .when(F.col("n_cols") != len(CELLS), "bad_width")
+        .when(~F.col("has_table"), "no_table")
+        .when(F.col("n_cols").isNull(), "bad_width")
         .otherwise("ok")
     )
-    rows = extract_tables(delivered, max_width=len(CELLS)).select(
-        *PAGE, status.alias("status"), F.posexplode_outer("rows").alias("row_no", "cells")
-    )
-    return bind_columns(rows)
+    rows = table_rows(delivered, width=len(CELLS), outer=True)
+    return bind_columns(rows.select(*PAGE, status.alias("status"), "row_no", "cells"))

@@ -50,8 +50,8 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bind_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three-column tables, with their cells named code, time and value."""
-    rows = html_table_rows(spark, data_dir)
-    return html_tables.bind_columns(rows.where(F.size("cells") == len(CELLS)))
+    rows = html_tables.distinct_table_rows(Tables(spark, data_dir).raw_pages, len(CELLS))
+    return html_tables.bind_columns(rows)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
