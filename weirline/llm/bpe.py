@@ -43,7 +43,12 @@ _PROBE = "It's  one of the\n\n 12 tests,\tisn't it? "
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_file: str, block_bytes: int = 16 << 20, shard_words: int = 500_000
+    docs: DataFrame,
+    tokenizer_file: str,
+    packed: bool = False,
+    decode: bool = False,
+    block_bytes: int = 24 << 20,
+    shard_words: int = 500_000,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the token ``ids`` of its whole text.
 
@@ -51,12 +56,17 @@ def encode_documents(
     ``add_special_tokens=False``, without truncation or padding. A tokenizer whose tokens span
     words is refused. ``block_bytes`` and ``shard_words`` bound the memory of a task.
 
+    With ``packed``, the ids come as little-endian unsigned 32-bit integers, ready for a training
+    file. With ``decode``, the same tasks add the column of :func:`decode_documents`.
+
     A null or empty text has no ids, and a text longer than a block gets a larger block. Repeated
     rows and null or reused ids each get the ids of their own text. An empty table gives no rows,
     and other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(_word_tokenizer(tokenizer_file).to_str())
+    tokenizer = _word_tokenizer(tokenizer_file)
+    definition = context.broadcast(tokenizer.to_str())
+    pieces = context.broadcast(_piece_table(tokenizer)) if decode else None
     split = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
         lambda batches: map(_split_block, chunks(batches, "text", block_bytes)),
         "doc_ids array<long>, n_words binary, slots binary, words binary, n_distinct long",
@@ -81,8 +91,20 @@ def encode_documents(
         .groupBy("block")
         .agg(F.collect_list(F.struct("slot_steps", "lengths", "ids")).alias("answers"))
     )
-    answered = blocks.drop("words", "n_distinct").join(answers, "block", "left")
-    return answered.mapInArrow(_lay_out, "doc_id long, ids array<int>")
+
+    def lay_out(answered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids in chain.from_iterable(map(_lay_out, _rows(answered))):
+            columns = {"doc_id": doc_ids, "ids": _as_bytes(ids) if packed else ids}
+            if decode:
+                columns["decoded"] = _decode(ids, *pieces.value)
+            yield pa.record_batch(columns)
+
+    schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
+    return (
+        blocks.drop("words", "n_distinct")
+        .join(answers, "block", "left")
+        .mapInArrow(lay_out, f"{schema}, decoded string" if decode else schema)
+    )
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -94,19 +116,14 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Null or empty ``ids`` give the empty text; null and unknown ids are skipped. All rows and
     columns pass, except that an earlier column ``decoded`` is replaced.
     """
-    table, separator = _piece_table(Tokenizer.from_file(tokenizer_file))
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
-
-    def decode(ids: pa.ListArray) -> tuple:
-        pieces = shared.value
-        matches = pc.index_in(ids.flatten(), pieces["id"])
-        owners = pc.list_parent_indices(ids).filter(matches.is_valid()).to_numpy()
-        found = lists(pieces["piece"].take(matches.drop_null()), owners, len(ids))
-        joined = pc.binary_join(found, separator).to_pylist()
-        return ids, [text.decode(errors="replace") for text in joined]
-
-    computed = "ids array<int>, decoded string"
-    return map_chunks(encoded.drop("decoded"), "ids", decode, computed, CHUNK_SIZE // 2)
+    context = encoded.sparkSession.sparkContext
+    pieces = context.broadcast(_piece_table(Tokenizer.from_file(tokenizer_file)))
+    return map_chunks(
+        encoded.drop("decoded").withColumn("ids", F.col("ids").cast("array<int>")),
+        "ids",
+        lambda ids: (ids, _decode(ids, *pieces.value)),
+        "ids array<int>, decoded string",
+    )
 
 
 def _word_tokenizer(path: str) -> Tokenizer:
@@ -194,20 +211,31 @@ def _answer(requests: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.
         )
 
 
-def _lay_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _rows(blocks):
-        answers = block["answers"]
-        answered = np.concatenate([_unpack(part["slot_steps"]).cumsum() for part in answers])
-        lengths = np.concatenate([_unpack(part["lengths"]) for part in answers])
-        ids = np.concatenate([_unpack(part["ids"]) for part in answers])
-        by_slot = pa.ListArray.from_arrays(_bounds(lengths), ids).take(np.argsort(answered))
-        slots, n_words = _unpack(block["slots"]), _unpack(block["n_words"])
-        bounds, doc_ids = _bounds(n_words), pa.array(block["doc_ids"], pa.int64())
-        for start, stop in even_ranges(n_words, CHUNK_SIZE // 4):
-            by_position = by_slot.take(slots[bounds[start] : bounds[stop]])
-            offsets = by_position.offsets.take(bounds[start : stop + 1] - bounds[start])
-            by_document = pa.ListArray.from_arrays(offsets, by_position.values)
-            yield pa.record_batch({"doc_id": doc_ids[start:stop], "ids": by_document})
+def _lay_out(block: dict) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """A block's document ids and their token ids, some documents at a time."""
+    answers = block["answers"]
+    answered = np.concatenate([_unpack(part["slot_steps"]).cumsum() for part in answers])
+    lengths = np.concatenate([_unpack(part["lengths"]) for part in answers])
+    ids = np.concatenate([_unpack(part["ids"]) for part in answers])
+    by_slot = pa.ListArray.from_arrays(_bounds(lengths), ids).take(np.argsort(answered))
+    slots, n_words = _unpack(block["slots"]), _unpack(block["n_words"])
+    bounds, doc_ids = _bounds(n_words), pa.array(block["doc_ids"], pa.int64())
+    for start, stop in even_ranges(n_words, CHUNK_SIZE // 8):
+        by_position = by_slot.take(slots[bounds[start] : bounds[stop]])
+        offsets = by_position.offsets.take(bounds[start : stop + 1] - bounds[start])
+        yield doc_ids[start:stop], pa.ListArray.from_arrays(offsets, by_position.values)
+
+
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+
+
+def _decode(ids: pa.ListArray, pieces: pa.RecordBatch, separator: bytes) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), pieces["id"])
+    owners = pc.list_parent_indices(ids).filter(matches.is_valid()).to_numpy()
+    found = lists(pieces["piece"].take(matches.drop_null()), owners, len(ids))
+    joined = pc.binary_join(found, separator).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
 def _piece_table(tokenizer: Tokenizer) -> tuple[pa.RecordBatch, bytes]:

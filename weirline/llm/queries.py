@@ -1,9 +1,7 @@
 """Each operator applied to its whole table, as a function of a session and a folder of tables."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,6 @@ from weirline.llm import (
     token_counts,
     toxicity,
 )
-from weirline.llm.batches import map_chunks
-from weirline.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -75,16 +69,14 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which two runs can be compared."""
+    docs = read_table(spark, sf_dir, "documents")
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
-    encoded = bpe.encode_documents(read_table(spark, sf_dir, "documents"), tokenizer)
-    decoded = bpe.decode_documents(encoded, tokenizer).select(
+    return bpe.encode_documents(docs, tokenizer, packed=True, decode=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
     )
-    digested = map_chunks(decoded, "ids", _digest_ids, "ids_sha256 string")
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +108,3 @@ def _in_fold(fold: int, of: int) -> Column:
 def _decision(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
-
-
-def _digest_ids(ids: pa.ListArray) -> tuple:
-    return ([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],)
