@@ -1,5 +1,7 @@
 """Text operations that Spark has no built-in for."""
 
+import codecs
+import re
 import unicodedata
 
 import pyarrow as pa
@@ -12,6 +14,10 @@ from weirline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _CHARSET_PARAMETER = r"""(?i);\s*charset\s*=\s*["']?\s*([^\s;"']+)"""
+# Python's names for real character sets. Its other codecs, such as idna or undefined, are none.
+_CHARSETS = re.compile(
+    r"ascii|utf-(7|8|16|32)(-[bl]e)?|cp\d+|(iso|koi8|mac-|shift_jis|euc_|gb|big5|tis-|hp-).*|hz|johab"
+)
 
 
 def decode_body(body: Column, content_type: Column) -> Column:
@@ -39,11 +45,17 @@ def _decode(body: bytes | None, charset: str | None) -> bytes | None:
     if body is None:
         return None
     try:
-        return body.decode(charset or "utf-8").encode()
+        return body.decode(_codec(charset or "")).encode()
     except UnicodeError:
         return None
+
+
+def _codec(charset: str) -> str:
+    try:
+        name = codecs.lookup(charset).name
     except (LookupError, ValueError):
-        return _decode(body, None)
+        return "utf-8"
+    return name if _CHARSETS.fullmatch(name) else "utf-8"
 
 
 def _fold_letters(names: pa.Array) -> pa.Array:

@@ -6,9 +6,11 @@ request is a row like any other, so it never affects the rest.
 """
 
 import base64
+import threading
 import time
-import urllib.error
 import urllib.request
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -22,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from weirline import __version__
 from weirline.session import ship_with_tasks
+from weirline.sources.web import MAX_REDIRECTS, REDIRECT_STATUSES, Client, decompress, redirect
+from weirline.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -37,7 +41,7 @@ _ANSWER = pa.schema(
 )
 # A task hands its answers on after this many per thread, which bounds its memory.
 _REQUESTS_PER_THREAD = 16
-_READ_BYTES = 1 << 16
+TIMEOUT_S = 300.0
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,59 @@ class RecordedSource:
         )
 
 
+@dataclass(frozen=True)
+class RecordedExchanges:
+    """Answers as :class:`HttpSource` with a login would get them from a capture of the network.
+
+    The capture has one raw answer per URL. Redirects are followed by joins, without their bodies.
+    """
+
+    exchanges: DataFrame
+    timeout_s: float = TIMEOUT_S
+
+    def __call__(self, requests: DataFrame, max_concurrency: int) -> DataFrame:
+        """Follow each request to its last answer. An unknown URL answers 404."""
+        answers = self.exchanges.fillna({"needs_login": False, "delay_ms": 0})
+        answers = answers.withColumnRenamed("url", "at")
+        ended = self._redirected(requests, answers).join(answers.hint("merge"), "at", "left")
+        refused = F.col("needs_login") & ~F.col("has_login")
+        error = (
+            F.when(F.col("n_hops") == MAX_REDIRECTS, "TooManyRedirects")
+            .when(F.col("at").isNull(), "ValueError")
+            .when(F.col("waited") + F.zeroifnull("delay_ms") > 1000 * self.timeout_s, "TimeoutError")
+            .when(~refused, F.col("transport_error"))
+        )
+        status = F.when(F.col("needs_login").isNull(), 404).when(refused, 401)
+        body = F.when(F.col("http_status") == 200, F.coalesce("body", F.lit(b"")))
+        damaged = (F.col("http_status") == 200) & F.col("body").isNull()
+        return (
+            ended.withColumn("http_status", status.otherwise(F.col("http_status")))
+            .withColumn("body", F.arrow_udf(_decompress_all, "binary")(body, "content_encoding"))
+            .withColumn("transport_error", F.coalesce(error, F.when(damaged, "BadContentEncoding")))
+            .select(*requests.columns, *_ANSWER.names)
+        )
+
+    def _redirected(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
+        """Where each request is ``at`` after its redirects, and what it has been through."""
+        moved = F.col("http_status").isin(*REDIRECT_STATUSES) & (F.col("location") != "")
+        onward = F.arrow_udf(_redirect_all, "url string, same_origin boolean")("at", "location")
+        hops = answers.where(moved & F.col("transport_error").isNull()).select(
+            F.col("at").alias("origin"), "needs_login", "delay_ms", onward.alias("onward")
+        )
+        hops, hopped = materialize(hops, "redirects"), F.col("origin").isNotNull()
+        progress = {
+            "at": F.when(hopped, F.col("onward.url")).otherwise(F.col("at")),
+            "has_login": F.col("has_login") & (~hopped | F.col("onward.same_origin")),
+            "waited": F.col("waited") + F.zeroifnull("delay_ms"),
+            "n_hops": F.col("n_hops") + hopped.cast("int"),
+        }
+        admitted = F.expr("origin = at AND (has_login OR NOT needs_login)")
+        state = requests.selectExpr("*", "url AS at", "true AS has_login", "0L AS waited", "0 AS n_hops")
+        for _ in range(MAX_REDIRECTS):
+            state = state.join(hops, admitted, "left").withColumns(progress).drop(*hops.columns)
+        return state
+
+
 @dataclass(frozen=True)
 class Login:
     """A user and password for HTTP Basic authentication, kept out of logs and tracebacks."""
@@ -74,13 +131,16 @@ class Login:
 class HttpSource:
     """Answers from the live source, requested by the executors.
 
+    Each thread keeps its connection open and accepts compressed answers. The login follows a
+    redirect only while scheme, host and port stay the same. The timeout spans all redirects.
     ``handlers`` make extra ``urllib`` handlers, for a proxy or a private certificate authority.
     """
 
     login: Login | None = None
     user_agent: str = f"weirline/{__version__}"
-    timeout_s: float = 300.0
+    timeout_s: float = TIMEOUT_S
     handlers: tuple[Callable[[], urllib.request.BaseHandler], ...] = ()
+    clock: Callable[[], float] = time.monotonic
 
     def __call__(self, requests: DataFrame, max_concurrency: int) -> DataFrame:
         """Share the limit out among tasks, and among threads within each task."""
@@ -92,48 +152,51 @@ class HttpSource:
     def _answer_batches(
         self, batches: Iterator[pa.RecordBatch], threads: int
     ) -> Iterator[pa.RecordBatch]:
-        opener = urllib.request.build_opener(*(make() for make in self.handlers))
+        clients: dict[int, Client] = defaultdict(self._client)
         step = threads * _REQUESTS_PER_THREAD
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, step):
                     asked = batch.slice(start, step)
-                    answers = pool.map(partial(self._answer, opener), asked["url"].to_pylist())
+                    answers = pool.map(partial(_answer, clients), asked["url"].to_pylist())
                     answered = pa.RecordBatch.from_pylist(list(answers), _ANSWER)
                     yield pa.RecordBatch.from_arrays(
                         asked.columns + answered.columns, asked.schema.names + _ANSWER.names
                     )
+        for client in clients.values():
+            client.hang_up()
 
-    def _answer(self, opener: urllib.request.OpenerDirector, url: str) -> dict:
-        try:
-            return self._get(opener, url)
-        except Exception as error:
-            # Only the kind of error is kept, because its message may quote the request.
-            reason = getattr(error, "reason", None)
-            cause = reason if isinstance(reason, Exception) else error
-            return {"transport_error": type(cause).__name__}
-
-    def _get(self, opener: urllib.request.OpenerDirector, url: str) -> dict:
-        request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
+    def _client(self) -> Client:
+        headers = {"User-Agent": self.user_agent}
         if self.login:
-            # A redirect may lead to another host, which must not see the login.
-            request.add_unredirected_header("Authorization", self.login.header())
-        deadline = time.monotonic() + self.timeout_s
-        try:
-            response = opener.open(request, timeout=self.timeout_s)
-        except urllib.error.HTTPError as refusal:
-            refusal.close()
-            return {"http_status": refusal.code}
-        with response:
-            body = bytearray()
-            while chunk := response.read1(_READ_BYTES):
-                body += chunk
-                if time.monotonic() > deadline:
-                    raise TimeoutError
-            if response.length:
-                raise ConnectionAbortedError
-            return {
-                "http_status": response.status,
-                "content_type": response.headers.get("Content-Type"),
-                "body": bytes(body),
-            }
+            headers["Authorization"] = self.login.header()
+        return Client(headers, self.timeout_s, [make() for make in self.handlers], self.clock)
+
+
+def _answer(clients: dict[int, Client], url: str) -> dict:
+    client = clients[threading.get_ident()]
+    try:
+        return client.get(url)
+    except Exception as error:
+        client.hang_up()
+        # Only the kind of error is kept, because its message may quote the request.
+        reason = getattr(error, "reason", None)
+        cause = reason if isinstance(reason, Exception) else error
+        return {"transport_error": type(cause).__name__}
+
+
+def _redirect_all(urls: pa.Array, locations: pa.Array) -> pa.Array:
+    found = map(partial(_or_none, redirect), urls.to_pylist(), locations.to_pylist())
+    return pa.array(found, pa.struct({"url": pa.string(), "same_origin": pa.bool_()}))
+
+
+def _decompress_all(bodies: pa.Array, encodings: pa.Array) -> pa.Array:
+    found = map(partial(_or_none, decompress), bodies.to_pylist(), encodings.to_pylist())
+    return pa.array(found, pa.binary())
+
+
+def _or_none(function: Callable, *arguments: object) -> object:
+    try:
+        return function(*arguments)
+    except (ValueError, OSError, EOFError, zlib.error):
+        return None
