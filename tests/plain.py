@@ -1,13 +1,16 @@
 """The collection rules as slow, plain Python that shares no code with the library."""
 
 import codecs
+import gzip
 import re
+import zlib
 from collections import defaultdict
 from datetime import datetime, timedelta
 from email.message import Message
 from functools import cache
 from html.parser import HTMLParser
 from typing import NamedTuple
+from urllib.parse import urljoin, urlsplit
 from xml.etree.ElementTree import Element, SubElement
 
 from pandas._libs.parsers import STR_NA_VALUES
@@ -186,6 +189,34 @@ def fetched_pages(data_dir: str) -> list[tuple]:
     return pages
 
 
+@cache
+def _exchanges(data_dir: str) -> dict:
+    return {row[0]: row[1:] for row in read_rows(data_dir, "http_exchanges")}
+
+
+def exchange(data_dir: str, url: str) -> tuple:
+    """The status, text and failure of a request that starts out with the login."""
+    has_login, waited_ms, absent = True, 0, (False, 0, 404, *[None] * 5)
+    for _ in range(10):
+        needs_login, delay_ms, status, location, *content = _exchanges(data_dir).get(url, absent)
+        content_type, encoding, body, error = content
+        if (waited_ms := waited_ms + (delay_ms or 0)) > 300_000:
+            break
+        if needs_login and not has_login:
+            return 401, None, None
+        if error is None and status in (301, 302, 303, 307, 308) and location:
+            origin, url = urlsplit(url)[:2], urljoin(url, location)
+            has_login &= urlsplit(url)[:2] == origin
+            continue
+        unpack = {"gzip": gzip.decompress, "deflate": zlib.decompress}.get((encoding or "").lower())
+        try:
+            body = unpack(body) if unpack and body and status == 200 else body
+        except (OSError, EOFError, zlib.error):
+            break
+        return _page_of(status, content_type, body, error)
+    return None, None, True
+
+
 def _page_of(status, content_type, body, error) -> tuple:
     if error is not None:
         return None, None, True
@@ -195,7 +226,8 @@ def _page_of(status, content_type, body, error) -> tuple:
     header["Content-Type"] = content_type or "text/html"
     try:
         charset = codecs.lookup(header.get_content_charset("utf-8")).name
-    except LookupError:
+        "".encode(charset)
+    except (LookupError, UnicodeError):
         charset = "utf-8"
     try:
         return 200, (body or b"").decode(charset), None

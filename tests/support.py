@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -92,6 +92,16 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             assert left.equals(right), field.name
 
 
+def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark reads from files while ``work`` runs, by its own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def page(*rows: tuple[str, ...]) -> str:
     """A plain export with the given data rows."""
     lines = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)

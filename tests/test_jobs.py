@@ -91,7 +91,7 @@ def test_compaction_is_stable_and_never_overwrites(tables, tmp_path):
     "merge", [CorrectedHistory.fill_late_rain, CorrectedHistory.apply_corrections]
 )
 def test_merges_leave_other_rows_alone_and_can_be_repeated(spark, tables, batch, tmp_path, merge):
-    history = CorrectedHistory(spark, tmp_path)
+    history = CorrectedHistory(spark, str(tmp_path))
     history.adopt(tables.readings)
     before = history.readings()
     merge(history, batch)
@@ -103,7 +103,7 @@ def test_merges_leave_other_rows_alone_and_can_be_repeated(spark, tables, batch,
 
     history.adopt(tables.readings)
     merge(history, batch)
-    assert history.read(history.versions()[-1:]).count() == 0
+    assert history.corrections.read(history.corrections.versions()[-1:]).count() == 0
     assert bag(history.readings()) == expected
 
 

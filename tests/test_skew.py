@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, frame, run_sql, write_tables
+from weirline import schemas
+from weirline.audits.losses import rejected_rows
+from weirline.operators.html_tables import table_rows
 from weirline.operators.partitioning import has_hot_key
 from weirline.plans import sql
 from weirline.plans.catalog import all_plans
+from weirline.sources.tables import Tables
 
 PROBING_PLANS = [
     "series_readings",
+    "quarantine_rows",
     "stream_align_series",
     "history_compact",
     "daily_summary",
@@ -71,3 +76,14 @@ def test_scans_read_only_what_is_needed(spark, sample_dir, capsys):
     assert "rain_mm" not in physical_plan(spark, "stuck_levels", sample_dir, capsys)
     pairing = physical_plan(spark, "align_series", sample_dir, capsys, "formatted")
     assert "EqualTo(metric,nivel)" in pairing
+
+
+def test_copies_are_merged_before_they_meet_a_join(spark, piled_dir):
+    tables = Tables(spark, piled_dir)
+    plan = rejected_rows(tables.series_rows, tables.stations)._jdf.queryExecution().optimizedPlan()
+    assert "Aggregate" in plan.toString().rpartition("Join")[2]
+
+
+def test_a_page_that_landed_many_times_is_parsed_once_per_task(spark):
+    pages = frame(spark, [(1, "a", "nivel", "<table><td>x")] * 25_000, schemas.DAMAGED_PAGES)
+    assert table_rows(pages.repartition(2)).count() == 2

@@ -1,5 +1,6 @@
 """The registry, the request plan and the transports. No test opens a socket."""
 
+import gzip
 import http.client
 import io
 import time
@@ -19,12 +20,14 @@ from weirline.sources.requests import plan_requests, single_run
 from weirline.sources.saved_pages import read_saved_pages, save_pages
 from weirline.sources.tables import read_registry
 from weirline.sources.transports import HttpSource, Login, RecordedSource
+from weirline.sources.web import Client
 
 ship_with_tasks(__name__)
 
 ADDRESS = "http://source.invalid/export"
 # This login is made up for the test.
 LOGIN = Login("made-up-user", "made-up-password")
+PACKED = gzip.compress("nível".encode()).decode("latin-1")
 
 
 class PretendServer(urllib.request.HTTPHandler):
@@ -55,6 +58,14 @@ class PretendServer(urllib.request.HTTPHandler):
             "short": "HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\n<table>",
             "moved": "HTTP/1.1 302 Found\r\nLocation: http://other.invalid/?id=echo\r\n\r\n",
             "slow": "HTTP/1.1 200 OK\r\n\r\nlate",
+            "slash": "HTTP/1.1 301 Moved\r\nLocation: /export/?id=echo\r\n\r\n",
+            "port": "HTTP/1.1 307 Moved\r\nLocation: //source.invalid:81/?id=echo\r\n\r\n",
+            "detour": "HTTP/1.1 302 Found\r\nLocation: //other.invalid/?id=back\r\n\r\n",
+            "back": f"HTTP/1.1 302 Found\r\nLocation: {ADDRESS}?id=echo\r\n\r\n",
+            "loop": "HTTP/1.1 302 Found\r\nLocation: ?id=loop\r\n\r\n",
+            "file": "HTTP/1.1 302 Found\r\nLocation: file:///etc/hosts\r\n\r\n",
+            "packed": f"HTTP/1.1 200 OK\r\nContent-Encoding: GZIP\r\n\r\n{PACKED}",
+            "torn": f"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n{PACKED[:-4]}",
         }[station]
 
 
@@ -69,6 +80,14 @@ def test_registry_from_csv_keeps_ids_as_text(spark, tmp_path):
     assert tuples(read_registry(spark, str(path))) == [("007", 'Açude "A", sul', 1)]
 
 
+@pytest.mark.parametrize(("lines", "fault"), [("7,,1", "empty cell"), ("7,a,1\n7,b,2", "twice")])
+def test_a_csv_registry_that_would_double_readings_is_refused(spark, tmp_path, lines, fault):
+    path = tmp_path / "stations.csv"
+    path.write_text(f"station_id,station_name,station_order\n{lines}\n")
+    with pytest.raises(ValueError, match=fault):
+        read_registry(spark, str(path))
+
+
 def test_window_reaches_back_over_a_leap_day(spark):
     assert bag(requests_for(spark, ["007"]), "run_id", "url") == bag(
         (20240301001000, f"{ADDRESS}?id=007&data1=2024-02-29&data2=2024-03-01&tipo={metric}")
@@ -88,6 +107,13 @@ def test_http_source_turns_every_outcome_into_a_row(spark):
     expected = {
         "echo": (200, f"{LOGIN.header()}|probe/1|0.5", None),
         "moved": (200, "None|probe/1|0.5", None),
+        "slash": (200, f"{LOGIN.header()}|probe/1|0.5", None),
+        "port": (200, "None|probe/1|0.5", None),
+        "detour": (200, "None|probe/1|0.5", None),
+        "loop": (None, None, "TooManyRedirects"),
+        "file": (None, None, "ValueError"),
+        "packed": (200, "nível", None),
+        "torn": (None, None, "EOFError"),
         "latin": (200, "nível", None),
         "down": (503, None, None),
         "leaky": (None, None, "ConnectionRefusedError"),
@@ -101,6 +127,35 @@ def test_http_source_turns_every_outcome_into_a_row(spark):
     assert "made-up" not in repr(transport)
 
 
+def test_a_connection_is_reused_until_the_server_drops_it(monkeypatch):
+    conversations = []
+
+    def connect(connection):
+        conversations.append([])
+        answers = iter([b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok"] * 3)
+        connection.sock = SimpleNamespace(
+            sendall=conversations[-1].append,
+            makefile=lambda mode: io.BytesIO(next(answers, b"")),
+            close=lambda: None,
+        )
+
+    monkeypatch.setattr(http.client.HTTPConnection, "connect", connect)
+    client = Client({}, 5, [urllib.request.ProxyHandler({})], time.monotonic)
+    assert [client.get(f"{ADDRESS}?id={no}")["body"] for no in range(5)] == [b"ok"] * 5
+    assert list(map(len, conversations)) == [4, 2]
+    assert b"gzip" in conversations[0][0]
+
+
+def test_names_of_codecs_that_are_no_character_sets_read_as_utf8(spark):
+    requests = requests_for(spark, ["undefined", "idna", "punycode", "unicode_escape", "hex"])
+    answers = [
+        (url, 200, f"text/html; charset={name}", "nível".encode(), None)
+        for url, name in tuples(requests, "url", "station_id")
+    ]
+    pages = fetch(requests, RecordedSource(frame(spark, answers, schemas.SOURCE_RESPONSES)), 1)
+    assert set(tuples(pages, "html")) == {("nível",)}
+
+
 @pytest.mark.parametrize("limit", [3, 20])
 def test_http_source_respects_the_concurrency_limit(spark, limit):
     requests = requests_for(spark, [f"busy{no}" for no in range(2 * limit)])
@@ -133,3 +188,4 @@ def test_saved_pages_read_back_under_any_id(spark, tmp_path):
     assert len(list(tmp_path.glob("*/*/*"))) == len(pages + empty)
     (tmp_path / "saved pages" / "notes.html").write_text("not a page")
     assert bag(read_saved_pages(spark, folder)) == bag(pages)
+    assert len(read_saved_pages(spark, folder, runs=[-7, 99]).inputFiles()) == len(pages)

@@ -116,6 +116,19 @@ def test_a_late_good_page_dissolves_an_outage(spark, tmp_path):
     ]
 
 
+def test_a_late_failed_page_opens_a_long_outage_earlier(spark, tmp_path):
+    def pages(status, *runs):
+        return [(run_id, "a", "nivel", status, "x", None) for run_id in runs]
+
+    deliveries = [pages(200, 0, 1) + pages(500, *range(3, 15)), pages(500, 15), pages(500, 2)]
+    view = FeedOutages(spark, str(tmp_path))
+    assert list(results_after_each(spark, view, schemas.RAW_PAGES, deliveries)) == [
+        bag([("a", "nivel", 3, 14, 12, None)]),
+        bag([("a", "nivel", 3, 15, 13, None)]),
+        bag([("a", "nivel", 2, 15, 14, None)]),
+    ]
+
+
 def test_late_rain_replaces_the_unmatched_level(spark, tmp_path):
     time, moment = "01/02/2024 00:00:00", at("2024-02-01")
     level = (1, "a", "nivel", 0, "a", time, "2.5")

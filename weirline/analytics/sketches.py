@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from weirline.analytics.series import usable_readings
 from weirline.functions.clock import date_of
-from weirline.schemas import READING_KEY
+from weirline.schemas import READING_KEY, READINGS
+from weirline.storage.arrivals import FileLedger
 from weirline.storage.tables import Table
 
 DURATION_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -40,14 +41,19 @@ class DailySketches(Table):
     Sketches merge, so each load is added once and no question needs the history again.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "observed_date date, n_rows bigint, stations binary, observations binary"
-        super().__init__(spark, path, schema)
+        super().__init__(spark, f"{folder}/sketches", schema)
+        self.ledger = FileLedger(spark, f"{folder}/files")
 
-    def add(self, readings: DataFrame, load_no: int) -> None:
-        """Store one sketch row for each day of a load's readings, unless that load is stored."""
-        if load_no in self.versions():
-            return
+    def catch_up(self, table: str) -> list[int]:
+        """Summarise the files of the readings at ``table`` that are new, and return all its loads."""
+        loads = self.ledger.loads_of(table)
+        for load_no in sorted(set(loads) - set(self.versions())):
+            self._add(self.ledger.rows_of(load_no, READINGS), load_no)
+        return loads
+
+    def _add(self, readings: DataFrame, load_no: int) -> None:
         sketches = readings.groupBy(date_of().alias("observed_date")).agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64("station_name"), _REGISTER_BITS).alias("stations"),
@@ -55,12 +61,12 @@ class DailySketches(Table):
         )
         self.append(sketches, load_no)
 
-    def estimates(self) -> DataFrame:
+    def estimates(self, loads: Sequence[int]) -> DataFrame:
         """Exact rows, and estimated distinct stations and observations, by day, month and all."""
         day = F.col("observed_date").cast("string")
         periods = F.array(day, F.substring_index(day, "-", 2), F.lit("all"))
         return (
-            self.read()
+            self.read(loads)
             .withColumn("period_label", F.explode(periods))
             .groupBy("period_label")
             .agg(

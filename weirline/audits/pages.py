@@ -80,14 +80,15 @@ def find_layout_changes(pages: DataFrame) -> DataFrame:
     )
 
 
-def recover_damaged_rows(pages: DataFrame) -> DataFrame:
+def recover_damaged_rows(pages: DataFrame, only_damaged: bool = True) -> DataFrame:
     """The rows that can still be read from pages that are ``cut_off`` or have a misnested table.
 
     ``suspect`` marks the last row of a page that was cut off, because its last cell may have
-    lost digits and still look valid.
+    lost digits and still look valid. Stray and crossed end tags lose no text and count as no
+    ``damage``; without ``only_damaged``, the rows of such pages come too.
     """
-    suspect = (F.col("damage") == "cut_off") & (F.col("row_no") == F.col("n_rows") - 1)
-    rows = table_rows(pages_with_html(pages), only_damaged=True)
+    suspect = F.col("damage").eqNullSafe("cut_off") & (F.col("row_no") == F.col("n_rows") - 1)
+    rows = table_rows(pages_with_html(pages), only_damaged=only_damaged)
     return rows.select(*PAGE, "row_no", "cells", "damage", suspect.alias("suspect")).distinct()
 
 

@@ -1,19 +1,21 @@
-"""The command line: collect from the live source, follow landed pages, or run a plan."""
+"""The command line: collect from the source, follow landed pages, repair gaps, or run a plan."""
 
 import argparse
 import os
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from weirline.jobs.collection import Source, Target, collect_live
+from weirline.jobs.repair import Repair
 from weirline.plans.catalog import all_plans, writes_tables
 from weirline.session import build_session
 from weirline.sinks.database import Database
 from weirline.sources.fetching import DEFAULT_CONCURRENCY
-from weirline.sources.tables import read_registry
+from weirline.sources.tables import Tables, read_registry
 from weirline.sources.transports import HttpSource, Login
+from weirline.storage.scratch import scratch_scope
 from weirline.streaming.landed import load_landed_pages
 
 _LOGINS = """\
@@ -29,7 +31,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, plan in sorted(all_plans().items()):
             print(f"{name:30}{plan.__doc__}")
         return 0
-    return arguments.run(spark or build_session(f"weirline {arguments.command}"), arguments)
+    with scratch_scope():
+        return arguments.run(spark or build_session(f"weirline {arguments.command}"), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,16 +46,25 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--database-table", default="readings")
     loading.add_argument("--single-precision", action="store_true", help="store 32-bit values")
 
+    fetching = argparse.ArgumentParser(add_help=False)
+    fetching.add_argument("--address", required=True, help="the source's export address")
+    fetching.add_argument("--max-concurrency", type=int, default=DEFAULT_CONCURRENCY)
+    fetching.add_argument("--timeout", type=float, default=HttpSource.timeout_s, help="in seconds")
+    fetching.add_argument("--user-agent", default=HttpSource.user_agent)
+
     collect = commands.add_parser(
-        "collect", parents=[loading], epilog=_LOGINS, help="collect yesterday and today"
+        "collect", parents=[loading, fetching], epilog=_LOGINS, help="collect yesterday and today"
     )
-    collect.add_argument("--address", required=True, help="the source's export address")
     collect.add_argument("--as-of", type=datetime.fromisoformat, help="run as at this time")
-    collect.add_argument("--max-concurrency", type=int, default=DEFAULT_CONCURRENCY)
-    collect.add_argument("--timeout", type=float, default=HttpSource.timeout_s, help="in seconds")
-    collect.add_argument("--user-agent", default=HttpSource.user_agent)
     collect.set_defaults(run=_collect)
 
+    repair = commands.add_parser(
+        "repair", parents=[fetching], epilog=_LOGINS, help="fetch the days that runs missed"
+    )
+    repair.add_argument("--target", required=True, help="the folder that collect fills")
+    repair.add_argument("--attempt", help="name this attempt, or finish the one of that name")
+    repair.set_defaults(run=_repair)
+
     follow = commands.add_parser(
         "follow", parents=[loading], epilog=_LOGINS, help="load pages as they land"
     )
@@ -61,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a plan on a folder of tables")
     query.add_argument("name", choices=sorted(all_plans()), metavar="name")
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help="a folder of input tables, or the target of collect")
     query.add_argument("--output", help="write the result to this new Parquet folder")
     query.add_argument("--folder", help="keep the tables that the plan writes here, and resume")
     query.set_defaults(run=_query)
@@ -71,16 +83,27 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Print how many stations ended in each status. The run fails if none succeeded."""
-    login = Login(**_login("SOURCE")) if _login("SOURCE") else None
-    transport = HttpSource(login, arguments.user_agent, arguments.timeout)
-    source = Source(arguments.address, transport, arguments.max_concurrency)
+    """The run fails if no station succeeded."""
     stations = read_registry(spark, arguments.registry)
-    report = collect_live(stations, source, _target(spark, arguments), arguments.as_of)
+    report = collect_live(stations, _source(arguments), _target(spark, arguments), arguments.as_of)
+    return 0 if "ok" in _print_statuses(report) else 1
+
+
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """The attempt fails if there were ranges to fetch and none succeeded."""
+    tables, attempt = Tables(spark, arguments.target), f"{datetime.now():%Y%m%d-%H%M%S}"
+    report = Repair(spark, arguments.target).refetch(
+        tables.runs("pages"), tables.stations, _source(arguments), arguments.attempt or attempt
+    )
+    statuses = _print_statuses(report)
+    return 0 if "ok" in statuses or not statuses else 1
+
+
+def _print_statuses(report: DataFrame) -> dict[str, int]:
     counts = dict(report.groupBy("status").count().collect())
     for status, count in sorted(counts.items()):
         print(f"{status}: {count}")
-    return 0 if "ok" in counts else 1
+    return counts
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -100,6 +123,12 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _source(arguments: argparse.Namespace) -> Source:
+    login = Login(**_login("SOURCE")) if _login("SOURCE") else None
+    transport = HttpSource(login, arguments.user_agent, arguments.timeout)
+    return Source(arguments.address, transport, arguments.max_concurrency)
+
+
 def _target(spark: SparkSession, arguments: argparse.Namespace) -> Target:
     database = None
     if arguments.database_url:

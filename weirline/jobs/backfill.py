@@ -1,19 +1,21 @@
-"""Rebuild the history from everything that ever landed."""
+"""Rebuild the history from everything that ever landed, and take bad runs back out of it."""
 
-from itertools import batched
+from collections.abc import Sequence
+from itertools import batched, dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline import schemas
 from weirline.operators.keys import union_batches
-from weirline.operators.pruning import run_ids
+from weirline.operators.pruning import near_in_time, run_ids, same_runs
 from weirline.operators.readings import harvest_pages, readings_from_cells
+from weirline.schemas import READING_KEY, READINGS
 from weirline.sinks.history import History
-from weirline.storage.scratch import scratch_scope
-from weirline.storage.tables import Table
+from weirline.storage.scratch import materialize, scratch_scope
+from weirline.storage.tables import VERSION, KeyedTable, Table
 
-_SOURCED_READINGS = f"{schemas.READINGS}, run_id bigint, station_id string, landed_as string"
+_SOURCED_READINGS = f"{READINGS}, run_id bigint, station_id string, landed_as string"
+_RUNS_PER_LOAD = 32
 
 
 def all_landed_readings(pages: DataFrame, cells: DataFrame, stations: DataFrame) -> DataFrame:
@@ -25,29 +27,85 @@ def all_landed_readings(pages: DataFrame, cells: DataFrame, stations: DataFrame)
     return union_batches(batches, "landed_as")
 
 
+class SourcedHistory(History):
+    """A history that records each reading's unit, and no longer holds those of retracted runs."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, f"{folder}/history", _SOURCED_READINGS)
+        self.retracted = Table(spark, f"{folder}/retracted_runs", "run_id bigint")
+
+    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
+        rows = super().read(versions)
+        return rows.where(~same_runs(self.retracted.read())) if self.retracted.versions() else rows
+
+
 class Backfill:
-    """A history that records where each reading came from, and a ledger of the runs it holds."""
+    """A sourced history, a ledger of the runs that it holds, and the readings taken out of it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.history = History(spark, f"{folder}/history", _SOURCED_READINGS)
+        self.history = SourcedHistory(spark, folder)
         self.ledger = Table(spark, f"{folder}/loaded_runs", "run_id bigint")
+        key = [*READING_KEY, "run_id"]
+        self.removed = KeyedTable(spark, f"{folder}/removed", _SOURCED_READINGS, key)
 
     def run(
-        self, pages: DataFrame, cells: DataFrame, stations: DataFrame, runs_per_load: int = 32
+        self,
+        pages: DataFrame,
+        cells: DataFrame,
+        stations: DataFrame,
+        runs_per_load: int = _RUNS_PER_LOAD,
     ) -> DataFrame:
-        """Load the runs that the ledger lacks, oldest first, and return the whole history.
+        """Load the runs that are neither loaded nor retracted, oldest first; return the history.
 
         The ledger is written after the history. A stop between the two repeats one load, which
         then finds all of its readings stored.
         """
         landed = run_ids(pages.select("run_id").union(cells.select("run_id")))
-        loaded = set(run_ids(self.ledger.read()))
-        pages_first = F.col("landed_as") != "pages"
-        order = ("run_id", "station_order", pages_first, "level_row_no", "rain_row_no")
-        for load in batched((run for run in landed if run not in loaded), runs_per_load):
-            in_load = F.col("run_id").isin(*load)
-            with scratch_scope():
-                batch = all_landed_readings(pages.where(in_load), cells.where(in_load), stations)
-                self.history.append_new(batch, order)
+        done = set(run_ids(self.ledger.read().union(self.history.retracted.read())))
+        for load in batched((run for run in landed if run not in done), runs_per_load):
+            self._load(load, pages, cells, stations)
             self.ledger.append(pages.sparkSession.tvf.explode(F.lit(list(load))).toDF("run_id"))
         return self.history.readings()
+
+    @scratch_scope()
+    def retract(
+        self, runs: DataFrame, pages: DataFrame, cells: DataFrame, stations: DataFrame
+    ) -> None:
+        """Take the readings of ``runs`` out, and let the other landed runs supply what they can.
+
+        The readings are kept in ``removed`` first, and recording the runs then deletes them all at
+        once. Only the runs loaded after them are read again, and only for the affected names: an
+        earlier run would have won anyway. Each step can be repeated, so a stop does no harm.
+        """
+        retracted = same_runs(runs)
+        if set(run_ids(runs)) - set(run_ids(self.history.retracted.read())):
+            self.removed.upsert(self.history.readings().where(retracted))
+            self.history.retracted.append(runs)
+        names = self.removed.current(retracted).select("station_name").distinct()
+        affected = materialize(stations.join(names, "station_name", "left_semi"), "affected")
+        if affected.isEmpty():
+            return
+        gone = set(run_ids(self.history.retracted.read()))
+        loaded = [run for _, run in sorted(self.ledger.read().select(VERSION, "run_id").collect())]
+        later = dropwhile(lambda run: run not in gone, loaded)
+        for load in batched((run for run in later if run not in gone), _RUNS_PER_LOAD):
+            self._load(load, pages, cells, affected)
+
+    def retractions(self, runs: DataFrame) -> DataFrame:
+        """What became of each reading that the retracted ``runs`` had supplied."""
+        values = ("run_id", "level_m", "rain_mm")
+        old = {name: f"old_{name}" for name in values}
+        removed = self.removed.current(same_runs(runs)).select(*READING_KEY, *values)
+        now = near_in_time(self.history.read(), removed).select(*READING_KEY, *values)
+        action = F.when(F.col("run_id").isNull(), "delete").otherwise("replace").alias("action")
+        both = removed.withColumnsRenamed(old).join(now, READING_KEY, "left")
+        return both.select("station_name", "observed_at", action, *old.values(), *values)
+
+    @scratch_scope()
+    def _load(
+        self, runs: Sequence[int], pages: DataFrame, cells: DataFrame, stations: DataFrame
+    ) -> None:
+        in_load, pages_first = F.col("run_id").isin(*runs), F.col("landed_as") != "pages"
+        batch = all_landed_readings(pages.where(in_load), cells.where(in_load), stations)
+        order = ("run_id", "station_order", pages_first, "level_row_no", "rain_row_no")
+        self.history.append_new(batch, order)

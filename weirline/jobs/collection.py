@@ -3,25 +3,22 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirline.operators.precision import narrow_to_float
-from weirline.operators.pruning import same_runs
+from weirline.operators.pruning import run_ids, same_runs
 from weirline.operators.readings import harvest_pages
 from weirline.schemas import UNIT
 from weirline.sinks.database import Database
-from weirline.sinks.history import History
-from weirline.sources.fetching import DEFAULT_CONCURRENCY, fetch_and_land, landing_table
+from weirline.sinks.target import TargetFolder
+from weirline.sources.fetching import DEFAULT_CONCURRENCY, fetch_and_land
 from weirline.sources.requests import plan_requests, planned_units, single_run
 from weirline.sources.saved_pages import read_saved_pages
 from weirline.sources.transports import Transport
 from weirline.storage.scratch import scratch_scope
-from weirline.storage.tables import KeyedTable, Table
+from weirline.storage.tables import KeyedTable
 
-_REPORT = (
-    "run_id bigint, station_id string, status string, n_rows bigint, "
-    "first_at timestamp_ntz, last_at timestamp_ntz"
-)
 _UNIT_READINGS = (
     "run_id bigint, station_id string, station_name string, "
     "observed_at timestamp_ntz, level_m double, rain_mm double"
@@ -38,32 +35,15 @@ class Source:
 
 
 @dataclass(frozen=True)
-class Target:
-    """A folder for the landed pages, the report and the history, and optionally a database.
+class Target(TargetFolder):
+    """A folder to collect into, and optionally a database to load as well.
 
     With ``single_precision``, values are stored as 32-bit floats where that is harmless.
     """
 
-    spark: SparkSession
-    folder: str
     database: Database | None = None
     single_precision: bool = False
 
-    @property
-    def landing(self) -> Table:
-        """Every answer of the source."""
-        return landing_table(self.spark, f"{self.folder}/landing")
-
-    @property
-    def report(self) -> KeyedTable:
-        """The status and row count of every unit."""
-        return KeyedTable(self.spark, f"{self.folder}/report", _REPORT, UNIT)
-
-    @property
-    def history(self) -> History:
-        """The readings."""
-        return History(self.spark, f"{self.folder}/history")
-
     def load(self, pages: DataFrame, stations: DataFrame) -> DataFrame:
         """Store the new readings of landed pages and report on their units.
 
@@ -102,6 +82,8 @@ def collect_live(
     Pass the ``as_of`` of a run that stopped to finish it, or an earlier time to collect other days.
     """
     run = single_run(target.spark, as_of or datetime.now())
+    target.registry.append(stations)
+    target.runs.upsert(run.withColumn("landing", F.lit("pages")))
     collect(run, stations, source, target)
     return target.report_of(run)
 
@@ -112,6 +94,6 @@ def ingest_folder(folder: str, runs: DataFrame, stations: DataFrame, path: str)
     The table is keyed by unit, so ingesting a folder again doubles nothing.
     """
     spark = stations.sparkSession
-    harvest = harvest_pages(read_saved_pages(spark, folder).where(same_runs(runs)), stations)
+    harvest = harvest_pages(read_saved_pages(spark, folder, run_ids(runs)), stations)
     KeyedTable(spark, path, _UNIT_READINGS, UNIT).upsert(harvest.readings)
     return harvest.report(planned_units(runs, stations))

@@ -1,21 +1,21 @@
 """Bring into the history what insert-only loading never does: merges, late rain, corrections."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirline.analytics.series import merge_in_order, merged_readings, usable_readings
 from weirline.functions.clock import date_of, month_of
 from weirline.functions.numbers import differs, known_rain
 from weirline.operators.keys import first_per_key, latest_offers
 from weirline.operators.partitioning import has_hot_key
-from weirline.operators.pruning import on_same_station_days
-from weirline.schemas import MONTH, READING_COLUMNS, READING_KEY, READINGS
-from weirline.sinks.history import History, by_month
-from weirline.storage.tables import VERSION, KeyedTable
-
-_AMENDMENT = "action string, run_id bigint, old_level_m double, old_rain_mm double"
-_CORRECTED = f"{READINGS}, {_AMENDMENT}, {MONTH} date"
+from weirline.operators.pruning import day_ranges, on_days, on_same_station_days
+from weirline.schemas import DATE, MONTH, READING_COLUMNS, READING_KEY, READINGS
+from weirline.sinks.history import History
+from weirline.sinks.target import TargetFolder
+from weirline.storage.scratch import scratch_scope
+from weirline.storage.tables import VERSION
 
 
 def compact(readings: DataFrame, path: str) -> DataFrame:
@@ -30,35 +30,33 @@ def compact(readings: DataFrame, path: str) -> DataFrame:
     return compacted.readings()
 
 
-class CorrectedHistory(KeyedTable):
-    """A history with one row per name and time, in which later runs can amend values.
+class CorrectedHistory(TargetFolder):
+    """A target's history as one row per name and time, in which later runs can amend values.
 
-    An amended reading records the ``action``, the run that caused it and the old values. Only
-    amended readings are written, all at once, so a job that stopped can simply be run again.
+    Only amended readings are written, all at once, so a job that stopped can simply be run again.
+    The history itself stays as it is and goes on growing underneath.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, _CORRECTED, READING_KEY, [MONTH])
-
     def adopt(self, readings: DataFrame) -> None:
-        """Start from an existing history, merged. Does nothing once there is content."""
-        if not self.versions():
-            unamended = dict.fromkeys(StructType.fromDDL(_AMENDMENT).names, F.lit(None))
-            self.upsert(_merged_by_month(readings).withColumns(unamended), version=0)
+        """Start from an existing history. Does nothing once there is content."""
+        self.history.adopt(readings)
 
+    @scratch_scope()
     def fill_late_rain(self, batch: DataFrame) -> None:
         """Give stored readings without rain the first known rain that the batch offers."""
-        version = self.next_version()
+        version = self.corrections.next_version()
         offers = first_per_key(batch.where(known_rain(F.col("rain_mm")).isNotNull()))
         lacking = self._stored_around(batch).where(F.col("old_rain_mm").isNull())
         filled = offers.join(lacking, READING_KEY).withColumns(
             {"level_m": F.col("old_level_m"), "action": F.lit("update")}
         )
-        self.upsert(filled, version)
+        self.corrections.upsert(filled, version)
 
-    def apply_corrections(self, batch: DataFrame) -> None:
-        """Insert absent readings, and replace values that the newest run fills in or changes.
+    @scratch_scope()
+    def apply_corrections(self, batch: DataFrame, order: Sequence[str] | None = None) -> None:
+        """Insert absent readings, and replace values that the batch fills in or changes.
 
+        Of several offers for a reading the first by ``order`` counts, by default the newest run's.
         A difference within storage noise is no change, and unknown rain never replaces known.
         """
 
@@ -69,41 +67,42 @@ class CorrectedHistory(KeyedTable):
         def outcome(name: str) -> Column:
             return F.when(replaces(name), F.col(name)).otherwise(F.col(f"old_{name}"))
 
-        version = self.next_version()
+        version = self.corrections.next_version()
         action = F.when(F.col("old_level_m").isNull(), "insert").otherwise("update")
         changes = (
-            latest_offers(batch)
+            latest_offers(batch, order)
             .join(self._stored_around(batch), READING_KEY, "left")
             .where(replaces("level_m") | replaces("rain_mm"))
             .withColumns(
                 {"level_m": outcome("level_m"), "rain_mm": outcome("rain_mm"), "action": action}
             )
         )
-        self.upsert(changes, version)
+        self.corrections.upsert(changes, version)
 
     def readings(self) -> DataFrame:
         """All readings as they stand now."""
-        return self.current().select(READING_COLUMNS)
+        return self.corrections.over(merged_readings(self.history.readings()))
 
     def amendments(self) -> DataFrame:
         """The readings that were ever amended, as they stand now, with their last amendment."""
-        amended = self.read().where(F.col("action").isNotNull())
+        amended = self.corrections.read().where(F.col("action").isNotNull())
         return first_per_key(amended, order=[F.desc(VERSION)])
 
     def _stored_around(self, batch: DataFrame) -> DataFrame:
-        return on_same_station_days(self.current(), batch).select(
+        stored = on_same_station_days(self.history.read(), batch).select(READING_COLUMNS)
+        stored = merged_readings(stored)
+        if self.corrections.versions():
+            stored = self.corrections.over(stored, on_days(day_ranges(batch)))
+        return stored.select(
             *READING_KEY,
             F.col("level_m").alias("old_level_m"),
             F.col("rain_mm").alias("old_rain_mm"),
         )
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return by_month(rows)
-
 
 def _merged_by_month(readings: DataFrame) -> DataFrame:
     """The merged readings in ranges of days, so that each task writes into few months."""
-    day = {MONTH: month_of(), "observed_date": date_of()}
+    day = {MONTH: month_of(), DATE: date_of()}
     group = [*day, "station_name"]
     usable = usable_readings(readings).withColumns(day)
     if has_hot_key(usable, group):

@@ -7,6 +7,7 @@ from weirline.analytics.series import BY_DAY, merged_by_day, usable_readings
 from weirline.operators.pruning import on_same_station_days
 from weirline.schemas import STATION_DAY
 from weirline.sinks.history import History
+from weirline.storage.scratch import scratch_scope
 from weirline.storage.tables import VERSION, WITHDRAWN, KeyedTable
 
 _SUMMARY = (
@@ -21,6 +22,7 @@ class DailyTotals(KeyedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _SUMMARY, STATION_DAY)
 
+    @scratch_scope()
     def refresh(self, history: History) -> DataFrame:
         """Recompute the station-days that gained readings since the last refresh, and return them.
 

@@ -38,9 +38,9 @@ def similar_stations(
 ) -> DataFrame:
     """Up to ``top`` neighbours per station, each with its exact similarity.
 
-    Each order compares a station with at least ``reach`` others on either side. Orders are added
-    until nearly all of the best neighbours have been found more than once, so harder data gets
-    a longer search and not a worse result.
+    Each order compares a station with ``reach`` or more others on either side, except where a
+    batch of rows or a partition ends sooner. Orders are added until nearly all of the best
+    neighbours have been found more than once, so harder data gets a longer search.
     """
     vectors = materialize(_unit_vectors(readings, min_wet_days), "rain-vectors")
     compare = partial(_compare, top=top, min_similarity=min_similarity, reach=reach)

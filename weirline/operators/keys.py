@@ -27,10 +27,13 @@ def first_per_key(
     return rows.withColumn("position", position).where(F.col("position") == 1).drop("position")
 
 
-def latest_offers(readings: DataFrame) -> DataFrame:
-    """The source's last word on each reading: the newest run's first row with a finite level."""
+def latest_offers(readings: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
+    """The source's last word on each reading: its first row with a finite level, by ``order``.
+
+    By default that is the newest run's first row.
+    """
     usable = readings.where(is_finite(F.col("level_m")))
-    latest = first_per_key(usable, order=(F.desc("run_id"), *LOAD_ORDER[1:]))
+    latest = first_per_key(usable, order=order or (F.desc("run_id"), *LOAD_ORDER[1:]))
     return latest.withColumn("rain_mm", known_rain(F.col("rain_mm")))
 
 

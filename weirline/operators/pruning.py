@@ -1,17 +1,22 @@
 """Read only the part of a large table that a batch can touch."""
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.clock import date_of, midnight, month_of
-from weirline.schemas import MONTH, STATION_DAY
+from weirline.schemas import DATE, MONTH, STATION_DAY
 from weirline.storage.scratch import materialize
 
 _MAX_LISTED_RUNS = 1000
-_MAX_TIME_RANGES = 64
+_DAY_RANGES = 16
+
+# The first and the last date of some stretches of days.
+DayRanges = list[tuple[Column, Column]]
 
 
 def run_ids(rows: DataFrame) -> list[int]:
@@ -26,34 +31,61 @@ def same_runs(rows: DataFrame) -> Column:
     return F.col("run_id").isin(listed if len(listed) <= _MAX_LISTED_RUNS else runs)
 
 
+def station_days(batch: DataFrame, margin_days: int = 0) -> DataFrame:
+    """The station-days on which the batch has readings, and those within a margin of them."""
+    shift = F.explode(F.sequence(F.lit(-margin_days), F.lit(margin_days)))
+    days = batch.withColumn("shift", shift if margin_days else F.lit(0))
+    return days.select("station_name", F.date_add(date_of(), "shift").alias(DATE)).distinct()
+
+
 def on_same_station_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows of exactly the station-days on which the batch has readings.
 
     A few stations always send old days, so pruning by time alone leaves weeks of all stations.
     """
-    dated = batch.withColumn("observed_date", date_of())
-    days = materialize(dated.select(STATION_DAY).distinct(), "touched-days")
-    near = near_in_time(stored, days.withColumn("observed_at", midnight(F.col("observed_date"))))
-    matching = near.withColumn("observed_date", date_of()).join(days, STATION_DAY, "left_semi")
+    days = materialize(station_days(batch), "touched-days")
+    near = near_in_time(stored, days.withColumn("observed_at", midnight(F.col(DATE))))
+    matching = near.withColumn(DATE, date_of()).join(days, STATION_DAY, "left_semi")
     return matching.select(stored.columns)
 
 
 def near_in_time(stored: DataFrame, batch: DataFrame, margin_days: int = 0) -> DataFrame:
-    """At least the stored rows of the batch's days, by a filter that reaches the Parquet scan.
+    """At least the stored rows of the batch's days.
+
+    A dated table skips the other days unread. Any other is filtered right after its scan.
+    """
+    ranges = day_ranges(batch, margin_days)
+    if MONTH in stored.columns:
+        return stored.where(on_days(ranges))
+    return stored.where(in_any(ranges, date_of().between))
+
+
+def day_ranges(batch: DataFrame, margin_days: int = 0) -> DayRanges:
+    """A few ranges that cover the batch's days, of which the calendar allows only so many.
 
-    There is one range per month, so a logger that lost its clock adds a day in 2000 and not the
-    decades since. A batch that is scattered over very many months prunes nothing.
+    They are parted at the longest gaps, so a logger that lost its clock adds a day in 2000 and
+    not the decades since.
     """
-    day = F.unix_date(date_of())
-    spans = batch.groupBy(month_of()).agg(F.min(day), F.max(day)).take(_MAX_TIME_RANGES + 1)
-    if len(spans) > _MAX_TIME_RANGES:
-        return stored
-    moment = F.col("observed_at")
-    times, months = [F.lit(False)], [F.lit(False)]
-    for _, first_day, last_day in spans:
-        first = F.date_from_unix_date(F.lit(first_day - margin_days))
-        last = F.date_from_unix_date(F.lit(last_day + margin_days))
-        times.append((moment >= midnight(first)) & (moment < midnight(F.date_add(last, 1))))
-        months.append(F.col(MONTH).between(month_of(first), last))
-    near = stored.where(reduce(or_, times))
-    return near.where(reduce(or_, months)) if MONTH in stored.columns else near
+    days = sorted(day for (day,) in batch.select(F.unix_date(date_of())).distinct().collect())
+    gaps = [gap for gap in pairwise(days) if gap[1] - gap[0] > 2 * margin_days + 1]
+    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1]
+    ends = sorted([*days[:1], *days[-1:], *(day for gap in longest for day in gap)])
+    return [
+        (_date(first - margin_days), _date(last + margin_days))
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+
+
+def on_days(ranges: DayRanges) -> Column:
+    """A condition on a dated table that reaches both its folders and its Parquet pages."""
+    months = in_any(ranges, lambda first, last: F.col(MONTH).between(month_of(first), last))
+    return months & in_any(ranges, F.col(DATE).between)
+
+
+def in_any(ranges: DayRanges, test: Callable[[Column, Column], Column]) -> Column:
+    """Whether ``test`` holds for the first and last date of any of the ranges."""
+    return reduce(or_, (test(first, last) for first, last in ranges), F.lit(False))
+
+
+def _date(unix_day: int) -> Column:
+    return F.date_from_unix_date(F.lit(unix_day))

@@ -121,5 +121,4 @@ def approx_distinct_observations(
 ) -> DataFrame:
     """Distinct stations and observations by day, month and overall, from stored daily sketches."""
     daily = sketches.DailySketches(spark, folder or scratch_folder(spark, "sketches"))
-    daily.add(Tables(spark, data_dir).readings, load_no=0)
-    return daily.estimates()
+    return daily.estimates(daily.catch_up(Tables(spark, data_dir).path("readings")))

@@ -32,6 +32,11 @@ def broken_markup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.recover_damaged_rows(Tables(spark, data_dir).raw_pages)
 
 
+def damaged_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that can be read from the archive of damaged pages, with any damage found."""
+    return pages.recover_damaged_rows(Tables(spark, data_dir).damaged_pages, only_damaged=False)
+
+
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days to request again for each station, because no successful run saw them in full."""
     tables = Tables(spark, data_dir)

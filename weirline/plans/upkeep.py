@@ -1,13 +1,21 @@
 """Keep stored tables clean and current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.functions.clock import date_of
+from weirline.jobs.backfill import Backfill
+from weirline.jobs.checked_levels import CheckedLevels
+from weirline.jobs.collection import Source
 from weirline.jobs.corrections import CorrectedHistory, compact
 from weirline.jobs.daily_totals import DailyTotals
-from weirline.plans.collection import cell_batch
+from weirline.jobs.repair import Repair
+from weirline.plans.collection import RECORDED_ADDRESS, cell_batch, collect_incremental
 from weirline.schemas import READING_COLUMNS
 from weirline.sinks.history import History
 from weirline.sources.tables import Tables
+from weirline.sources.transports import RecordedExchanges
 from weirline.storage.scratch import scratch_folder
 
 
@@ -47,3 +55,38 @@ def daily_summary_refresh(
     totals.refresh(history)
     history.append_new(cell_batch(tables))
     return totals.refresh(history)
+
+
+def repair_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Collect the landed pages, fetch the unsettled days again, and summarise the result by day."""
+    tables = Tables(spark, data_dir)
+    repair = Repair(spark, folder or scratch_folder(spark, "repaired"))
+    collect_incremental(spark, data_dir, deliveries=1, folder=repair.folder)
+    source = Source(RECORDED_ADDRESS, RecordedExchanges(tables.http_exchanges))
+    repair.refetch(tables.runs("pages"), tables.stations, source)
+    return repair.summarise()
+
+
+def retract_runs(
+    spark: SparkSession,
+    data_dir: str,
+    bad_date: date = date(2024, 2, 26),
+    folder: str | None = None,
+) -> DataFrame:
+    """Take one day's runs out of a backfilled history, and return what became of their readings."""
+    tables = Tables(spark, data_dir)
+    backfill = Backfill(spark, folder or scratch_folder(spark, "backfill"))
+    landed = tables.raw_pages, tables.series_rows, tables.stations
+    bad_runs = tables.collection_runs.where(date_of("as_of") == bad_date)
+    backfill.run(*landed)
+    backfill.retract(bad_runs, *landed)
+    return backfill.retractions(bad_runs)
+
+
+def publish_checked_levels(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Publish each station's levels under one name, flagged, and with short faults bridged."""
+    tables = Tables(spark, data_dir)
+    checked = CheckedLevels(spark, folder or scratch_folder(spark, "checked-levels"))
+    return checked.publish(tables.readings, tables.stations)

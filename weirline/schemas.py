@@ -16,9 +16,10 @@ CELLS = ["code_text", "ts_text", "value_text"]
 # Time leads because Spark sorts by a key's first eight bytes, which most names have in common.
 READING_KEY = ["observed_at", "station_name"]
 READING_COLUMNS = ["station_name", "observed_at", "level_m", "rain_mm"]
-STATION_DAY = ["station_name", "observed_date"]
-# The column by which stored readings are partitioned.
+# The columns by which stored readings are partitioned, and ordered within a file.
 MONTH = "observed_month"
+DATE = "observed_date"
+STATION_DAY = ["station_name", DATE]
 
 # What the database table and the CSV exports call the columns of a reading.
 PUBLISHED_NAMES = {
@@ -33,6 +34,11 @@ COLLECTION_RUNS = "run_id bigint, as_of timestamp_ntz, landing string"
 SOURCE_RESPONSES = (
     "url string, http_status int, content_type string, body binary, transport_error string"
 )
+HTTP_EXCHANGES = (
+    "url string, needs_login boolean, delay_ms int, http_status int, location string, "
+    "content_type string, content_encoding string, body binary, transport_error string"
+)
+DAMAGED_PAGES = "run_id bigint, station_id string, metric string, html string"
 RAW_PAGES = (
     "run_id bigint, station_id string, metric string, "
     "http_status int, html string, fetch_error string"
@@ -48,7 +54,9 @@ INPUT_TABLES = {
     "stations": STATIONS,
     "collection_runs": COLLECTION_RUNS,
     "source_responses": SOURCE_RESPONSES,
+    "http_exchanges": HTTP_EXCHANGES,
     "raw_pages": RAW_PAGES,
+    "damaged_pages": DAMAGED_PAGES,
     "series_rows": SERIES_ROWS,
     "readings": READINGS,
     "reading_reviews": READING_REVIEWS,

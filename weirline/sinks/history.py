@@ -1,28 +1,23 @@
-"""The insert-only history of readings."""
+"""The insert-only history of readings, and the corrections that are laid over it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from weirline.functions.clock import date_of, month_of
 from weirline.operators.keys import LOAD_ORDER, first_per_key, new_rows
-from weirline.operators.pruning import near_in_time, on_same_station_days
-from weirline.schemas import MONTH, READINGS
-from weirline.storage.tables import VERSION, Table
+from weirline.operators.pruning import near_in_time, on_same_station_days, station_days
+from weirline.schemas import DATE, MONTH, READING_COLUMNS, READING_KEY, READINGS, STATION_DAY
+from weirline.storage.scratch import scratch_scope
+from weirline.storage.tables import VERSION, KeyedTable, Table
 
-
-def by_month(readings: DataFrame) -> DataFrame:
-    """Add the partition column and order rows by day, so that scans can skip row groups."""
-    if MONTH in readings.columns:
-        return readings
-    return readings.withColumn(MONTH, month_of()).sortWithinPartitions(MONTH, date_of())
+_AMENDMENT = "action string, run_id bigint, old_level_m double, old_rain_mm double"
 
 
 class History(Table):
-    """Readings in Parquet, partitioned by month. The first write of a name and time wins."""
+    """Readings in Parquet, by month and date. The first write of a name and time wins."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = READINGS) -> None:
-        super().__init__(spark, path, f"{schema}, {MONTH} date", [MONTH])
+        super().__init__(spark, path, schema, dated_by="observed_at")
 
     def adopt(self, readings: DataFrame) -> None:
         """Start from an existing history, copied as it is. Does nothing once there is content."""
@@ -38,17 +33,30 @@ class History(Table):
         """
         version = self.next_version()
         fresh = first_per_key(batch, order=order)
-        if version:
-            fresh = new_rows(fresh, on_same_station_days(self.read(), batch))
-        return self.readings([self.append(fresh, version)])
+        with scratch_scope():
+            if version:
+                fresh = new_rows(fresh, on_same_station_days(self.read(), batch))
+            return self.readings([self.append(fresh, version)])
 
     def readings(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The stored readings of the given versions, by default all."""
-        return self.read(versions).drop(VERSION, MONTH)
+        return self.read(versions).drop(VERSION, DATE, MONTH)
 
     def around(self, batch: DataFrame, margin_days: int = 0) -> DataFrame:
-        """At least the stored rows on the batch's days, widened by a margin, with ``version``."""
-        return near_in_time(self.read(), batch, margin_days).drop(MONTH)
+        """The stored rows of a stored batch's station-days, widened by a margin, with ``version``."""
+        near = near_in_time(self.read(), batch, margin_days)
+        return near.join(station_days(batch, margin_days), STATION_DAY, "left_semi")
+
+
+class Corrections(KeyedTable):
+    """The readings that were amended, each with its ``action``, its run and the old values."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"{READINGS}, {_AMENDMENT}"
+        super().__init__(spark, path, schema, READING_KEY, dated_by="observed_at")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return by_month(rows)
+    def over(self, readings: DataFrame, key_filter: Column | None = None) -> DataFrame:
+        """The readings with the corrections in place of the rows that they amend."""
+        amended = self.current(key_filter).select(READING_COLUMNS)
+        others = readings.join(amended, READING_KEY, "left_anti")
+        return others.select(READING_COLUMNS).union(amended)

@@ -18,8 +18,8 @@ DEFAULT_CONCURRENCY = 32
 
 
 def landing_table(spark: SparkSession, path: str) -> Table:
-    """The table of landed pages at ``path``."""
-    return Table(spark, path, schemas.RAW_PAGES)
+    """The table of landed pages at ``path``, partitioned by run."""
+    return Table(spark, path, schemas.RAW_PAGES, ["run_id"])
 
 
 def fetch(requests: DataFrame, transport: Transport, max_concurrency: int) -> DataFrame:

@@ -38,16 +38,23 @@ def plan_requests(
     runs: DataFrame, stations: DataFrame, address: str, query: str = EXPORT_QUERY
 ) -> DataFrame:
     """One request per run, station and metric, with its window and its URL at ``address``."""
+    url = request_url(address, query)
+    windows = collection_windows(runs).select("run_id", "start_date", "end_date")
+    return request_both_metrics(for_each(stations.select("station_id"), windows), url)
+
+
+def request_both_metrics(units: DataFrame, url: Column) -> DataFrame:
+    """The two requests of each unit, for its days from ``start_date`` to ``end_date``."""
+    pages = units.withColumn("metric", F.explode(F.lit(list(METRICS))))
+    return pages.select(*PAGE, "start_date", "end_date", url.alias("url"))
+
+
+def request_url(address: str, query: str = EXPORT_QUERY) -> Column:
+    """A request's URL at ``address``."""
     parts = urlsplit(address)
     if parts.scheme not in ("http", "https") or "@" in parts.netloc:
         raise ValueError("The source address must be an http(s) URL without a login in it.")
-    windows = collection_windows(runs).select("run_id", "start_date", "end_date")
-    url = F.concat(F.lit(address + ("&" if parts.query else "?")), _fill(query))
-    return (
-        for_each(stations.select("station_id"), windows)
-        .withColumn("metric", F.explode(F.lit(list(METRICS))))
-        .select(*PAGE, "start_date", "end_date", url.alias("url"))
-    )
+    return F.concat(F.lit(address + ("&" if parts.query else "?")), _fill(query))
 
 
 def _fill(template: str) -> Column:

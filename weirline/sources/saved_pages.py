@@ -3,7 +3,7 @@
 Station and metric are percent-encoded, so any id makes one harmless file name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
@@ -35,10 +35,19 @@ def save_pages(pages: DataFrame, folder: str) -> None:
     spread(answered.select(*PAGE, "html")).mapInArrow(write, "n_pages bigint").count()
 
 
-def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of saved pages as landed pages. Empty files and other files are skipped."""
+def read_saved_pages(
+    spark: SparkSession, folder: str, runs: Iterable[int] | None = None
+) -> DataFrame:
+    """Read saved pages as landed pages, listing only the folders of ``runs`` if those are given.
+
+    Empty files and other files are skipped.
+    """
+    paths = [folder]
+    if runs is not None:
+        saved = set(map(str, runs)).intersection(Folder(spark, folder).names())
+        paths = [f"{folder}/{run}" for run in sorted(saved)]
     files = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, pathGlobFilter="*.html"
+        paths, recursiveFileLookup=True, pathGlobFilter="*.html"
     )
     run, station, metric = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
     pages = files.select(

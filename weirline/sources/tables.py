@@ -6,22 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.schemas import INPUT_TABLES, STATIONS
+from weirline.sinks.target import TargetFolder
+from weirline.storage.folders import Folder
+from weirline.storage.tables import VERSION
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """Read the station registry from Parquet, or from a ``.csv`` path with a header line.
 
-    Ids stay text, because ``01008`` and ``1008`` are different stations.
+    Ids stay text, because ``01008`` and ``1008`` are different stations. A CSV registry is written
+    by hand, so it is refused if a cell is empty or an id is listed twice.
     """
     reader = spark.read.schema(STATIONS)
-    if path.rstrip("/").lower().endswith(".csv"):
-        return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return reader.parquet(path)
+    if not path.rstrip("/").lower().endswith(".csv"):
+        return reader.parquet(path)
+    stations = reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    counts = F.count("*").alias("n_rows"), F.expr(f"count({', '.join(stations.columns)}) AS n_whole")
+    faulty = stations.groupBy("station_id").agg(*counts).where("n_rows > 1 OR n_whole = 0").first()
+    if faulty:
+        fault = "is listed twice" if faulty.n_rows > 1 else "has an empty cell"
+        raise ValueError(f"Station {faulty.station_id!r} {fault} in {path}")
+    return stations
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as a Parquet file or folder called ``<table>.parquet``."""
+    """A folder that holds each table as a Parquet file or folder called ``<table>.parquet``.
+
+    The target folder of a collection also serves, for stations, runs, pages and readings.
+    """
 
     spark: SparkSession
     folder: str
@@ -29,11 +42,15 @@ class Tables:
     @property
     def stations(self) -> DataFrame:
         """The registry: id, the name under which readings are stored, and list position."""
+        if target := self._collected("stations"):
+            return target.registry.read(target.registry.versions()[-1:]).drop(VERSION)
         return read_registry(self.spark, self.path("stations"))
 
     @property
     def collection_runs(self) -> DataFrame:
         """The schedule: when each run starts, and in which form its data landed."""
+        if target := self._collected("collection_runs"):
+            return target.runs.current()
         return self._read("collection_runs")
 
     @property
@@ -44,8 +61,20 @@ class Tables:
     @property
     def raw_pages(self) -> DataFrame:
         """Landed HTML pages. A page may have landed more than once."""
+        if target := self._collected("raw_pages"):
+            return target.landing.read().drop(VERSION)
         return self._read("raw_pages")
 
+    @property
+    def damaged_pages(self) -> DataFrame:
+        """Saved pages, most of them with broken markup."""
+        return self._read("damaged_pages")
+
+    @property
+    def http_exchanges(self) -> DataFrame:
+        """The remote source as the network shows it, with redirects and compression, by URL."""
+        return self._read("http_exchanges")
+
     @property
     def series_rows(self) -> DataFrame:
         """Table rows that landed as text cells. A row may have landed more than once."""
@@ -54,6 +83,8 @@ class Tables:
     @property
     def readings(self) -> DataFrame:
         """The stored history, in which a name and time may repeat."""
+        if target := self._collected("readings"):
+            return target.corrections.over(target.history.readings())
         return self._read("readings")
 
     @property
@@ -69,5 +100,11 @@ class Tables:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def _collected(self, table: str) -> TargetFolder | None:
+        """The folder as a target of collection, if it is one and has no such plain table."""
+        target = TargetFolder(self.spark, self.folder)
+        is_plain = Folder(self.spark, self.path(table)).exists()
+        return None if is_plain or not target.history.folder.exists() else target
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))

@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -31,12 +31,22 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether a single file lies at this path instead of a folder."""
+        return self._files.isFile(self._location)
+
     def names(self) -> list[str]:
         """The entries that Spark's readers would see; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The listing crosses to Python as one text, not as several calls per entry.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._location)
+        )
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

@@ -3,31 +3,51 @@
 Each write is staged and then renamed to ``version=N``. A job that stops midway leaves nothing
 visible, and of two writers that aim at the same version only one succeeds. The layout is
 ordinary partitioned Parquet, so ``spark.read.parquet(path)`` reads every row ever written.
+
+A stream adds versions without end. So every sixteen are also rewritten as one *fold*, every sixteen
+of those as a larger one, and a read opens the few folds instead of the many versions.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from weirline.functions.clock import date_of, month_of
+from weirline.schemas import DATE, MONTH
 from weirline.storage.folders import Folder
 
 VERSION = "version"
 WITHDRAWN = "withdrawn"
+FOLD = 16
+# A filter on the date skips whole Parquet pages, so they are kept short.
+_PAGE_ROWS = 4096
 
 
 class Table:
-    """An append-only table with a declared schema. It is empty until it is first written."""
+    """An append-only table with a declared schema. It is empty until it is first written.
+
+    A table ``dated_by`` a time also stores that time's date and is partitioned by its month.
+    Spark skips no Parquet data for a filter on a zoneless time, but does for one on a date.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        dated_by: str | None = None,
     ) -> None:
+        if dated_by:
+            schema, partition_by = f"{schema}, {DATE} date, {MONTH} date", [*partition_by, MONTH]
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.dated_by = dated_by
 
     def versions(self) -> list[int]:
         """The published versions, oldest first. Foreign content is an error, not an empty table."""
@@ -40,39 +60,73 @@ class Table:
         """The version that the next write gets."""
         return max(self.versions(), default=-1) + 1
 
-    def append(self, rows: DataFrame, version: int | None = None) -> int:
+    def append(self, rows: DataFrame, version: int | None = None, file_rows: int = 0) -> int:
         """Publish ``rows`` as a version, by default the next one. Fails if that version exists.
 
         A writer whose rows depend on the table's content takes :meth:`next_version` before it
         reads, so that it fails instead of overlooking what another writer added meanwhile.
+        ``file_rows`` limits the rows in one file.
         """
         version = self.next_version() if version is None else version
-        staged = self.folder.staging()
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        self._arrange(rows).select(declared).write.parquet(
-            staged.path, partitionBy=self.partition_by
-        )
-        staged.move_to(self.folder.child(f"{VERSION}={version}"))
+        if self.dated_by and MONTH not in rows.columns:
+            rows = rows.withColumns({DATE: date_of(self.dated_by), MONTH: month_of(self.dated_by)})
+        declared = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        self._publish(declared, self.folder.child(f"{VERSION}={version}"), file_rows)
+        for block in _blocks_up_to(version):
+            self._fold(block)
         return version
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default all, each with its ``version``."""
-        versions = self.versions() if versions is None else versions
-        schema = self._versioned_schema()
-        if not versions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).where(F.lit(False)).select(nulls)
-        paths = [f"{self.folder.path}/{VERSION}={version}" for version in versions]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        loose, folds = set(self.versions() if versions is None else versions), []
+        if len(loose) >= FOLD:
+            stored = set(self.versions())
+            for block in sorted(self._folded_blocks(), key=len, reverse=True):
+                if (held := stored.intersection(block)) and held <= loose:
+                    loose -= held
+                    folds.append(_fold_name(block))
+        rows = self._scan(self.folder, [f"{VERSION}={version}" for version in sorted(loose)])
+        return rows.unionByName(self._scan(self._folds, folds).drop("fold")) if folds else rows
+
+    def partition_values(self, column: str) -> list[int]:
+        """The stored values of an integer partition column in order, found without reading rows."""
+        paths = "\n".join(self.read().inputFiles())
+        return sorted(set(map(int, re.findall(rf"/{column}=(-?\d+)/[^/\n]*$", paths, re.MULTILINE))))
 
     def read_stream(self) -> DataFrame:
         """The table as a stream. Each micro-batch holds whole versions."""
         self.folder.create()
         return self.spark.readStream.schema(self._versioned_schema()).parquet(self.folder.path)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Lets a subclass derive partition columns and order rows before they are written."""
-        return rows
+    @property
+    def _folds(self) -> Folder:
+        return self.folder.child("_folds")
+
+    def _folded_blocks(self) -> list[range]:
+        bounds = (map(int, re.findall(r"\d+", name)) for name in self._folds.names())
+        return [range(first, last + 1) for first, last in bounds]
+
+    def _fold(self, block: range) -> None:
+        if not (fold := self._folds.child(_fold_name(block))).exists():
+            self._folds.create()
+            rows = self.read([version for version in self.versions() if version in block])
+            self._publish(rows.hint("rebalance", *self.partition_by), fold)
+
+    def _publish(self, rows: DataFrame, target: Folder, file_rows: int = 0) -> None:
+        staged, options = self.folder.staging(), {"maxRecordsPerFile": file_rows}
+        if self.dated_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, DATE)
+            options["parquet.page.row.count.limit"] = _PAGE_ROWS
+        rows.write.options(**options).parquet(staged.path, partitionBy=self.partition_by)
+        staged.move_to(target)
+
+    def _scan(self, parent: Folder, names: list[str]) -> DataFrame:
+        schema = self._versioned_schema()
+        if not names:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).where(F.lit(False)).select(nulls)
+        paths = [f"{parent.path}/{name}" for name in names]
+        return self.spark.read.schema(schema).option("basePath", parent.path).parquet(*paths)
 
     def _versioned_schema(self) -> StructType:
         """Partition columns come last and in the order of their folders, as streams require."""
@@ -94,9 +148,9 @@ class KeyedTable(Table):
         path: str,
         schema: str,
         key: Sequence[str],
-        partition_by: Sequence[str] = (),
+        dated_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, f"{schema}, {WITHDRAWN} boolean", partition_by)
+        super().__init__(spark, path, f"{schema}, {WITHDRAWN} boolean", dated_by=dated_by)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
@@ -106,7 +160,11 @@ class KeyedTable(Table):
         return self.append(rows, version)
 
     def current(self, key_filter: Column | None = None) -> DataFrame:
-        """The rows in force. A condition on key columns limits what is read."""
+        """The rows in force.
+
+        ``key_filter`` limits what is read. If it holds for a row, it must hold for the rows that
+        replace that one, as any condition on key columns does.
+        """
         versions = self.versions()
         wanted = F.lit(True) if key_filter is None else key_filter
         rows = self.read(versions).where(wanted & ~F.col(WITHDRAWN))
@@ -122,3 +180,21 @@ class KeyedTable(Table):
             outdated = [*same_key, F.col(VERSION) < F.col("new_version")]
             rows = rows.join(rewritten, outdated, "left_anti")
         return rows.drop(VERSION, WITHDRAWN)
+
+
+def _blocks_up_to(last: int) -> Iterator[range]:
+    """Versions 1 to ``last`` in the fewest ranges that are powers of ``FOLD`` long, less the rest.
+
+    Version 0 is left out, because it is often a whole adopted history.
+    """
+    first = 1
+    while first + FOLD - 1 <= last:
+        size = FOLD
+        while first + size * FOLD - 1 <= last:
+            size *= FOLD
+        yield range(first, first + size)
+        first += size
+
+
+def _fold_name(block: range) -> str:
+    return f"fold={block[0]}to{block[-1]}"

@@ -11,7 +11,7 @@ from weirline.operators.pruning import same_runs
 from weirline.operators.timeline import number_groups
 from weirline.operators.units import is_delivered
 from weirline.schemas import FEED, PAGE, UNIT
-from weirline.storage.tables import WITHDRAWN, KeyedTable, Table
+from weirline.storage.tables import VERSION, WITHDRAWN, KeyedTable, Table
 from weirline.streaming.views import RecomputedView, follow
 
 
@@ -72,31 +72,50 @@ class FeedOutages(RecomputedView):
 
     def __init__(self, spark: SparkSession, folder: str, min_failures: int = 2) -> None:
         super().__init__(folder)
-        self.facts = Table(spark, f"{folder}/facts", self._FACTS)
-        self.results = KeyedTable(spark, f"{folder}/results", self._SCHEMA, FEED)
+        self.facts = Table(spark, f"{folder}/facts", self._FACTS, ["run_id"])
+        self.results = KeyedTable(spark, f"{folder}/results", self._SCHEMA, [*FEED, "first_run_id"])
         self.min_failures = min_failures
 
     def _facts_of(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("good", is_delivered())
+        return batch.select(*PAGE, is_delivered().alias("good")).distinct()
 
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
         good, run = F.col("good"), F.col("run_id")
-        facts = self.facts.read()
-        failing = facts.where(~good).select(FEED).distinct()
-        touched = failing.join(new.select(FEED).distinct(), FEED, "left_semi")
-        pages = facts.join(touched, FEED, "left_semi").select(*PAGE, good).distinct()
         # An episode is some failed pages and the good one that ends them. A feed has a page a run.
-        feed = Window.partitionBy(FEED).orderBy(run)
-        outages = (
-            number_groups(pages, feed, ~F.lag(good).over(feed), "episode")
-            .groupBy(*FEED, "episode")
-            .agg(
-                F.min(run).alias("first_run_id"),
-                F.max(F.when(~good, run)).alias("last_run_id"),
-                F.count_if(~good).alias("n_failed"),
-                F.max(F.when(good, run)).alias("recovered_run_id"),
-            )
-            .where(F.col("n_failed") > 0)
+        feed, episode = Window.partitionBy(FEED).orderBy(run), Window.partitionBy(*FEED, "episode")
+        pages = number_groups(self._since_last_good(new), feed, ~F.lag(good).over(feed), "episode")
+        described = pages.withColumns(
+            {
+                "first_run_id": run,
+                "last_run_id": F.max(F.when(~good, run)).over(episode),
+                "n_failed": F.count_if(~good).over(episode),
+                "recovered_run_id": F.max(F.when(good, run)).over(episode),
+                "opens": run == F.min(run).over(episode),
+                "follows_new": F.lag(VERSION).over(feed) == batch_id,
+            }
         )
-        # A late good page can split an outage. The short rests then withdraw what was stored.
-        return outages.withColumn(WITHDRAWN, F.col("n_failed") < self.min_failures)
+        # A late good page can cut an outage too short, and a late failed one can open it earlier.
+        withdrawn = ~F.col("opens") | (F.col("n_failed") < self.min_failures)
+        return described.where("NOT good AND (opens OR follows_new)").withColumn(WITHDRAWN, withdrawn)
+
+    def _since_last_good(self, new: DataFrame) -> DataFrame:
+        """Each touched feed's pages after the last good one before its new ones.
+
+        Runs are read backwards in growing steps, until every feed has such a page.
+        """
+        run, runs = F.col("run_id"), self.facts.partition_values("run_id")
+        touched = new.groupBy(FEED).agg(F.min(run).alias("first_new"))
+        last_good = F.max(F.when(F.col("good") & (run < F.col("first_new")), run))
+        first_new = new.agg(F.min(run)).first()[0]
+        n_skipped, step = 0 if first_new is None else runs.index(first_new), 2
+        while True:
+            n_skipped, step = max(n_skipped - step, 0), 4 * step
+            recent = self.facts.read().where(run >= runs[n_skipped] if n_skipped else F.lit(True))
+            pages = (
+                recent.join(touched, FEED)
+                .groupBy(*PAGE, "good", "first_new")
+                .agg(F.min(VERSION).alias(VERSION))
+                .withColumn("last_good", last_good.over(Window.partitionBy(FEED)))
+            )
+            if not n_skipped or pages.where("last_good IS NULL").isEmpty():
+                return pages.where("last_good IS NULL OR run_id > last_good")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from weirline.analytics.response import EVENT_GAP, number_events, rain_bursts, total_events
 from weirline.analytics.series import merged_readings, usable_readings
-from weirline.functions.clock import HOUR, elapsed, interval, slot_of, slot_start
+from weirline.functions.clock import HOUR, date_of, elapsed, interval, month_of, slot_of, slot_start
 from weirline.operators.partitioning import has_hot_key
-from weirline.schemas import READING_KEY
+from weirline.operators.pruning import day_ranges, in_any, near_in_time
+from weirline.schemas import DATE, MONTH, READING_KEY
 from weirline.sinks.history import History
 from weirline.storage.tables import VERSION, WITHDRAWN, KeyedTable, Table
 from weirline.streaming.views import RecomputedView, StreamView
@@ -34,7 +35,7 @@ class HourlySummary(RecomputedView):
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
         hour = slot_start(slot_of(F.col("observed_at"), HOUR), HOUR)
         touched = new.withColumn("hour_start", hour).select(self._KEY).distinct()
-        rows = self.facts.around(new).withColumn("hour_start", hour)
+        rows = near_in_time(self.facts.read(), new).withColumn("hour_start", hour)
         return (
             rows.join(touched, self._KEY, "left_semi")
             .groupBy(*self._KEY, "observed_at")
@@ -53,11 +54,10 @@ class HourlySummary(RecomputedView):
 class _WetView(RecomputedView):
     """A view that depends on wet readings only, which are a small part of the stream."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         wet = "station_name string, observed_at timestamp_ntz, rain_mm double"
         self.facts = History(spark, f"{folder}/facts", wet)
-        self.results = KeyedTable(spark, f"{folder}/results", schema, key)
 
     def _facts_of(self, batch: DataFrame) -> DataFrame:
         return usable_readings(batch).where(F.col("rain_mm") > 0)
@@ -75,7 +75,9 @@ class HeavyRainAlerts(_WetView):
     )
 
     def __init__(self, spark: SparkSession, folder: str, min_rain_mm: float = 50.0) -> None:
-        super().__init__(spark, folder, self._SCHEMA, ["station_name", "window_start"])
+        super().__init__(spark, folder)
+        key = ["station_name", "window_start"]
+        self.results = KeyedTable(spark, f"{folder}/results", self._SCHEMA, key)
         self.min_rain_mm = min_rain_mm
 
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
@@ -99,11 +101,16 @@ class RainEvents(_WetView):
 
     _SCHEMA = (
         "station_name string, start_at timestamp_ntz, end_at timestamp_ntz, "
-        "n_wet bigint, rain_mm double, max_rain_mm double"
+        "n_wet bigint, rain_mm double, max_rain_mm double, start_date date"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, self._SCHEMA, ["station_name", "start_at"])
+        super().__init__(spark, folder)
+        key = ["station_name", "start_at"]
+        self.results = KeyedTable(spark, f"{folder}/results", self._SCHEMA, key, dated_by="end_at")
+
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        return self.results.current(key_filter).drop("start_date", DATE, MONTH)
 
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
         """Merge what the batch adds into the stored events, which are never rebuilt."""
@@ -119,8 +126,7 @@ class RainEvents(_WetView):
             )
             .where(F.col("rain_mm") > 0)
         )
-        within_reach = F.col("end_at") >= _earliest(new) - interval(EVENT_GAP)
-        stored = self.results.current().where(within_reach).withColumn("is_new", F.lit(False))
+        stored = self._within_reach(new).withColumn("is_new", F.lit(False))
         spans = rain_bursts(gains).withColumn("is_new", F.lit(True)).unionByName(stored)
 
         event = Window.partitionBy("station_name", "event")
@@ -132,7 +138,24 @@ class RainEvents(_WetView):
         )
         merged = total_events(changed).withColumn(WITHDRAWN, F.lit(False))
         absorbed = changed.where(F.col(WITHDRAWN) & ~F.col("is_new"))
-        return merged.unionByName(absorbed.select(merged.columns))
+        events = merged.unionByName(absorbed.select(merged.columns))
+        return events.withColumn("start_date", date_of("start_at"))
+
+    def _within_reach(self, new: DataFrame) -> DataFrame:
+        """The stored events that new readings of their own station could join.
+
+        An event only grows, so whatever replaces one that reaches a day reaches it too.
+        """
+        days = day_ranges(new, margin_days=1)
+        near = in_any(days, lambda first, _: F.col(MONTH) >= month_of(first)) & in_any(
+            days, lambda first, last: (F.col(DATE) >= first) & (F.col("start_date") <= last)
+        )
+        spans = new.groupBy("station_name").agg(
+            (F.min("observed_at") - interval(EVENT_GAP)).alias("since"),
+            (F.max("observed_at") + interval(EVENT_GAP)).alias("until"),
+        )
+        events = self.read(near).join(spans, "station_name")
+        return events.where("end_at >= since AND start_at <= until").drop("since", "until")
 
 
 class StationBoard(StreamView):
@@ -186,7 +209,3 @@ class StationBoard(StreamView):
         self.results.append(
             latest.join(last_rain, "station_name").withColumn("silent_s", silent), batch_id
         )
-
-
-def _earliest(readings: DataFrame) -> Column:
-    return readings.agg(F.min("observed_at")).scalar()

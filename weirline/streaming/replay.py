@@ -4,29 +4,26 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.storage.arrivals import FileLedger
 from weirline.storage.folders import Folder
+from weirline.storage.tables import VERSION, Table
 
 
 def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream the Parquet table at ``path`` in about so many batches.
+    """Stream the Parquet table at ``path`` in up to so many batches, and later what it gains.
 
-    A batch takes whole files, so a table with too few is first copied to ``folder`` in smaller
-    ones. That happens once, and a stream that resumes from its checkpoint finds the same files.
+    A folder of files is followed where it lies. Spark cannot follow a table that is one lone file,
+    so that is cut into an inbox under ``folder``, and again whenever it has changed. Either way a
+    checkpoint has one source path for life.
     """
+    inbox = Table(spark, f"{folder}/inbox", schema)
+    if inbox.versions() or Folder(spark, path).is_file():
+        ledger = FileLedger(spark, f"{folder}/files")
+        for load in sorted(set(ledger.loads_of(path)) - set(inbox.versions())):
+            rows = ledger.rows_of(load, schema)
+            n_files = batches * spark.sparkContext.defaultParallelism
+            inbox.append(rows, load, rows.count() // n_files + 1)
+        path, schema = inbox.folder.path, f"{schema}, {VERSION} bigint"
     n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    if n_files < batches:
-        copy = _split(spark.read.schema(schema).parquet(path), Folder(spark, folder), batches)
-        path, n_files = copy.path, len(copy.names())
-    files_per_batch = max(math.ceil(n_files / batches), 1)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def _split(rows: DataFrame, folder: Folder, batches: int) -> Folder:
-    copy = folder.child("rows")
-    if not copy.exists():
-        n_files = batches * rows.sparkSession.sparkContext.defaultParallelism
-        staged = folder.staging()
-        rows.write.option("maxRecordsPerFile", rows.count() // n_files + 1).parquet(staged.path)
-        staged.move_to(copy)
-    return copy
+    reader = spark.readStream.option("maxFilesPerTrigger", max(math.ceil(n_files / batches), 1))
+    return reader.schema(schema).parquet(path).drop(VERSION)
