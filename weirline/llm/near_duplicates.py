@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.batches import lists, map_chunks
@@ -18,6 +18,7 @@ from weirline.llm.documents import keyed_rows, row_key, text_key, whole_text
 from weirline.llm.superminhash import band_keys, shingle_sets, signatures
 from weirline.llm.tiles import cut_into_tiles, slices_needed, unite, with_component_ids
 from weirline.operators.components import connected_components
+from weirline.operators.partitioning import broadcast_if_small
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
 
@@ -64,12 +65,21 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     The least id stays. Of rows that tie in it, the one whose text has the least digest stays, once.
     """
-    groups = materialize_result(docs.sparkSession, lambda: _groups(docs, likeness), "groups")
-    kept = groups.where("kept")
-    chosen = kept.groupBy("doc_id", "group").agg(F.min("text_key").alias("text_key"))
-    keys = chosen.select(F.struct("doc_id", "text_key").alias("row_key"))
-    once = keyed_rows(docs).dropDuplicates(["row_key"])
-    return once.join(keys, "row_key", "left_semi").select("row.*")
+
+    def surplus() -> DataFrame:
+        """The rows to drop, and as ``kept`` those that stay but are repeated."""
+        rows = _groups(docs, likeness).groupBy("doc_id", "text_key", "group", "kept").count()
+        rivals = Window.partitionBy("doc_id", "group").orderBy("text_key")
+        kept = F.col("kept") & (F.col("group").isNull() | (F.row_number().over(rivals) == 1))
+        marked = rows.withColumn("kept", kept).where("NOT kept OR count > 1")
+        return marked.select(F.struct("doc_id", "text_key").alias("row_key"), "kept")
+
+    marked, rows = materialize_result(docs.sparkSession, surplus, "surplus"), keyed_rows(docs)
+    staying = rows.join(broadcast_if_small(marked), "row_key", "left_anti")
+    if not marked.where("kept").isEmpty():
+        repeated = rows.join(broadcast_if_small(marked).where("kept"), "row_key", "left_semi")
+        staying = staying.union(repeated.dropDuplicates(["row_key"]))
+    return staying.select("row.*")
 
 
 def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -85,7 +95,8 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     wanted = nodes.join(members, "node", "left_semi").select(
         "node", F.struct(F.col("first_id").alias("doc_id"), "text_key").alias("row_key")
     )
-    found = docs.select(row_key(), whole_text()).join(materialize(wanted, "wanted"), "row_key")
+    wanted = broadcast_if_small(materialize(wanted, "wanted"))
+    found = docs.select(row_key(), whole_text()).join(wanted, "row_key")
     texts = materialize(found.select("node", "text").dropDuplicates(["node"]), "texts")
     labels = with_component_ids(nodes, _links(members, texts, likeness))
     labels = materialize(labels.select("text_key", "group", "component_id"), "labels")
@@ -120,7 +131,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
         .drop("size")
     )
-    return entries.join(materialize(shared, "buckets"), "bucket").drop("bucket").distinct()
+    shared = broadcast_if_small(materialize(shared, "buckets"))
+    return entries.join(shared, "bucket").drop("bucket").distinct()
 
 
 def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
