@@ -26,8 +26,8 @@ def brute_force(rows, min_sites):
 def test_lines_go_exactly_from_the_threshold_on(spark, min_sites, sketch_bits):
     spreads = [1, min_sites // 3, *range(min_sites - 3, min_sites + 3), 3 * min_sites]
     rows = [
-        (site, "\n\n".join(f"{n} sites, {k}" for n in spreads for k in "abc" if site < n), f"s{site}")
-        for site in range(3 * min_sites)
+        (no, "\n\n".join(f"{n} sites, {k}" for n in spreads for k in "abc" if no < n), f"s{no}")
+        for no in range(3 * min_sites)
     ]
     common = f"{3 * min_sites} sites, a"
     rows += [(5000 + no, "one site's motto\nand more", "s0") for no in range(500)]

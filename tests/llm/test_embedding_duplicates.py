@@ -18,7 +18,8 @@ def brute_force(rows, min_cosine):
         alike = [no for no in usable if len(rows[no][1]) == length]
         units = np.array([rows[no][1] for no in alike], np.float32).astype(float)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
-        links += [(alike[a], alike[b]) for a, b in np.argwhere(units @ units.T >= min_cosine) if a != b]
+        close = np.argwhere(units @ units.T >= min_cosine)
+        links += [(alike[a], alike[b]) for a, b in close if a != b]
     ids = [vec_id for vec_id, _ in rows]
     degrees = np.bincount([a for a, _ in links], minlength=len(rows)).tolist()
     groups = least_reachable(ids, links)

@@ -4,7 +4,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, sentences, with_clashes
 from tests.support import bag, frame, tuples
@@ -76,7 +75,7 @@ def test_the_risk_is_least_near_the_best_boundary_between_overlapping_classes(pr
 
 
 def test_a_sample_keeps_both_bounds_and_ignores_partitioning(spark):
-    texts = spark.range(300).select("id", F.repeat(F.lit("x"), F.col("id") % 2 * 90 + 10).alias("t"))
+    texts = spark.range(300).selectExpr("id", "repeat('x', int(id % 2 * 90 + 10)) AS text")
     strata = {label: texts.where(F.col("id") % 2 == label) for label in (0, 1)}
     bound = SampleBound(max_rows=20, max_bytes=550)
     sample = draw_sample(texts, strata, bound)

@@ -22,16 +22,18 @@ LAYOUTS = {
     "landmarks": f"""<header><h1>The Gazette</h1><nav>{LINKS}</nav></header>
         <main><article><h1>Flood</h1>{PARAGRAPHS}</article></main>
         <aside><h3>About</h3><p>{LONG}</p></aside><footer><p>All rights reserved.</p></footer>""",
-    "class names": f"""<div id=cookieNotice>We use cookies. {LONG}</div><div class=top-menu>{LINKS}</div>
-        <div class="wrap has-sidebar"><div class=post><h1>Flood</h1><div class=entry-content>{PARAGRAPHS}
-        </div></div><div id=comments><div class=comment><p>{LONG * 5}</p></div></div>
+    "class names": f"""<div id=cookieNotice>We use cookies. {LONG}</div>
+        <div class=top-menu>{LINKS}</div><div class="wrap has-sidebar">
+        <div class=post><h1>Flood</h1><div class=entry-content>{PARAGRAPHS}</div></div>
+        <div id=comments><div class=comment><p>{LONG * 5}</p></div></div>
         <div class=sidebar><p>{LONG}</p></div></div><div class=site-footer>Imprint</div>""",
-    "clutter inside": f"""<article><header><h1>Flood</h1></header><p>{STORY[0]}<div class=ad>Buy boats
-        today!</div><p>{STORY[1]}<aside>Read more about dams</aside><p>{STORY[2]}
-        <form><label>Your address</label><input><button>Join</button></form><footer>Filed in water</footer>
+    "clutter inside": f"""<article><header><h1>Flood</h1></header><p>{STORY[0]}
+        <div class=ad>Buy boats today!</div><p>{STORY[1]}<aside>Read more about dams</aside>
+        <p>{STORY[2]}<form><label>Your address</label><input><button>Join</button></form>
+        <footer>Filed in water</footer>
         <section class=comments><h2>Replies</h2><article><p>{LONG}</article></section></article>""",
-    "no hints": f"""<div><div>{LINKS}</div><div><h1>Flood</h1>{PARAGRAPHS}</div><div>{LINKS}</div></div>
-        <div>All rights reserved.</div>""",
+    "no hints": f"""<div><div>{LINKS}</div><div><h1>Flood</h1>{PARAGRAPHS}</div>
+        <div>{LINKS}</div></div><div>All rights reserved.</div>""",
     "one big form": f"<form><nav>{LINKS}</nav><div id=main><h1>Flood</h1>{PARAGRAPHS}</div></form>",
 }
 
@@ -92,7 +94,7 @@ def test_decoding_finds_the_best_consistent_choice(nodes):
 
     def consistent(choice):
         families = {p: [c for c, q in enumerate(parents) if q == p != c] for p in parents}
-        return all(choice[p] == any(choice[c] for c in kids) for p, kids in families.items() if kids)
+        return all(choice[p] == any(choice[c] for c in cs) for p, cs in families.items() if cs)
 
     chosen, choices = choose_nodes(parents, scores), product((False, True), repeat=len(nodes))
     assert consistent(chosen)

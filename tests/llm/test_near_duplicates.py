@@ -83,7 +83,8 @@ def test_estimates_are_unbiased_and_vary_less_than_with_independent_hashes():
     n_trials, size = 1000, 64
     pools = np.random.default_rng(0).integers(2**64, size=(n_trials, 40), dtype=np.uint64)
     owners = np.repeat(np.arange(n_trials), 30)
-    left, right = (signatures(s.ravel(), owners, n_trials, size) for s in (pools[:, :30], pools[:, 10:]))
+    half_alike = pools[:, :30], pools[:, 10:]
+    left, right = (signatures(sets.ravel(), owners, n_trials, size) for sets in half_alike)
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
     assert estimates.var() < 0.65 * 0.5 * 0.5 / size

@@ -46,7 +46,10 @@ def test_a_query_returns_what_its_statement_says(spark, sample_dir, query, state
 
 @pytest.mark.parametrize(
     ("query", "column", "fold", "threshold", "min_recall"),
-    [(queries.toxicity_scores, 2, (3, 1), 0.7, 0.7), (queries.quality_scores, 1, (5, 0), 0.3, 0.98)],
+    [
+        (queries.toxicity_scores, 2, (3, 1), 0.7, 0.7),
+        (queries.quality_scores, 1, (5, 0), 0.3, 0.98),
+    ],
     ids=["toxicity", "quality"],
 )
 def test_held_out_labels_are_predicted_and_never_read(
@@ -57,7 +60,8 @@ def test_held_out_labels_are_predicted_and_never_read(
 
     scored = tuples(query(spark, sample_dir), "doc_id", "held_out", "score", "predicted")
     assert len(scored) == len(read_rows(sample_dir, "documents"))
-    assert all(held == is_held_out(no) and p == (score >= threshold) for no, held, score, p in scored)
+    for doc_id, held_out, score, decision in scored:
+        assert (held_out, decision) == (is_held_out(doc_id), score >= threshold)
     labels, predicted = read_rows(sample_dir, "labels"), {row[0]: row[3] for row in scored}
     outcomes = bag((row[column], predicted[row[0]]) for row in labels if is_held_out(row[0]))
     assert outcomes[1, 1] >= min_recall * (outcomes[1, 1] + outcomes[1, 0])
@@ -68,7 +72,8 @@ def test_held_out_labels_are_predicted_and_never_read(
         [not is_held_out(row[0]) for row in labels]
     )
     pq.write_table(training, tmp_path / "labels.parquet")
-    assert bag(query(spark, str(tmp_path)), "doc_id", "held_out", "score", "predicted") == bag(scored)
+    again = query(spark, str(tmp_path))
+    assert bag(again, "doc_id", "held_out", "score", "predicted") == bag(scored)
 
 
 def test_page_texts_are_the_articles(spark, sample_dir):

@@ -27,7 +27,8 @@ def brute_force(rows, length):
             removed.update(range(start, start + length) if window in seen else ())
             seen.add(window)
         starts = [word.start() for word in words[row]] + [len(text or "")]
-        runs = [list(run) for gone, run in groupby(range(len(starts)), removed.__contains__) if gone]
+        stretches = groupby(range(len(starts)), removed.__contains__)
+        runs = [list(run) for gone, run in stretches if gone]
         spans = [{"start": starts[run[0]], "stop": starts[run[-1] + 1]} for run in runs]
         for span in reversed(spans):
             text = text[: span["start"]] + text[span["stop"] :]
@@ -39,7 +40,8 @@ def corpus(length):
     random = Random(length)
 
     def amid(passage):
-        return f"{prose(random, random.randrange(60))} u{random.random()}\n{passage}\tv{random.random()}"
+        before = prose(random, random.randrange(60))
+        return f"{before} u{random.random()}\n{passage}\tv{random.random()}"
 
     original, popular = prose(random, 8 * length), prose(random, 2 * length)
     exact, short, own = prose(random, length), prose(random, length - 1), prose(random, length + 5)

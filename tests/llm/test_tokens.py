@@ -48,7 +48,8 @@ def test_a_block_without_words_keeps_its_documents(spark):
 
 
 def test_decoding_skips_what_is_no_id(spark):
-    rows = frame(spark, [(None, 1), ([49407, None, 10**6, 49406], 2)], "ids array<long>, decoded int")
+    ids = [(None, 1), ([49407, None, 10**6, 49406], 2)]
+    rows = frame(spark, ids, "ids array<long>, decoded int")
     decoded = decode_documents(rows, tokenizer_file(WORD_TOKENIZER))
     assert tuples(decoded, "decoded") == [("",), ("<|endoftext|> <|startoftext|>",)]
 

@@ -15,7 +15,7 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Tree:
-    """A full binary tree in heap order. A row goes right where its feature exceeds the threshold."""
+    """A full binary tree in heap order. A row goes right if its feature exceeds the threshold."""
 
     features: np.ndarray
     thresholds: np.ndarray

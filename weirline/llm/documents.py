@@ -20,7 +20,7 @@ def text_key() -> Column:
 
 
 def row_key() -> Column:
-    """The ``row_key`` of id and text. Unlike ``doc_id``, it joins right if ids are null or reused."""
+    """The ``row_key`` of id and text, which joins right even if ids are null or reused."""
     return F.struct("doc_id", text_key()).alias("row_key")
 
 

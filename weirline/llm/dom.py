@@ -29,11 +29,15 @@ TAG_KINDS = {
 }
 WORD_KINDS = {
     "content": "article content post entry story main body text prose",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search tags",
+    "menu": (
+        "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search tags"
+    ),
     "frame": "header masthead topbar footer foot copyright legal contentinfo",
     "side": "sidebar side aside rail widget related recommended share social complementary",
     "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo banner",
-    "notice": "notice cookie cookies consent gdpr alert popup modal newsletter subscribe signup login",
+    "notice": (
+        "notice cookie cookies consent gdpr alert popup modal newsletter subscribe signup login"
+    ),
     "comment": "comment comments reply replies respond responses discussion feedback reviews",
 }
 MARKS = {kind: 1 << bit for bit, kind in enumerate([*TAG_KINDS, *WORD_KINDS])}
@@ -113,7 +117,7 @@ class Forest:
 
 
 def node_features(forest: Forest) -> np.ndarray:
-    """One row per node: subtree density, markup, depth, and statistics of siblings and ancestors."""
+    """One row per node: subtree density, markup, depth, and figures of siblings and ancestors."""
     parents, depths, lengths = forest.parents, forest.depths, forest.lengths()
     index, roots, is_text = np.arange(len(parents)), forest.nearest(0), lengths > 0
     chars, n_blocks = forest.below(lengths), forest.below(is_text)
@@ -226,7 +230,9 @@ class _PageReader(HTMLParser):
             self._add_node(self.path[-1], len(self.path), self.shared_marks, n_linked, text)
         self.pieces, self.n_linked, self.shared_marks = [], 0, -1
 
-    def _add_node(self, parent: int, depth: int, marks: int, linked: int = 0, text: str = "") -> int:
+    def _add_node(
+        self, parent: int, depth: int, marks: int, linked: int = 0, text: str = ""
+    ) -> int:
         self.texts.append(text)
         self.nodes.append([self.page_no, parent, depth, marks, linked, len(self.nodes) + 1])
         return len(self.nodes) - 1

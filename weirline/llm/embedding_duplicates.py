@@ -168,7 +168,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     *earlier, block = space.blocks()[: block_no + 1]
     nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
     n_near, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for a, b in _candidates(tile, points[:, block], space.budget(block), _NUMBERS_AT_ONCE // n_axes):
+    at_once = _NUMBERS_AT_ONCE // n_axes + 1
+    for a, b in _candidates(tile, points[:, block], space.budget(block), at_once):
         for axes in earlier:
             unseen = np.square(points[a, axes] - points[b, axes]).sum(axis=1) > space.budget(axes)
             a, b = a[unseen], b[unseen]
@@ -190,12 +191,13 @@ def _candidates(
     squares, others, radius = np.square(points).sum(axis=1), points[right], math.isqrt(budget) + 1
     for start in range(0, len(left), _STRIP_ROWS):
         strip = left[start : start + _STRIP_ROWS]
-        window = slice(*np.searchsorted(others[:, -1], points[strip[[0, -1]], -1] + [-radius, radius]))
+        reach = points[strip[[0, -1]], -1] + [-radius, radius]
+        window = slice(*np.searchsorted(others[:, -1], reach))
         partial = -2 * points[strip] @ others[window].T
         partial += squares[right[window]]
         hits = np.flatnonzero(partial <= budget - squares[strip, None])
-        for first in range(0, len(hits), at_once + 1):
-            rows, columns = np.divmod(hits[first : first + at_once + 1], partial.shape[1])
+        for first in range(0, len(hits), at_once):
+            rows, columns = np.divmod(hits[first : first + at_once], partial.shape[1])
             a, b = strip[rows], right[window][columns]
             once = ~is_left[b] | (a < b)
             yield a[once], b[once]

@@ -43,7 +43,8 @@ class _Layout:
         body = self.some(0.55, self.notice, self.header, self.menu, self.advert) + middle
         body += self.some(0.2, self.comments, self.advert, self.form) + self.some(0.85, self.footer)
         body += self.some(0.15, self.notice)
-        return self.random.choice((*["{}"] * 6, *["<div>{}</div>"] * 3, "<form>{}</form>")).format(body)
+        wrapper = self.random.choice((*["{}"] * 6, *["<div>{}</div>"] * 3, "<form>{}</form>"))
+        return wrapper.format(body)
 
     def article(self) -> str:
         title = ""
@@ -109,7 +110,8 @@ class _Layout:
         return self.region("div", "notice", self.prose() + self.some(0.5, lambda: self.link(2)))
 
     def form(self) -> str:
-        return f"<form>{self.some(0.5, self.heading, self.prose)}<label>{self.text(3)}</label></form>"
+        invitation = self.some(0.5, self.heading, self.prose)
+        return f"<form>{invitation}<label>{self.text(3)}</label></form>"
 
     def comments(self) -> str:
         tag = self.random.choice(("div", "div", "li", "article"))

@@ -17,6 +17,7 @@ from weirline.llm import (
     token_counts,
     toxicity,
 )
+from weirline.operators.partitioning import spread
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -51,7 +52,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, sf_dir, "pages")
-    return main_text.extract_main_text(pages, main_text.fit_extractor(pages))
+    return main_text.extract_main_text(spread(pages), main_text.fit_extractor(pages))
 
 
 def unigram_token_counts(
@@ -59,7 +60,7 @@ def unigram_token_counts(
 ) -> DataFrame:
     """Every document's number of tokens under a unigram model of 32,000 pieces."""
     scores = token_counts.read_piece_scores(tokenizer_file(PIECE_TOKENIZER, tokenizers))
-    return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), scores)
+    return token_counts.count_tokens(spread(read_table(spark, sf_dir, "documents")), scores)
 
 
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

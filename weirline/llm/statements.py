@@ -13,7 +13,9 @@ starts AS (
     SELECT doc_id, words, unnest(generate_series(1, greatest(len(words) - 3, 1))) AS start
     FROM worded WHERE len(words) > 0
 ),
-shingles AS (SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle FROM starts),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle FROM starts
+),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -59,10 +61,13 @@ BOILERPLATE_FREE_TEXTS = """
 WITH
 split AS (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents),
 placed AS (
-    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM split
 ),
 lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core FROM placed),
-spreads AS (SELECT core, core <> '' AND count(DISTINCT source) >= 10 AS goes FROM lines GROUP BY core)
+spreads AS (
+    SELECT core, core <> '' AND count(DISTINCT source) >= 10 AS goes FROM lines GROUP BY core
+)
 SELECT
     doc_id,
     CASE WHEN count(line) > 0

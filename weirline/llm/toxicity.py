@@ -11,6 +11,7 @@ explains, which keeps ordinary sentences near zero and long clean documents clea
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from weirline.llm.batches import chunks, lists, map_chunks, owners_of
 from weirline.llm.documents import whole_text
-from weirline.llm.training import SampleBound, descend, draw_sample, sigmoid, softplus
+from weirline.llm.training import SampleBound, descend, draw_sample, is_among, sigmoid, softplus
 from weirline.llm.words import SPACES, Bytes, distinct, plain_words, run_hashes, scramble
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import scratch_scope
@@ -52,7 +53,7 @@ class ToxicityModel:
     leak: float
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``score``, and the ``offending`` sentences that are likelier toxic than not."""
+        """Each text's ``score``, and the ``offending`` sentences: those likelier toxic than not."""
         sentences, bounds = _split_sentences(texts)
         owners = owners_of(bounds)
         holders, cues = _find_cues(sentences, self.cues)
@@ -122,7 +123,7 @@ def _verdict(model: ToxicityModel) -> Column:
 
 
 def _split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The sentences, and the bounds of each text's. One ends with a line, or at ``.!?`` and a space."""
+    """The sentences, which end at a line's end or ``.!?`` and a space, and each text's bounds."""
     raw = Bytes.of(texts)
     space = raw.among(SPACES)
     ended = raw.among(b".!?")[:-1] & space[1:] | ~space[:-1] & raw.among(b"\r\n")[1:]
@@ -158,7 +159,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
         if 3 * len(marks & seen) >= len(marks):
             surplus.append(doc_id)
         seen |= marks
-    return sample.where(~F.col("doc_id").isin(surplus))
+    return sample.where(~is_among("doc_id", surplus))
 
 
 def _fingerprints(texts: pa.Array) -> tuple:
@@ -200,10 +201,11 @@ def _screen_cues(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
         (n_toxic_docs - n_toxic, (n_docs - n) * share),
         (n_docs - n_toxic_docs - n + n_toxic, (n_docs - n) * (1 - share)),
     )
-    evidence = 2 * sum(F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
+    terms = (F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
+    evidence = 2 * sum(terms)
     best = (
         sample.mapInArrow(
-            lambda batches: (part for docs in chunks(batches, "text") for part in _count_cues(docs)),
+            lambda batches: chain.from_iterable(map(_count_cues, chunks(batches, "text"))),
             "cue string, n long, n_toxic long",
         )
         .groupBy("cue")

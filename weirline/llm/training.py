@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.session import ship_with_tasks
@@ -43,12 +43,18 @@ def draw_sample(texts: DataFrame, strata: Mapping[int, DataFrame], bound: Sample
     sample = materialize(joined.groupBy(key, "label").agg(F.max(text).alias(text)), "sample")
 
     taken, surplus = Counter(), []
-    for drawn_lot, label, size in sorted(sample.select(lot, "label", F.octet_length(text)).collect()):
+    sizes = sample.select(lot, "label", F.octet_length(text)).collect()
+    for drawn_lot, label, size in sorted(sizes):
         if taken[label] + size <= bound.max_bytes:
             taken[label] += size
         else:
             surplus.append(drawn_lot)
-    return sample.where(~lot.isin(surplus))
+    return sample.withColumn("lot", lot).where(~is_among("lot", surplus)).drop("lot")
+
+
+def is_among(column: str, numbers: list[int]) -> Column:
+    """Like ``isin``, which would take a call into the JVM for each of thousands of numbers."""
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
 
 
 def descend(
