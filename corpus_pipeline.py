@@ -29,7 +29,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document of nothing else goes. Null and empty texts stay, and so do repeated rows.
     """
-    return boilerplate.without_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = boilerplate.without_boilerplate(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
