@@ -54,7 +54,8 @@ def test_run_differences(spark, tmp_path):
 def test_lost_rain(spark, tmp_path):
     rain = {"10 01:00:00": "1", "10 2:00:00": "2", "10 03:00:00": "4", "10 04:00:00": "8"}
     rows = export(1, "a", ("10 01:00:00", "5"), ("10 02:00:00", "5"))
-    rows += export(1, "a", *rain.items(), ("10 03:00:00", "64"), ("10 05:00:00", "-1"), metric="chuva")
+    repeated_and_negative = ("10 03:00:00", "64"), ("10 05:00:00", "-1")
+    rows += export(1, "a", *rain.items(), *repeated_and_negative, metric="chuva")
     rows += export(2, "a", ("10 03:00:00", "5"), ("10 04:00:00", "5"))
     rows += export(2, "a", ("10 04:00:00", "32"), ("10 06:00:00", "0"), metric="chuva")
     found = audits.lost_rain(spark, write_tables(tmp_path, series_rows=rows))
@@ -92,7 +93,8 @@ def test_implausible_levels(spark, tmp_path):
         readings=hourly("A", [10, 11] * 20 + [-999]),
         series_rows=export(1, "a", *offered) + export(1, "b", *offered),
     )
-    found = bag(audits.implausible_levels(spark, folder), "station_id", "level_m", "low_m", "high_m")
+    levels = audits.implausible_levels(spark, folder)
+    found = bag(levels, "station_id", "level_m", "low_m", "high_m")
     assert found == bag([("a", 8.99, 10.0, 11.0), ("a", 12.01, 10.0, 11.0)])
 
 

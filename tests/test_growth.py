@@ -1,6 +1,7 @@
 """Growing inputs lose nothing, and growing tables cost a small batch no more."""
 
 from datetime import timedelta
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,7 +31,7 @@ def wet_history(spark, n_stations, n_days):
     """Three wet readings a day for each station, up to the end of February 2024."""
     return spark.range(n_stations * n_days * 3, numPartitions=1).selectExpr(
         f"concat('s', id % {n_stations}) AS station_name",
-        f"TIMESTAMP_NTZ '2024-02-29 16:00:00' - INTERVAL 8 HOURS * (id DIV {n_stations}) observed_at",
+        f"TIMESTAMP_NTZ '2024-02-29 16:00' - INTERVAL 8 HOURS * (id DIV {n_stations}) observed_at",
         "1d AS level_m",
         "1d AS rain_mm",
     )
@@ -65,7 +66,8 @@ def test_a_one_day_load_reads_about_one_day(spark, tmp_path):
 def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, view_type):
     def cost(n_days):
         if view_type is FeedOutages:
-            pages = [(-run, f"s{no}", "nivel", 200, "x", None) for run in range(n_days) for no in range(99)]
+            units = product(range(-n_days, 0), range(99))
+            pages = [(run_id, f"s{no}", "nivel", 200, "x", None) for run_id, no in units]
             stored = frame(spark, pages, schemas.RAW_PAGES)
             batch = frame(spark, [(1, "s1", "nivel", 500, None, None)], schemas.RAW_PAGES)
         else:

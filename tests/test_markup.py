@@ -122,7 +122,8 @@ def test_generated_tables_read_as_with_the_standard_parser(parts):
         width, header = table.width(), table.header()
         assert width == expected[0]
         assert [row + [""] * (width - len(row)) for row in table.rows()] == expected[2]
-        assert expected[1][-1:] == ([] if header is None else [header + [""] * (width - len(header))])
+        last_header = [] if header is None else [header + [""] * (width - len(header))]
+        assert last_header == expected[1][-1:]
 
 
 @settings(max_examples=500, deadline=None, database=None)

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests import plain
-from tests.support import assert_same_rows, at, bag, frame, page, read_rows, run_sql, write_tables
+from tests.support import assert_same_rows, bag, frame, page, read_rows, run_sql, write_tables
 from tests.test_page_plans import landed_as, landed_readings
 from weirline import cli, schemas
 from weirline.jobs.backfill import Backfill
@@ -34,7 +34,8 @@ def test_repair_history(spark, sample_dir, tmp_path):
         for metric in schemas.METRICS
     ]
     statuses, offers = plain.harvest(pages, read_rows(sample_dir, "stations"))
-    offers = [row._replace(order=(row.order[1], row.order)) for row in offers if math.isfinite(row[4])]
+    offers = [row for row in offers if math.isfinite(row.level_m)]
+    offers = [row._replace(order=(row.order[1], row.order)) for row in offers]
 
     def values(row):
         return row.level_m, row.rain_mm if 0 <= (row.rain_mm or 0) < math.inf else None
@@ -84,7 +85,8 @@ def test_collect_repair_and_query_share_one_target(spark, tmp_path, monkeypatch,
     source = ["--target", target, "--address", RECORDED_ADDRESS]
 
     for as_of, status in (("2024-02-02 12:00", 0), ("2024-02-03 12:00", 1)):
-        assert cli.main(["collect", *source, "--registry", registry, "--as-of", as_of], spark) == status
+        command = ["collect", *source, "--registry", registry, "--as-of", as_of]
+        assert cli.main(command, spark) == status
     assert cli.main(["repair", *source, "--attempt", "a"], spark) == 0
     assert capsys.readouterr().out.splitlines() == ["ok: 1", "missing_page: 1", "ok: 1"]
     assert cli.main(["repair", *source, "--attempt", "b"], spark) == 0
@@ -122,7 +124,8 @@ def test_retract_runs_even_after_a_stop(spark, sample_dir, tmp_path, monkeypatch
 
 
 def test_publish_checked_levels(spark, data_dir, tmp_path):
-    names = {row["station_name"]: row["registry_name"] for row in stated(data_dir, "registry_audit")}
+    audit = stated(data_dir, "registry_audit")
+    names = {row["station_name"]: row["registry_name"] for row in audit}
     rows = [(names[row[0]] or row[0], *row[1:]) for row in read_rows(data_dir, "readings")]
     renamed = write_tables(tmp_path, readings=rows)
     spikes = {(row["station_name"], row["observed_at"]) for row in stated(renamed, "level_spikes")}

@@ -47,7 +47,7 @@ class DailySketches(Table):
         self.ledger = FileLedger(spark, f"{folder}/files")
 
     def catch_up(self, table: str) -> list[int]:
-        """Summarise the files of the readings at ``table`` that are new, and return all its loads."""
+        """Summarise the new files of the readings at ``table``, and return all its loads."""
         loads = self.ledger.loads_of(table)
         for load_no in sorted(set(loads) - set(self.versions())):
             self._add(self.ledger.rows_of(load_no, READINGS), load_no)

@@ -199,7 +199,7 @@ class _TableReader:
 
 
 def _lay_out(rows: Iterable[list[_Cell]]) -> Iterator[list[_Span]]:
-    """The cells that cover each row, oldest first. The cost does not depend on how wide they are."""
+    """The cells that cover each row, oldest first. Their width costs nothing."""
     covering: list[_Span] = []
     for row_no, row in enumerate(rows):
         covering = [span for span in covering if span[2] >= row_no]

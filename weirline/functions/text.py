@@ -16,7 +16,8 @@ ship_with_tasks(__name__)
 _CHARSET_PARAMETER = r"""(?i);\s*charset\s*=\s*["']?\s*([^\s;"']+)"""
 # Python's names for real character sets. Its other codecs, such as idna or undefined, are none.
 _CHARSETS = re.compile(
-    r"ascii|utf-(7|8|16|32)(-[bl]e)?|cp\d+|(iso|koi8|mac-|shift_jis|euc_|gb|big5|tis-|hp-).*|hz|johab"
+    r"ascii|hz|johab|utf-(7|8|16|32)(-[bl]e)?|cp\d+"
+    r"|(iso|koi8|mac-|shift_jis|euc_|gb|big5|tis-|hp-).*"
 )
 
 

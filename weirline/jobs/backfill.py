@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.keys import union_batches
+from weirline.operators.partitioning import broadcast_if_small
 from weirline.operators.pruning import near_in_time, run_ids, same_runs
 from weirline.operators.readings import harvest_pages, readings_from_cells
 from weirline.schemas import READING_KEY, READINGS
@@ -87,6 +88,7 @@ class Backfill:
             return
         gone = set(run_ids(self.history.retracted.read()))
         loaded = [run for _, run in sorted(self.ledger.read().select(VERSION, "run_id").collect())]
+        cells = cells.join(broadcast_if_small(affected), "station_id", "left_semi")
         later = dropwhile(lambda run: run not in gone, loaded)
         for load in batched((run for run in later if run not in gone), _RUNS_PER_LOAD):
             self._load(load, pages, cells, affected)

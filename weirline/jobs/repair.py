@@ -67,7 +67,7 @@ class Repair(CorrectedHistory):
         return self.repair_report.current(own)
 
     def summarise(self) -> DataFrame:
-        """Store and return the whole history's daily summary, with each day's amendments counted."""
+        """Store and return the whole history's daily summary, with its amendments counted."""
         inserted = F.col("action") == "insert"
         amended = self.amendments().groupBy(STATION_DAY).agg(
             F.count_if(inserted).alias("n_inserted"), F.count_if(~inserted).alias("n_updated")

@@ -15,10 +15,12 @@ MAX_BROADCAST_BYTES = 16 << 20
 def spread(rows: DataFrame) -> DataFrame:
     """Use all cores for costly per-row work on a scan that has too few splits.
 
-    Large tables have enough splits and are not shuffled.
+    A small file may be a single row group, however many splits it has. Large tables have enough
+    splits and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    too_few = is_small(rows) or rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores) if too_few else rows
 
 
 def is_small(table: DataFrame) -> bool:

@@ -43,7 +43,7 @@ class History(Table):
         return self.read(versions).drop(VERSION, DATE, MONTH)
 
     def around(self, batch: DataFrame, margin_days: int = 0) -> DataFrame:
-        """The stored rows of a stored batch's station-days, widened by a margin, with ``version``."""
+        """The stored rows of the batch's station-days, widened by a margin, with ``version``."""
         near = near_in_time(self.read(), batch, margin_days)
         return near.join(station_days(batch, margin_days), STATION_DAY, "left_semi")
 

@@ -21,7 +21,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     if not path.rstrip("/").lower().endswith(".csv"):
         return reader.parquet(path)
     stations = reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    counts = F.count("*").alias("n_rows"), F.expr(f"count({', '.join(stations.columns)}) AS n_whole")
+    counts = F.expr("count(*) n_rows"), F.expr(f"count({', '.join(stations.columns)}) n_whole")
     faulty = stations.groupBy("station_id").agg(*counts).where("n_rows > 1 OR n_whole = 0").first()
     if faulty:
         fault = "is listed twice" if faulty.n_rows > 1 else "has an empty cell"

@@ -78,10 +78,11 @@ class RecordedExchanges:
         answers = answers.withColumnRenamed("url", "at")
         ended = self._redirected(requests, answers).join(answers.hint("merge"), "at", "left")
         refused = F.col("needs_login") & ~F.col("has_login")
+        waited_ms = F.col("waited") + F.zeroifnull("delay_ms")
         error = (
             F.when(F.col("n_hops") == MAX_REDIRECTS, "TooManyRedirects")
             .when(F.col("at").isNull(), "ValueError")
-            .when(F.col("waited") + F.zeroifnull("delay_ms") > 1000 * self.timeout_s, "TimeoutError")
+            .when(waited_ms > 1000 * self.timeout_s, "TimeoutError")
             .when(~refused, F.col("transport_error"))
         )
         status = F.when(F.col("needs_login").isNull(), 404).when(refused, 401)
@@ -109,7 +110,7 @@ class RecordedExchanges:
             "n_hops": F.col("n_hops") + hopped.cast("int"),
         }
         admitted = F.expr("origin = at AND (has_login OR NOT needs_login)")
-        state = requests.selectExpr("*", "url AS at", "true AS has_login", "0L AS waited", "0 AS n_hops")
+        state = requests.selectExpr("*", "url at", "true has_login", "0L waited", "0 n_hops")
         for _ in range(MAX_REDIRECTS):
             state = state.join(hops, admitted, "left").withColumns(progress).drop(*hops.columns)
         return state

@@ -24,7 +24,7 @@ class TooManyRedirects(OSError):
 
 
 def redirect(url: str, location: str) -> tuple[str, bool]:
-    """Where a redirect leads, and whether scheme, host and port stay, so that a login may follow."""
+    """Where a redirect leads, and whether scheme, host and port stay, so a login may follow."""
     target = urldefrag(urljoin(url, location)).url
     return target, _origin(target) == _origin(url)
 
@@ -59,7 +59,8 @@ class Client:
             request = urllib.request.Request(url, headers=headers)
             with self.opener.open(request, timeout=self.timeout_s) as response:
                 # Every body is read, or the connection could carry no further request.
-                body, status, said = self._body(response, deadline), response.status, response.headers
+                body = self._body(response, deadline)
+            status, said = response.status, response.headers
             if status == 200:
                 body = decompress(body, said["Content-Encoding"])
                 return {"http_status": status, "content_type": said["Content-Type"], "body": body}

@@ -89,9 +89,9 @@ class Table:
         return rows.unionByName(self._scan(self._folds, folds).drop("fold")) if folds else rows
 
     def partition_values(self, column: str) -> list[int]:
-        """The stored values of an integer partition column in order, found without reading rows."""
-        paths = "\n".join(self.read().inputFiles())
-        return sorted(set(map(int, re.findall(rf"/{column}=(-?\d+)/[^/\n]*$", paths, re.MULTILINE))))
+        """The values of the last, integer partition column in order, found without reading rows."""
+        found = (re.search(rf"/{column}=(-?\d+)/[^/]*$", path) for path in self.read().inputFiles())
+        return sorted({int(match[1]) for match in found})
 
     def read_stream(self) -> DataFrame:
         """The table as a stream. Each micro-batch holds whole versions."""

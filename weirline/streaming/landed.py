@@ -96,7 +96,8 @@ class FeedOutages(RecomputedView):
         )
         # A late good page can cut an outage too short, and a late failed one can open it earlier.
         withdrawn = ~F.col("opens") | (F.col("n_failed") < self.min_failures)
-        return described.where("NOT good AND (opens OR follows_new)").withColumn(WITHDRAWN, withdrawn)
+        keys = described.where("NOT good AND (opens OR follows_new)")
+        return keys.withColumn(WITHDRAWN, withdrawn)
 
     def _since_last_good(self, new: DataFrame) -> DataFrame:
         """Each touched feed's pages after the last good one before its new ones.
