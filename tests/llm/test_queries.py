@@ -20,7 +20,8 @@ from weirline.llm import queries, statements
 
 TABLES = ("documents", "labels", "pages", "embeddings", "benchmark")
 LOAD_ALL_WITHOUT_PACKAGE = """
-import pickle, sys
+import pickle, sys, pyspark.core.broadcast
+pyspark.core.broadcast._from_id = str
 sys.modules["weirline"] = None
 while sys.stdin.buffer.peek():
     pickle.load(sys.stdin.buffer)
