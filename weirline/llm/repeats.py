@@ -5,8 +5,8 @@ Every *window* of ``min_words`` words picks its minimiser: the position whose ne
 at minimisers need sorting, about one in eighteen, and of those only the ones whose head occurs
 twice. Neighbours in that order are compared to the right and then extended to the left.
 
-A head with too many suffixes for one task is not sorted. Its windows are counted by hash instead,
-which aggregates inside every task and finds the same repeats.
+A head with too many suffixes for one task is split by the hashes of its whole windows. Every task
+keeps only its earliest occurrence of each, and only the earliest of all is reported back.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _LAST_RANK = 2**63 - 1
+_SUFFIXES_PER_SHARD = 20_000
 _MATCHES = "text_no long, start long, stop long, later boolean"
 _RESULT = (
     "doc_id long, text string, n_repeated_words long, n_removed_words long,"
@@ -101,12 +102,11 @@ def _repeats(docs: DataFrame, shape: _Shape, max_sorted: int) -> DataFrame:
         "texts",
     )
     suspects = materialize(_suspects(docs, texts, max_sorted), "suspects")
-    matches = (
-        _sorted_matches(suspects, shape)
-        .unionByName(_counted_matches(suspects, shape))
-        .groupBy("text_no")
-        .agg(F.collect_list(F.struct("start", "stop", "later")).alias("matches"))
-    )
+    matches = _sorted_matches(suspects, shape)
+    if n_crowded := suspects.agg(F.sum(F.size("to_count"))).first()[0]:
+        matches = matches.unionByName(_counted_matches(suspects, shape, n_crowded))
+    match = F.struct("start", "stop", "later")
+    matches = matches.groupBy("text_no").agg(F.collect_list(match).alias("matches"))
     return (
         texts.join(matches, "text_no", "left")
         .where(F.col("copied") | F.col("matches").isNotNull())
@@ -148,22 +148,22 @@ def _sorted_matches(suspects: DataFrame, shape: _Shape) -> DataFrame:
     )
 
 
-def _counted_matches(suspects: DataFrame, shape: _Shape) -> DataFrame:
-    windows = suspects.where(F.size("to_count") > 0).mapInArrow(
-        lambda batches: (_windows(chunk, shape) for chunk in chunks(batches, "text")),
-        "rank long, tie int, text_no long, start long, content long",
-    )
-    place = F.struct("rank", "tie", "text_no", "start")
-    repeated = (
-        windows.groupBy("content")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+def _counted_matches(suspects: DataFrame, shape: _Shape, n_crowded: int) -> DataFrame:
+    """Every window of a crowded head repeats an earlier one, unless it is the first of its kind."""
+    crowded = suspects.where(F.size("to_count") > 0)
+    n_shards = n_crowded // _SUFFIXES_PER_SHARD + 1
+    firsts = (
+        crowded.mapInArrow(
+            lambda batches: (_deal(chunk, shape, n_shards) for chunk in chunks(batches, "text")),
+            "shard long, windows binary",
+        )
+        .groupBy("shard")
+        .applyInArrow(_firsts, "text_no long, unique array<long>, copied array<long>")
+        .groupBy("text_no")
+        .agg(*(F.flatten(F.collect_list(kind)).alias(kind) for kind in ("unique", "copied")))
     )
-    return windows.join(materialize(repeated, "windows"), "content").select(
-        "text_no",
-        "start",
-        (F.col("start") + shape.window).alias("stop"),
-        (place > F.col("first")).alias("later"),
+    return crowded.join(firsts, "text_no", "left").mapInArrow(
+        lambda batches: (_settle(chunk, shape) for chunk in chunks(batches, "text")), _MATCHES
     )
 
 
@@ -222,16 +222,53 @@ def _suffixes(texts: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
     )
 
 
-def _windows(texts: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
+def _windows(texts: pa.RecordBatch, shape: _Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and hash of each window of the crowded heads."""
     hashes, owners, origins, (_, first, last) = _listed(texts["text"], texts["to_count"], shape)
     bounds = np.cumulative_sum(last - first + 1, include_initial=True)
     picks = owners_of(bounds)
     starts = first[picks] + np.arange(len(picks)) - bounds[picks]
-    return _beside(
-        texts.select(["rank", "tie", "text_no"]).take(owners[picks]),
-        start=starts - origins[picks],
-        content=run_hashes(hashes, shape.window)[starts].view(np.int64),
-    )
+    contents = run_hashes(hashes, shape.window)[starts].view(np.int64)
+    return owners[picks], starts - origins[picks], contents
+
+
+def _earliest(windows: np.ndarray) -> np.ndarray:
+    """The first of each kind, among rows of hash, rank, tie, text, start and number seen."""
+    windows = windows[np.lexsort(windows.T[::-1])]
+    _, firsts = np.unique(windows[:, 0], return_index=True)
+    return np.c_[windows[firsts, :-1], np.add.reduceat(windows[:, -1], firsts)]
+
+
+def _deal(texts: pa.RecordBatch, shape: _Shape, n_shards: int) -> pa.RecordBatch:
+    owners, starts, contents = _windows(texts, shape)
+    places = (texts[name].to_numpy()[owners] for name in ("rank", "tie", "text_no"))
+    windows = _earliest(np.column_stack([contents, *places, starts, np.ones_like(starts)]))
+    windows = windows[np.argsort(windows[:, 0] % n_shards)]
+    shards, cuts = np.unique(windows[:, 0] % n_shards, return_index=True)
+    parcels = [parcel.tobytes() for parcel in np.split(windows, cuts[1:])]
+    return pa.record_batch({"shard": shards, "windows": parcels})
+
+
+def _firsts(parcels: pa.Table) -> pa.Table:
+    """Where each text has windows that are ``unique``, or that were ``copied`` later."""
+    windows = np.frombuffer(b"".join(parcels["windows"].to_pylist()), np.int64).reshape(-1, 6)
+    windows = _earliest(windows)[:, 3:]
+    text_nos, starts, n_seen = windows[np.argsort(windows[:, 0])].T
+    text_nos, owners = np.unique(text_nos, return_inverse=True)
+    kinds = {"unique": n_seen == 1, "copied": n_seen > 1}
+    found = {name: lists(starts[kind], owners[kind], len(text_nos)) for name, kind in kinds.items()}
+    return pa.table({"text_no": text_nos, **found})
+
+
+def _settle(texts: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
+    owners, starts, _ = _windows(texts, shape)
+    firsts, matches = texts.select(["text_no", "unique", "copied"]).to_pydict().values(), []
+    for windows, text_no, unique, copied in zip(lists(starts, owners, len(texts)), *firsts):
+        copies = np.setdiff1d(windows.values, (unique or []) + (copied or []))
+        for found, later in ((np.array(copied or [], np.int64), False), (copies, True)):
+            matches += [(text_no, *span, later) for span in _merged(found, found + shape.window)]
+    text_no, start, stop, later = np.array(matches, np.int64).reshape(-1, 4).T
+    return pa.record_batch({"text_no": text_no, "start": start, "stop": stop, "later": later > 0})
 
 
 def _beside(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
