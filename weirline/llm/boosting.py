@@ -36,7 +36,7 @@ def predict(trees: list[Tree], rows: np.ndarray) -> np.ndarray:
 
 
 def fit_trees(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.35
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 70, depth: int = 6, rate: float = 0.3
 ) -> list[Tree]:
     """Newton boosting of the logistic loss, with splits chosen from histograms.
 

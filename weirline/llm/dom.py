@@ -136,9 +136,15 @@ def node_features(forest: Forest) -> np.ndarray:
     for relative in (parents[box], parents[parents[box]], preceding[box], following[box]):
         columns += [density[relative], link_share[relative], page_share[relative]]
 
-    content, clutter = forest.nearest(_CONTENT), forest.nearest(_CLUTTER)
-    columns.append(np.sign(depths[content] - depths[clutter]))
-    for ancestor in (content, clutter, *map(forest.nearest, (MARKS["article"], MARKS["comment"]))):
+    kinds = _CONTENT, _CLUTTER, MARKS["article"], MARKS["comment"], MARKS["landmark"]
+    content, clutter, article, *_ = ancestors = list(map(forest.nearest, kinds))
+    columns += [np.sign(depths[nearer] - depths[clutter]) for nearer in (content, article)]
+    nested = depths[article[parents[article]]] > 0
+    in_plain_article = (depths[article] > 0) & ~nested & (depths[clutter] == 0)
+    for counted in (depths[clutter] == 0, in_plain_article, nested):
+        held = forest.below(lengths * counted)
+        columns += [held / np.maximum(chars, 1), held / np.maximum(held[roots], 1)]
+    for ancestor in ancestors:
         columns.append(np.where(depths[ancestor] > 0, page_share[ancestor], -1))
     for kind in ("article", "title"):
         marked = forest.marks & MARKS[kind] > 0

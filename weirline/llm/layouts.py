@@ -11,7 +11,7 @@ from random import Random
 from weirline.llm.dom import WORD_KINDS
 
 
-def practice_pages(count: int = 500, seed: int = 0) -> Iterator[tuple[str, str]]:
+def practice_pages(count: int = 800, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     for _ in range(count):
@@ -25,7 +25,8 @@ class _Layout:
         self.answer: list[str] = []
         self.n_texts = 0
         self.uses_tags, self.uses_names = self.chance(0.6), self.chance(0.75)
-        self.wordiness = random.choice((8, 40, 80, 200))
+        # Only markup can tell an article of a few words from a notice.
+        self.wordiness = random.choice((3 if self.uses_tags else 40, 12, 40, 80, 200))
 
     def page(self) -> str:
         if self.chance(0.08):
@@ -33,6 +34,7 @@ class _Layout:
             return self.random.choice(bare)()
         sidebar = self.sidebar() if self.chance(0.6) else ""
         column = self.some(0.2, self.menu, self.advert) + self.some(0.92, self.article)
+        column += self.some(0.05, self.article)
         column += self.some(0.35, self.related, self.advert, self.comments, self.form)
         if self.chance(0.5):
             column = self.region("main", "content", column)
@@ -40,6 +42,9 @@ class _Layout:
         if self.chance(0.5):
             name = self.random.choice(("row", "wrap", "content", "has-sidebar"))
             middle = f'<div class="{name}">{middle}</div>'
+        if not self.uses_tags and self.chance(0.15):
+            rows = self.text(4), f"{self.links()}<td>{middle}", self.text(8)
+            return f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
         body = self.some(0.55, self.notice, self.header, self.menu, self.advert) + middle
         body += self.some(0.2, self.comments, self.advert, self.form) + self.some(0.85, self.footer)
         body += self.some(0.15, self.notice)
@@ -51,20 +56,22 @@ class _Layout:
         if self.chance(0.85):
             tag = "h1" if self.chance(0.85) else "h2"
             title = f"<{tag}>{self.text(12, main=True)}</{tag}>"
-            if self.uses_tags and self.chance(0.2):
+            if self.uses_tags and self.chance(0.3):
                 title = f"<header>{title}</header>"
         sections = [self.section() for _ in range(self.random.choice((1, 1, 1, 2, 4)))]
         frame = self.random.choice(("{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>"))
         body = "".join(map(frame.format, sections))
         if self.chance(0.3):
             body = self.region("div", "content", body)
-        if self.uses_names:
-            body += self.some(0.15, self.related, self.footer, self.comments, self.form)
+        if self.uses_names or self.uses_tags:
+            body += self.some(0.2, self.related, self.footer, self.comments, self.form)
+        if self.chance(0.08):
+            return title + body
         return self.region("article" if self.chance(0.8) else "div", "content", title + body)
 
     def section(self) -> str:
         parts = [f"<p>{self.text(self.wordiness, main=True)}</p>"]
-        for _ in range(self.random.randrange(6)):
+        for _ in range(self.random.randrange(-1, 6)):
             outer, inner, n_items, n_words = self.random.choice(
                 (
                     *[("{}", "p", 1, self.wordiness)] * 8,
@@ -82,7 +89,7 @@ class _Layout:
             if self.uses_names:
                 parts.append(self.some(0.04, self.advert, self.advert, self.notice, self.menu))
             if self.uses_tags:
-                parts.append(self.some(0.02, self.sidebar, self.form))
+                parts.append(self.some(0.04, self.sidebar, self.form))
         return "".join(parts)
 
     def header(self) -> str:
@@ -114,8 +121,8 @@ class _Layout:
         return f"<form>{invitation}<label>{self.text(3)}</label></form>"
 
     def comments(self) -> str:
-        tag = self.random.choice(("div", "div", "li", "article"))
-        signed, named = self.chance(0.7) or not self.uses_names, self.chance(0.7)
+        tag = self.random.choice(("div", "li", "article"))
+        signed, named = self.chance(0.7) or not self.uses_names, self.chance(0.6)
         posts = ""
         for _ in range(self.random.randint(1, 6)):
             post = f"<div>{self.text(4)}</div>" * signed + f"<p>{self.text(90)}</p>"
