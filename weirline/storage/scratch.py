@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from weirline.session import shuffle_partitions
 from weirline.storage.folders import TemporaryFolder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Release a write's shuffle files when it ends, and not at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
@@ -52,7 +57,7 @@ def materialize_result(
     path = f"{scratch_folder(spark, purpose)}/rows"
     with scratch_scope():
         rows = compute()
-        with _freeing_shuffles(rows.sparkSession):
+        with _frugally(rows.sparkSession):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -61,9 +66,10 @@ def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     """Materialize ``rows`` in buckets, so that a join on ``key`` need not shuffle them."""
     spark = rows.sparkSession
     name = f"weirline_{purpose}_{uuid4().hex}"
-    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(
-        name, format="parquet", path=f"{scratch_folder(spark, purpose)}/rows"
-    )
+    with _frugally(spark):
+        rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(
+            name, format="parquet", path=f"{scratch_folder(spark, purpose)}/rows"
+        )
     try:
         return spark.table(name)
     finally:
@@ -72,14 +78,12 @@ def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release a write's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in _WRITE_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def _shared_root(spark: SparkSession) -> str:
