@@ -46,11 +46,19 @@ def chunks(
     batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_SIZE
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that ``column`` has about ``size`` bytes or elements in each."""
+    release_memory()
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         for start, stop in even_ranges(measure(values).fill_null(0).to_numpy(), size):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would keep their highest level."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from weirline.llm.batches import CHUNK_SIZE, chunks, even_ranges, lists, map_chunks
+from weirline.llm.batches import chunks, lists, map_chunks, release_memory
 from weirline.llm.documents import whole_text
 from weirline.llm.words import SPACES, Bytes
 from weirline.session import ship_with_tasks
@@ -35,6 +35,10 @@ ship_with_tasks(__name__)
 # No UTF-8 text holds this byte.
 _WORD_END = b"\xff"
 _WORDS_AT_ONCE = 2048
+_BLOCK = (
+    "parts array<struct<doc_ids: array<long>, n_words: binary, slots: binary>>, "
+    "words binary, n_distinct long"
+)
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
@@ -47,7 +51,7 @@ def encode_documents(
     tokenizer_file: str,
     packed: bool = False,
     decode: bool = False,
-    block_bytes: int = 24 << 20,
+    block_bytes: int = 32 << 20,
     shard_words: int = 500_000,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the token ``ids`` of its whole text.
@@ -68,8 +72,8 @@ def encode_documents(
     definition = context.broadcast(tokenizer.to_str())
     pieces = context.broadcast(_piece_table(tokenizer)) if decode else None
     split = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        lambda batches: map(_split_block, chunks(batches, "text", block_bytes)),
-        "doc_ids array<long>, n_words binary, slots binary, words binary, n_distinct long",
+        lambda batches: _split_blocks(batches, block_bytes),
+        _BLOCK,
     )
     blocks = materialize_bucketed(
         split.withColumn("block", F.monotonically_increasing_id()), "block", "blocks"
@@ -156,17 +160,35 @@ def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(cuts, raw.bounds))
 
 
-def _split_block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    words, n_words = _cut_words(docs["text"])
-    coded = words.cast(pa.binary()).dictionary_encode()
-    listed = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+def _split_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    parts, n_bytes = [], 0
+    for docs in chunks(batches, "text"):
+        words, n_words = _cut_words(docs["text"])
+        coded = words.cast(pa.binary()).dictionary_encode()
+        parts.append((docs["doc_id"].to_pylist(), n_words, coded))
+        if (n_bytes := n_bytes + docs.nbytes) >= block_bytes:
+            yield _block(parts)
+            parts, n_bytes = [], 0
+    if parts:
+        yield _block(parts)
+
+
+def _block(parts: list[tuple[list, np.ndarray, pa.DictionaryArray]]) -> pa.RecordBatch:
+    """One row for some chunks of documents, whose own dictionaries give way to a common one."""
+    release_memory()
+    merged = pa.concat_arrays([words.dictionary for *_, words in parts]).dictionary_encode()
+    distinct, packed, first = merged.dictionary, [], 0
+    for doc_ids, n_words, words in parts:
+        slots = merged.indices.slice(first).take(words.indices).to_numpy()
+        packed.append((doc_ids, _pack(n_words), _pack(slots)))
+        first += len(words.dictionary)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct)], distinct), _WORD_END)
+    part = pa.struct({"doc_ids": pa.list_(pa.int64()), "n_words": "binary", "slots": "binary"})
     return pa.record_batch(
         {
-            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-            "n_words": [_pack(n_words)],
-            "slots": [_pack(coded.indices.to_numpy())],
-            "words": [zstandard.compress(pc.binary_join(listed, _WORD_END)[0].as_py())],
-            "n_distinct": [len(coded.dictionary)],
+            "parts": pa.array([packed], pa.list_(part)),
+            "words": [zstandard.compress(joined[0].as_py())],
+            "n_distinct": [len(distinct)],
         }
     )
 
@@ -218,12 +240,11 @@ def _lay_out(block: dict) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     lengths = np.concatenate([_unpack(part["lengths"]) for part in answers])
     ids = np.concatenate([_unpack(part["ids"]) for part in answers])
     by_slot = pa.ListArray.from_arrays(_bounds(lengths), ids).take(np.argsort(answered))
-    slots, n_words = _unpack(block["slots"]), _unpack(block["n_words"])
-    bounds, doc_ids = _bounds(n_words), pa.array(block["doc_ids"], pa.int64())
-    for start, stop in even_ranges(n_words, CHUNK_SIZE // 8):
-        by_position = by_slot.take(slots[bounds[start] : bounds[stop]])
-        offsets = by_position.offsets.take(bounds[start : stop + 1] - bounds[start])
-        yield doc_ids[start:stop], pa.ListArray.from_arrays(offsets, by_position.values)
+    for part in block["parts"]:
+        by_position = by_slot.take(_unpack(part["slots"]))
+        offsets = by_position.offsets.take(_bounds(_unpack(part["n_words"])))
+        by_document = pa.ListArray.from_arrays(offsets, by_position.values)
+        yield pa.array(part["doc_ids"], pa.int64()), by_document
 
 
 def _as_bytes(ids: pa.ListArray) -> pa.Array:
@@ -260,9 +281,11 @@ def _piece_table(tokenizer: Tokenizer) -> tuple[pa.RecordBatch, bytes]:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    release_memory()
     for batch in batches:
         for row_no in range(len(batch)):
             yield from batch.slice(row_no, 1).to_pylist()
+    release_memory()
 
 
 def _bounds(lengths: np.ndarray) -> np.ndarray:
