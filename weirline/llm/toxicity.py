@@ -35,6 +35,8 @@ _STEM_LETTERS = (7, 6, 5, 4)
 # G statistics: the least at which a cue is fitted, and the one at which it is likelier real than
 # the luckiest of all the other words.
 _MIN_EVIDENCE, _EVEN_EVIDENCE = 8, 26
+# How many times commoner in toxic documents a cue has to be.
+_MIN_LIFT = 3
 _MIN_PURITY = 0.95
 _LASSO, _RIDGE = 0.6, 1.0
 # At this bias it takes ten million sentences without a cue to reach the threshold.
@@ -203,6 +205,7 @@ def _screen_cues(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
     )
     terms = (F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
     evidence = 2 * sum(terms)
+    telling = n_toxic / share >= _MIN_LIFT * (n - n_toxic) / (1 - share)
     best = (
         sample.mapInArrow(
             lambda batches: chain.from_iterable(map(_count_cues, chunks(batches, "text"))),
@@ -210,7 +213,7 @@ def _screen_cues(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
         )
         .groupBy("cue")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where((n_toxic > n * share) & (evidence >= _MIN_EVIDENCE))
+        .where(telling & (evidence >= _MIN_EVIDENCE))
         .select("cue", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "cue")
         .take(MAX_CUES)
