@@ -57,7 +57,8 @@ def chunks(
 
 def release_memory() -> None:
     """Return freed memory to the system. Workers are reused, and would keep their highest level."""
-    pa.default_memory_pool().release_unused()
+    # Arrow's own allocator holds on to tens of megabytes even when asked to let go.
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 
