@@ -1,11 +1,12 @@
 """The Parquet history, the database table and CSV exports."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.awkward import NAMES
 from tests.support import at, bag, frame, tuples
@@ -81,6 +82,14 @@ def test_database_keeps_the_first_row_and_exact_names(spark):
     assert bag(database.read(spark)) == bag(WINNERS + [row[:4] for row in named])
 
 
+def test_each_connection_reads_its_own_whole_days(spark):
+    database, midnight = embedded_database(spark, "gauge_readings"), at("2018-10-28")
+    run = [("a", midnight + timedelta(no / 2), 1.0, None, 1, 0, no, None) for no in range(32)]
+    database.append_new(frame(spark, run, BATCH))
+    read = database.read(spark).select("observed_at", F.spark_partition_id())
+    assert bag(read) == bag((row[1], no // 4) for no, row in enumerate(run))
+
+
 def test_a_failed_database_load_leaves_its_run_out_entirely(spark):
     database = embedded_database(spark, "gauge_readings")
     database.append_new(frame(spark, RIVALS, BATCH))
