@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.support import write_tables
+from weirline.operators import partitioning
 from weirline.session import build_session
 
 # This zone skipped the first hour of 4 November 2018, which the test data contains.
@@ -35,6 +37,17 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Plan as for huge tables: nothing is broadcast, and a key of over twenty rows is hot."""
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(partitioning, "_PROBE_SHARE", 1.0)
+    monkeypatch.setattr(partitioning, "_ALWAYS_HOT_ROWS", 20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

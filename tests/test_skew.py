@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, frame, run_sql, write_tables
+from tests.support import assert_same_rows, bag, frame, run_sql, write_tables
 from weirline import schemas
 from weirline.audits.losses import rejected_rows
+from weirline.operators.components import connected_components
 from weirline.operators.html_tables import table_rows
-from weirline.operators.partitioning import has_hot_key
+from weirline.operators.partitioning import has_hot_key, join_evenly
 from weirline.plans import sql
 from weirline.plans.catalog import all_plans
 from weirline.sources.tables import Tables
@@ -52,6 +53,43 @@ def test_a_key_is_hot_only_if_it_stands_out(spark):
     assert has_hot_key(rows.withColumn("hot", F.least("id", F.lit(2_000_000))), ["hot"])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_returns_what_a_plain_one_does(spark, as_if_large, how):
+    keys = ["hot", "hot twice", "hot unmatched", None] * 100 + ["rare", "rare unmatched"]
+    rows = frame(spark, enumerate(keys), "no long, key string").repartition(5)
+    facts = ["hot", "hot twice", "hot twice", "rare", "unused", None]
+    table = frame(spark, enumerate(facts), "fact long, key string")
+    assert bag(join_evenly(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("counted_by", [None, "count"])
+def test_no_task_of_a_salted_join_gets_a_whole_pile(spark, as_if_large, counted_by):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.xxhash64("id")).alias("key")
+    rows = spark.range(0, 900_000, numPartitions=16).select(key)
+    joined = join_evenly(rows, rows.groupBy("key").count(), ["key"], counted_by=counted_by)
+    by_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1))
+    shares = [n_hot for _, n_hot in by_task.collect()]
+    assert sum(shares) == 300_000
+    assert max(shares) <= 150_000
+
+
+def test_a_salted_join_refuses_keys_that_would_hash_apart(spark):
+    with pytest.raises(TypeError, match="key"):
+        join_evenly(frame(spark, [], "key int"), frame(spark, [], "key long"), ["key"])
+
+
+def test_the_centre_of_a_star_is_contracted_under_salt(spark, as_if_large):
+    edges = frame(spark, [(0, ray) for ray in range(1, 200)] + [(500, 501)], "a long, b long")
+    sizes = bag(connected_components(edges, max_local_edges=60), "component").values()
+    assert sorted(sizes) == [2, 200]
+
+
+def test_names_are_replaced_under_salt(spark, awkward_dir, as_if_large):
+    name = "history_by_registry_name"
+    expected = run_sql(awkward_dir, sql.statement(name))
+    assert_same_rows(all_plans()[name](spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize("name", PROBING_PLANS)
 def test_results_with_a_pile_of_copies(spark, piled_dir, name):
     assert_same_rows(all_plans()[name](spark, piled_dir), run_sql(piled_dir, sql.statement(name)))

@@ -8,6 +8,7 @@ from weirline.functions.clock import date_of
 from weirline.functions.text import fold_name
 from weirline.operators.cleaning import valid_rows
 from weirline.operators.components import MAX_LOCAL_EDGES, connected_components
+from weirline.operators.partitioning import join_evenly
 from weirline.schemas import PAGE, READING_COLUMNS, STATION_DAY
 from weirline.storage.scratch import materialize
 
@@ -49,10 +50,9 @@ def audit_names(stations: DataFrame, readings: DataFrame) -> DataFrame:
 def use_registry_names(stations: DataFrame, readings: DataFrame) -> DataFrame:
     """The merged history with respelled names replaced, so that each station has one series."""
     respelled = audit_names(stations, readings).where(F.col("status") == "respelled")
-    spellings = materialize(respelled.select("station_name", "registry_name"), "respellings")
-    renamed = readings.join(spellings, "station_name", "left").withColumn(
-        "station_name", F.coalesce("registry_name", "station_name")
-    )
+    spellings = materialize(respelled.select("station_name", "registry_name", "n_rows"), "names")
+    joined = join_evenly(readings, spellings, ["station_name"], "left", counted_by="n_rows")
+    renamed = joined.withColumn("station_name", F.coalesce("registry_name", "station_name"))
     return merged_readings(renamed).select(READING_COLUMNS)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.operators.partitioning import join_evenly
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize
 
@@ -38,14 +39,14 @@ def _components(edges: DataFrame, max_local_edges: int, step: int) -> DataFrame:
     moves = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
         .groupBy("node")
-        .agg(F.min("lot")["node"].alias("target")),
+        .agg(F.min("lot")["node"].alias("target"), F.count("*").alias("degree")),
         "moves",
     )
     for end in "ab":
-        moved = edges.join(moves.withColumnRenamed("node", end), end)
-        edges = moved.drop(end).withColumnRenamed("target", end)
+        moved = join_evenly(edges, moves.withColumnRenamed("node", end), [end], counted_by="degree")
+        edges = moved.drop(end, "degree").withColumnRenamed("target", end)
     contracted = _components(edges, max_local_edges, step + 1).withColumnRenamed("node", "target")
-    labels = moves.join(contracted, "target", "left").select(
+    labels = join_evenly(moves, contracted, ["target"], "left").select(
         "node", F.coalesce("component", "target").alias("component")
     )
     return materialize(labels, "components")

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirline.session import shuffle_partitions
+
 _PROBE_SHARE = 0.001
 _NEVER_HOT_ROWS = 10_000
 _ALWAYS_HOT_ROWS = 2_000_000
+_MAX_HOT_KEYS = 1000
 _SLOTS = 256
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -41,11 +44,47 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
 
     The counts are estimated from a sample. They only choose between plans with the same result.
     """
-    counts = rows.select(*key).sample(_PROBE_SHARE, seed=0).groupBy(*key).count()
-    sampled = counts.agg(F.max("count"), F.sum("count")).first()
-    largest, total = ((count or 0) / _PROBE_SHARE for count in sampled)
-    share_of_a_core = total / rows.sparkSession.sparkContext.defaultParallelism
-    return largest > min(max(share_of_a_core / 4, _NEVER_HOT_ROWS), _ALWAYS_HOT_ROWS)
+    return bool(_sampled_hot_keys(rows, key))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a stored ``table``: by broadcast if it :func:`is_small`, else :func:`join_evenly`."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    return join_evenly(rows, table, key, how)
+
+
+def join_evenly(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    counted_by: str | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no task gets all the ``rows`` of a hot key.
+
+    Each task that reads a hot key salts it with its own number, and ``table`` repeats that key
+    for every salt. Spark's own splitting goes by shuffled bytes, and so overlooks a pile of
+    copies, which compresses to almost nothing.
+
+    Hot keys are found in a sample of ``rows``, or without reading them if the column
+    ``counted_by`` of ``table`` says how many have each key. Both sides need the same key types.
+    """
+    if rows.select(*key).dtypes != table.select(*key).dtypes:
+        raise TypeError(f"The two sides differ in the types of {list(key)}")
+    if is_small(rows):
+        hot = []
+    elif counted_by:
+        hot = _hot_keys(table, key, F.sum(counted_by))
+    else:
+        hot = _sampled_hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, list(key), how)
+    is_hot, n_salts = F.xxhash64(*key).isin(hot), shuffle_partitions(rows.sparkSession)
+    own = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    every = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    repeated = table.withColumn("salt", F.explode(every))
+    return rows.withColumn("salt", own).join(repeated, [*key, "salt"], how).drop("salt")
 
 
 def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,3 +106,20 @@ def for_each(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     slotted = rows.withColumn("slot", F.pmod(F.hash(*rows.columns), F.lit(_SLOTS)))
     copies = schedule.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
     return slotted.join(copies, "slot").drop("slot")
+
+
+def _sampled_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    sample = rows.select(*key).sample(_PROBE_SHARE, seed=0)
+    return _hot_keys(sample, key, F.count("*") / _PROBE_SHARE)
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], size: Column) -> list[int]:
+    """The hashes of the keys whose aggregate ``size`` is more than one task should get.
+
+    Only the ``_MAX_HOT_KEYS`` largest are looked at. Any other holds less than that part of all.
+    """
+    sizes = rows.select("*", F.xxhash64(*key).alias("key_hash")).rollup("key_hash")
+    largest = dict(sizes.agg(size.alias("size")).orderBy(F.desc("size")).take(_MAX_HOT_KEYS + 1))
+    share_of_a_core = largest.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(share_of_a_core / 4, _NEVER_HOT_ROWS), _ALWAYS_HOT_ROWS)
+    return [key_hash for key_hash, n_rows in largest.items() if n_rows > limit]
