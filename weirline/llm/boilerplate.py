@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.documents import digest, keyed_rows, row_key
-from weirline.operators.partitioning import broadcast_if_small
+from weirline.operators.partitioning import broadcast_if_small, look_up
 from weirline.storage.scratch import materialize, materialize_result
 
 MIN_SITES = 10
@@ -65,7 +65,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     )
     sure = F.col("estimate") > min_sites + margin
     confirmed = (
-        lines.join(broadcast_if_small(likely.where(~sure)), "line_key", "left_semi")
+        look_up(lines, likely.where(~sure), ["line_key"], "left_semi")
         .groupBy("line_key")
         .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
@@ -77,7 +77,7 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
     def removals() -> DataFrame:
         lines = materialize(_keyed_lines(docs, site), "lines")
         widespread = materialize(widespread_lines(lines, min_sites, sketch_bits), "widespread")
-        hits = lines.join(broadcast_if_small(widespread), "line_key", "left_semi")
+        hits = look_up(lines, widespread, ["line_key"], "left_semi")
         return hits.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
     by_row = materialize_result(docs.sparkSession, removals, "removals")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from weirline.llm.batches import chunks, lists, map_chunks
 from weirline.llm.documents import keyed_rows, row_key, whole_text
 from weirline.llm.words import plain_words, run_hashes
-from weirline.operators.partitioning import broadcast_if_small
+from weirline.operators.partitioning import broadcast_if_small, join_evenly
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
 
@@ -89,9 +89,9 @@ def _leaks(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     seeds = materialize(_seeds(items, docs, evidence), "seeds")
     texts = docs.select(row_key(), whole_text())
     suspects = _with_grams(texts, length, "suspect_no", _sieve(seeds.select("gram")))
-    pairs = _passages(suspects, seeds).join(items.select("item_no", "item_id", "words"), "item_no")
+    pairs = _passages(suspects, seeds, items)
 
-    n_words = F.size("words")
+    n_words = F.size("item")
     bar = F.greatest(n_words * evidence.min_similarity, F.least(n_words, F.lit(evidence.min_words)))
     needed = MATCH * F.least(bar, F.lit(evidence.enough_words))
     scored = map_chunks(
@@ -101,7 +101,7 @@ def _leaks(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
             "offset",
             needed.alias("needed"),
             (MATCH * n_words).alias("verbatim"),
-            F.array("words", "passage").alias("pair"),
+            F.array("item", "passage").alias("pair"),
         ),
         "pair",
         _align_pairs,
@@ -191,12 +191,14 @@ def _word_counts(docs: DataFrame, sieve: Broadcast) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The words where an item would lie according to its seeds, and its length on either side."""
+def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """An ``item``, and the ``passage`` where its seeds put it, with its length on either side.
+
+    Pairs end up with their documents, so all tasks share the alignments of a much leaked item.
+    """
     position, n_words = F.col("position"), F.col("n_words")
     windows = (
-        suspects.select("suspect_no", F.inline("grams"))
-        .join(seeds, "gram")
+        join_evenly(suspects.select("suspect_no", F.inline("grams")), seeds, ["gram"])
         .groupBy("suspect_no", "item_no", F.floor((position - F.col("first")) / n_words))
         .agg(
             F.greatest(F.min(position - F.col("last") - n_words), F.lit(0)).alias("offset"),
@@ -204,8 +206,10 @@ def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
         )
     )
     passage = F.slice("words", F.col("offset") + 1, F.col("end") - F.col("offset"))
-    return windows.join(suspects, "suspect_no").select(
-        "row_key", "item_no", "offset", passage.alias("passage")
+    spelled = items.select("item_no", "item_id", F.col("words").alias("item"))
+    paired = join_evenly(materialize(windows, "windows"), spelled, ["item_no"])
+    return paired.join(suspects, "suspect_no").select(
+        "row_key", "item_id", "item", "offset", passage.alias("passage")
     )
 
 

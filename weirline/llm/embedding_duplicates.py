@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from weirline.llm.batches import chunks
 from weirline.llm.tiles import cut_into_tiles, unite, with_component_ids
+from weirline.operators.partitioning import join_evenly
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
 
@@ -111,7 +112,7 @@ def _groups(rows: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
     degrees = found.groupBy("node").agg(F.sum("n_near").alias("n_near"))
     labels = with_component_ids(nodes, edges).join(degrees, "node", "left")
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(labels, "embedding", "left").select(
+    return join_evenly(rows, labels, ["embedding"], "left").select(
         "vec_id",
         (F.zeroifnull("n_near") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
         component_id.alias("component_id"),

@@ -18,7 +18,7 @@ from weirline.llm.documents import keyed_rows, row_key, text_key, whole_text
 from weirline.llm.superminhash import band_keys, shingle_sets, signatures
 from weirline.llm.tiles import cut_into_tiles, slices_needed, unite, with_component_ids
 from weirline.operators.components import connected_components
-from weirline.operators.partitioning import broadcast_if_small
+from weirline.operators.partitioning import broadcast_if_small, join_evenly, look_up
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
 
@@ -101,7 +101,7 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     labels = with_component_ids(nodes, _links(members, texts, likeness))
     labels = materialize(labels.select("text_key", "group", "component_id"), "labels")
     component_id = F.coalesce("component_id", "doc_id")
-    return sketches.join(labels, "text_key", "left").select(
+    return join_evenly(sketches.drop("buckets"), labels, ["text_key"], "left").select(
         "doc_id",
         "text_key",
         "n_shingles",
@@ -131,8 +131,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
         .drop("size")
     )
-    shared = broadcast_if_small(materialize(shared, "buckets"))
-    return entries.join(shared, "bucket").drop("bucket").distinct()
+    return look_up(entries, materialize(shared, "buckets"), ["bucket"]).drop("bucket").distinct()
 
 
 def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -152,11 +151,11 @@ def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     slices = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), n_slices - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("leader", "node"), n_slices))
     )
-    sliced = members.join(crowds, "leader", "left").withColumn("tile", F.explode(slices))
+    sliced = join_evenly(members, crowds, ["leader"], "left").withColumn("tile", F.explode(slices))
     edges = materialize(_verify(sliced, texts, likeness), "links")
     if crowds.isEmpty():
         return edges
-    crowded = materialize(members.join(crowds, "leader", "left_semi"), "crowded")
+    crowded = materialize(join_evenly(members, crowds, ["leader"], "left_semi"), "crowded")
     unsettled = _unsettled(_without_loners(crowded, texts, likeness), edges)
     tiles = cut_into_tiles(unsettled, ["leader"], F.col("weight"), likeness.slice_shingles)
     return edges.union(_verify(tiles.withColumn("tile", F.array("low", "high")), texts, likeness))
@@ -201,7 +200,7 @@ def _unsettled(members: DataFrame, edges: DataFrame) -> DataFrame:
         .where(F.col("n_parts") > 1)
     )
     passive = (F.col("component") == F.col("largest")).alias("passive")
-    marked = parts.join(materialize(split, "split"), "leader")
+    marked = join_evenly(parts, materialize(split, "split"), ["leader"])
     return materialize(marked.select("leader", "node", "weight", passive), "unsettled")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from weirline.llm.batches import chunks, lists, map_chunks, owners_of
 from weirline.llm.documents import text_key, whole_text
 from weirline.llm.words import Bytes, Words, run_hashes, split_words
+from weirline.operators.partitioning import join_evenly
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
 
@@ -76,7 +77,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, max_sorted: int = 2000)
     whole = F.array(_match(F.lit(0), F.col("n_words"), later_copy))
     own = F.coalesce("matches", F.array())
     matches = F.when(later_copy, whole).when(F.col("copied"), F.concat(whole, own)).otherwise(own)
-    marked = keyed.join(found, "text_key", "left").select(
+    marked = join_evenly(keyed, found, ["text_key"], "left", counted_by="n_copies").select(
         "doc_id", F.make_valid_utf8("text").alias("text"), matches.alias("matches")
     )
     return marked.mapInArrow(lambda batches: map(_cut, chunks(batches, "text")), _RESULT)
@@ -96,6 +97,7 @@ def _repeats(docs: DataFrame, shape: _Shape, max_sorted: int) -> DataFrame:
         .agg(
             F.min("rank").alias("rank"),
             (F.min("rank") < F.max("rank")).alias("copied"),
+            F.count("*").alias("n_copies"),
             F.first("heads").alias("heads"),
         )
         .withColumn("text_no", F.monotonically_increasing_id()),
@@ -110,7 +112,8 @@ def _repeats(docs: DataFrame, shape: _Shape, max_sorted: int) -> DataFrame:
     return (
         texts.join(matches, "text_no", "left")
         .where(F.col("copied") | F.col("matches").isNotNull())
-        .select("text_key", F.col("rank").alias("first_rank"), "n_words", "copied", "matches")
+        .withColumnRenamed("rank", "first_rank")
+        .select("text_key", "first_rank", "n_words", "n_copies", "copied", "matches")
     )
 
 
@@ -120,7 +123,7 @@ def _suspects(docs: DataFrame, texts: DataFrame, max_sorted: int) -> DataFrame:
     shared = suffixes.groupBy("head").count().where(F.col("count") > 1)
     crowded = F.col("count") > max_sorted
     wanted = (
-        suffixes.join(materialize(shared, "heads"), "head")
+        join_evenly(suffixes, materialize(shared, "heads"), ["head"], counted_by="count")
         .groupBy("text_no")
         .agg(
             F.collect_list(F.when(~crowded, F.col("minimiser"))).alias("to_sort"),

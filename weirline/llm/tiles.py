@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.operators.components import connected_components
+from weirline.operators.partitioning import join_evenly
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize
 
@@ -38,7 +39,7 @@ def cut_into_tiles(
     own = F.when(passive, n_active + F.pmod(lot, n_passive)).otherwise(F.pmod(lot, n_active))
     n_partners = F.when(whole, 1).when(passive, n_active).otherwise(n_active + n_passive)
     return (
-        members.join(materialize(crowded, "crowds"), list(group), "left")
+        join_evenly(members, materialize(crowded, "crowds"), group, "left")
         .withColumn("slice", F.when(whole, 0).otherwise(own))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
@@ -75,7 +76,7 @@ def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = connected_components(edges).withColumnRenamed("component", "group")
     linked = materialize(components.join(nodes.select("node", "first_id"), "node"), "linked")
     least = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    labels = linked.drop("first_id").join(materialize(least, "least"), "group")
+    labels = join_evenly(linked.drop("first_id"), materialize(least, "least"), ["group"])
     return nodes.join(labels, "node", "left").withColumns(
         {
             "group": F.coalesce("group", "node"),
