@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.support import at, bag, frame, page, tuples
+from tests.support import at, bag, frame, page, rows_scanned, tuples
 from weirline import schemas
+from weirline.jobs.collection import Target
 from weirline.operators.pairing import project_readings
 from weirline.operators.precision import narrow_to_float
 from weirline.operators.readings import harvest_pages
+from weirline.sinks.database import embedded_database
 
 T1, T2 = "05/01/2024 10:00:00", "05/01/2024 10:15:00"
 AT1, AT2 = at("2024-01-05 10:00"), at("2024-01-05 10:15")
@@ -37,6 +39,7 @@ CASES = {
     "garbage in unmatched rain": (LEVEL, page(("1", T2, "x")), "ok", [(AT1, 2.5, None)]),
     "garbage level": (page(("1", T1, "2.5"), ("1", T2, "1.5d")), RAIN, "bad_number", []),
     "garbage in matched rain": (LEVEL, page(("1", T1, "-")), "bad_number", []),
+    "garbage in repeated rain": (LEVEL, page(("1", T1, "3"), ("1", T1, "-")), "bad_number", []),
     "one wide row": (page(("1", T1, "x"), ("1", T2, "1", "")), RAIN, "bad_width", []),
     "narrow rain": (LEVEL, "<table><tr><td>1<td>2</table>", "bad_width", []),
     "blank rain page": (page(("1", T1, "1", "")), " ", "no_table", []),
@@ -47,8 +50,13 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=[False, True], ids=["all pairs", "first rain"])
+def first_rain(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def outcomes(spark):
+def outcomes(spark, first_rain):
     pages = [
         (1, name, metric, *((200, answer, None) if isinstance(answer, str) else answer))
         for name, case in CASES.items()
@@ -56,21 +64,43 @@ def outcomes(spark):
         if answer is not None
     ]
     stations = [(name, name.upper(), order) for order, name in enumerate(CASES)]
-    harvest = harvest_pages(
-        frame(spark, pages * 2, schemas.RAW_PAGES), frame(spark, stations, schemas.STATIONS)
-    )
+    landed = frame(spark, pages * 2, schemas.RAW_PAGES)
+    harvest = harvest_pages(landed, frame(spark, stations, schemas.STATIONS), first_rain)
     report = {row.station_id: row for row in harvest.units.collect()}
     return report, tuples(project_readings(harvest.readings))
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_unit(outcomes, name):
+def test_unit(outcomes, first_rain, name):
     report, readings = outcomes
     _, _, status, rows = CASES[name]
     assert (report[name].status, report[name].n_rows) == (status, len(rows))
+    if first_rain and name == "repeated times":
+        rows = [(AT1, 1.0, 3.0)] * 2
     assert bag(row[1:] for row in readings if row[0] == name.upper()) == bag(rows)
 
 
+def test_loading_a_stopped_clock_costs_its_rows_and_not_their_pairs(spark, tmp_path):
+    n_rows = 1000
+    stopped = page(*(("1", T1, str(value)) for value in range(n_rows, 0, -1)))
+    pages = [(1, "1", metric, 200, stopped, None) for metric in schemas.METRICS]
+    landed = frame(spark, pages, schemas.RAW_PAGES)
+    stations = frame(spark, [("1", "Weir", 0)], schemas.STATIONS)
+    target = Target(spark, str(tmp_path))
+    assert rows_scanned(spark, lambda: target.load(landed, stations)) < 30 * n_rows
+    assert tuples(target.history.readings()) == [("Weir", AT1, n_rows, n_rows)]
+    assert tuples(target.report.current(), "status", "n_rows") == [("ok", n_rows**2)]
+
+
+def test_a_database_gets_the_first_finite_rain_of_a_repeated_time(spark, tmp_path):
+    answers = zip(schemas.METRICS, (LEVEL, page(("1", T1, "inf"), ("1", T1, "4"))))
+    pages = [(1, "1", metric, 200, html, None) for metric, html in answers]
+    stations = frame(spark, [("1", "Weir", 0)], schemas.STATIONS)
+    database = embedded_database(spark, "readings")
+    Target(spark, str(tmp_path), database).load(frame(spark, pages, schemas.RAW_PAGES), stations)
+    assert tuples(database.read(spark), "level_m", "rain_mm") == [(2.5, 4.0)]
+
+
 def test_narrowing_is_decided_per_unit_and_column(spark):
     rows = [(1, "a", 212.37, None), (2, "a", 212.37, 0.2), (2, "a", 20000.001, float("inf"))]
     schema = "run_id bigint, station_id string, level_m double, rain_mm double"

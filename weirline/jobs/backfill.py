@@ -19,11 +19,13 @@ _SOURCED_READINGS = f"{READINGS}, run_id bigint, station_id string, landed_as st
 _RUNS_PER_LOAD = 32
 
 
-def all_landed_readings(pages: DataFrame, cells: DataFrame, stations: DataFrame) -> DataFrame:
+def all_landed_readings(
+    pages: DataFrame, cells: DataFrame, stations: DataFrame, first_rain: bool = False
+) -> DataFrame:
     """The readings of both kinds of landed data, each with the kind that it ``landed_as``."""
     batches = {
-        "pages": harvest_pages(pages, stations).readings,
-        "cells": readings_from_cells(cells, stations),
+        "pages": harvest_pages(pages, stations, first_rain).readings,
+        "cells": readings_from_cells(cells, stations, first_rain=first_rain),
     }
     return union_batches(batches, "landed_as")
 
@@ -108,6 +110,7 @@ class Backfill:
         self, runs: Sequence[int], pages: DataFrame, cells: DataFrame, stations: DataFrame
     ) -> None:
         in_load, pages_first = F.col("run_id").isin(*runs), F.col("landed_as") != "pages"
-        batch = all_landed_readings(pages.where(in_load), cells.where(in_load), stations)
+        landed = pages.where(in_load), cells.where(in_load)
+        batch = all_landed_readings(*landed, stations, first_rain=True)
         order = ("run_id", "station_order", pages_first, "level_row_no", "rain_row_no")
         self.history.append_new(batch, order)

@@ -49,8 +49,10 @@ class Target(TargetFolder):
 
         Returns the rows that the history gained. Loading the same pages again changes nothing.
         """
+        # Narrowing looks at all of a unit's rain, and a database passes over infinite rain.
+        first_rain = not (self.single_precision or self.database)
         with scratch_scope():
-            harvest = harvest_pages(pages, stations)
+            harvest = harvest_pages(pages, stations, first_rain)
             batch = narrow_to_float(harvest.readings) if self.single_precision else harvest.readings
             inserted = self.history.append_new(batch)
             if self.database:

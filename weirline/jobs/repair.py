@@ -61,7 +61,7 @@ class Repair(CorrectedHistory):
             landing_table(self.spark, f"{self.folder}/repair_landing/{attempt}"),
             source.max_concurrency,
         )
-        harvest = harvest_pages(pages, stations)
+        harvest = harvest_pages(pages, stations, first_rain=True)
         self.apply_corrections(harvest.readings, _OFFER_ORDER)
         self.repair_report.upsert(harvest.report(ranges).withColumn("attempt", F.lit(attempt)))
         return self.repair_report.current(own)

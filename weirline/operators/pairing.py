@@ -13,17 +13,27 @@ PAIR_KEY = [*UNIT, "ts_text"]
 JOIN_KEY = ["pair_hash", *PAIR_KEY]
 
 
-def align_series(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
-    """Type landed rows and pair them with :func:`pair_rows`.
+def align_series(
+    rows: DataFrame, decimal_comma: bool = False, first_rain: bool = False
+) -> DataFrame:
+    """Type landed rows and pair them by the rules of :func:`pair_rows`.
 
     Incomplete rows and invalid times are dropped before the join, where a placeholder would be a
     hot key. Pairs with an invalid number stay, marked ``bad_number``.
+
+    With ``first_rain``, a level row meets only the first rain row of its time, so repeated times
+    do not multiply. ``n_pairs`` and ``bad_number`` still cover all the pairs that a row stands for.
     """
     typed = with_measure(drop_incomplete(gather_pairs(rows)), decimal_comma)
-    pairs = pair_rows(drop_bad_timestamps(typed), typed.where(looks_like_time(F.col("ts_text"))))
-    bad_rain = F.col("rain_row_no").isNotNull() & F.col("rain_mm").isNull()
-    bad_number = F.col("level_m").isNull() | bad_rain
-    return pairs.withColumn("bad_number", bad_number).drop("pair_hash", "ts_text")
+    rain = _rain(typed.where(looks_like_time(F.col("ts_text")))).withColumns(
+        {"n_pairs": F.lit(1), "bad_rain": F.col("rain_mm").isNull()}
+    )
+    pairs = _onto_level(drop_bad_timestamps(typed), _first_per_time(rain) if first_rain else rain)
+    return (
+        pairs.fillna({"n_pairs": 1, "bad_rain": False})
+        .withColumn("bad_number", F.col("level_m").isNull() | F.col("bad_rain"))
+        .drop("pair_hash", "ts_text", "bad_rain")
+    )
 
 
 def with_pair_hash(rows: DataFrame) -> DataFrame:
@@ -43,10 +53,7 @@ def pair_rows(for_level: DataFrame, for_rain: DataFrame) -> DataFrame:
     ``rain_mm``, rain without level is lost, and repeated times multiply. A row that landed more
     than once counts once.
     """
-    level = _side(for_level, LEVEL, "level_row_no", "level_m", "observed_at")
-    rain = _side(for_rain, RAIN, "rain_row_no", "rain_mm")
-    # Both sides grow alike, however small their well-compressed files look to the planner.
-    return level.join(rain.hint("merge"), JOIN_KEY, "left")
+    return _onto_level(for_level, _rain(for_rain))
 
 
 def label_station(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -60,6 +67,25 @@ def project_readings(readings: DataFrame, published_names: bool = False) -> Data
     return projected.withColumnsRenamed(PUBLISHED_NAMES) if published_names else projected
 
 
+def _onto_level(typed: DataFrame, rain: DataFrame) -> DataFrame:
+    level = _side(typed, LEVEL, "level_row_no", "level_m", "observed_at")
+    # Both sides grow alike, however small their well-compressed files look to the planner.
+    return level.join(rain.hint("merge"), JOIN_KEY, "left")
+
+
+def _rain(typed: DataFrame) -> DataFrame:
+    return _side(typed, RAIN, "rain_row_no", "rain_mm")
+
+
+def _first_per_time(rain: DataFrame) -> DataFrame:
+    return rain.groupBy(JOIN_KEY).agg(
+        F.min("rain_row_no").alias("rain_row_no"),
+        F.min_by("rain_mm", "rain_row_no").alias("rain_mm"),
+        F.sum("n_pairs").alias("n_pairs"),
+        F.bool_or("bad_rain").alias("bad_rain"),
+    )
+
+
 def _side(typed: DataFrame, metric: str, row_no: str, measure: str, *more: str) -> DataFrame:
     rows = first_per_key(typed.where(F.col("metric") == metric), [*JOIN_KEY, "row_no"], ["row_no"])
     return rows.select(

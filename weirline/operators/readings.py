@@ -39,25 +39,28 @@ class Harvest:
 
 
 def readings_from_cells(
-    rows: DataFrame, stations: DataFrame, decimal_comma: bool = False
+    rows: DataFrame, stations: DataFrame, decimal_comma: bool = False, first_rain: bool = False
 ) -> DataFrame:
     """Readings of registered stations, with the columns of their load order.
 
     Numbers are judged after the join: one invalid number in a pair discards its whole unit,
     while garbage in unmatched rain or beside an invalid time is harmless.
+
+    A job that keeps one reading per time, or only the statuses, should ask for ``first_rain``. It
+    then gets one reading per level row, while statuses and counts stay those of all pairs.
     """
-    pairs = materialize(align_series(rows, decimal_comma), "pairs")
+    pairs = materialize(align_series(rows, decimal_comma, first_rain), "pairs")
     return _accepted(pairs, materialize(label_station(pair_statuses(pairs), stations), "units"))
 
 
-def harvest_pages(pages: DataFrame, stations: DataFrame) -> Harvest:
+def harvest_pages(pages: DataFrame, stations: DataFrame, first_rain: bool = False) -> Harvest:
     """Parse landed pages into readings, under the rules of :func:`readings_from_cells`.
 
     A unit also needs both of its pages, each with a table of three columns. A table without
     rows is fine; it is how a station without a rain gauge answers.
     """
     rows = materialize(_page_rows(pages, stations), "page-rows")
-    pairs = materialize(align_series(rows), "pairs")
+    pairs = materialize(align_series(rows, first_rain=first_rain), "pairs")
     one_per_page = rows.where(F.col("row_no").isNull() | (F.col("row_no") == 0))
     units = materialize(label_station(unit_outcomes(one_per_page, pairs), stations), "units")
     return Harvest(_accepted(pairs, units), units.drop(*_LABELS))
@@ -65,7 +68,7 @@ def harvest_pages(pages: DataFrame, stations: DataFrame) -> Harvest:
 
 def _accepted(pairs: DataFrame, units: DataFrame) -> DataFrame:
     """Filter and label the pairs in a single join, against a table with one row per unit."""
-    return isolate_failures(pairs.drop("bad_number"), units, *_LABELS)
+    return isolate_failures(pairs.drop("bad_number", "n_pairs"), units, *_LABELS)
 
 
 def _page_rows(pages: DataFrame, stations: DataFrame) -> DataFrame:

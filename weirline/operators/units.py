@@ -44,7 +44,7 @@ def pair_statuses(pairs: DataFrame) -> DataFrame:
     """Each unit's ``status`` by its joined rows, with their number and their span of time."""
     return pairs.groupBy(UNIT).agg(
         F.when(F.bool_or("bad_number"), "bad_number").otherwise("ok").alias("status"),
-        F.count("*").alias("n_rows"),
+        F.sum("n_pairs").alias("n_rows"),
         F.min("observed_at").alias("first_at"),
         F.max("observed_at").alias("last_at"),
     )

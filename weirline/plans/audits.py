@@ -41,7 +41,8 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days to request again for each station, because no successful run saw them in full."""
     tables = Tables(spark, data_dir)
     runs = tables.runs("pages")
-    harvest = harvest_pages(tables.raw_pages.where(same_runs(runs)), tables.stations)
+    landed = tables.raw_pages.where(same_runs(runs))
+    harvest = harvest_pages(landed, tables.stations, first_rain=True)
     return pages.plan_refetches(harvest.units, runs, tables.stations)
 
 

@@ -59,7 +59,8 @@ def run_report(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     """Status and number of readings of every station in every run that landed pages."""
     tables = Tables(spark, data_dir)
     runs = tables.runs("pages")
-    harvest = harvest_pages(tables.raw_pages.where(same_runs(runs)), tables.stations)
+    landed = tables.raw_pages.where(same_runs(runs))
+    harvest = harvest_pages(landed, tables.stations, first_rain=True)
     report = Target(spark, folder or scratch_folder(spark, "report")).report
     report.upsert(harvest.report(planned_units(runs, tables.stations)))
     return report.current().select(*UNIT, "status", "n_rows")
@@ -95,7 +96,7 @@ def append_new(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     tables = Tables(spark, data_dir)
     history = History(spark, folder or scratch_folder(spark, "history"))
     history.adopt(tables.readings)
-    history.append_new(cell_batch(tables))
+    history.append_new(cell_batch(tables, first_rain=True))
     return history.readings()
 
 
@@ -134,6 +135,6 @@ def export_window(
     return csv_export.read_export(spark, path)
 
 
-def cell_batch(tables: Tables) -> DataFrame:
+def cell_batch(tables: Tables, first_rain: bool = False) -> DataFrame:
     """The readings of the landed cells with their load order: the batch that the loads take."""
-    return readings_from_cells(tables.series_rows, tables.stations)
+    return readings_from_cells(tables.series_rows, tables.stations, first_rain=first_rain)

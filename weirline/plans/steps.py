@@ -89,7 +89,7 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows that remain when every unit with an invalid number is discarded."""
-    pairs = materialize(align_series(spark, data_dir), "pairs")
+    pairs = materialize(pairing.align_series(Tables(spark, data_dir).series_rows), "pairs")
     verdicts = materialize(units.pair_statuses(pairs), "units")
     return units.isolate_failures(pairs, verdicts).select(_PAIR)
 
@@ -122,7 +122,8 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first reading of each name and time among the landed cells."""
-    return keys.first_per_key(cell_batch(Tables(spark, data_dir))).select(*UNIT, *READING_COLUMNS)
+    batch = cell_batch(Tables(spark, data_dir), first_rain=True)
+    return keys.first_per_key(batch).select(*UNIT, *READING_COLUMNS)
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:

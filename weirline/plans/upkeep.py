@@ -38,7 +38,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str, folder: str | None =
     tables = Tables(spark, data_dir)
     history = CorrectedHistory(spark, folder or scratch_folder(spark, "corrected"))
     history.adopt(tables.readings)
-    history.apply_corrections(cell_batch(tables))
+    history.apply_corrections(cell_batch(tables, first_rain=True))
     return history.amendments().select(
         "station_name", "observed_at", "action", "level_m", "rain_mm", "old_level_m", "old_rain_mm"
     )
@@ -53,7 +53,7 @@ def daily_summary_refresh(
     history, totals = History(spark, f"{folder}/history"), DailyTotals(spark, f"{folder}/totals")
     history.adopt(tables.readings)
     totals.refresh(history)
-    history.append_new(cell_batch(tables))
+    history.append_new(cell_batch(tables, first_rain=True))
     return totals.refresh(history)
 
 
