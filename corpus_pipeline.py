@@ -27,7 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten sources or more print, and count ``n_chars`` anew.
 
-    A document of nothing else goes. Null and empty texts stay, and so do repeated rows.
+    A document of nothing else goes, but exact and near copies keep their body for the next stage.
+    Null and empty texts stay, and so do repeated rows.
     """
     cleaned = boilerplate.without_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))

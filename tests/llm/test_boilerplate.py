@@ -2,12 +2,14 @@
 
 import re
 from collections import defaultdict
+from random import Random
 
 import pytest
 
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import bag
-from weirline.llm.boilerplate import remove_boilerplate
+from weirline.llm.boilerplate import remove_boilerplate, without_boilerplate
+from weirline.llm.near_duplicates import Likeness, drop_near_duplicates
 
 
 def brute_force(rows, min_sites):
@@ -29,6 +31,7 @@ def test_lines_go_exactly_from_the_threshold_on(spark, min_sites, sketch_bits):
         (no, "\n\n".join(f"{n} sites, {k}" for n in spreads for k in "abc" if no < n), f"s{no}")
         for no in range(3 * min_sites)
     ]
+    rows = [(no, f"{text}\npage {no}", site) for no, text, site in rows]
     common = f"{3 * min_sites} sites, a"
     rows += [(5000 + no, "one site's motto\nand more", "s0") for no in range(500)]
     rows += [(*row, None) for row in odd_rows(7000)]
@@ -42,6 +45,22 @@ def test_lines_go_exactly_from_the_threshold_on(spark, min_sites, sketch_bits):
     assert bag(cleaned) == bag(brute_force(rows, min_sites))
 
 
+def test_copies_on_many_sites_lose_only_their_frame_and_one_of_each_survives(spark):
+    random = Random(0)
+    footer = prose(random, 100)
+    exact, near = ("\n".join(prose(random, 30) for _ in range(10)) for _ in range(2))
+    bodies = [exact] * 12 + ["a short note"] * 12 + [near]
+    bodies += [edited(random, near, 1) for _ in range(29)]
+    bodies += [prose(random, 200) for _ in range(50)] + ["less than its footer"]
+    rows = [(no, f"{body}\n{footer}", f"s{no}") for no, body in enumerate(bodies)]
+    rows += [(500 + no, text, "a mirror") for no, text, _ in rows] + [(999, footer, "s0")]
+
+    cleaned = without_boilerplate(documents(spark, rows))
+    assert bag(cleaned, "doc_id", "text") == bag([*enumerate(bodies), *enumerate(bodies, 500)])
+    kept = drop_near_duplicates(cleaned, Likeness(shingle_words=5, min_percent=80))
+    assert bag(kept, "doc_id") == bag((no,) for no in [0, 12, 24, *range(54, 105)])
+
+
 def test_no_python_runs_on_executors(spark, small_dir, monkeypatch):
     plans, docs = [], spark.read.parquet(f"{small_dir}/documents.parquet")
     write = type(docs.write).parquet

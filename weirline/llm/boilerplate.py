@@ -1,10 +1,11 @@
 """Remove the lines that many different sites print, using DataFrame functions only.
 
 A line's spread is the number of distinct sites that print it, so one site repeating its own
-motto a million times does not make boilerplate of it.
+motto a million times does not make boilerplate of it. Nor does copying a document to many sites,
+with or without edits: its copies keep their body, and choosing one is left to deduplication.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.documents import digest, keyed_rows, row_key
@@ -12,6 +13,8 @@ from weirline.operators.partitioning import broadcast_if_small, look_up
 from weirline.storage.scratch import materialize, materialize_result
 
 MIN_SITES = 10
+# Shared lines shorter than a paragraph in all are a frame, even around very little own text.
+MIN_BODY_CHARS = 400
 _BLANKS = " \t\r\f\v"
 # An estimate this many standard errors from the threshold is trusted without a recount.
 _SURE_ERRORS = 6
@@ -23,8 +26,12 @@ def remove_boilerplate(
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``.
 
     Lines end at ``\\n`` and are compared without the ASCII white space around them. A line that
-    ``min_sites`` distinct values of the column ``site`` print goes from every document. All
-    other lines stay as they are, blank ones included.
+    ``min_sites`` distinct values of the column ``site`` print, in as many distinct texts, is
+    shared and goes. All other lines stay as they are, blank ones included.
+
+    A text is a near copy if shared lines are most of it and, without repeats, have at least
+    ``MIN_BODY_CHARS`` characters. It loses only the lines found mostly in texts that are no near
+    copies, such as a footer.
 
     A null text stays null and has no lines; a text of nothing but boilerplate becomes empty.
     Texts count in full, however long. A null site adds nothing to a spread, but its documents
@@ -73,11 +80,38 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return likely.where(sure).select("line_key").union(confirmed.select("line_key"))
 
 
+def _boilerplate(lines: DataFrame, min_texts: int) -> DataFrame:
+    """The ``text_key`` and ``line_key`` of the widespread ``lines`` that are no copied body."""
+    printed = materialize(
+        lines.groupBy("text_key", "text_chars", "line_key", "line_chars").agg(
+            F.count_distinct("line_no").alias("times")
+        ),
+        "printed",
+    )
+    varied = printed.groupBy("line_key").count().where(F.col("count") >= min_texts)
+    by_text = Window.partitionBy("text_key")
+    is_long = F.sum("line_chars").over(by_text) >= MIN_BODY_CHARS
+    is_most = 2 * F.sum(F.col("line_chars") * F.col("times")).over(by_text) > F.col("text_chars")
+    shared = materialize(
+        look_up(printed, materialize(varied, "varied"), ["line_key"], "left_semi").select(
+            "text_key", "line_key", (is_long & is_most).alias("in_copy")
+        ),
+        "shared",
+    )
+    in_copy = F.col("in_copy")
+    shares = shared.groupBy("line_key").agg(F.avg(in_copy.cast("int")).alias("in_copies"))
+    frames = materialize(shares.where(F.col("in_copies") < 0.5), "frames")
+    around_copies = look_up(shared.where(in_copy), frames, ["line_key"], "left_semi")
+    return shared.where(~in_copy).unionByName(around_copies).drop("in_copy")
+
+
 def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
     def removals() -> DataFrame:
-        lines = materialize(_keyed_lines(docs, site), "lines")
+        lines = materialize(_keyed_lines(docs, site), "lines").select("*", "row_key.text_key")
         widespread = materialize(widespread_lines(lines, min_sites, sketch_bits), "widespread")
-        hits = look_up(lines, widespread, ["line_key"], "left_semi")
+        suspects = materialize(look_up(lines, widespread, ["line_key"], "left_semi"), "suspects")
+        going = materialize(_boilerplate(suspects, min_sites), "boilerplate")
+        hits = look_up(suspects, going, ["text_key", "line_key"], "left_semi")
         return hits.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
     by_row = materialize_result(docs.sparkSession, removals, "removals")
@@ -94,13 +128,14 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
 
 
 def _keyed_lines(docs: DataFrame, site: str) -> DataFrame:
-    """A digest and the place of every line that is not blank. The text itself is not shuffled."""
+    """A digest, the place and the length of every line that is not blank, but not its text."""
     keyed = docs.select(row_key(), F.col(site).cast("string").alias("site"), "text")
-    lines = keyed.select(
-        "row_key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = keyed.withColumn("text_chars", F.length("text")).select(
+        "row_key", "site", "text_chars", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     trimmed = F.btrim("line", F.lit(_BLANKS))
-    return lines.where(trimmed != "").withColumn("line_key", digest(trimmed)).drop("line")
+    described = {"line_key": digest(trimmed), "line_chars": F.length(trimmed)}
+    return lines.where(trimmed != "").withColumns(described).drop("line")
 
 
 def _count(items: Column) -> Column:

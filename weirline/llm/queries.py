@@ -98,7 +98,7 @@ def repeat_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def boilerplate_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that ten sources or more print."""
+    """Every document without the lines that ten sources or more print around other texts."""
     return boilerplate.remove_boilerplate(read_table(spark, sf_dir, "documents"))
 
 

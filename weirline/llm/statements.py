@@ -59,14 +59,37 @@ FROM reached GROUP BY vec_id
 
 BOILERPLATE_FREE_TEXTS = """
 WITH
-split AS (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents),
+split AS (
+    SELECT doc_id, source, sha256(text) AS text_key, length(text) AS text_chars,
+        string_split(text, chr(10)) AS parts
+    FROM documents
+),
 placed AS (
-    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    SELECT doc_id, source, text_key, text_chars,
+        unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM split
 ),
 lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core FROM placed),
-spreads AS (
-    SELECT core, core <> '' AND count(DISTINCT source) >= 10 AS goes FROM lines GROUP BY core
+shared AS (
+    SELECT core FROM lines WHERE core <> '' GROUP BY core
+    HAVING count(DISTINCT source) >= 10 AND count(DISTINCT text_key) >= 10
+),
+printed AS (
+    SELECT text_key, text_chars, core, count(DISTINCT line_no) AS times
+    FROM lines JOIN shared USING (core) GROUP BY ALL
+),
+texts AS (
+    SELECT text_key,
+        sum(length(core)) >= 400 AND 2 * sum(length(core) * times) > text_chars AS is_copy
+    FROM printed GROUP BY text_key, text_chars
+),
+verdicts AS (
+    SELECT text_key, core, NOT is_copy OR avg(is_copy::INT) OVER (PARTITION BY core) < 0.5 AS frame
+    FROM printed JOIN texts USING (text_key)
+),
+judged AS (
+    SELECT doc_id, line, line_no, coalesce(frame, false) AS goes
+    FROM lines LEFT JOIN verdicts USING (text_key, core)
 )
 SELECT
     doc_id,
@@ -74,6 +97,6 @@ SELECT
         THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') END AS text,
     count(line) AS n_lines,
     count(*) FILTER (goes) AS n_removed
-FROM split LEFT JOIN lines USING (doc_id) LEFT JOIN spreads USING (core)
+FROM split LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
