@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
-from tests.support import frame, tuples
+from tests.support import bag, frame, tuples
 from weirline.llm.decontamination import GAP, MATCH, MISMATCH, align, find_leaks
 
 ITEMS = "item_id long, text string"
@@ -66,5 +66,19 @@ def test_edited_copies_are_found_and_clean_documents_are_not(spark):
         assert by_pair[no, no][0] == textbook_score(words[no], rows[no][1].split())
 
 
+def test_a_passage_is_found_however_many_items_share_it(spark):
+    random = Random(0)
+    reading, repeated = prose(random, 30), prose(random, 400)
+    items = [(no, f"{reading} {prose(random, 20)}") for no in range(60)]
+    items += [(100 + no, repeated) for no in range(60)]
+    parts = [" ".join(repeated.split()[start : start + 20]) for start in range(0, 400, 20)]
+    rows = [*enumerate([reading, *parts])]
+    leaks = find_leaks(documents(spark, rows), frame(spark, items, ITEMS))
+    expected = [(0, no, 60) for no in range(60)]
+    expected += [(part, 100 + no, 40) for part in range(1, 21) for no in range(60)]
+    assert leaks.count() == len(expected)
+    assert bag(leaks, "doc_id", "item_id", "score") == bag(expected)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert tuples(find_leaks(documents(spark, [(1, "a b c d")]), frame(spark, [], ITEMS))) == []

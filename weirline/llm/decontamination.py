@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.batches import chunks, lists, map_chunks
-from weirline.llm.documents import keyed_rows, row_key, whole_text
+from weirline.llm.documents import keyed_rows, row_key, text_key, whole_text
 from weirline.llm.words import plain_words, run_hashes
-from weirline.operators.partitioning import broadcast_if_small, join_evenly
+from weirline.operators.partitioning import broadcast_if_small, join_evenly, look_up
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
 
@@ -34,8 +34,9 @@ _GRAMS = "words array<long>, grams array<struct<gram: long, position: long>>"
 class Evidence:
     """What makes a seed, and what makes a leak.
 
-    A seed has ``seed_words`` words, at least ``seed_bits`` bits of surprise and is found in at
-    most ``seed_items`` items. An item's ``min_seeds`` rarest n-grams are seeds in any case.
+    A seed has ``seed_words`` words and at least ``seed_bits`` bits of surprise, however many
+    items share it. An item's ``min_seeds`` rarest n-grams are seeds in any case; for these, its
+    own n-grams go before those that more than ``seed_items`` distinct items have.
 
     An alignment is a leak if it scores ``min_similarity`` of a verbatim copy of the item. The
     default lets every third word change. However short or long the item, the bar is no lower
@@ -85,7 +86,9 @@ def _stored_leaks(docs: DataFrame, items: DataFrame, evidence: Evidence) -> Data
 
 def _leaks(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     length = evidence.seed_words
-    items = _with_grams(items.select("item_id", whole_text()).distinct(), length, "item_no")
+    named = items.select("item_id", whole_text()).withColumn("text_key", text_key())
+    ids = materialize(named.select("text_key", "item_id").distinct(), "ids")
+    items = _with_grams(named.select("text_key", "text").distinct(), length, "item_no")
     seeds = materialize(_seeds(items, docs, evidence), "seeds")
     texts = docs.select(row_key(), whole_text())
     suspects = _with_grams(texts, length, "suspect_no", _sieve(seeds.select("gram")))
@@ -94,10 +97,12 @@ def _leaks(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     n_words = F.size("item")
     bar = F.greatest(n_words * evidence.min_similarity, F.least(n_words, F.lit(evidence.min_words)))
     needed = MATCH * F.least(bar, F.lit(evidence.enough_words))
+    # No alignment can match a word that the passage lacks.
+    reachable = MATCH * (n_words - F.size(F.array_except("item", "passage")))
     scored = map_chunks(
-        pairs.select(
+        pairs.where(reachable >= needed).select(
             "row_key",
-            "item_id",
+            "text_key",
             "offset",
             needed.alias("needed"),
             (MATCH * n_words).alias("verbatim"),
@@ -113,12 +118,13 @@ def _leaks(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
         (F.col("offset") + F.col("start")).alias("start_word"),
         (F.col("offset") + F.col("stop")).alias("stop_word"),
     )
-    return (
+    best = materialize(
         scored.where(F.col("score") >= F.col("needed"))
-        .groupBy("row_key", "item_id")
-        .agg(F.min_by(leak, F.struct(-F.col("score"), leak)).alias("leak"))
-        .select("row_key", "item_id", "leak.*")
+        .groupBy("row_key", "text_key")
+        .agg(F.min_by(leak, F.struct(-F.col("score"), leak)).alias("leak")),
+        "best",
     )
+    return look_up(best, ids, ["text_key"]).select("row_key", "item_id", "leak.*")
 
 
 def _with_grams(
@@ -169,7 +175,7 @@ def _seeds(items: DataFrame, docs: DataFrame, evidence: Evidence) -> DataFrame:
     spread = grams.groupBy("gram").agg(F.count("*").alias("n_items"))
     common = materialize(spread.where(F.col("n_items") > evidence.seed_items), "common")
     rank = F.row_number().over(by_item.orderBy("n_items", F.desc("bits"), "gram"))
-    rare = F.col("n_items").isNull() & (F.col("bits") >= evidence.seed_bits)
+    rare = F.col("bits") >= evidence.seed_bits
     return (
         grams.join(common, "gram", "left")
         .withColumn("rank", rank)
@@ -206,10 +212,10 @@ def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFr
         )
     )
     passage = F.slice("words", F.col("offset") + 1, F.col("end") - F.col("offset"))
-    spelled = items.select("item_no", "item_id", F.col("words").alias("item"))
+    spelled = items.select("item_no", "text_key", F.col("words").alias("item"))
     paired = join_evenly(materialize(windows, "windows"), spelled, ["item_no"])
     return paired.join(suspects, "suspect_no").select(
-        "row_key", "item_id", "item", "offset", passage.alias("passage")
+        "row_key", "text_key", "item", "offset", passage.alias("passage")
     )
 
 
