@@ -80,5 +80,18 @@ def test_a_passage_is_found_however_many_items_share_it(spark):
     assert bag(leaks, "doc_id", "item_id", "score") == bag(expected)
 
 
+def test_a_copy_with_every_third_word_changed_is_found(spark):
+    # The item and its corrupted copies are made up for the test.
+    words = prose(Random(0), 42).split()
+    copies = [
+        ["other" if no % 3 == phase else word for no, word in enumerate(words)]
+        for phase in range(3)
+    ]
+    rows = [*enumerate(map(" ".join, copies))]
+    leaks = find_leaks(documents(spark, rows), frame(spark, [(0, " ".join(words))], ITEMS))
+    expected = [(no, textbook_score(words, copy)) for no, copy in enumerate(copies)]
+    assert bag(leaks, "doc_id", "score") == bag(expected)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert tuples(find_leaks(documents(spark, [(1, "a b c d")]), frame(spark, [], ITEMS))) == []

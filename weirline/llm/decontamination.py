@@ -1,7 +1,8 @@
 """Find benchmark items in training documents, even where they were edited or reworded.
 
 Rare n-grams of the items are *seeds*. A seed in a document joins the passage around it to its
-item, and Smith-Waterman alignment of their words decides.
+item, and Smith-Waterman alignment of their words decides. An n-gram is a run of neighbouring
+words, or is *gapped* and skips every third word, so that it survives a change of just those.
 
 Rarity is the chance of an n-gram arising by accident, from its words' counts in all documents.
 The n-gram's own count would be the wrong measure: the worst leaks would look the least rare.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from weirline.llm.batches import chunks, lists, map_chunks
 from weirline.llm.documents import keyed_rows, row_key, text_key, whole_text
-from weirline.llm.words import plain_words, run_hashes
+from weirline.llm.words import GOLDEN_GAMMA, plain_words, run_hashes, scramble
 from weirline.operators.partitioning import broadcast_if_small, join_evenly, look_up
 from weirline.session import ship_with_tasks
 from weirline.storage.scratch import materialize, materialize_result
@@ -27,7 +28,7 @@ ship_with_tasks(__name__)
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 _SIEVE_BITS = 1 << 26
-_GRAMS = "words array<long>, grams array<struct<gram: long, position: long>>"
+_GRAMS = "words array<long>, grams array<struct<gram: long, position: long, gapped: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Evidence:
     """What makes a seed, and what makes a leak.
 
     A seed has ``seed_words`` words and at least ``seed_bits`` bits of surprise, however many
-    items share it. An item's ``min_seeds`` rarest n-grams are seeds in any case; for these, its
-    own n-grams go before those that more than ``seed_items`` distinct items have.
+    items share it. An item's ``min_seeds`` rarest n-grams of each kind are seeds in any case; for
+    these, its own n-grams go before those that more than ``seed_items`` distinct items have.
 
     An alignment is a leak if it scores ``min_similarity`` of a verbatim copy of the item. The
     default lets every third word change. However short or long the item, the bar is no lower
@@ -134,12 +135,22 @@ def _with_grams(
 
     def split(chunk: pa.Array) -> tuple:
         words = plain_words(chunk)
-        hashes, owners, starts = words.hashes(), words.owners(), words.begin_runs(length)
-        grams = run_hashes(hashes, length).view(np.int64)
-        if sieve is not None:
-            starts = starts[_passes(sieve.value, grams[starts])]
+        hashes, owners = words.hashes(), words.owners()
+
+        def passing(grams: np.ndarray, span: int, gapped: bool) -> np.ndarray:
+            grams, starts = grams.view(np.int64), words.begin_runs(span)
+            if sieve is not None:
+                starts = starts[_passes(sieve.value, grams[starts])]
+            return np.stack([starts, grams[starts], np.full(len(starts), gapped)])
+
+        steps = _gapped_steps(length)
+        solid = passing(run_hashes(hashes, length), length, False)
+        both = np.hstack([solid, passing(_gapped_hashes(hashes, steps), steps[-1] + 1, True)])
+        starts, grams, gapped = both[:, np.argsort(both[0], kind="stable")]
         positions = starts - words.bounds[owners[starts]]
-        found = pa.StructArray.from_arrays([grams[starts], positions], ["gram", "position"])
+        found = pa.StructArray.from_arrays(
+            [grams, positions, gapped.astype(bool)], ["gram", "position", "gapped"]
+        )
         needed = np.isin(owners, owners[starts], kind="table")
         return (
             lists(hashes.view(np.int64)[needed], owners[needed], len(chunk)),
@@ -150,6 +161,20 @@ def _with_grams(
     return materialize(found.withColumn(number, F.monotonically_increasing_id()), "grams")
 
 
+def _gapped_steps(length: int) -> list[int]:
+    """How far each word of a gapped n-gram lies from its first: 0, 1, 3, 4, 6 and so on."""
+    return [no + no // 2 for no in range(length)]
+
+
+def _gapped_hashes(hashes: np.ndarray, steps: list[int]) -> np.ndarray:
+    """A hash of the words at ``steps`` from each position, unlike that of their plain run."""
+    grams = np.ones(max(len(hashes) - steps[-1], 0), np.uint64)
+    for step in steps:
+        grams *= GOLDEN_GAMMA
+        grams += hashes[step : step + len(grams)]
+    return scramble(grams)
+
+
 def _seeds(items: DataFrame, docs: DataFrame, evidence: Evidence) -> DataFrame:
     """Each item's rare n-grams, with the ``first`` and ``last`` position at which it has them."""
     words = items.select("item_no", F.posexplode("words").alias("position", "word"))
@@ -157,24 +182,29 @@ def _seeds(items: DataFrame, docs: DataFrame, evidence: Evidence) -> DataFrame:
     total = counts.agg(F.sum("n")).first()[0] or 0
     by_item = Window.partitionBy("item_no")
     surprise = F.log2((total + 1) / (F.coalesce("n", F.lit(0)) + 1))
-    ahead = by_item.orderBy("position").rowsBetween(0, evidence.seed_words - 1)
+    solid, gapped = (
+        sum(F.lead(surprise, step).over(by_item.orderBy("position")) for step in steps)
+        for steps in (range(evidence.seed_words), _gapped_steps(evidence.seed_words))
+    )
     bits = words.join(counts, "word", "left").select(
-        "item_no", "position", F.sum(surprise).over(ahead).alias("bits")
+        "item_no", "position", solid.alias("solid_bits"), gapped.alias("gapped_bits")
     )
+    own_bits = F.when(F.col("gapped"), F.col("gapped_bits")).otherwise(F.col("solid_bits"))
     grams = materialize(
         items.select("item_no", F.size("words").alias("n_words"), F.inline("grams"))
         .join(bits, ["item_no", "position"])
-        .groupBy("item_no", "n_words", "gram")
+        .groupBy("item_no", "n_words", "gram", "gapped")
         .agg(
             F.min("position").alias("first"),
             F.max("position").alias("last"),
-            F.max("bits").alias("bits"),
+            F.max(own_bits).alias("bits"),
         ),
         "grams",
     )
     spread = grams.groupBy("gram").agg(F.count("*").alias("n_items"))
     common = materialize(spread.where(F.col("n_items") > evidence.seed_items), "common")
-    rank = F.row_number().over(by_item.orderBy("n_items", F.desc("bits"), "gram"))
+    by_kind = Window.partitionBy("item_no", "gapped")
+    rank = F.row_number().over(by_kind.orderBy("n_items", F.desc("bits"), "gram"))
     rare = F.col("bits") >= evidence.seed_bits
     return (
         grams.join(common, "gram", "left")
