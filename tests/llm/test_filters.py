@@ -65,6 +65,18 @@ def test_junk_is_recognised_without_a_single_bad_label(spark):
     assert scores[1000] == scores[1001] == scores[1002] == 0
 
 
+def test_the_prior_counts_the_documents_outside_the_sample(spark):
+    random, bound = Random(0), SampleBound(max_rows=200)
+    texts = [sentences(random, 10) for _ in range(1000)]
+    ids = documents(spark, [*enumerate(texts)]).select("doc_id", "text")
+    drawn = {no for (no,) in tuples(draw_sample(ids, {0: ids}, bound), "doc_id")}
+    good = {no for no in range(1000) if no % 4 == 1 or (no in drawn and no % 4)}
+    rows = [(no, text if no in good else text.replace(" ", " | ")) for no, text in enumerate(texts)]
+    docs = documents(spark, rows)
+    model = fit_quality(docs, docs.where("doc_id % 4 = 1"), bound)
+    assert model.prior == pytest.approx(len(good) / 1000, abs=0.03)
+
+
 @pytest.mark.parametrize("prior", [0.2, 0.8])
 def test_the_risk_is_least_near_the_best_boundary_between_overlapping_classes(prior):
     random = np.random.default_rng(0)

@@ -7,7 +7,9 @@ and others, 2017). The prior comes from best-bin estimation (Garg and others, 20
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from weirline.llm.documents import whole_text
 from weirline.llm.training import SampleBound, descend, draw_sample, sigmoid
 from weirline.llm.words import Bytes, Words, run_hashes, split_words
 from weirline.session import ship_with_tasks
-from weirline.storage.scratch import scratch_scope
+from weirline.storage.scratch import materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -63,9 +65,9 @@ def fit_quality(
 ) -> QualityModel:
     """Fit to bounded samples of the documents whose ``doc_id`` is ``trusted``, and of all of them.
 
-    Only texts enter the model. The prior is estimated unless it is given. Trusted ids that are
-    null or have no document are skipped, and repeated ones count once. Without any trusted text
-    nothing is learned, and every text with words scores 0.5.
+    Only texts enter the model. Unless it is given, the prior is estimated from every row of
+    ``docs``. Trusted ids that are null or have no document are skipped, and repeated ones count
+    once. Without any trusted text nothing is learned, and every text with words scores 0.5.
     """
     with scratch_scope():
         sample = draw_sample(docs.select("doc_id", whole_text()), {1: trusted, 0: docs}, bound)
@@ -77,7 +79,8 @@ def fit_quality(
     is_trusted = table["label"].to_numpy() == 1
     if is_trusted.all() or not is_trusted.any():
         return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
-    return fit_positive_unlabelled(features[is_trusted], features[~is_trusted], prior)
+    histogram = partial(_corpus_histogram, docs)
+    return fit_positive_unlabelled(features[is_trusted], features[~is_trusted], prior, histogram)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -92,9 +95,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float | None = None,
+    histogram: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> QualityModel:
-    """Minimise the non-negative risk, with the sigmoid loss, over two matrices of features."""
+    """Minimise the non-negative risk, with the sigmoid loss, over two matrices of features.
+
+    If ``unlabelled`` is a sample, ``histogram(weights, cuts)`` counts the whole population for the
+    prior: how many rows have a weighted sum of features that reaches no cut, one cut and so on.
+    """
+    raw_positive, histogram = positive, histogram or partial(_histogram, unlabelled)
     centre, scale = positive.mean(axis=0), unlabelled.std(axis=0) + 1e-2
     positive, unlabelled = (
         np.c_[(rows - centre) / scale, np.ones(len(rows))] for rows in (positive, unlabelled)
@@ -107,7 +118,9 @@ def fit_positive_unlabelled(
 
     ranking = descend(telling_apart, np.zeros(len(ridge)), steps=300, rate=0.1)
     if prior is None:
-        prior = estimate_prior(positive @ ranking, unlabelled @ ranking)
+        weights = ranking[:-1] / scale
+        cuts = np.unique((raw_positive * weights).sum(axis=1))
+        prior = estimate_prior(_histogram(raw_positive, weights, cuts), histogram(weights, cuts))
 
     def risk_gradient(point: np.ndarray) -> np.ndarray:
         on_positive, on_unlabelled = sigmoid(positive @ point), sigmoid(unlabelled @ point)
@@ -124,17 +137,15 @@ def fit_positive_unlabelled(
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled, from scores that rank positives high.
+    """The share of positives among the unlabelled, from histograms of a score that favours them.
 
     Above a cut that no negative reaches, the unlabelled are the prior times as frequent as the
     positives. The cut is the one at which that ratio has the least upper confidence bound.
     """
-    cuts = np.unique(positive)
     above_positive, above_unlabelled = (
-        1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
-        for scores in (positive, unlabelled)
+        1 - np.cumsum(counts)[:-1] / counts.sum() for counts in (positive, unlabelled)
     )
-    doubt = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (positive, unlabelled))
+    doubt = sum(np.sqrt(np.log(40) / (2 * counts.sum())) for counts in (positive, unlabelled))
     best = np.argmin((above_unlabelled + doubt) / above_positive)
     return float(above_unlabelled[best] / above_positive[best])
 
@@ -171,6 +182,28 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _bins(features: np.ndarray, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many of the ascending ``cuts`` each row's weighted sum reaches."""
+    return np.searchsorted(cuts, (features * weights).sum(axis=1), side="right")
+
+
+def _histogram(features: np.ndarray, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return np.bincount(_bins(features, weights, cuts), minlength=len(cuts) + 1)
+
+
+def _corpus_histogram(docs: DataFrame, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The :func:`_histogram` of all documents. Only one count per bin is collected."""
+    binned = map_chunks(
+        docs.select(whole_text()),
+        "text",
+        lambda texts: [_bins(text_features(texts), weights, cuts)],
+        "bin long",
+    )
+    with scratch_scope():
+        counts = dict(materialize(binned.groupBy("bin").count(), "histogram").collect())
+    return np.array([counts.get(no, 0) for no in range(len(cuts) + 1)])
+
+
 def _repeats(words: Words, hashes: np.ndarray, length: int) -> np.ndarray:
     """The text of each run of ``length`` words that stood in the same text before."""
     starts = words.begin_runs(length)
