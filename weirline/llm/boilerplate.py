@@ -131,7 +131,10 @@ def _keyed_lines(docs: DataFrame, site: str) -> DataFrame:
     """A digest, the place and the length of every line that is not blank, but not its text."""
     keyed = docs.select(row_key(), F.col(site).cast("string").alias("site"), "text")
     lines = keyed.withColumn("text_chars", F.length("text")).select(
-        "row_key", "site", "text_chars", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        "row_key",
+        "site",
+        "text_chars",
+        F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
     )
     trimmed = F.btrim("line", F.lit(_BLANKS))
     described = {"line_key": digest(trimmed), "line_chars": F.length(trimmed)}
