@@ -13,14 +13,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.functions.clock import date_of
+from weirline.functions.clock import date_of, micros
 from weirline.functions.numbers import is_finite, known_rain, middle_of
-from weirline.operators.partitioning import has_hot_key
-from weirline.operators.timeline import in_blocks, peak
+from weirline.operators.partitioning import has_hot_key, task_count
+from weirline.operators.timeline import BY_BLOCK, in_blocks, peak
 from weirline.schemas import READING_KEY, STATION_DAY
+from weirline.storage.scratch import materialize_bucketed
 
 # How to group the result of merged_by_day. The leading hash makes sorting much cheaper.
 BY_DAY = ["day_hash", *STATION_DAY]
+_STORED_LEVELS = [*BY_BLOCK, "observed_at", "level_m", "n_merged", "at_us"]
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -45,11 +47,28 @@ def merged_by_day(readings: DataFrame) -> DataFrame:
 
 
 def merged_in_blocks(readings: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-    """The merged readings cut into blocks, each with copies of those in a ``margin`` before it."""
+    """The merged readings cut into blocks, each with copies of those in a ``margin`` before it.
+
+    The result of :func:`stored_levels` is merged and cut already, and stays where it is.
+    """
+    if readings.columns == _STORED_LEVELS and not margin:
+        return readings
     if has_hot_key(in_blocks(readings), ["block"]):
         return in_blocks(merged_readings(readings), margin)
     blocks = in_blocks(usable_readings(readings), margin)
-    return merge_in_order(blocks, ["block", "station_name"], "at_us")
+    return merge_in_order(blocks, BY_BLOCK, "at_us")
+
+
+def stored_levels(readings: DataFrame) -> DataFrame:
+    """The merged levels, stored in buckets of whole blocks so that many steps share one shuffle."""
+    n_buckets = task_count(readings.sparkSession, readings.count())
+    if has_hot_key(in_blocks(readings), ["block"]):
+        merged = in_blocks(merged_readings(readings)).repartition(n_buckets, "block")
+    else:
+        blocks = in_blocks(usable_readings(readings)).drop("at_us")
+        merged = merge_in_order(blocks.repartition(n_buckets, "block"), BY_BLOCK, "observed_at")
+    stored = materialize_bucketed(merged.select(_STORED_LEVELS[:-1]), "block", "levels", n_buckets)
+    return stored.withColumn("at_us", micros(F.col("observed_at")))
 
 
 def merge_in_order(usable: DataFrame, group: Sequence[str], time: str) -> DataFrame:

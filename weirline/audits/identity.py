@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.analytics.series import merged_readings, usable_readings
+from weirline.analytics.series import merged_readings, stored_levels, usable_readings
 from weirline.functions.clock import date_of
 from weirline.functions.text import fold_name
 from weirline.operators.cleaning import valid_rows
 from weirline.operators.components import MAX_LOCAL_EDGES, connected_components
-from weirline.operators.partitioning import join_evenly
+from weirline.operators.partitioning import look_up
 from weirline.schemas import PAGE, READING_COLUMNS, STATION_DAY
 from weirline.storage.scratch import materialize
 
@@ -47,12 +47,19 @@ def audit_names(stations: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def use_registry_names(stations: DataFrame, readings: DataFrame) -> DataFrame:
-    """The merged history with respelled names replaced, so that each station has one series."""
+def use_registry_names(
+    stations: DataFrame, readings: DataFrame, store_levels: bool = False
+) -> DataFrame:
+    """The merged history with respelled names replaced, so that each station has one series.
+
+    With ``store_levels`` it comes as :func:`stored_levels`, for a job that reads it many times.
+    """
     respelled = audit_names(stations, readings).where(F.col("status") == "respelled")
     spellings = materialize(respelled.select("station_name", "registry_name", "n_rows"), "names")
-    joined = join_evenly(readings, spellings, ["station_name"], "left", counted_by="n_rows")
+    joined = look_up(readings, spellings, ["station_name"], "left", counted_by="n_rows")
     renamed = joined.withColumn("station_name", F.coalesce("registry_name", "station_name"))
+    if store_levels:
+        return stored_levels(renamed)
     return merged_readings(renamed).select(READING_COLUMNS)
 
 

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from weirline.analytics.levels import find_spikes, find_stuck_levels
 from weirline.analytics.plausible_range import plausible_ranges
 from weirline.audits.identity import use_registry_names
-from weirline.functions.clock import HOUR, MICROSECOND, date_of
-from weirline.operators.timeline import in_blocks
+from weirline.functions.clock import HOUR, MICROSECOND, date_of, midnight
+from weirline.operators.timeline import BY_BLOCK, along_block, in_blocks
 from weirline.schemas import READING_KEY
-from weirline.storage.scratch import materialize, scratch_scope
+from weirline.storage.scratch import joins_in_buckets, materialize, scratch_scope
 from weirline.storage.tables import VERSION, Table
 
 _CHECKED = (
     "station_name string, observed_at timestamp_ntz, level_m double, "
     "flag string, checked_level_m double"
 )
+_POSITION = ["block", "at_us"]
 
 
 class CheckedLevels:
@@ -31,8 +32,10 @@ class CheckedLevels:
     @scratch_scope()
     def publish(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
         """Replace the published series, all at once, by the checked ``readings``, and return it."""
-        series = materialize(use_registry_names(stations, readings), "series")
-        version = self.series.append(bridge_faults(flag_levels(series)))
+        series = use_registry_names(stations, readings, store_levels=True)
+        checked = bridge_faults(flag_levels(series))
+        with joins_in_buckets(readings.sparkSession):
+            version = self.series.append(checked)
         published = self.series.read([version]).drop(VERSION)
         counts = published.groupBy("station_name", "flag").agg(F.count("*").alias("n_readings"))
         self.counts.append(counts, version)
@@ -40,7 +43,14 @@ class CheckedLevels:
 
 
 def flag_levels(series: DataFrame) -> DataFrame:
-    """Give each reading of a merged series the first ``flag`` of spike, stuck, unusual and ok."""
+    """Give each reading of a merged series the first ``flag`` of spike, stuck, unusual and ok.
+
+    What the checks find is sent to the blocks that it concerns, so stored levels stay in place.
+    """
+
+    def per_block(found: DataFrame, purpose: str) -> DataFrame:
+        return materialize(found.drop("at_us"), purpose).hint("shuffle_hash")
+
     spikes = find_spikes(series).select(*READING_KEY, F.lit(True).alias("spike"))
     # Stuck stretches last half a day or more, so a day meets at most three of them.
     days = F.explode(F.sequence(*(F.unix_date(date_of(end)) for end in ("start_at", "end_at"))))
@@ -49,8 +59,11 @@ def flag_levels(series: DataFrame) -> DataFrame:
         .withColumn("day", days)
         .groupBy("station_name", "day")
         .agg(F.collect_list(F.struct("start_at", "end_at")).alias("stuck"))
+        .withColumn("observed_at", midnight(F.date_from_unix_date("day")))
     )
+    blocks = _cut(series)
     ranges = plausible_ranges(series).select("station_name", "low_m", "high_m")
+    ranges = blocks.select(BY_BLOCK).distinct().join(ranges, "station_name")
     moment = F.col("observed_at")
     flag = (
         F.when(F.col("spike"), "spike")
@@ -58,12 +71,14 @@ def flag_levels(series: DataFrame) -> DataFrame:
         .when(~F.col("level_m").between(F.col("low_m"), F.col("high_m")), "unusual")
         .otherwise("ok")
     )
+    stuck = in_blocks(stuck).drop("observed_at")
+    position = [name for name in _POSITION if name in series.columns]
     return (
-        series.withColumn("day", F.unix_date(date_of()))
-        .join(materialize(ranges, "ranges"), "station_name")
-        .join(materialize(stuck, "stuck"), ["station_name", "day"], "left")
-        .join(materialize(spikes, "spikes"), READING_KEY, "left")
-        .select(*READING_KEY, "level_m", flag.alias("flag"))
+        blocks.withColumn("day", F.unix_date(date_of()))
+        .join(per_block(ranges, "ranges"), BY_BLOCK)
+        .join(per_block(stuck, "stuck"), [*BY_BLOCK, "day"], "left")
+        .join(per_block(in_blocks(spikes), "spikes"), [*BY_BLOCK, "observed_at"], "left")
+        .select(*READING_KEY, "level_m", flag.alias("flag"), *position)
     )
 
 
@@ -71,7 +86,8 @@ def bridge_faults(flagged: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFram
     """Add ``checked_level_m``: a trusted level itself, or else the line between trusted ones.
 
     Unusual levels are trusted, since they may be real floods. A fault gets null if the trusted
-    readings around it are more than ``max_gap`` apart.
+    readings around it are more than ``max_gap`` apart. Only faults, their neighbours and the
+    readings at the edges of blocks are shuffled to find those.
     """
     trusted = F.col("flag").isin("ok", "unusual")
     nearest = F.last(F.when(trusted, F.struct("at_us", "level_m")), ignorenulls=True)
@@ -80,10 +96,22 @@ def bridge_faults(flagged: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFram
     gap_us, rise = after.at_us - before.at_us, after.level_m - before.level_m
     on_line = before.level_m + rise * ((F.col("at_us") - before.at_us) / gap_us)
     checked = F.when(trusted, F.col("level_m")).when(gap_us <= max_gap // MICROSECOND, on_line)
-    return (
-        in_blocks(flagged, before=max_gap, after=max_gap)
+    amid_trusted = F.lag(trusted).over(along_block()) & F.lead(trusted).over(along_block())
+    needed = (
+        _cut(flagged)
+        .withColumn("settled", F.coalesce(trusted & amid_trusted, F.lit(False)))
+        .where(~F.col("settled"))
+    )
+    faults = (
+        in_blocks(needed, before=max_gap, after=max_gap)
         .withColumn("after", nearest.over(block.orderBy(F.desc("at_us"))))
         .withColumn("before", nearest.over(block.orderBy("at_us")))
-        .where("is_own")
+        .where(F.col("is_own") & ~trusted.eqNullSafe(True))
         .select(*flagged.columns, checked.alias("checked_level_m"))
     )
+    sound = flagged.where(trusted & F.col("observed_at").isNotNull())
+    return sound.withColumn("checked_level_m", F.col("level_m")).union(faults).drop(*_POSITION)
+
+
+def _cut(series: DataFrame) -> DataFrame:
+    return series if set(_POSITION) <= set(series.columns) else in_blocks(series)

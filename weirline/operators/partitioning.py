@@ -1,8 +1,9 @@
 """Spread work evenly over tasks."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.session import shuffle_partitions
@@ -12,6 +13,8 @@ _NEVER_HOT_ROWS = 10_000
 _ALWAYS_HOT_ROWS = 2_000_000
 _MAX_HOT_KEYS = 1000
 _SLOTS = 256
+_TASK_ROWS = 400_000
+_MAX_TASK_ROWS = 4_000_000
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -44,14 +47,20 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
 
     The counts are estimated from a sample. They only choose between plans with the same result.
     """
-    return bool(_sampled_hot_keys(rows, key))
+    return bool(_probe(rows, key)[0])
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    counted_by: str | None = None,
+) -> DataFrame:
     """Join to a stored ``table``: by broadcast if it :func:`is_small`, else :func:`join_evenly`."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), how)
-    return join_evenly(rows, table, key, how)
+    return join_evenly(rows, table, key, how, counted_by)
 
 
 def join_evenly(
@@ -75,9 +84,9 @@ def join_evenly(
     if is_small(rows):
         hot = []
     elif counted_by:
-        hot = _hot_keys(table, key, F.sum(counted_by))
+        hot, _ = _hot_keys(table, key, F.sum(counted_by))
     else:
-        hot = _sampled_hot_keys(rows, key)
+        hot, _ = _probe(rows, key)
     if not hot:
         return rows.join(table, list(key), how)
     is_hot, n_salts = F.xxhash64(*key).isin(hot), shuffle_partitions(rows.sparkSession)
@@ -87,14 +96,40 @@ def join_evenly(
     return rows.withColumn("salt", own).join(repeated, [*key, "salt"], how).drop("salt")
 
 
-def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks should share ``n_rows``, so that each can sort or group its part in memory.
+
+    Beyond its bypass threshold, Spark buffers and spills a shuffle's rows before it writes them.
+    So the count only passes that threshold once tasks would get over ``_MAX_TASK_ROWS``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    waves = max(math.ceil(n_rows / _TASK_ROWS / cores), 1)
+    return max(min(waves * cores, unbuffered), cores, math.ceil(n_rows / _MAX_TASK_ROWS))
+
+
+def deal(rows: DataFrame, key: Sequence[str], n_rows: float) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by ``key`` into tasks of bounded size.
+
+    Spark goes by a fixed count and by compressed bytes, which say little about gauge data.
+    """
+    if n_rows <= _TASK_ROWS:
+        return rows.repartition(*key)
+    return rows.repartition(task_count(rows.sparkSession, n_rows), *key)
+
+
+def gather(rows: DataFrame, key: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Shuffle by ``key`` once, for all later aggregations and joins that include it.
 
     That skips the aggregation before the shuffle, which is wasted on nearly unique rows but vital
     on a pile of copies. So rows with a hot key are returned as they are, and Spark combines them
     inside each task first.
+
+    If the key is costly to compute, ``like`` has the columns that it comes from, and is probed
+    in its place.
     """
-    return rows if has_hot_key(rows, key) else rows.repartition(*key)
+    hot, n_rows = _probe(rows, key) if like is None else _probe(like, like.columns)
+    return rows if hot else deal(rows, key, n_rows)
 
 
 def for_each(rows: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -108,18 +143,19 @@ def for_each(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     return slotted.join(copies, "slot").drop("slot")
 
 
-def _sampled_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+def _probe(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], float]:
     sample = rows.select(*key).sample(_PROBE_SHARE, seed=0)
     return _hot_keys(sample, key, F.count("*") / _PROBE_SHARE)
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str], size: Column) -> list[int]:
-    """The hashes of the keys whose aggregate ``size`` is more than one task should get.
+def _hot_keys(rows: DataFrame, key: Sequence[str], size: Column) -> tuple[list[int], float]:
+    """The hashes of the keys whose aggregate ``size`` is too much for one task, and the total.
 
     Only the ``_MAX_HOT_KEYS`` largest are looked at. Any other holds less than that part of all.
     """
     sizes = rows.select("*", F.xxhash64(*key).alias("key_hash")).rollup("key_hash")
     largest = dict(sizes.agg(size.alias("size")).orderBy(F.desc("size")).take(_MAX_HOT_KEYS + 1))
-    share_of_a_core = largest.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
+    total = largest.pop(None, 0)
+    share_of_a_core = total / rows.sparkSession.sparkContext.defaultParallelism
     limit = min(max(share_of_a_core / 4, _NEVER_HOT_ROWS), _ALWAYS_HOT_ROWS)
-    return [key_hash for key_hash, n_rows in largest.items() if n_rows > limit]
+    return [key_hash for key_hash, n_rows in largest.items() if n_rows > limit], total

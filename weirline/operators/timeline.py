@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weirline.functions.clock import MICROSECOND, interval, micros, slot_of_micros
 
 BLOCK = timedelta(days=16)
+BY_BLOCK = ["block", "station_name"]
 _NO_TIME = timedelta(0)
 
 

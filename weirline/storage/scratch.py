@@ -1,7 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -57,17 +57,19 @@ def materialize_result(
     path = f"{scratch_folder(spark, purpose)}/rows"
     with scratch_scope():
         rows = compute()
-        with _frugally(rows.sparkSession):
+        with _settings(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+def materialize_bucketed(
+    rows: DataFrame, key: str, purpose: str, n_buckets: int | None = None
+) -> DataFrame:
     """Materialize ``rows`` in buckets, so that a join on ``key`` need not shuffle them."""
     spark = rows.sparkSession
     name = f"weirline_{purpose}_{uuid4().hex}"
-    with _frugally(spark):
-        rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(
+    with _settings(spark, _WRITE_SETTINGS):
+        rows.write.bucketBy(n_buckets or shuffle_partitions(spark), key).saveAsTable(
             name, format="parquet", path=f"{scratch_folder(spark, purpose)}/rows"
         )
     try:
@@ -78,9 +80,16 @@ def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def _frugally(spark: SparkSession) -> Iterator[None]:
+def joins_in_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let joins leave a bucketed table in place also if they have more keys than its buckets."""
+    with _settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        yield
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as restore:
-        for name, value in _WRITE_SETTINGS.items():
+        for name, value in settings.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))
             spark.conf.set(name, value)
         yield
