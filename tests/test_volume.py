@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support import assert_same_rows
 from weirline.plans.catalog import all_plans
 
 N_READINGS = 60_000
@@ -41,3 +42,14 @@ def rows_shuffled(spark, name, data_dir):
 
 def test_all_level_checks_share_one_shuffle(spark, steady_dir, no_automatic_broadcast):
     assert rows_shuffled(spark, "publish_checked_levels", steady_dir) < 1.3 * N_READINGS
+
+
+def test_hourly_figures_shuffle_a_reading_about_once(spark, steady_dir, no_automatic_broadcast):
+    assert rows_shuffled(spark, "stream_hourly_summary", steady_dir) < 1.3 * N_READINGS
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_summary", "publish_checked_levels"])
+def test_results_stay_when_nothing_can_be_broadcast(spark, awkward_dir, request, name):
+    expected = all_plans()[name](spark, awkward_dir).toArrow()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(all_plans()[name](spark, awkward_dir), expected)

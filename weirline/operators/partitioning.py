@@ -42,6 +42,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def split_by_hash(
+    rows: DataFrame, key_hash: Column, hashes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a ``key_hash`` of the stored table ``hashes``, and all the others.
+
+    No row is shuffled. If the hashes are too many to broadcast, every row counts as a candidate.
+    """
+    if not is_small(hashes):
+        return rows, rows.where(F.lit(False))
+    listed, matches = F.broadcast(hashes), key_hash == F.col("key_hash")
+    return rows.join(listed, matches, "left_semi"), rows.join(listed, matches, "left_anti")
+
+
 def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether one key has more rows than a single task should get.
 

@@ -6,21 +6,27 @@ from pyspark.sql import functions as F
 from weirline.analytics.response import EVENT_GAP, number_events, rain_bursts, total_events
 from weirline.analytics.series import merged_readings, usable_readings
 from weirline.functions.clock import HOUR, date_of, elapsed, interval, month_of, slot_of, slot_start
-from weirline.operators.partitioning import has_hot_key
+from weirline.operators.keys import first_per_key
+from weirline.operators.partitioning import deal, has_hot_key, split_by_hash
 from weirline.operators.pruning import day_ranges, in_any, near_in_time
-from weirline.schemas import DATE, MONTH, READING_KEY
+from weirline.schemas import DATE, MONTH, READING_KEY, STATION_DAY
 from weirline.sinks.history import History
+from weirline.storage.scratch import materialize, scratch_scope
 from weirline.storage.tables import VERSION, WITHDRAWN, KeyedTable, Table
 from weirline.streaming.views import RecomputedView, StreamView
 
 
 class HourlySummary(RecomputedView):
-    """Level and rain figures per station and clock hour."""
+    """Level and rain figures per station and clock hour.
+
+    A stored hour says whether it ``replaces`` an earlier row. Few do, so a read compares only
+    those and leaves the others where they lie.
+    """
 
     _KEY = ["hour_start", "station_name"]
     _SCHEMA = (
-        "station_name string, hour_start timestamp_ntz, n_readings bigint, "
-        "min_level_m double, max_level_m double, mean_level_m double, rain_mm double"
+        "station_name string, hour_start timestamp_ntz, n_readings bigint, min_level_m double, "
+        "max_level_m double, mean_level_m double, rain_mm double, replaces boolean"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -28,28 +34,58 @@ class HourlySummary(RecomputedView):
         self.facts = History(spark, f"{folder}/facts")
         self.results = KeyedTable(spark, f"{folder}/results", self._SCHEMA, self._KEY)
 
+    def read(self) -> DataFrame:
+        rows, key_hash = self.results.read(), F.xxhash64(*self._KEY)
+        replacing = rows.where(~F.col("replaces").eqNullSafe(False))
+        contested = materialize(replacing.select(key_hash.alias("key_hash")), "replaced-hours")
+        rows, others = split_by_hash(rows.drop("replaces", WITHDRAWN), key_hash, contested)
+        by_day = deal(rows.withColumn(DATE, date_of("hour_start")), STATION_DAY, rows.count())
+        latest = first_per_key(by_day, [*self._KEY, DATE], [F.desc(VERSION)])
+        return others.unionByName(latest.drop(DATE)).drop(VERSION)
+
+    @scratch_scope()
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        super()._write(batch, batch_id)
+
     def _facts_of(self, batch: DataFrame) -> DataFrame:
         """A pile of copies is merged on arrival, so that no later batch has to shuffle it."""
         return merged_readings(batch) if has_hot_key(batch, READING_KEY) else usable_readings(batch)
 
     def _recompute(self, new: DataFrame, batch_id: int) -> DataFrame:
         hour = slot_start(slot_of(F.col("observed_at"), HOUR), HOUR)
-        touched = new.withColumn("hour_start", hour).select(self._KEY).distinct()
-        rows = near_in_time(self.facts.read(), new).withColumn("hour_start", hour)
+        rows = new
+        if earlier := [version for version in self.facts.versions() if version != batch_id]:
+            rows = new.unionByName(self._sharing_days(self.facts.read(earlier), new))
         return (
-            rows.join(touched, self._KEY, "left_semi")
-            .groupBy(*self._KEY, "observed_at")
-            .agg(F.max("level_m").alias("level_m"), F.max("rain_mm").alias("rain_mm"))
-            .groupBy(self._KEY)
+            deal(rows.dropna(subset=READING_KEY), STATION_DAY, rows.count())
+            .groupBy(*STATION_DAY, "observed_at")
+            .agg(
+                F.max("level_m").alias("level_m"),
+                F.max("rain_mm").alias("rain_mm"),
+                F.bool_or(F.col(VERSION) == batch_id).alias("touched"),
+                F.bool_or(F.col(VERSION) != batch_id).alias("replaces"),
+            )
+            .groupBy(*STATION_DAY, hour.alias("hour_start"))
             .agg(
                 F.count("*").alias("n_readings"),
                 F.min("level_m").alias("min_level_m"),
                 F.max("level_m").alias("max_level_m"),
                 F.avg("level_m").alias("mean_level_m"),
                 F.sum("rain_mm").alias("rain_mm"),
+                F.bool_or("touched").alias("touched"),
+                F.bool_or("replaces").alias("replaces"),
             )
+            .where("touched")
         )
 
+    @staticmethod
+    def _sharing_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+        """At least the stored rows of the new rows' station-days. Only the days are shuffled."""
+        near, day_hash = near_in_time(stored, new), F.xxhash64(*STATION_DAY)
+        days = (rows.select(day_hash.alias("key_hash")).distinct() for rows in (near, new))
+        shared = materialize(DataFrame.join(*days, "key_hash", "left_semi"), "shared-days")
+        return split_by_hash(near, day_hash, shared)[0]
+
 
 class _WetView(RecomputedView):
     """A view that depends on wet readings only, which are a small part of the stream."""
