@@ -1,8 +1,11 @@
 """Large tables are shuffled few times, and into tasks whose size does not follow the table's."""
 
+import re
+
 import pytest
 
 from tests.support import assert_same_rows
+from weirline.operators import partitioning
 from weirline.plans.catalog import all_plans
 
 N_READINGS = 60_000
@@ -31,6 +34,20 @@ def no_automatic_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def first_shuffle(spark, monkeypatch, capsys):
+    """With tasks of 1,000 rows: a plan's tasks after its first shuffle, and the steps before it."""
+    monkeypatch.setattr(partitioning, "_PROBE_SHARE", 1.0)
+    monkeypatch.setattr(partitioning, "_TASK_ROWS", 1000)
+
+    def describe(name, data_dir):
+        all_plans()[name](spark, data_dir).explain()
+        exchange, _, before = capsys.readouterr().out.rpartition("Exchange")[2].partition("\n")
+        return int(re.search(r", (\d+)\), [A-Z]", exchange)[1]), before
+
+    return describe
+
+
 def rows_shuffled(spark, name, data_dir):
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
@@ -53,3 +70,7 @@ def test_results_stay_when_nothing_can_be_broadcast(spark, awkward_dir, request,
     expected = all_plans()[name](spark, awkward_dir).toArrow()
     request.getfixturevalue("as_if_large")
     assert_same_rows(all_plans()[name](spark, awkward_dir), expected)
+
+
+def test_blocks_go_to_more_tasks_as_readings_grow(steady_dir, first_shuffle):
+    assert first_shuffle("rain_level_lag", steady_dir)[0] >= N_READINGS / 1000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.clock import date_of, micros
 from weirline.functions.numbers import is_finite, known_rain, middle_of
-from weirline.operators.partitioning import has_hot_key, task_count
+from weirline.operators.partitioning import deal, has_hot_key, probe, task_count
 from weirline.operators.timeline import BY_BLOCK, in_blocks, peak
 from weirline.schemas import READING_KEY, STATION_DAY
 from weirline.storage.scratch import materialize_bucketed
@@ -53,9 +53,10 @@ def merged_in_blocks(readings: DataFrame, margin: timedelta = timedelta(0)) -> D
     """
     if readings.columns == _STORED_LEVELS and not margin:
         return readings
-    if has_hot_key(in_blocks(readings), ["block"]):
-        return in_blocks(merged_readings(readings), margin)
-    blocks = in_blocks(usable_readings(readings), margin)
+    hot, n_rows = probe(in_blocks(readings), ["block"])
+    if hot:
+        return deal(in_blocks(merged_readings(readings), margin), BY_BLOCK, n_rows)
+    blocks = deal(in_blocks(usable_readings(readings), margin), BY_BLOCK, n_rows)
     return merge_in_order(blocks, BY_BLOCK, "at_us")
 
 

@@ -60,7 +60,13 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
 
     The counts are estimated from a sample. They only choose between plans with the same result.
     """
-    return bool(_probe(rows, key)[0])
+    return bool(probe(rows, key)[0])
+
+
+def probe(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], float]:
+    """The hashes of the hot keys and the number of all rows, both estimated from a sample."""
+    sample = rows.select(*key).sample(_PROBE_SHARE, seed=0)
+    return _hot_keys(sample, key, F.count("*") / _PROBE_SHARE)
 
 
 def look_up(
@@ -99,7 +105,7 @@ def join_evenly(
     elif counted_by:
         hot, _ = _hot_keys(table, key, F.sum(counted_by))
     else:
-        hot, _ = _probe(rows, key)
+        hot, _ = probe(rows, key)
     if not hot:
         return rows.join(table, list(key), how)
     is_hot, n_salts = F.xxhash64(*key).isin(hot), shuffle_partitions(rows.sparkSession)
@@ -141,7 +147,7 @@ def gather(rows: DataFrame, key: Sequence[str], like: DataFrame | None = None) -
     If the key is costly to compute, ``like`` has the columns that it comes from, and is probed
     in its place.
     """
-    hot, n_rows = _probe(rows, key) if like is None else _probe(like, like.columns)
+    hot, n_rows = probe(rows, key) if like is None else probe(like, like.columns)
     return rows if hot else deal(rows, key, n_rows)
 
 
@@ -156,11 +162,6 @@ def for_each(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     return slotted.join(copies, "slot").drop("slot")
 
 
-def _probe(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], float]:
-    sample = rows.select(*key).sample(_PROBE_SHARE, seed=0)
-    return _hot_keys(sample, key, F.count("*") / _PROBE_SHARE)
-
-
 def _hot_keys(rows: DataFrame, key: Sequence[str], size: Column) -> tuple[list[int], float]:
     """The hashes of the keys whose aggregate ``size`` is too much for one task, and the total.
 
