@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 from weirline.operators import partitioning
 from weirline.plans.catalog import all_plans
 
@@ -57,6 +57,12 @@ def rows_shuffled(spark, name, data_dir):
     return sum(context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
 
 
+def assert_cells_are_grouped_in_bounded_tasks(first_shuffle, name, data_dir):
+    n_tasks, before = first_shuffle(name, data_dir)
+    assert n_tasks >= len(read_rows(data_dir, "series_rows")) / 1000
+    assert "Aggregate" not in before
+
+
 def test_all_level_checks_share_one_shuffle(spark, steady_dir, no_automatic_broadcast):
     assert rows_shuffled(spark, "publish_checked_levels", steady_dir) < 1.3 * N_READINGS
 
@@ -74,3 +80,7 @@ def test_results_stay_when_nothing_can_be_broadcast(spark, awkward_dir, request,
 
 def test_blocks_go_to_more_tasks_as_readings_grow(steady_dir, first_shuffle):
     assert first_shuffle("rain_level_lag", steady_dir)[0] >= N_READINGS / 1000
+
+
+def test_cells_are_typed_in_bounded_tasks(sample_dir, first_shuffle):
+    assert_cells_are_grouped_in_bounded_tasks(first_shuffle, "typed_series_rows", sample_dir)
