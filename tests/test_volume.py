@@ -84,3 +84,7 @@ def test_blocks_go_to_more_tasks_as_readings_grow(steady_dir, first_shuffle):
 
 def test_cells_are_typed_in_bounded_tasks(sample_dir, first_shuffle):
     assert_cells_are_grouped_in_bounded_tasks(first_shuffle, "typed_series_rows", sample_dir)
+
+
+def test_months_are_scored_from_days_that_are_shuffled_once(spark, steady_dir):
+    assert rows_shuffled(spark, "monthly_completeness", steady_dir) < 1.05 * N_READINGS

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from weirline.analytics.series import merged_in_blocks
 from weirline.functions.clock import date_of, elapsed, month_of
 from weirline.functions.numbers import is_finite, known_rain
+from weirline.operators.partitioning import gather
 from weirline.operators.timeline import along_block
-from weirline.schemas import READING_KEY
+from weirline.schemas import DATE, STATION_DAY
 
 
 def find_gaps(readings: DataFrame, min_gap_s: int = 3600, cadences: int = 2) -> DataFrame:
@@ -48,7 +49,8 @@ def score_months(readings: DataFrame) -> DataFrame:
     """Per station and month: rows, unusable rows, and the times, days and hours that remain."""
     usable = is_finite(F.col("level_m"))
     level = F.when(usable, F.col("level_m"))
-    times = readings.groupBy(READING_KEY).agg(
+    by_day = gather(readings.withColumn(DATE, date_of()), STATION_DAY)
+    times = by_day.groupBy(*STATION_DAY, "observed_at").agg(
         F.count("*").alias("n_rows"),
         F.count(level).alias("n_usable"),
         (F.min(level) != F.max(level)).alias("conflict"),
@@ -56,7 +58,7 @@ def score_months(readings: DataFrame) -> DataFrame:
     )
     counted = F.col("n_usable") > 0
     hour_bit = F.when(counted, F.call_function("shiftleft", F.lit(1), F.hour("observed_at")))
-    days = times.groupBy("station_name", date_of().alias("observed_date")).agg(
+    days = times.groupBy(STATION_DAY).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.col("n_rows") - F.col("n_usable")).alias("n_bad_level"),
         F.count_if(counted).alias("n_times"),
