@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import assert_same_rows, read_rows
 from weirline.operators import partitioning
+from weirline.operators.cleaning import valid_rows
 from weirline.plans.catalog import all_plans
+from weirline.sources.tables import Tables
 
 N_READINGS = 60_000
 
@@ -63,6 +65,12 @@ def assert_cells_are_grouped_in_bounded_tasks(first_shuffle, name, data_dir):
     assert "Aggregate" not in before
 
 
+def assert_valid_cells_are_grouped_in_bounded_tasks(spark, first_shuffle, name, data_dir):
+    n_tasks, before = first_shuffle(name, data_dir)
+    assert n_tasks >= valid_rows(Tables(spark, data_dir).series_rows).count() / 1000
+    assert "Aggregate" not in before
+
+
 def test_all_level_checks_share_one_shuffle(spark, steady_dir, no_automatic_broadcast):
     assert rows_shuffled(spark, "publish_checked_levels", steady_dir) < 1.3 * N_READINGS
 
@@ -88,3 +96,8 @@ def test_cells_are_typed_in_bounded_tasks(sample_dir, first_shuffle):
 
 def test_months_are_scored_from_days_that_are_shuffled_once(spark, steady_dir):
     assert rows_shuffled(spark, "monthly_completeness", steady_dir) < 1.05 * N_READINGS
+
+
+def test_lost_rain_is_found_in_bounded_tasks(spark, sample_dir, first_shuffle):
+    name = "lost_rain"
+    assert_valid_cells_are_grouped_in_bounded_tasks(spark, first_shuffle, name, sample_dir)

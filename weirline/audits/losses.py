@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.functions.cells import looks_like_time
 from weirline.operators.cleaning import valid_rows, with_verdict
 from weirline.operators.pairing import PAIR_KEY
+from weirline.operators.partitioning import gather
 from weirline.operators.readings import readings_from_cells
 from weirline.schemas import CELLS, LEVEL, METRICS, PAGE, RAIN, SERIES_ROWS, UNIT
 from weirline.storage.scratch import materialize, scratch_scope
@@ -62,16 +64,15 @@ def measure_lost_rain(rows: DataFrame) -> DataFrame:
     is_rain = (F.col("metric") == RAIN) & (F.col("measure") >= 0)
     rain_row_no = F.when(is_rain, F.col("row_no"))
     has_rain = F.col("amount").isNotNull()
+    printed = rows.where(looks_like_time(F.col("ts_text"))).select("station_id", "ts_text")
     observations = (
-        valid_rows(rows)
+        gather(valid_rows(rows), ["station_id", "observed_at"], like=printed)
         .groupBy("station_id", "observed_at", "run_id", "ts_text")
         .agg(
             F.bool_or(is_level).alias("has_level"),
             F.min(rain_row_no).alias("row_no"),
             F.min_by("measure", rain_row_no).alias("amount"),
         )
-        # One shuffle serves both steps below; a time has a row per run and spelling by now.
-        .repartition("station_id", "observed_at")
         .groupBy("station_id", "observed_at", "run_id")
         .agg(
             F.bool_or(has_rain & F.col("has_level")).alias("by_text"),
