@@ -101,3 +101,8 @@ def test_months_are_scored_from_days_that_are_shuffled_once(spark, steady_dir):
 def test_lost_rain_is_found_in_bounded_tasks(spark, sample_dir, first_shuffle):
     name = "lost_rain"
     assert_valid_cells_are_grouped_in_bounded_tasks(spark, first_shuffle, name, sample_dir)
+
+
+def test_binding_columns_shuffles_pages_and_not_their_rows(spark, sample_dir):
+    n_pages = len(read_rows(sample_dir, "raw_pages"))
+    assert rows_shuffled(spark, "bind_columns", sample_dir) < 3 * n_pages

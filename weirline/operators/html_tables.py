@@ -1,6 +1,6 @@
 """Turn a table of HTML pages into a table of rows.
 
-Pages are parsed where they are read, so the bulky HTML of a large input is never shuffled. A page
+Pages are parsed in the task that holds them, so collection never shuffles the bulky HTML. A page
 that landed many times is parsed once per task. Spark cannot push filters or column pruning through
 these steps: select what is needed first.
 """
@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirline.functions.markup import PageTable, first_table
-from weirline.operators.partitioning import spread
+from weirline.operators.partitioning import has_hot_key, spread
 from weirline.schemas import CELLS, PAGE
-from weirline.session import ship_with_tasks
+from weirline.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -67,8 +67,16 @@ def table_rows(
 
 
 def distinct_table_rows(pages: DataFrame, width: int | None = None) -> DataFrame:
-    """The data rows of every landed page (of that ``width``), however often the page landed."""
-    return table_rows(pages_with_html(pages), width).select(*PAGE, "row_no", "cells").distinct()
+    """The data rows of every landed page (of that ``width``), however often the page landed.
+
+    A page's copies are sent to one task, which parses only the first. So the rows, which are far
+    more than the pages, are never held or shuffled. A pile of copies shrinks where it is read.
+    """
+    spark, landed = pages.sparkSession, pages_with_html(pages)
+    if has_hot_key(pages, PAGE):
+        landed = landed.dropDuplicates(PAGE)
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return table_rows(landed.repartition(n_tasks, *PAGE), width).select(*PAGE, "row_no", "cells")
 
 
 def table_layouts(pages: DataFrame) -> DataFrame:
