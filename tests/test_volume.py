@@ -106,3 +106,8 @@ def test_lost_rain_is_found_in_bounded_tasks(spark, sample_dir, first_shuffle):
 def test_binding_columns_shuffles_pages_and_not_their_rows(spark, sample_dir):
     n_pages = len(read_rows(sample_dir, "raw_pages"))
     assert rows_shuffled(spark, "bind_columns", sample_dir) < 3 * n_pages
+
+
+def test_complete_rows_lose_their_copies_in_bounded_tasks(spark, sample_dir, first_shuffle):
+    name = "drop_incomplete"
+    assert_valid_cells_are_grouped_in_bounded_tasks(spark, first_shuffle, name, sample_dir)

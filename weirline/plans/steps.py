@@ -56,7 +56,7 @@ def bind_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows in which no cell is missing."""
-    return cleaning.drop_incomplete(Tables(spark, data_dir).series_rows).distinct()
+    return cleaning.distinct_rows(cleaning.drop_incomplete(Tables(spark, data_dir).series_rows))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def parse_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows that have a valid time."""
     rows = cleaning.drop_bad_timestamps(Tables(spark, data_dir).series_rows)
-    return rows.select(*_ROW, "observed_at").distinct()
+    return cleaning.distinct_rows(rows.select(*_ROW, "observed_at"))
 
 
 def typed_series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows of registered stations, with the registry's name."""
     tables = Tables(spark, data_dir)
-    rows = tables.series_rows.select(_ROW).distinct()
+    rows = cleaning.distinct_rows(tables.series_rows.select(_ROW))
     return pairing.label_station(rows, tables.stations).select(*_ROW, "station_name")
 
 
