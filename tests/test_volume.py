@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, bag, frame, page, read_rows
 from weirline.operators import partitioning
 from weirline.operators.cleaning import valid_rows
+from weirline.operators.html_tables import distinct_table_rows
 from weirline.plans.catalog import all_plans
+from weirline.schemas import DAMAGED_PAGES
 from weirline.sources.tables import Tables
 
 N_READINGS = 60_000
@@ -111,3 +113,14 @@ def test_binding_columns_shuffles_pages_and_not_their_rows(spark, sample_dir):
 def test_complete_rows_lose_their_copies_in_bounded_tasks(spark, sample_dir, first_shuffle):
     name = "drop_incomplete"
     assert_valid_cells_are_grouped_in_bounded_tasks(spark, first_shuffle, name, sample_dir)
+
+
+def test_copies_of_a_page_in_many_tasks_give_its_rows_once(spark, as_if_large):
+    pages = [(1, "piled", "nivel", page(("a",), ("a",)))] * 50 + [(1, "b", "nivel", page())] * 2
+    rows = distinct_table_rows(frame(spark, pages, DAMAGED_PAGES).repartition(7))
+    assert bag(rows, "station_id", "row_no") == bag([("piled", 0), ("piled", 1)])
+
+
+def test_table_rows_are_not_shuffled(spark, sample_dir):
+    n_pages = len(read_rows(sample_dir, "raw_pages"))
+    assert rows_shuffled(spark, "html_table_rows", sample_dir) < 3 * n_pages
