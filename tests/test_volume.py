@@ -124,3 +124,8 @@ def test_copies_of_a_page_in_many_tasks_give_its_rows_once(spark, as_if_large):
 def test_table_rows_are_not_shuffled(spark, sample_dir):
     n_pages = len(read_rows(sample_dir, "raw_pages"))
     assert rows_shuffled(spark, "html_table_rows", sample_dir) < 3 * n_pages
+
+
+def test_values_are_versioned_in_bounded_tasks(spark, sample_dir, first_shuffle):
+    name = "value_revisions"
+    assert_valid_cells_are_grouped_in_bounded_tasks(spark, first_shuffle, name, sample_dir)

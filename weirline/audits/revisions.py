@@ -7,8 +7,10 @@ Windows here run over the runs of one observation or feed, which the schedule bo
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirline.functions.cells import looks_like_time
 from weirline.functions.clock import date_of, elapsed, midnight
 from weirline.operators.cleaning import valid_rows
+from weirline.operators.partitioning import gather
 from weirline.schemas import FEED, PAGE
 from weirline.sources.requests import collection_windows
 from weirline.storage.scratch import materialize
@@ -18,7 +20,9 @@ _OBSERVATION = [*FEED, "observed_at"]
 
 def values_by_run(rows: DataFrame) -> DataFrame:
     """Each observation's ``measure`` in each run that holds it: the one printed first."""
-    observations = valid_rows(rows).groupBy(*_OBSERVATION, "run_id")
+    printed = rows.where(looks_like_time(F.col("ts_text"))).select(*FEED, "ts_text")
+    gathered = gather(valid_rows(rows), _OBSERVATION, like=printed)
+    observations = gathered.groupBy(*_OBSERVATION, "run_id")
     return observations.agg(F.min_by("measure", "row_no").alias("measure"))
 
 
