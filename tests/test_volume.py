@@ -129,3 +129,8 @@ def test_table_rows_are_not_shuffled(spark, sample_dir):
 def test_values_are_versioned_in_bounded_tasks(spark, sample_dir, first_shuffle):
     name = "value_revisions"
     assert_valid_cells_are_grouped_in_bounded_tasks(spark, first_shuffle, name, sample_dir)
+
+
+def test_quarantine_shuffles_the_cells_twice(spark, sample_dir, no_automatic_broadcast):
+    n_cells = len(read_rows(sample_dir, "series_rows"))
+    assert rows_shuffled(spark, "quarantine_rows", sample_dir) < 2.2 * n_cells

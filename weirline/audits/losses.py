@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirline.functions.cells import looks_like_time
 from weirline.operators.cleaning import valid_rows, with_verdict
 from weirline.operators.pairing import PAIR_KEY
-from weirline.operators.partitioning import gather
+from weirline.operators.partitioning import broadcast_if_small, gather
 from weirline.operators.readings import readings_from_cells
 from weirline.schemas import CELLS, LEVEL, METRICS, PAGE, RAIN, SERIES_ROWS, UNIT
 from weirline.storage.scratch import materialize, scratch_scope
@@ -24,10 +24,11 @@ def quarantine(rows: DataFrame, stations: DataFrame, path: str) -> DataFrame:
 def rejected_rows(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Every landed row that contributes to no reading, with the first ``reason`` that applies."""
     metric, verdict = F.col("metric"), F.col("verdict")
+    pairable = with_verdict(rows).where(metric.isin(*METRICS) & verdict.isin("ok", "bad_number"))
+    printed = rows.where(looks_like_time(F.col("ts_text"))).select(PAIR_KEY)
     # Only the times at which something is wrong are kept, so the joins below have a small side.
     troubled = materialize(
-        with_verdict(rows)
-        .where(metric.isin(*METRICS) & verdict.isin("ok", "bad_number"))
+        gather(pairable, PAIR_KEY, like=printed)
         .groupBy(PAIR_KEY)
         .agg(
             F.bool_and(metric == RAIN).alias("unmatched"),
@@ -44,12 +45,12 @@ def rejected_rows(rows: DataFrame, stations: DataFrame) -> DataFrame:
         .when(verdict == "bad_number", verdict)
         .when(F.col("failed"), "unit_failed")
     )
-    # Copies go first, inside each task, so that no join meets a pile of them.
+    # Copies go first, so that no join meets a pile of them. Their shuffle serves the first join.
     return (
-        with_verdict(rows.distinct())
-        .join(stations, "station_id", "left")
-        .join(materialize(failed.distinct(), "failed-units"), UNIT, "left")
+        with_verdict(gather(rows, PAIR_KEY).distinct())
         .join(troubled.where("unmatched"), PAIR_KEY, "left")
+        .join(broadcast_if_small(stations), "station_id", "left")
+        .join(broadcast_if_small(materialize(failed.distinct(), "failed-units")), UNIT, "left")
         .select(*PAGE, "row_no", *CELLS, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
