@@ -9,8 +9,9 @@ from weirline.operators import partitioning
 from weirline.operators.cleaning import valid_rows
 from weirline.operators.html_tables import distinct_table_rows
 from weirline.plans.catalog import all_plans
-from weirline.schemas import DAMAGED_PAGES
+from weirline.schemas import DAMAGED_PAGES, HTTP_EXCHANGES
 from weirline.sources.tables import Tables
+from weirline.sources.transports import RecordedExchanges
 
 N_READINGS = 60_000
 
@@ -134,3 +135,12 @@ def test_values_are_versioned_in_bounded_tasks(spark, sample_dir, first_shuffle)
 def test_quarantine_shuffles_the_cells_twice(spark, sample_dir, no_automatic_broadcast):
     n_cells = len(read_rows(sample_dir, "series_rows"))
     assert rows_shuffled(spark, "quarantine_rows", sample_dir) < 2.2 * n_cells
+
+
+def test_only_the_answers_asked_for_are_shuffled(spark, capsys):
+    answers = [(f"u{no}", False, 0, 200, None, None, None, b"x", None) for no in range(50)]
+    transport = RecordedExchanges(frame(spark, answers, HTTP_EXCHANGES))
+    answered = transport(frame(spark, [("u7",), ("unknown",)], "url string"), 1)
+    answered.explain()
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+    assert bag(answered, "url", "http_status") == bag([("u7", 200), ("unknown", 404)])

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirline import __version__
+from weirline.operators.partitioning import split_by_hash
 from weirline.session import ship_with_tasks
 from weirline.sources.web import MAX_REDIRECTS, REDIRECT_STATUSES, Client, decompress, redirect
 from weirline.storage.scratch import materialize
@@ -76,7 +77,11 @@ class RecordedExchanges:
         """Follow each request to its last answer. An unknown URL answers 404."""
         answers = self.exchanges.fillna({"needs_login": False, "delay_ms": 0})
         answers = answers.withColumnRenamed("url", "at")
-        ended = self._redirected(requests, answers).join(answers.hint("merge"), "at", "left")
+        reached = materialize(self._redirected(requests, answers), "reached")
+        # Most of a capture is not asked for, and its bodies are the bulk of it.
+        urls = materialize(reached.select(F.xxhash64("at").alias("key_hash")).distinct(), "urls")
+        asked_for, _ = split_by_hash(answers, F.xxhash64("at"), urls)
+        ended = reached.join(asked_for.hint("merge"), "at", "left")
         refused = F.col("needs_login") & ~F.col("has_login")
         waited_ms = F.col("waited") + F.zeroifnull("delay_ms")
         error = (
@@ -102,7 +107,8 @@ class RecordedExchanges:
         hops = answers.where(moved & F.col("transport_error").isNull()).select(
             F.col("at").alias("origin"), "needs_login", "delay_ms", onward.alias("onward")
         )
-        hops, hopped = materialize(hops, "redirects"), F.col("origin").isNotNull()
+        # URLs compress so well that Spark would hand every task all redirects.
+        hops, hopped = materialize(hops, "redirects").hint("merge"), F.col("origin").isNotNull()
         progress = {
             "at": F.when(hopped, F.col("onward.url")).otherwise(F.col("at")),
             "has_login": F.col("has_login") & (~hopped | F.col("onward.same_origin")),
