@@ -144,3 +144,7 @@ def test_only_the_answers_asked_for_are_shuffled(spark, capsys):
     answered.explain()
     assert re.search(r"BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
     assert bag(answered, "url", "http_status") == bag([("u7", 200), ("unknown", 404)])
+
+
+def test_days_go_to_more_tasks_as_readings_grow(steady_dir, first_shuffle):
+    assert first_shuffle("daily_summary", steady_dir)[0] >= N_READINGS / 1000

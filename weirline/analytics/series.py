@@ -41,9 +41,11 @@ def merged_readings(readings: DataFrame) -> DataFrame:
 def merged_by_day(readings: DataFrame) -> DataFrame:
     """The merged readings, ready to be grouped ``BY_DAY``."""
     day = {"observed_date": date_of(), "day_hash": F.xxhash64("station_name", date_of())}
-    if has_hot_key(readings.withColumns(day), ["day_hash"]):
+    hot, n_rows = probe(readings.withColumns(day), ["day_hash"])
+    if hot:
         return merged_readings(readings).withColumns(day)
-    return merge_in_order(usable_readings(readings).withColumns(day), BY_DAY, "observed_at")
+    days = deal(usable_readings(readings).withColumns(day), BY_DAY, n_rows)
+    return merge_in_order(days, BY_DAY, "observed_at")
 
 
 def merged_in_blocks(readings: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
