@@ -96,6 +96,7 @@ def ingest_folder(folder: str, runs: DataFrame, stations: DataFrame, path: str)
     The table is keyed by unit, so ingesting a folder again doubles nothing.
     """
     spark = stations.sparkSession
-    harvest = harvest_pages(read_saved_pages(spark, folder, run_ids(runs)), stations)
+    pages = read_saved_pages(spark, folder, run_ids(runs))
+    harvest = harvest_pages(pages, stations, in_place=True)
     KeyedTable(spark, path, _UNIT_READINGS, UNIT).upsert(harvest.readings)
     return harvest.report(planned_units(runs, stations))

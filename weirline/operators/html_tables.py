@@ -1,8 +1,7 @@
 """Turn a table of HTML pages into a table of rows.
 
-Pages are parsed in the task that holds them, so collection never shuffles the bulky HTML. A page
-that landed many times is parsed once per task. Spark cannot push filters or column pruning through
-these steps: select what is needed first.
+Pages are parsed in the task that holds them, and one that landed many times is parsed once per
+task. Spark cannot push filters or column pruning through these steps: select what is needed first.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirline.functions.markup import PageTable, first_table
-from weirline.operators.partitioning import has_hot_key, spread
+from weirline.operators.partitioning import has_hot_key, probe, spread, task_count
 from weirline.schemas import CELLS, PAGE
 from weirline.session import ship_with_tasks, shuffle_partitions
 
@@ -35,6 +34,8 @@ _CHUNK = pa.schema(
 _LAYOUT = pa.schema({"n_cols": pa.int32(), "header_text": pa.string()})
 # Results are handed on once they hold about this many cells.
 _CELLS_AT_ONCE = 1 << 16
+# In sizing tasks, a page weighs as much as this many rows.
+_ROWS_PER_PAGE = 80
 
 # Makes records of a page's table, each with its number of cells.
 _Describe = Callable[[PageTable | None], Iterator[tuple[int, tuple]]]
@@ -66,6 +67,24 @@ def table_rows(
     )
 
 
+def table_rows_once(pages: DataFrame, width: int | None = None, outer: bool = False) -> DataFrame:
+    """The :func:`table_rows` of every page, once however often it landed.
+
+    Pages are dealt out first, since the splits of well-compressed files share the work unevenly.
+    A page's copies reach one task, which parses only the first. So the rows, which are far more
+    than the pages, are never held or shuffled. A pile of copies shrinks where it is read.
+    """
+    piles, n_pages = probe(pages, PAGE)
+    is_piled = F.xxhash64(*PAGE).isin(piles)
+    n_tasks = task_count(pages.sparkSession, n_pages * _ROWS_PER_PAGE)
+    rows = table_rows(pages.where(~is_piled).repartition(n_tasks, *PAGE), width, outer=outer)
+    if not piles:
+        return rows
+    # Dropping these copies before parsing would sort their HTML.
+    piled = table_rows(pages.where(is_piled), width, outer=outer)
+    return rows.unionByName(piled.dropDuplicates([*PAGE, "row_no"]))
+
+
 def distinct_table_rows(pages: DataFrame, width: int | None = None) -> DataFrame:
     """The data rows of every landed page (of that ``width``), however often the page landed.
 

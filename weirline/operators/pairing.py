@@ -8,6 +8,7 @@ from weirline.operators.cleaning import drop_bad_timestamps, drop_incomplete, wi
 from weirline.operators.keys import first_per_key
 from weirline.operators.partitioning import gather
 from weirline.schemas import LEVEL, PUBLISHED_NAMES, RAIN, READING_COLUMNS, UNIT
+from weirline.storage.scratch import materialize
 
 PAIR_KEY = [*UNIT, "ts_text"]
 JOIN_KEY = ["pair_hash", *PAIR_KEY]
@@ -24,16 +25,18 @@ def align_series(
     With ``first_rain``, a level row meets only the first rain row of its time, so repeated times
     do not multiply. ``n_pairs`` and ``bad_number`` still cover all the pairs that a row stands for.
     """
-    typed = with_measure(drop_incomplete(gather_pairs(rows)), decimal_comma)
-    rain = _rain(typed.where(looks_like_time(F.col("ts_text")))).withColumns(
-        {"n_pairs": F.lit(1), "bad_rain": F.col("rain_mm").isNull()}
-    )
-    pairs = _onto_level(drop_bad_timestamps(typed), _first_per_time(rain) if first_rain else rain)
-    return (
-        pairs.fillna({"n_pairs": 1, "bad_rain": False})
-        .withColumn("bad_number", F.col("level_m").isNull() | F.col("bad_rain"))
-        .drop("pair_hash", "ts_text", "bad_rain")
-    )
+    return _align(gather_pairs(rows), decimal_comma, first_rain, has_copies=True)
+
+
+def stored_pairs(
+    rows: DataFrame, decimal_comma: bool = False, first_rain: bool = False, has_copies: bool = True
+) -> DataFrame:
+    """The rows of :func:`align_series` in a scratch table.
+
+    A caller who knows that no row landed twice saves the search for that by ``has_copies=False``.
+    """
+    pairs = _align(gather_pairs(rows), decimal_comma, first_rain, has_copies)
+    return materialize(pairs, "pairs")
 
 
 def with_pair_hash(rows: DataFrame) -> DataFrame:
@@ -67,14 +70,33 @@ def project_readings(readings: DataFrame, published_names: bool = False) -> Data
     return projected.withColumnsRenamed(PUBLISHED_NAMES) if published_names else projected
 
 
-def _onto_level(typed: DataFrame, rain: DataFrame) -> DataFrame:
-    level = _side(typed, LEVEL, "level_row_no", "level_m", "observed_at")
+def _align(
+    gathered: DataFrame, decimal_comma: bool, first_rain: bool, has_copies: bool
+) -> DataFrame:
+    typed = with_measure(drop_incomplete(gathered), decimal_comma)
+    # Of the first rain per text, a placeholder has one row, and that meets no level.
+    timed = typed if first_rain else typed.where(looks_like_time(F.col("ts_text")))
+    rain = _rain(timed, has_copies).withColumns(
+        {"n_pairs": F.lit(1), "bad_rain": F.col("rain_mm").isNull()}
+    )
+    if first_rain:
+        rain = _first_per_time(rain)
+    return (
+        _onto_level(drop_bad_timestamps(typed), rain, has_copies)
+        .fillna({"n_pairs": 1, "bad_rain": False})
+        .withColumn("bad_number", F.col("level_m").isNull() | F.col("bad_rain"))
+        .drop("pair_hash", "ts_text", "bad_rain")
+    )
+
+
+def _onto_level(typed: DataFrame, rain: DataFrame, has_copies: bool = True) -> DataFrame:
+    level = _side(typed, has_copies, LEVEL, "level_row_no", "level_m", "observed_at")
     # Both sides grow alike, however small their well-compressed files look to the planner.
     return level.join(rain.hint("merge"), JOIN_KEY, "left")
 
 
-def _rain(typed: DataFrame) -> DataFrame:
-    return _side(typed, RAIN, "rain_row_no", "rain_mm")
+def _rain(typed: DataFrame, has_copies: bool = True) -> DataFrame:
+    return _side(typed, has_copies, RAIN, "rain_row_no", "rain_mm")
 
 
 def _first_per_time(rain: DataFrame) -> DataFrame:
@@ -86,8 +108,12 @@ def _first_per_time(rain: DataFrame) -> DataFrame:
     )
 
 
-def _side(typed: DataFrame, metric: str, row_no: str, measure: str, *more: str) -> DataFrame:
-    rows = first_per_key(typed.where(F.col("metric") == metric), [*JOIN_KEY, "row_no"], ["row_no"])
+def _side(
+    typed: DataFrame, has_copies: bool, metric: str, row_no: str, measure: str, *more: str
+) -> DataFrame:
+    rows = typed.where(F.col("metric") == metric)
+    if has_copies:
+        rows = first_per_key(rows, [*JOIN_KEY, "row_no"], ["row_no"])
     return rows.select(
         *JOIN_KEY, *more, F.col("row_no").alias(row_no), F.col("measure").alias(measure)
     )

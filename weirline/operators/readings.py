@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.operators.html_tables import bind_columns, table_rows
-from weirline.operators.pairing import align_series, label_station
+from weirline.operators.html_tables import bind_columns, table_rows, table_rows_once
+from weirline.operators.pairing import label_station, stored_pairs
 from weirline.operators.partitioning import is_small, spread
 from weirline.operators.units import (
     delivery_status,
@@ -49,18 +49,23 @@ def readings_from_cells(
     A job that keeps one reading per time, or only the statuses, should ask for ``first_rain``. It
     then gets one reading per level row, while statuses and counts stay those of all pairs.
     """
-    pairs = materialize(align_series(rows, decimal_comma, first_rain), "pairs")
+    pairs = stored_pairs(rows, decimal_comma, first_rain)
     return _accepted(pairs, materialize(label_station(pair_statuses(pairs), stations), "units"))
 
 
-def harvest_pages(pages: DataFrame, stations: DataFrame, first_rain: bool = False) -> Harvest:
+def harvest_pages(
+    pages: DataFrame, stations: DataFrame, first_rain: bool = False, in_place: bool = False
+) -> Harvest:
     """Parse landed pages into readings, under the rules of :func:`readings_from_cells`.
 
     A unit also needs both of its pages, each with a table of three columns. A table without
     rows is fine; it is how a station without a rain gauge answers.
+
+    Pages are probed and dealt out to tasks of even size. Those that are costly to read twice and
+    evenly spread already are better parsed ``in_place``.
     """
-    rows = materialize(_page_rows(pages, stations), "page-rows")
-    pairs = materialize(align_series(rows, first_rain=first_rain), "pairs")
+    rows = materialize(_page_rows(pages, stations, in_place), "page-rows")
+    pairs = stored_pairs(rows, first_rain=first_rain, has_copies=in_place)
     one_per_page = rows.where(F.col("row_no").isNull() | (F.col("row_no") == 0))
     units = materialize(label_station(unit_outcomes(one_per_page, pairs), stations), "units")
     return Harvest(_accepted(pairs, units), units.drop(*_LABELS))
@@ -71,15 +76,16 @@ def _accepted(pairs: DataFrame, units: DataFrame) -> DataFrame:
     return isolate_failures(pairs.drop("bad_number", "n_pairs"), units, *_LABELS)
 
 
-def _page_rows(pages: DataFrame, stations: DataFrame) -> DataFrame:
+def _page_rows(pages: DataFrame, stations: DataFrame, in_place: bool = False) -> DataFrame:
     """The cells of each page beside its status. A page without rows keeps one row of nulls."""
     delivered = pages.where(F.col("metric").isin(*METRICS)).select(
         *PAGE,
         delivery_status().alias("status"),
         F.when(is_delivered(), F.col("html")).alias("html"),
     )
-    delivered = spread(delivered)
-    # A registry too large to broadcast is applied after parsing, so as not to shuffle the HTML.
+    if in_place:
+        delivered = spread(delivered)
+    # A registry too large to broadcast is applied after parsing, so as not to sort the HTML.
     if is_small(stations):
         delivered = delivered.join(F.broadcast(stations), "station_id", "left_semi")
     status = (
@@ -88,5 +94,6 @@ def _page_rows(pages: DataFrame, stations: DataFrame) -> DataFrame:
         .when(F.col("n_cols").isNull(), "bad_width")
         .otherwise("ok")
     )
-    rows = table_rows(delivered, width=len(CELLS), outer=True)
+    parse = table_rows if in_place else table_rows_once
+    rows = parse(delivered, width=len(CELLS), outer=True)
     return bind_columns(rows.select(*PAGE, status.alias("status"), "row_no", "cells"))
