@@ -189,3 +189,21 @@ def test_saved_pages_read_back_under_any_id(spark, tmp_path):
     (tmp_path / "saved pages" / "notes.html").write_text("not a page")
     assert bag(read_saved_pages(spark, folder)) == bag(pages)
     assert len(read_saved_pages(spark, folder, runs=[-7, 99]).inputFiles()) == len(pages)
+
+
+def test_many_saved_pages_are_listed_and_read_by_tasks(spark, tmp_path):
+    ids = [*map(str, range(1100)), "_x", ".", "../up", "a b+c%20&tipo=", "é:*?[", ""]
+    pages = [(7, id_, "nivel", 200, f"<p>ã\r\n{id_}", None) for id_ in ids]
+    pages.append((7, "large", "chuva", 200, "x" * 5_000_000, None))
+    empty, other_run = (7, "empty", "nivel", 200, "", None), (8, "a", "nivel", 200, "x", None)
+    folder = tmp_path / "saved pages"
+    save_pages(frame(spark, [*pages, empty, other_run], schemas.RAW_PAGES), str(folder))
+    (folder / "7" / "notes.html").write_text("not a page")
+    for parent in ("_hidden", ".hidden", "nested"):
+        (folder / "7" / parent / "9").mkdir(parents=True)
+        (folder / "7" / parent / "9" / f"id={parent}&tipo=nivel.html").write_text("y")
+    pages.append((9, "nested", "nivel", 200, "y", None))
+    read = read_saved_pages(spark, str(folder), runs=[7, 99])
+    assert not read.inputFiles()
+    assert bag(read) == bag(pages)
+    assert bag(read_saved_pages(spark, str(folder))) == bag([*pages, other_run])

@@ -3,8 +3,10 @@
 Station and metric are percent-encoded, so any id makes one harmless file name.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched, islice
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
@@ -15,13 +17,16 @@ from pyspark.sql import functions as F
 
 from weirline.operators.partitioning import spread
 from weirline.schemas import PAGE
-from weirline.session import ship_with_tasks
+from weirline.session import ship_with_tasks, shuffle_partitions
 from weirline.storage.folders import Folder
 
 ship_with_tasks(__name__)
 
 _PATH = r"/(-?\d+)/id=([^/&]*)&tipo=([^/&]*)\.html\z"
 _SPLITS_PER_TASK = 64
+_FEW_FILES = 1000
+_PATHS_AT_ONCE = 10_000
+_BYTES_AT_ONCE = 4 << 20
 
 
 def save_pages(pages: DataFrame, folder: str) -> None:
@@ -40,15 +45,24 @@ def read_saved_pages(
 ) -> DataFrame:
     """Read saved pages as landed pages, listing only the folders of ``runs`` if those are given.
 
-    Empty files and other files are skipped.
+    Empty files and other files are skipped. Spark's file reader keeps an entry for every file on
+    the driver, so a mounted folder with many files is listed and read by tasks instead.
     """
-    paths = [folder]
+    source, parts = Folder(spark, folder), [""]
     if runs is not None:
-        saved = set(map(str, runs)).intersection(Folder(spark, folder).names())
-        paths = [f"{folder}/{run}" for run in sorted(saved)]
+        parts = [f"/{run}" for run in sorted(set(map(str, runs)).intersection(source.names()))]
+    mounted = _mounted_paths(source, parts)
+    if any(islice(_html_files(mounted), _FEW_FILES, None)):
+        return _as_pages(_load_in_tasks(spark, mounted))
     files = spark.read.format("binaryFile").load(
-        paths, recursiveFileLookup=True, pathGlobFilter="*.html"
+        [f"{folder}{part}" for part in parts], recursiveFileLookup=True, pathGlobFilter="*.html"
     )
+    # Spark packs only a few dozen small files into a task, too few to pay for starting one.
+    tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
+    return _as_pages(files).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def _as_pages(files: DataFrame) -> DataFrame:
     run, station, metric = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
     pages = files.select(
         run.try_cast("bigint").alias("run_id"),
@@ -58,9 +72,58 @@ def read_saved_pages(
         F.col("content").cast("string").alias("html"),
         F.lit(None).cast("string").alias("fetch_error"),
     )
-    # Spark packs only a few dozen small files into a task, too few to pay for starting one.
-    tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
-    return pages.dropna(subset=PAGE).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return pages.dropna(subset=PAGE)
+
+
+def _mounted_paths(folder: Folder, parts: list[str]) -> list[bytes]:
+    """Where the operating system finds these parts of a folder; nowhere if it is in a store."""
+    if not folder.exists() or urlsplit(uri := folder.uri).scheme != "file":
+        return []
+    return [f"{uri.removeprefix('file:')}{part}".encode() for part in parts]
+
+
+def _load_in_tasks(spark: SparkSession, folders: list[bytes]) -> DataFrame:
+    """The ``path`` and ``content`` of the folders' files. Only the paths are shuffled."""
+    context = spark.sparkContext
+    roots = context.parallelize([(folder,) for folder in folders], len(folders))
+    paths = spark.createDataFrame(roots, "path binary").mapInArrow(_list_files, "path binary")
+    n_tasks = max(shuffle_partitions(spark), context.defaultParallelism)
+    return paths.repartition(n_tasks, "path").mapInArrow(_read_files, "path binary, content binary")
+
+
+def _html_files(folders: Iterable[bytes]) -> Iterator[bytes]:
+    """The HTML files at any depth, without what Spark's readers take for hidden or unfinished."""
+    for folder in filter(os.path.isdir, folders):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                name = entry.name
+                hidden = name.startswith(b".") or (name.startswith(b"_") and b"=" not in name)
+                if hidden or name.endswith(b"._COPYING_"):
+                    continue
+                if entry.is_dir():
+                    yield from _html_files([entry.path])
+                elif name.endswith(b".html") and entry.is_file():
+                    yield entry.path
+
+
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for paths in batched(_html_files(batch["path"].to_pylist()), _PATHS_AT_ONCE):
+            yield pa.record_batch({"path": paths})
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files, n_bytes = [], 0
+        for path in batch["path"].to_pylist():
+            with open(path, "rb", buffering=0) as file:
+                if content := file.read():
+                    files.append({"path": path, "content": content})
+            if (n_bytes := n_bytes + len(content)) >= _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(files)
+                files, n_bytes = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
