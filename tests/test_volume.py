@@ -1,6 +1,7 @@
 """Large tables are shuffled few times, and into tasks whose size does not follow the table's."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -148,3 +149,17 @@ def test_only_the_answers_asked_for_are_shuffled(spark, capsys):
 
 def test_days_go_to_more_tasks_as_readings_grow(steady_dir, first_shuffle):
     assert first_shuffle("daily_summary", steady_dir)[0] >= N_READINGS / 1000
+
+
+@pytest.mark.parametrize("n_copies", [1, 50])
+def test_html_is_neither_sorted_nor_buffered(spark, as_if_large, capsys, request, n_copies):
+    setting = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    spark.conf.set(setting, "600")
+    pages = [(1, name, "nivel", page((name,))) for name in "a" * n_copies + "b"]
+    rows = distinct_table_rows(frame(spark, pages, DAMAGED_PAGES))
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) <= 200
+    assert "first(html" not in plan
+    assert bag(rows, "row_no", "cells") == bag([(0, ["a", "", ""]), (0, ["b", "", ""])])

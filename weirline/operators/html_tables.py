@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirline.functions.markup import PageTable, first_table
-from weirline.operators.partitioning import has_hot_key, probe, spread, task_count
+from weirline.operators.partitioning import probe, spread, task_count
 from weirline.schemas import CELLS, PAGE
-from weirline.session import ship_with_tasks, shuffle_partitions
+from weirline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -86,16 +86,9 @@ def table_rows_once(pages: DataFrame, width: int | None = None, outer: bool = Fa
 
 
 def distinct_table_rows(pages: DataFrame, width: int | None = None) -> DataFrame:
-    """The data rows of every landed page (of that ``width``), however often the page landed.
-
-    A page's copies are sent to one task, which parses only the first. So the rows, which are far
-    more than the pages, are never held or shuffled. A pile of copies shrinks where it is read.
-    """
-    spark, landed = pages.sparkSession, pages_with_html(pages)
-    if has_hot_key(pages, PAGE):
-        landed = landed.dropDuplicates(PAGE)
-    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return table_rows(landed.repartition(n_tasks, *PAGE), width).select(*PAGE, "row_no", "cells")
+    """The data rows of every landed page (of that ``width``), however often the page landed."""
+    landed = pages.where(F.col("html").isNotNull()).select(*PAGE, "html")
+    return table_rows_once(landed, width).select(*PAGE, "row_no", "cells")
 
 
 def table_layouts(pages: DataFrame) -> DataFrame:
