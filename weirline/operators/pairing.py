@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from weirline.functions.cells import looks_like_time
 from weirline.operators.cleaning import drop_bad_timestamps, drop_incomplete, with_measure
 from weirline.operators.keys import first_per_key
-from weirline.operators.partitioning import gather
+from weirline.operators.partitioning import deal, gather, probe
 from weirline.schemas import LEVEL, PUBLISHED_NAMES, RAIN, READING_COLUMNS, UNIT
-from weirline.storage.scratch import materialize
+from weirline.storage.scratch import joins_in_buckets, materialize
 
 PAIR_KEY = [*UNIT, "ts_text"]
 JOIN_KEY = ["pair_hash", *PAIR_KEY]
@@ -31,12 +31,13 @@ def align_series(
 def stored_pairs(
     rows: DataFrame, decimal_comma: bool = False, first_rain: bool = False, has_copies: bool = True
 ) -> DataFrame:
-    """The rows of :func:`align_series` in a scratch table.
+    """The rows of :func:`align_series` in a scratch table, where a unit's rows lie together.
 
     A caller who knows that no row landed twice saves the search for that by ``has_copies=False``.
     """
-    pairs = _align(gather_pairs(rows), decimal_comma, first_rain, has_copies)
-    return materialize(pairs, "pairs")
+    pairs = _align(_gather_units(rows), decimal_comma, first_rain, has_copies)
+    with joins_in_buckets(rows.sparkSession):
+        return materialize(pairs, "pairs")
 
 
 def with_pair_hash(rows: DataFrame) -> DataFrame:
@@ -70,6 +71,20 @@ def project_readings(readings: DataFrame, published_names: bool = False) -> Data
     return projected.withColumnsRenamed(PUBLISHED_NAMES) if published_names else projected
 
 
+def _gather_units(rows: DataFrame) -> DataFrame:
+    """Like :func:`gather_pairs`, but only a huge unit spreads. Any other stays in one piece.
+
+    Its rows then reach the sort nearly in order, compress well, and add up to the unit's status and
+    days before they are shuffled again.
+    """
+    huge, n_rows = probe(rows, UNIT)
+    by_unit = F.xxhash64(*UNIT)
+    if not huge:
+        return deal(rows.withColumn("pair_hash", by_unit), ["pair_hash"], n_rows)
+    pair_hash = F.when(by_unit.isin(huge), F.xxhash64(*PAIR_KEY)).otherwise(by_unit)
+    return gather(rows.withColumn("pair_hash", pair_hash), ["pair_hash"])
+
+
 def _align(
     gathered: DataFrame, decimal_comma: bool, first_rain: bool, has_copies: bool
 ) -> DataFrame:

@@ -89,7 +89,7 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows that remain when every unit with an invalid number is discarded."""
-    pairs = materialize(pairing.align_series(Tables(spark, data_dir).series_rows), "pairs")
+    pairs = pairing.stored_pairs(Tables(spark, data_dir).series_rows)
     verdicts = materialize(units.pair_statuses(pairs), "units")
     return units.isolate_failures(pairs, verdicts).select(_PAIR)
 
