@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,14 +93,32 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             assert left.equals(right), field.name
 
 
-def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows Spark reads from files while ``work`` runs, by its own task metrics."""
+def stage_metrics(spark: SparkSession, work: Callable[[], object]) -> list:
+    """The task metrics of every stage that ``work`` runs. Raises if Spark forgot any of them.
+
+    A long session forgets skipped stages first, however new, and then the oldest that ran. So
+    while a stage from just before the work is known, a missing stage was skipped and moved no row.
+    """
     context = spark.sparkContext._jsc.sc()
+    marker = context.dagScheduler().nextStageId()
+    spark.range(1, numPartitions=1).collect()
     first_stage = context.dagScheduler().nextStageId()
     work()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    store, stages = context.statusStore(), []
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        try:
+            stages.append(store.lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+    assert store.lastStageAttempt(marker).numCompleteTasks() == 1
+    return stages
+
+
+def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark reads from files while ``work`` runs, by its own task metrics."""
+    return sum(stage.inputRecords() for stage in stage_metrics(spark, work))
 
 
 def page(*rows: tuple[str, ...]) -> str:

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, bag, frame, page, read_rows
+from tests.support import assert_same_rows, bag, frame, page, read_rows, stage_metrics
 from weirline.operators import partitioning
 from weirline.operators.cleaning import valid_rows
 from weirline.operators.html_tables import distinct_table_rows
@@ -55,12 +55,10 @@ def first_shuffle(spark, monkeypatch, capsys):
 
 
 def rows_shuffled(spark, name, data_dir):
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    all_plans()[name](spark, data_dir).write.format("noop").mode("overwrite").save()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+    def run():
+        all_plans()[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+
+    return sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, run))
 
 
 def assert_cells_are_grouped_in_bounded_tasks(first_shuffle, name, data_dir):
